@@ -1,0 +1,30 @@
+"""Joining a stream to a table that stands still."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tierfill.sources.scratch import materialize
+
+# A lookup table is broadcast while its rows, written out as JSON, take no more bytes than this.
+LOOKUP_BROADCAST_BYTES = "spark.tierfill.lookupBroadcastBytes"
+_DEFAULT_LOOKUP_BROADCAST_BYTES = str(64 * 2**20)
+
+_SALTS = 32
+
+
+def stream_lookup(stream: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """Left-join ``stream`` to ``table`` without sending a dominant key to one task.
+
+    Stateful streams run without adaptive execution, so the choice it would make is made here. The
+    table is measured and broadcast if it is small; otherwise the join is salted.
+    """
+    table = materialize(table)
+    limit = int(table.sparkSession.conf.get(LOOKUP_BROADCAST_BYTES, _DEFAULT_LOOKUP_BROADCAST_BYTES))
+    (size,) = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
+    if (size or 0) <= limit:
+        return stream.join(F.broadcast(table), key, "left")
+    # The input partition spreads even identical rows, and is the same when a task is retried.
+    salt = F.pmod(F.hash(F.spark_partition_id(), *stream.columns), F.lit(_SALTS))
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+    salted = stream.withColumn("_salt", salt)
+    return salted.join(copies.hint("merge"), [key, "_salt"], "left").drop("_salt")

@@ -1,0 +1,49 @@
+"""The small linear programme at the centre of :mod:`tierfill.operators.packing`."""
+
+import numpy as np
+
+_EPSILON = 1e-10
+_MAX_PIVOTS = 10_000
+
+
+def best_shares(
+    units: np.ndarray, usage: np.ndarray, capacity: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Maximise ``units @ x`` with ``usage @ x <= capacity`` and ``0 <= x <= 1``.
+
+    Returns ``x`` and each resource's shadow price. This is the dual simplex method with bound
+    flipping: it starts by taking everything, and each pivot repairs the worst violated limit.
+    """
+    resources, count = usage.shape
+    relative = usage / capacity[:, None]
+    scale = np.maximum(relative.max(axis=0), _EPSILON)
+    matrix = np.hstack([relative / scale, np.eye(resources)])
+    upper = np.append(scale, np.full(resources, np.inf))
+    # Slightly unequal gains break the ties on which the method could cycle.
+    gain = np.append(units / scale * np.linspace(1, 1 + 1e-7, count), np.zeros(resources))
+
+    basis = np.arange(count, count + resources)
+    at_upper = np.arange(count + resources) < count
+    for _ in range(_MAX_PIVOTS):
+        inverse = np.linalg.inv(matrix[:, basis])
+        level = np.where(at_upper, upper, 0.0)
+        level[basis] = inverse @ (1 - matrix @ level)
+        duals = gain[basis] @ inverse
+        violation = np.maximum(-level[basis], level[basis] - upper[basis])
+        row = violation.argmax()
+        if violation[row] <= _EPSILON:
+            return np.clip(level[:count] / scale, 0, 1), np.maximum(duals, 0) / capacity
+
+        too_high = level[basis[row]] > 0
+        relief = (inverse[row] @ matrix) * np.where(at_upper == too_high, -1, 1)
+        relief[basis] = 0
+        helpers = np.flatnonzero(relief > _EPSILON)
+        loss = np.abs(gain - duals @ matrix)[helpers] / relief[helpers]
+        helpers = helpers[np.argsort(loss, kind="stable")]
+        enough = np.searchsorted(np.cumsum(relief[helpers] * upper[helpers]), violation[row])
+        enough = min(enough, len(helpers) - 1)
+        at_upper[helpers[:enough]] ^= True
+        at_upper[basis[row]] = too_high
+        basis[row] = helpers[enough]
+        at_upper[basis[row]] = False
+    raise RuntimeError(f"The linear programme was not solved in {_MAX_PIVOTS} pivots")
