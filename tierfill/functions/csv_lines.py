@@ -1,7 +1,8 @@
 """Strict checking and parsing of single CSV lines.
 
-Spark's CSV parser repairs what it can, such as a line cut off inside a quote. An extract with
-such a line must not feed an allocation, so lines are matched against the grammar first.
+Spark's CSV parser repairs what it can, such as a line cut off inside a quote, and in ``from_csv``
+a byte-order mark on one line can garble the next. Neither may feed an allocation, so lines are
+checked and split by the CSV grammar itself.
 """
 
 from pyspark.sql import Column
@@ -30,9 +31,23 @@ def is_record(line: Column, schema: StructType) -> Column:
     return digits.try_cast(number.dataType).isNotNull() | has_no_number
 
 
-def parse_record(line: Column, schema: StructType) -> Column:
-    """The fields of a line that passes :func:`is_record`: untrimmed, and null where empty."""
-    return F.from_csv(line, schema.simpleString(), {"escape": '"'})
+def split_fields(line: Column) -> Column:
+    """The array of fields, still quoted, of a line that passes :func:`is_record`."""
+    by_grammar = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_TEXT_FIELD}),"))
+    return F.when(line.contains('"'), by_grammar).otherwise(F.split(line, ","))
+
+
+def typed_fields(fields: Column, schema: StructType) -> list[Column]:
+    """The columns of ``schema`` from :func:`split_fields`: untrimmed, and null where empty."""
+    return [
+        F.nullif(_unquoted(F.get(fields, place)), F.lit("")).cast(field.dataType).alias(field.name)
+        for place, field in enumerate(schema)
+    ]
+
+
+def _unquoted(field: Column) -> Column:
+    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), inner).otherwise(field)
 
 
 def _record_pattern(schema: StructType, number: StructField, number_pattern: str) -> str:

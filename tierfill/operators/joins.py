@@ -14,11 +14,25 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), tables)
 
 
-def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner, left, semi or anti join on ``keys`` in which null matches null."""
+def join_on(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    nullable: Sequence[str] | None = None,
+) -> DataFrame:
+    """An inner, left, semi or anti join on ``keys`` in which null matches null.
+
+    If only some keys are ``nullable``, naming them lets the others use plain equality, whose
+    partitioning a following window or aggregate can reuse.
+    """
     twins = {key: f"_right_{key}" for key in keys}
-    condition = F.expr(" AND ".join(f"`{key}` <=> `{twin}`" for key, twin in twins.items()))
-    return left.join(right.withColumnsRenamed(twins), condition, how).drop(*twins.values())
+    matches = (
+        f"`{key}` {'<=>' if nullable is None or key in nullable else '='} `{twin}`"
+        for key, twin in twins.items()
+    )
+    joined = left.join(right.withColumnsRenamed(twins), F.expr(" AND ".join(matches)), how)
+    return joined.drop(*twins.values())
 
 
 def attach(rows: DataFrame, summary: DataFrame, keys: Sequence[str] = ()) -> DataFrame:

@@ -18,31 +18,25 @@ def nearest_names(wanted: DataFrame, known: DataFrame, name: str) -> DataFrame:
     exactly if they share one. Known names are reduced to the best one per pattern before the join,
     so a crowd of similar names never multiplies rows.
     """
+    exact, with_gap = _pattern("folded", _NO_GAP), _pattern(_WITHOUT_CHARACTER, "place")
     offered = (
         _with_places(known, name, "length(folded)")
-        .selectExpr(
-            f"`{name}` AS suggested_name",
-            f"IF(place = 0, {_pattern('folded', _NO_GAP)}, "
-            f"{_pattern(_WITHOUT_CHARACTER, 'place')}) AS pattern",
-        )
-        .groupBy("pattern")
-        .agg(F.min("suggested_name").alias("suggested_name"))
+        .selectExpr(f"`{name}`", f"IF(place = 0, {exact}, {with_gap}) AS pattern")
+        .groupBy("pattern.high", "pattern.low")
+        .agg(F.min(name).alias("suggested_name"))
     )
-    same = _pattern("folded", _NO_GAP)
-    one_more = _pattern("folded", "place")
-    one_less = _pattern(_WITHOUT_CHARACTER, _NO_GAP)
-    one_other = _pattern(_WITHOUT_CHARACTER, "place")
+    one_more, one_less = _pattern("folded", "place"), _pattern(_WITHOUT_CHARACTER, _NO_GAP)
     sought = _with_places(wanted, name, "length(folded) + 1").selectExpr(
         f"`{name}`",
         "least(place, 1) AS edits",
-        f"""explode(CASE
-            WHEN place = 0 THEN array({same})
+        f"""inline(CASE
+            WHEN place = 0 THEN array({exact})
             WHEN place > length(folded) THEN array({one_more})
-            ELSE array({one_more}, {one_less}, {one_other})
-        END) AS pattern""",
+            ELSE array({one_more}, {one_less}, {with_gap})
+        END)""",
     )
     return (
-        sought.join(offered, "pattern")
+        sought.join(offered.hint("merge"), ["high", "low"])
         .groupBy(name)
         .agg(F.min(F.struct("edits", "suggested_name")).alias("best"))
         .select(name, "best.suggested_name", "best.edits")
@@ -50,15 +44,18 @@ def nearest_names(wanted: DataFrame, known: DataFrame, name: str) -> DataFrame:
 
 
 def _with_places(names: DataFrame, name: str, last_place: str) -> DataFrame:
+    # Spark sizes partitions and broadcasts by the names, which are far smaller than their patterns.
+    partitions = int(names.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         names.select(name)
         .dropna()
         .distinct()
         .selectExpr("*", f"replace(lower(`{name}`), ' ') AS folded")
+        .repartition(partitions, F.xxhash64(name))
         .selectExpr("*", f"explode(sequence(0, {last_place})) AS place")
     )
 
 
 def _pattern(text: str, gap: str) -> str:
-    """A 128-bit digest stands for the pattern, so its size does not grow with the name."""
-    return f"unhex(md5(concat(CAST({gap} AS STRING), ':', {text})))"
+    """128 bits of hash stand for the pattern, so its size does not grow with the name."""
+    return f"struct(xxhash64(1, {gap}, {text}) AS high, xxhash64(2, {gap}, {text}) AS low)"

@@ -8,41 +8,61 @@ from pyspark.sql import functions as F
 
 from tierfill.functions.columns import ColumnOrName
 from tierfill.functions.units import served
-from tierfill.operators.joins import attach, union_all
+from tierfill.operators.joins import attach, join_on, union_all
 from tierfill.operators.running import SumBefore, accumulate
-from tierfill.operators.skew import HotGroups, find_hot_groups
+from tierfill.operators.skew import (
+    NO_HOT_GROUPS,
+    RANGE,
+    HotGroups,
+    cut_into_ranges,
+    find_hot_groups,
+    hot_groups_among,
+)
 from tierfill.sources.scratch import materialize
 
 # Only in such a queue does the order of the claims matter.
-CONTESTED = "pool > 0 AND pool < demand"
+_CONTESTED = "pool > 0 AND pool < demand"
 
 
-def fill_queues(
-    claims: DataFrame,
-    queue: Sequence[str],
-    order: Sequence[ColumnOrName],
-    hot: HotGroups | None = None,
+def fill_short_queues(
+    claims: DataFrame, queue: Sequence[str], order: Sequence[ColumnOrName]
 ) -> DataFrame:
-    """Pour each queue's pool into its claims in ``order``, adding ``allocated_qty``.
+    """Pour each queue's ``pool`` into its claims' ``quantity`` in ``order``, as ``allocated_qty``.
 
-    A claim has its own ``quantity`` and its queue's ``pool`` and total ``demand``. Queues that
-    get everything or nothing, usually most, are settled without a shuffle or a sort.
+    Each queue is sorted in one task, so the caller must know that none is hot.
     """
-    settled = claims.where(f"NOT ({CONTESTED})").withColumn(
-        "allocated_qty", F.least("quantity", "pool")
-    )
-    queued = accumulate(claims.where(CONTESTED), queue, order, {"_ahead": SumBefore("quantity")}, hot)
-    filled = queued.withColumn("allocated_qty", served("quantity", "pool", "_ahead"))
-    return settled.unionByName(filled.drop("_ahead"))
+    queued = accumulate(claims, queue, order, {"_ahead": SumBefore("quantity")}, NO_HOT_GROUPS)
+    return queued.withColumn("allocated_qty", served("quantity", "pool", "_ahead")).drop("_ahead")
 
 
-def split_pool_by_week(weeks: DataFrame, queue: Sequence[str]) -> DataFrame:
-    """Replace a queue's ``pool`` by what each ``week`` gets for its ``demand``, oldest first.
+def fill_long_queues(
+    claims: DataFrame, pools: DataFrame, queue: Sequence[str], order: Sequence[ColumnOrName]
+) -> DataFrame:
+    """:func:`fill_short_queues` for queues of any length.
 
-    Every week is then a queue of its own, and at most one of them is contested.
+    ``pools`` is a stored table of each queue's ``pool``, total ``demand`` and ``order_count``.
+    Queues that get everything or nothing are settled without a sort. A hot one among the rest is
+    cut into ranges, of which only the one where the pool runs out is sorted.
     """
-    through = F.sum("demand").over(Window.partitionBy(*queue).orderBy("week"))
-    return weeks.withColumn("pool", served("demand", "pool", through - F.col("demand")))
+    claims = join_on(claims, pools, queue)
+    hot = hot_groups_among(pools.where(_CONTESTED), queue, "order_count")
+    filled = _settle_or_sort(claims.where(~hot.member), queue, order)
+    if not hot:
+        return filled
+    ranged = cut_into_ranges(claims.where(hot.member), [*queue, *order], hot.rows)
+    block = [*queue, RANGE]
+    totals = ranged.groupBy(*block, "pool").agg(F.sum("quantity").alias("demand"))
+    in_blocks = attach(ranged.drop("pool", "demand"), split_pool(totals, queue, RANGE), block)
+    return filled.unionByName(_settle_or_sort(in_blocks, block, order).drop(RANGE))
+
+
+def split_pool(steps: DataFrame, queue: Sequence[str], step: str) -> DataFrame:
+    """Replace a queue's ``pool`` by what each of its few steps, such as weeks, gets in turn.
+
+    Every step, with its ``demand``, is then a queue of its own, and at most one is contested.
+    """
+    through = F.sum("demand").over(Window.partitionBy(*queue).orderBy(step))
+    return steps.withColumn("pool", served("demand", "pool", through - F.col("demand")))
 
 
 def claims_that_fit(claims: DataFrame, queue: Sequence[str]) -> DataFrame:
@@ -64,6 +84,15 @@ def claims_that_fit(claims: DataFrame, queue: Sequence[str]) -> DataFrame:
     return union_all([*taken, walked]).drop("pool")
 
 
+def _settle_or_sort(
+    claims: DataFrame, queue: Sequence[str], order: Sequence[ColumnOrName]
+) -> DataFrame:
+    settled = claims.where(f"NOT ({_CONTESTED})")
+    return settled.withColumn("allocated_qty", F.least("quantity", "pool")).unionByName(
+        fill_short_queues(claims.where(_CONTESTED), queue, order)
+    )
+
+
 def _halve_pools(claims: DataFrame, queue: Sequence[str], hot: HotGroups) -> DataFrame:
     """Advance each walk to the first claim after which at most half the pool is left.
 

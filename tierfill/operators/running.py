@@ -14,7 +14,14 @@ from pyspark.sql import functions as F
 from tierfill.functions.columns import ColumnOrName, ascending
 from tierfill.functions.units import zero_fill
 from tierfill.operators.joins import join_on
-from tierfill.operators.skew import HotGroups, find_hot_groups, spread_in_order
+from tierfill.operators.skew import (
+    RANGE,
+    HotGroups,
+    cut_into_ranges,
+    find_hot_groups,
+    hot_groups_among,
+    one_task_per_range,
+)
 from tierfill.sources.scratch import materialize
 
 
@@ -67,6 +74,12 @@ def rows_before() -> SumBefore:
     return SumBefore(F.lit(1))
 
 
+def whole_group(keys: Sequence[str], order: Sequence[ColumnOrName]) -> WindowSpec:
+    """A window over all rows of a group that is not hot, sharing the sort of :func:`accumulate`."""
+    group = Window.partitionBy(*keys).orderBy(*ascending(order))
+    return group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
 def accumulate(
     rows: DataFrame,
     keys: Sequence[str],
@@ -84,9 +97,9 @@ def accumulate(
     if not hot:
         return _windowed(rows, keys, order, measures)
     if not keys:
-        return _in_ranges(rows, keys, order, measures)
+        return _in_ranges(rows, keys, order, measures, hot.rows)
     ordinary = _windowed(rows.where(~hot.member), keys, order, measures)
-    return ordinary.unionByName(_in_ranges(rows.where(hot.member), keys, order, measures))
+    return ordinary.unionByName(_in_ranges(rows.where(hot.member), keys, order, measures, hot.rows))
 
 
 def accumulate_in_steps(
@@ -104,35 +117,36 @@ def accumulate_in_steps(
     block = [*keys, step]
     totals = materialize(_block_totals(rows, block, measures))
     carried = materialize(accumulate(totals, keys, [step], _carried(measures)))
-    within = accumulate(rows, block, order, measures, find_hot_groups(totals, block, "_rows"))
+    within = accumulate(rows, block, order, measures, hot_groups_among(totals, block, "_rows"))
     return _with_carry(within, carried, block, measures)
 
 
 def _windowed(
     rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], measures: Measures
 ) -> DataFrame:
-    group = Window.partitionBy(*keys).orderBy(*ascending(order))
-    earlier = group.rowsBetween(Window.unboundedPreceding, -1)
+    earlier = whole_group(keys, order).rowsBetween(Window.unboundedPreceding, -1)
     return rows.withColumns({name: measure.over(earlier) for name, measure in measures.items()})
 
 
 def _in_ranges(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], measures: Measures
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[ColumnOrName],
+    measures: Measures,
+    row_count: int,
 ) -> DataFrame:
-    # Range bounds are sampled, so the rows are stored: both uses below must see the same ranges.
-    spread = spread_in_order(rows, [*keys, *order])
-    ranged = materialize(spread.withColumn("_range", F.spark_partition_id()))
-    block = [*keys, "_range"]
+    ranged = cut_into_ranges(rows, [*keys, *order], row_count)
+    block = [*keys, RANGE]
     carried = _windowed(
         _block_totals(ranged, block, measures),
         keys,
-        ["_range"],
+        [RANGE],
         {**_carried(measures), "_blocks_before": rows_before()},
     )
     # Only the first group of a range can continue an earlier one: at most one row per partition.
     continued = F.broadcast(carried.where("_blocks_before > 0"))
-    within = _windowed(ranged, block, order, measures)
-    return _with_carry(within, continued, block, measures).drop("_range")
+    within = _windowed(one_task_per_range(ranged, row_count), block, order, measures)
+    return _with_carry(within, continued, block, measures).drop(RANGE)
 
 
 def _block_totals(rows: DataFrame, block: Sequence[str], measures: Measures) -> DataFrame:

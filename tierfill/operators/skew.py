@@ -3,25 +3,30 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierfill.functions.columns import ColumnOrName, ascending
+from tierfill.sources.scratch import materialize
 
 # Groups of up to this many rows are never split, because splitting would cost more than it saves.
 HOT_GROUP_ROWS = "spark.tierfill.hotGroupRows"
 _DEFAULT_HOT_GROUP_ROWS = "50000"
 
+RANGE = "_range"
+
 
 @dataclass(frozen=True)
 class HotGroups:
-    """The oversized groups of a table, known by the hash of their keys.
+    """The groups that alone would overfill an average shuffle partition, and their ``rows``.
 
-    A small group with the same hash is treated as hot too, which changes no result.
+    There are fewer of them than shuffle partitions, which bounds this object. They are known by
+    the hash of their keys; a small group with the same hash is treated alike, with equal results.
     """
 
-    keys: tuple[str, ...]
-    hashes: tuple[int, ...]
+    keys: tuple[str, ...] = ()
+    hashes: tuple[int, ...] = ()
+    rows: int = 0
 
     def __bool__(self) -> bool:
         return bool(self.hashes)
@@ -29,39 +34,79 @@ class HotGroups:
     @property
     def member(self) -> Column:
         """Whether a row belongs to a hot group. It is never null and needs no join."""
-        return _group_hash(self.keys).isin(list(self.hashes))
+        return _group_hash(self.keys).isin(list(self.hashes)) if self else F.lit(False)
 
 
-def find_hot_groups(rows: DataFrame, keys: Sequence[str], weight: str | None = None) -> HotGroups:
-    """The groups that alone would overfill an average shuffle partition.
+NO_HOT_GROUPS = HotGroups()
 
-    There are fewer such groups than shuffle partitions, which bounds what is fetched. If ``rows``
-    is already an aggregate, ``weight`` names the column that counts the rows behind each.
-    """
-    settings = rows.sparkSession.conf
-    smallest = int(settings.get(HOT_GROUP_ROWS, _DEFAULT_HOT_GROUP_ROWS))
-    partitions = int(settings.get("spark.sql.shuffle.partitions"))
-    sizes = dict(
-        rows.rollup(_group_hash(keys).alias("group"))
-        .agg((F.sum(weight) if weight else F.count("*")).alias("size"))
-        .where(f"size > {smallest}")
-        .orderBy(F.desc("size"), F.asc_nulls_first("group"))
-        .limit(partitions + 1)
-        .collect()
-    )
+
+def find_hot_groups(rows: DataFrame, keys: Sequence[str], weight: str | None = None) -> HotGroups:
+    """Count ``rows`` by ``keys``, each row once or ``weight`` times, and name the hot groups."""
+    size = F.sum(weight) if weight else F.count("*")
+    sizes = _largest(rows.rollup(_group_hash(keys).alias("group")).agg(size.alias("size")))
     total = sizes.pop(None, 0)
-    hot = (group for group, size in sizes.items() if size * partitions > total)
-    return HotGroups(tuple(keys), tuple(hot))
+    return _above_average(rows.sparkSession, keys, sizes, total)
+
 
+def hot_groups_among(groups: DataFrame, keys: Sequence[str], size: str) -> HotGroups:
+    """Name the hot groups in a stored table that has each group's ``size``, without a shuffle."""
+    sizes = _largest(groups.select(_group_hash(keys).alias("group"), F.col(size).alias("size")))
+    total = groups.agg(F.sum(size)).first()[0] if sizes else 0
+    return _above_average(groups.sparkSession, keys, sizes, total)
 
-def spread_in_order(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
+
+def spread_in_order(
+    rows: DataFrame, order: Sequence[ColumnOrName], row_count: int | None = None
+) -> DataFrame:
     """Divide ``rows`` into even, consecutive ranges of ``order``, splitting runs of ties too.
 
     Ties are told apart by the partition they come from. Unlike a random salt or a row number,
     that does not depend on row order, so a retried task sends every row where it went before.
+
+    A rough ``row_count`` fixes the number of ranges. Without it Spark merges ranges by their
+    compressed size, which understates rows that are copies of each other.
     """
+    count = [] if row_count is None else [_partitions_for(rows.sparkSession, row_count)]
     spread = rows.withColumn("_origin", F.spark_partition_id())
-    return spread.repartitionByRange(*ascending(order), "_origin").drop("_origin")
+    return spread.repartitionByRange(*count, *ascending(order), "_origin").drop("_origin")
+
+
+def cut_into_ranges(rows: DataFrame, order: Sequence[ColumnOrName], row_count: int) -> DataFrame:
+    """Add the number of each row's range of ``order``; there is at most one per shuffle partition.
+
+    Range bounds are sampled, so the rows are stored, and every use of them sees the same ranges.
+    """
+    spread = spread_in_order(rows, order, row_count)
+    return materialize(spread.withColumn(RANGE, F.spark_partition_id()))
+
+
+def one_task_per_range(ranged: DataFrame, row_count: int) -> DataFrame:
+    """The result of :func:`cut_into_ranges`, partitioned for a window within each range."""
+    return ranged.repartitionById(_partitions_for(ranged.sparkSession, row_count), RANGE)
+
+
+def _largest(sizes: DataFrame) -> dict[int | None, int]:
+    smallest, partitions = _limits(sizes.sparkSession)
+    largest = sizes.where(f"size > {smallest}").orderBy(F.desc("size")).take(partitions + 1)
+    return dict(reversed(largest))
+
+
+def _above_average(
+    spark: SparkSession, keys: Sequence[str], sizes: dict[int, int], total: int
+) -> HotGroups:
+    _, partitions = _limits(spark)
+    hot = {group: size for group, size in sizes.items() if size * partitions > total}
+    return HotGroups(tuple(keys), tuple(hot), sum(hot.values()))
+
+
+def _partitions_for(spark: SparkSession, row_count: int) -> int:
+    smallest, partitions = _limits(spark)
+    return min(partitions, 1 + row_count // max(smallest, 1))
+
+
+def _limits(spark: SparkSession) -> tuple[int, int]:
+    smallest = spark.conf.get(HOT_GROUP_ROWS, _DEFAULT_HOT_GROUP_ROWS)
+    return int(smallest), int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _group_hash(keys: Sequence[str]) -> Column:

@@ -5,11 +5,12 @@ supply. That commit is the least of the component totals and the overlapping loo
 which counts every unit of the finished product twice except those of the plan's first week.
 
 Orders are first reduced to one account per tier and customer. Grants and pools follow from the
-accounts alone, and the orders are joined back only to pour each pool into them.
+accounts alone, which also show whose queue is too long for one task.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cached_property
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,11 +25,13 @@ from tierfill.functions.units import (
     zero_fill,
 )
 from tierfill.operators.joins import attach, join_on, union_all
-from tierfill.operators.queues import CONTESTED, fill_queues, split_pool_by_week
-from tierfill.operators.skew import find_hot_groups
-from tierfill.plans.allocation.tiers import counted_orders, default_tier, with_listings
+from tierfill.operators.queues import fill_long_queues, fill_short_queues, split_pool
+from tierfill.operators.running import whole_group
+from tierfill.operators.skew import HotGroups, find_hot_groups, hot_groups_among
+from tierfill.plans.allocation.tiers import counted_orders, with_listings
 from tierfill.plans.quality.screening import accepted_deliveries, accepted_orders
 from tierfill.rules import DEFAULT_FALLBACK, ORDER_RECIPE, FallbackTier, Recipe
+from tierfill.session import concurrently
 from tierfill.sources.schemas import INT, LONG, TEXT, schema_of
 from tierfill.sources.scratch import materialize
 
@@ -78,7 +81,8 @@ class Allocation:
     @property
     def weeks(self) -> DataFrame:
         """The weeks in which each plan has an order or a delivery of any product."""
-        return self._week_labels().distinct()
+        columns = [*self.keys, "week"]
+        return self.orders.select(*columns).union(self.deliveries.select(*columns)).distinct()
 
     @property
     def supply(self) -> DataFrame:
@@ -92,7 +96,7 @@ class Allocation:
     @property
     def customer_totals(self) -> DataFrame:
         """Each customer's ``own_orders``, ``own_units`` and ``own_target``, whatever the master."""
-        first_weeks = self._week_labels().groupBy(*self.keys).agg(F.min("week").alias("first_week"))
+        first_weeks = self.weeks.groupBy(*self.keys).agg(F.min("week").alias("first_week"))
         is_product = F.col("product_type") == self.recipe.product
         target = sum_where(is_product, F.expr("quantity * IF(week = first_week, 1, 2)"))
         return (
@@ -106,57 +110,81 @@ class Allocation:
         """The counted ``demand`` and ``target`` of each tier and customer, computed once."""
         return materialize(tier_accounts(self.customer_totals, self.master, self.fallback))
 
-    @property
+    @cached_property
+    def hot_customers(self) -> HotGroups:
+        """The customers with too many counted orders for one task."""
+        find = find_hot_groups if self.keys else hot_groups_among
+        return find(self.accounts, ["customer_name"], "order_count")
+
+    @cached_property
     def tiers(self) -> DataFrame:
         """Each tier's ``demand``, the plan's ``capacity``, and ``allocated`` and ``fill_rate``."""
-        claims = tier_claims(self.accounts, self.keys)
-        return tier_grants(attach(claims, self.supply, self.keys), self.recipe)
+        claims = attach(tier_claims(self.accounts, self.keys), self.supply, self.keys)
+        return materialize(tier_grants(claims, self.recipe))
 
     @cached_property
+    def order_count(self) -> int:
+        """The number of counted orders, which is the number of report rows."""
+        return self.accounts.agg(zero_fill(F.sum("order_count"))).first()[0]
+
+    @property
     def pools(self) -> DataFrame:
         """The accounts with their tier's ``fill_rate`` and their own ``pool``."""
         return customer_pools(self.accounts, self.tiers, self.keys)
 
     def weekly_pools(self, customers: Column | None = None) -> DataFrame:
-        """The ``demand`` and ``pool`` of each account by week, optionally for some ``customers``."""
+        """Each account's ``demand`` and ``pool`` by week, optionally for some ``customers``."""
         customer = [*self.keys, "customer_name"]
         chosen = F.lit(True) if customers is None else customers
         weeks = self.orders.where(chosen).groupBy(*customer, "week").agg(*_own_totals())
         pools = self.pools.where(chosen).select(*customer, "priority", "listings", "pool")
-        claims = join_on(weeks, pools, customer).selectExpr("*", "own_units * listings AS demand")
-        return split_pool_by_week(claims, [*customer, "priority"])
-
-    def report(self) -> DataFrame:
-        """Every counted order with its ``allocated_qty`` and ``status``."""
-        customer = [*self.keys, "customer_name"]
-        orders, pools = self.orders, self.pools
-        hot = find_hot_groups(self.accounts, customer, "order_count")
-        if hot:
-            # Each week of a dominant customer becomes a queue of its own. That spreads the join
-            # below and leaves only one of those weeks to be sorted.
-            weekly = self.weekly_pools(hot.member).withColumnRenamed("week", "queue_week")
-            pools = union_all([pools.where(~hot.member), weekly])
-            orders = orders.withColumn("queue_week", F.when(hot.member, F.col("week")))
-            customer.append("queue_week")
-        queue = [*customer, "priority"]
-        terms = self._per_listing(pools.select(*queue, "own_orders", "demand", "pool"))
-        if hot:
-            hot = find_hot_groups(terms.where(CONTESTED), queue, "own_orders")
-        return (
-            fill_queues(join_on(orders, terms, customer), queue, SERVICE_ORDER, hot)
-            .withColumn("status", order_status("allocated_qty", "quantity"))
-            .select(*self.keys, *REPORT.names)
+        claims = join_on(weeks, pools, customer, nullable=self.keys).selectExpr(
+            *customer,
+            "priority",
+            "week",
+            "own_orders * listings AS order_count",
+            "own_units * listings AS demand",
+            "pool",
         )
-
-    def _per_listing(self, pools: DataFrame) -> DataFrame:
-        """``pools`` once per master row and with its segment, so that orders need one join only."""
-        listings = default_tier(self.master, self.fallback)
-        listed = pools.join(listings, ["customer_name", "priority"], "left")
-        return materialize(default_tier(listed, self.fallback))
-
-    def _week_labels(self) -> DataFrame:
-        columns = [*self.keys, "week"]
-        return self.orders.select(*columns).union(self.deliveries.select(*columns))
+        return split_pool(claims, [*customer, "priority"], "week")
+
+    def report(self, customers: DataFrame | None = None) -> DataFrame:
+        """Every counted order with its ``allocated_qty`` and ``status``.
+
+        Given a table of ``customers``, only their orders are filled, which is much less work.
+        """
+        orders = self.orders
+        if customers is not None:
+            orders = orders.join(customers, "customer_name", "left_semi")
+        hot, _ = self.side_by_side(lambda: self.hot_customers, lambda: self.tiers)
+        filled = self._fill_ordinary(orders.where(~hot.member))
+        if hot:
+            filled = union_all([filled, self._fill_hot(orders.where(hot.member))])
+        reported = filled.withColumn("status", order_status("allocated_qty", "quantity"))
+        return reported.select(*self.keys, *REPORT.names)
+
+    def side_by_side(self, *steps: Callable[[], Any]) -> list[Any]:
+        """Run steps that all start from the accounts concurrently, once those are computed."""
+        accounts = self.accounts
+        return concurrently(accounts.sparkSession, *steps)
+
+    def _fill_ordinary(self, orders: DataFrame) -> DataFrame:
+        """One shuffle by customer serves the master join, the customer's total and the queue."""
+        tier = [*self.keys, "priority"]
+        queue = ["customer_name", *tier]
+        counted = counted_orders(orders, self.master, self.fallback)
+        rated = join_on(counted, self.tiers.select(*tier, "fill_rate"), tier, nullable=self.keys)
+        demand = F.sum("quantity").over(whole_group(queue, SERVICE_ORDER))
+        claims = rated.withColumn("pool", pro_rata(demand, "fill_rate"))
+        return fill_short_queues(claims, queue, SERVICE_ORDER)
+
+    def _fill_hot(self, orders: DataFrame) -> DataFrame:
+        """Each week is a queue of its own, so only the week where a pool runs out is shuffled."""
+        is_hot = self.hot_customers.member
+        counted = counted_orders(orders, materialize(self.master.where(is_hot)), self.fallback)
+        pools = materialize(self.weekly_pools(is_hot))
+        queue = [*self.keys, "customer_name", "priority", "week"]
+        return fill_long_queues(counted, pools, queue, SERVICE_ORDER[1:])
 
 
 def tier_accounts(totals: DataFrame, master: DataFrame, fallback: FallbackTier) -> DataFrame:
@@ -203,7 +231,7 @@ def customer_pools(accounts: DataFrame, grants: DataFrame, keys: Sequence[str] =
     tier = [*keys, "priority"]
     rates = grants.selectExpr(*tier, "demand AS tier_demand", "allocated AS granted", "fill_rate")
     return (
-        join_on(accounts, rates, tier)
+        join_on(accounts, rates, tier, nullable=keys)
         .withColumn("pool", pro_rata("demand", "fill_rate"))
         .withColumn("handed_out", F.least("pool", "demand"))
     )

@@ -1,7 +1,6 @@
 """Allocation runs that store their report and the rows they had to skip."""
 
 from collections.abc import Sequence
-from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,9 +16,10 @@ REPORT_FILE = "customer_allocation_report.csv"
 REPORT_ORDER = ("week", "priority", "customer_name", "order_id")
 
 
-def write_report(report: DataFrame, path: str, notes: dict[str, Any] | None = None) -> DataFrame:
-    """Replace the sorted, headered CSV report at ``path`` and return it, read back."""
-    return write_csv(sorted_by(report, REPORT_ORDER), path, notes)
+def sorted_report(allocation: Allocation) -> DataFrame:
+    """The order report in the order in which it is written."""
+    report, row_count = allocation.side_by_side(allocation.report, lambda: allocation.order_count)
+    return sorted_by(report, REPORT_ORDER, row_count)
 
 
 def allocate(
@@ -35,10 +35,10 @@ def allocate(
     allocation = Allocation(orders, deliveries, master, recipe, fallback)
     report, _ = concurrently(
         orders.sparkSession,
-        allocation.report,
+        lambda: sorted_report(allocation),
         lambda: write_table(rejected_rows(orders, deliveries), quarantine_path),
     )
-    return write_report(report, report_path)
+    return write_csv(report, report_path)
 
 
 def allocate_sites(

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from tierfill.functions.units import exact_product, floor_divide, order_status, zero_fill
 from tierfill.operators.joins import attach, join_on
 from tierfill.operators.quantiles import cumulative_histogram
-from tierfill.operators.queues import CONTESTED, claims_that_fit, fill_queues, split_pool_by_week
+from tierfill.operators.queues import claims_that_fit, fill_long_queues, split_pool
 from tierfill.operators.running import SumBefore, accumulate, rows_before
-from tierfill.operators.skew import HotGroups, find_hot_groups
+from tierfill.operators.skew import HotGroups
 from tierfill.plans.allocation.engine import Allocation
 from tierfill.sources.scratch import materialize
 
@@ -18,12 +18,14 @@ _QUEUE_ORDER = ("week", "order_id", "delivery_date", "quantity")
 
 
 def fifo_sequence(
-    counted: DataFrame, keys: Sequence[str] = (), hot: HotGroups | None = None
+    counted: DataFrame, hot: HotGroups | None = None, keys: Sequence[str] = ()
 ) -> DataFrame:
     """Number each account's counted orders as they are served, with the ``units_ahead`` of each."""
     queue = [*keys, "priority", "customer_name"]
     ahead = {"orders_ahead": rows_before(), "units_ahead": SumBefore("quantity")}
-    queued = accumulate(counted.select(*queue, *_QUEUE_ORDER), queue, _QUEUE_ORDER, ahead, hot)
+    # Sorting goes faster when its first key is the one that tells most rows apart.
+    by_customer = queue[::-1]
+    queued = accumulate(counted.select(*queue, *_QUEUE_ORDER), by_customer, _QUEUE_ORDER, ahead, hot)
     return queued.selectExpr(*queue, "orders_ahead + 1 AS queue_no", *_QUEUE_ORDER, "units_ahead")
 
 
@@ -36,16 +38,11 @@ def first_come_comparison(allocation: Allocation) -> DataFrame:
         F.sum("quantity").alias("demand"), F.count("*").alias("order_count")
     )
     capacity = allocation.tiers.groupBy(*keys).agg(F.max("capacity").alias("pool"))
-    pools = materialize(split_pool_by_week(attach(weekly, capacity, keys), keys))
-    filled = fill_queues(
-        join_on(orders, pools.where("pool > 0"), week),
-        week,
-        ["order_id", "customer_name", "priority"],
-        find_hot_groups(pools.where(CONTESTED), week, "order_count"),
-    )
+    pools = materialize(split_pool(attach(weekly, capacity, keys), keys, "week").where("pool > 0"))
+    filled = fill_long_queues(orders, pools, week, ["order_id", "customer_name", "priority"])
     first_come = filled.groupBy(*account).agg(F.sum("allocated_qty").alias("first_come_qty"))
     return (
-        join_on(allocation.pools, first_come, account, "left")
+        join_on(allocation.pools, first_come, account, "left", nullable=keys)
         .fillna({"first_come_qty": 0})
         .selectExpr(
             *account,
@@ -80,7 +77,7 @@ def largest_remainder_pools(allocation: Allocation) -> DataFrame:
     )
     columns = [*tier, "customer_name", "demand", "base_pool"]
     return (
-        join_on(ranked, leftovers, tier)
+        attach(ranked, leftovers, tier)
         .selectExpr(*columns, "base_pool + IF(ahead < leftover, 1, 0) AS pool")
         .union(shares.where("remainder = 0").selectExpr(*columns, "base_pool AS pool"))
     )
@@ -99,7 +96,7 @@ def max_min_fair_pools(allocation: Allocation) -> DataFrame:
         .groupBy(*tier)
         .agg(F.max(affordable).alias("fair_cap"))
     )
-    return join_on(pools, caps, tier).selectExpr(
+    return attach(pools, caps, tier).selectExpr(
         *tier,
         "customer_name",
         "demand",
@@ -112,8 +109,8 @@ def max_min_fair_pools(allocation: Allocation) -> DataFrame:
 def whole_order_fill(allocation: Allocation) -> DataFrame:
     """Fill each queue without partial orders, passing over those that no longer fit the pool."""
     queue = [*allocation.keys, "priority", "customer_name"]
-    hot = find_hot_groups(allocation.accounts, queue, "order_count")
-    sequence = fifo_sequence(allocation.counted_orders, allocation.keys, hot).drop("delivery_date")
+    hot = allocation.hot_customers
+    sequence = fifo_sequence(allocation.counted_orders, hot, allocation.keys).drop("delivery_date")
     queued = materialize(attach(sequence, allocation.pools.select(*queue, "pool"), queue))
 
     # Up to the first order that does not fit, a running total says everything.

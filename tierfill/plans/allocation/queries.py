@@ -107,7 +107,8 @@ def customer_pools(spark: SparkSession, data_dir: str) -> DataFrame:
 def fifo_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each order's place in its customer's queue and the units ahead of it."""
     tables = Tables(spark, data_dir)
-    return policies.fifo_sequence(tiers.counted_orders(tables.orders, tables.master))
+    counted = tiers.counted_orders(tables.orders, tables.master)
+    return policies.fifo_sequence(counted, tiers.hot_customers(tables.orders, tables.master))
 
 
 def first_come_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,7 +138,7 @@ def service_level_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_shorted_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the twenty customers of each tier who miss the most units."""
-    return service.most_shorted(_allocation(spark, data_dir).report())
+    return service.most_shorted(_allocation(spark, data_dir))
 
 
 def stranded_units(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from tierfill.functions.units import order_status, percent_of, pro_rata, served, status_counts
 from tierfill.operators.joins import along, as_array
-from tierfill.operators.skew import find_hot_groups
 from tierfill.plans import curves
 from tierfill.plans.allocation.engine import Allocation, tier_claims, tier_grants
 from tierfill.plans.allocation.policies import fifo_sequence
@@ -21,9 +20,8 @@ def tier_fill_by_scenario(allocation: Allocation, scenarios: DataFrame) -> DataF
     claims = along(_supply_by_scenario(allocation, scenarios), tier_claims(allocation.accounts))
     rates = tier_grants(claims, allocation.recipe).select("scenario_id", "priority", "fill_rate")
     queue = ["priority", "customer_name"]
-    hot = find_hot_groups(allocation.accounts, queue, "order_count")
     return (
-        fifo_sequence(allocation.counted_orders, hot=hot)
+        fifo_sequence(allocation.counted_orders, allocation.hot_customers)
         .join(allocation.accounts.select(*queue, "demand"), queue)
         .join(materialize(rates), "priority")
         .withColumn("given", served("quantity", pro_rata("demand", "fill_rate"), "units_ahead"))

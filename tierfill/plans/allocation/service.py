@@ -11,8 +11,9 @@ from tierfill.functions.units import (
     status_counts,
     sum_where,
 )
-from tierfill.operators.joins import attach
+from tierfill.operators.joins import attach, join_on
 from tierfill.plans.allocation.engine import Allocation
+from tierfill.sources.scratch import materialize
 
 # Each backlog column and the ages, in plan weeks, that it covers.
 AGE_BANDS = {
@@ -41,23 +42,29 @@ def service_levels(report: DataFrame) -> DataFrame:
     return levels.select("grain", *others, fill_rate("allocated", "ordered").alias("fill_rate"))
 
 
-def most_shorted(report: DataFrame, top: int = 20) -> DataFrame:
-    """The ``top`` customers of each tier by units not received."""
-    worst_first = Window.partitionBy("priority").orderBy(F.desc("shortfall"), "customer_name")
-    is_open = F.col("status") != FULL
-    customers = report.groupBy("priority", "customer_name").agg(
-        F.sum("quantity").alias("ordered"),
-        F.expr("sum(quantity - allocated_qty) AS shortfall"),
-        F.count_if(is_open).alias("open_orders"),
-        F.min(F.when(is_open, F.col("week"))).alias("first_short_week"),
-    )
+def most_shorted(allocation: Allocation, top: int = 20) -> DataFrame:
+    """The ``top`` customers of each tier by units not received.
+
+    Pools decide the ranking, so only the orders of the ranked customers have to be filled.
+    """
+    tier = [*allocation.keys, "priority"]
+    account = [*tier, "customer_name"]
+    worst_first = Window.partitionBy(*tier).orderBy(F.desc("shortfall"), "customer_name")
     # Spark applies this limit before the shuffle too, so no task receives a whole tier.
-    return (
-        customers.where("shortfall > 0")
+    ranked = materialize(
+        allocation.pools.selectExpr(*account, "demand AS ordered", "demand - pool AS shortfall")
+        .where("shortfall > 0")
         .withColumn("short_rank", F.row_number().over(worst_first))
         .where(F.col("short_rank") <= top)
-        .select("priority", "short_rank", *customers.columns[1:])
     )
+    waiting = (
+        allocation.report(ranked.select("customer_name"))
+        .where(F.col("status") != FULL)
+        .groupBy(*account)
+        .agg(F.count("*").alias("open_orders"), F.min("week").alias("first_short_week"))
+    )
+    details = ["customer_name", "ordered", "shortfall", "open_orders", "first_short_week"]
+    return join_on(waiting, ranked, account).select(*tier, "short_rank", *details)
 
 
 def stranded_units(allocation: Allocation) -> DataFrame:

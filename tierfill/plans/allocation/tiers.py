@@ -7,6 +7,8 @@ twice. An unlisted customer counts once, in the fallback tier.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tierfill.operators.joins import attach
+from tierfill.operators.skew import HotGroups, find_hot_groups
 from tierfill.plans.quality.screening import accepted_orders
 from tierfill.rules import DEFAULT_FALLBACK, FallbackTier
 from tierfill.sources.scratch import materialize
@@ -53,6 +55,13 @@ def with_listings(
     return rows.join(listed, "customer_name", "left").fillna(unlisted)
 
 
+def hot_customers(orders: DataFrame, master: DataFrame) -> HotGroups:
+    """The customers with too many counted orders for one task, found without joining any order."""
+    counts = accepted_orders(orders).groupBy("customer_name").count()
+    counted = with_listings(counts, master).withColumn("count", F.expr("count * listings"))
+    return find_hot_groups(counted, ["customer_name"], "count")
+
+
 def orders_for(
     orders: DataFrame,
     master: DataFrame,
@@ -84,4 +93,4 @@ def tier_members(
         F.row_number().over(Window.orderBy("priority")).alias("service_rank"),
         F.count("*").alias("tier_customers"),
     )
-    return members.join(tiers, "priority")
+    return attach(members, tiers, ["priority"])

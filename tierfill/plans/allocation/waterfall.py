@@ -6,7 +6,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierfill.functions.units import fill_rate, pro_rata, sum_where
+from tierfill.functions.units import exact_product, fill_rate, pro_rata, sum_where
 from tierfill.operators.joins import attach, fill_grid, join_on
 from tierfill.plans import curves
 from tierfill.plans.allocation.engine import Allocation
@@ -94,6 +94,7 @@ class Waterfall:
     def pool_clawbacks(self) -> DataFrame:
         """How each customer's pro-rata pool peaks and falls as the weeks are added one by one."""
         tier = [*self._keys, "priority"]
+        tier_week = [*tier, "week_no"]
         rate = fill_rate("allocated_cum", "demand_cum")
         rates = materialize(
             self.tier_curves().select(
@@ -106,18 +107,29 @@ class Waterfall:
             )
         )
         pool = pro_rata("demand_cum", "rate")
-        fall = pro_rata("demand_before", "rate_before") - pool
-        return (
-            join_on(self._customer_curves(rates), rates, [*tier, "week_no"])
+        fall = F.greatest(pro_rata("demand_before", "rate_before") - pool, F.lit(0))
+        # Pool and week are packed into one number, as a struct would make this aggregate sort.
+        peak = F.max(exact_product(pool, "last_no") + F.expr("last_no - week_no"))
+        courses = (
+            join_on(self._customer_curves(rates), rates, tier_week, nullable=self._keys)
             .groupBy(*tier, "customer_name")
             .agg(
                 F.max(pool).alias("peak_pool"),
-                F.max_by("week", F.struct(pool, -F.col("week_no"))).alias("peak_week"),
+                (F.max("last_no") - peak % F.max("last_no")).cast("int").alias("week_no"),
                 F.max_by(pool, "week_no").alias("final_pool"),
                 F.count_if(fall > 0).alias("fall_count"),
-                sum_where(fall > 0, fall).alias("units_taken_back"),
+                F.sum(fall).alias("units_taken_back"),
             )
         )
+        return join_on(courses, rates, tier_week).selectExpr(
+            *tier,
+            "customer_name",
+            "peak_pool",
+            "week AS peak_week",
+            "final_pool",
+            "fall_count",
+            "units_taken_back",
+        )
 
     def _customer_curves(self, tier_weeks: DataFrame) -> DataFrame:
         """Each account's ``demand_cum`` in every week and in the week before.
@@ -127,7 +139,7 @@ class Waterfall:
         """
         allocation = self._allocation
         tier = [*self._keys, "priority"]
-        account = [*tier, "customer_name"]
+        account = ["customer_name", *tier]
         own_weeks = allocation.orders.groupBy(*self._keys, "customer_name", "week").agg(
             F.sum("quantity").alias("own_units")
         )

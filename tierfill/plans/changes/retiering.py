@@ -110,7 +110,8 @@ def master_swap_impact(allocation: engine.Allocation, new_master: DataFrame) ->
     )
     keys = [*allocation.keys, "is_new"]
     claims = attach(engine.tier_claims(accounts, keys), allocation.supply, allocation.keys)
-    pools = engine.customer_pools(accounts, engine.tier_grants(claims, allocation.recipe), keys)
+    grants = materialize(engine.tier_grants(claims, allocation.recipe))
+    pools = engine.customer_pools(accounts, grants, keys)
     is_new = F.col("is_new")
     return (
         pools.groupBy(*allocation.keys, "customer_name")

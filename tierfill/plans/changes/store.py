@@ -10,8 +10,9 @@ from tierfill.plans.changes import merging
 from tierfill.plans.quality.screening import rejected_rows
 from tierfill.rules import DEFAULT_FALLBACK, ORDER_RECIPE, FallbackTier, Recipe
 from tierfill.session import concurrently
+from tierfill.sources.location import Location
 from tierfill.sources.schemas import MASTER, MOMENT, ORDERS, schema_of
-from tierfill.sources.sinks import read_table, write_table
+from tierfill.sources.sinks import current, read_table, write_table
 
 ORDER_BOOK = StructType([*ORDERS[:-1], *schema_of(updated_at=MOMENT)])
 STORED_MASTER = StructType([*MASTER, *schema_of(changed_at=MOMENT)])
@@ -50,6 +51,11 @@ class AllocationStore:
         """The last completed allocation."""
         return read_table(self.spark, f"{self.folder}/report", REPORT)
 
+    def is_loaded(self) -> bool:
+        """Whether the order book and the master have both been stored."""
+        folder = Location(self.spark, self.folder)
+        return all(current(folder / table).exists() for table in ("order_book", "master"))
+
     def load_orders(self, orders: DataFrame) -> DataFrame:
         """Start the order book afresh from a full export."""
         return write_table(merging.as_order_book(orders), f"{self.folder}/order_book")

@@ -15,6 +15,8 @@ from tierfill.sources.scratch import materialize
 _HABIT_GROUPS = ("customer_name", "site_code")
 # A group's rate is blended with the overall rate as if that had been seen in this many orders.
 _PRIOR_ORDERS = 30
+# Features are flags and logarithms; the fit tells apart this many values per unit of each.
+_CELLS_PER_UNIT = 5
 
 _FEATURES = (
     "ln(1 + greatest(lead_days, 0))",
@@ -83,11 +85,13 @@ def _with_habit(examples: DataFrame, training: DataFrame, group: str, overall: f
 
 def _fitted_risk(training: DataFrame, count: int) -> Column:
     features = [F.expr(feature) for feature in _FEATURES]
-    rows = training.select(
-        array_to_vector(F.array(*features)).alias("features"),
-        F.col("cancelled").cast("double").alias("label"),
-    )
-    model = LogisticRegression(regParam=1 / count, standardization=False, tol=1e-5).fit(rows)
+    # The fit passes over its input many times, so orders that are nearly alike become one row.
+    cell = (F.rint(x * _CELLS_PER_UNIT).alias(f"x{no}") for no, x in enumerate(features))
+    middle = F.array(*(F.col(f"x{no}") / _CELLS_PER_UNIT for no in range(len(features))))
+    cells = training.groupBy(F.expr("double(cancelled) AS label"), *cell).count()
+    rows = materialize(cells).withColumn("features", array_to_vector(middle))
+    learner = LogisticRegression(weightCol="count", regParam=1 / count, standardization=False)
+    model = learner.fit(rows)
     # Weights are cut to four decimals, so that the order in which tasks finish moves no score.
     terms = (round(float(weight), 4) * x for weight, x in zip(model.coefficients, features))
     return 1 / (1 + F.exp(-sum(terms, F.lit(round(model.intercept, 4)))))

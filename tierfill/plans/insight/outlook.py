@@ -69,7 +69,8 @@ def backtest_demand(
 
     Beside the ``forecast`` stand the ``actual`` units and, as ``baseline``, the earlier weekly mean.
     """
-    demand = materialize(weekly_series(records.where(F.col("feed") == DEMAND_FEED), recipe))
+    at_sites = records.where(F.col("feed") == DEMAND_FEED).dropna(subset="site")
+    demand = materialize(weekly_series(at_sites, recipe))
     first, last = _span(demand)
     cutoff = last - horizon
     training = demand.where(F.col("week_index") <= cutoff)

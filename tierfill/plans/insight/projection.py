@@ -69,9 +69,11 @@ def project(weekly: DataFrame, first: int, last: int, horizon: int) -> DataFrame
 
 
 def _without_spikes(weekly: DataFrame) -> DataFrame:
-    """Cap weeks far beyond a site's usual size, so that one typing slip cannot tilt its line."""
-    cap = 3 * F.percentile_approx(F.abs("units"), 0.9).over(Window.partitionBy(*_LINE))
-    return weekly.withColumn("units", F.greatest(F.least("units", cap), -cap))
+    """Put the median in place of a week far beyond a site's usual size, such as a typing slip."""
+    line = Window.partitionBy(*_LINE)
+    is_spike = F.abs("units") > 4 * F.percentile_approx(F.abs("units"), 0.9).over(line)
+    median = F.percentile_approx("units", 0.5).over(line)
+    return weekly.withColumn("units", F.when(is_spike, median).otherwise(F.col("units")))
 
 
 def _common_shape(history: DataFrame, first: int, last: int) -> DataFrame:

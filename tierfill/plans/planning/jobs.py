@@ -26,9 +26,10 @@ class PlanningReports(NamedTuple):
 def write_transactions(records: DataFrame, folder: str) -> DataFrame:
     """Store each feed as a typed table sorted by week and product, and return both together."""
     ranked = transactions.with_sort_rank(transactions.normalize(records))
+    row_count = records.count()
 
     def write_feed(feed: str) -> DataFrame:
-        rows = sorted_by(ranked.where(F.col("feed") == feed), ["week", "product_type"])
+        rows = sorted_by(ranked.where(F.col("feed") == feed), ["week", "product_type"], row_count)
         return write_table(rows, f"{folder}/{feed}")
 
     supply, demand, _ = concurrently(

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from tierfill.functions.units import status_counts, sum_where
 from tierfill.plans.allocation.engine import REPORT, Allocation
 from tierfill.plans.quality.screening import accepted_deliveries
+from tierfill.rules import DEFAULT_FALLBACK, ORDER_RECIPE, FallbackTier, Recipe
 from tierfill.session import concurrently
 from tierfill.sources.divided_table import DividedTable
 from tierfill.sources.extracts import DEMAND, MASTER, SUPPLY, ExtractFile, ExtractSource
@@ -38,7 +39,12 @@ def runs_of(source: ExtractSource) -> list[Run]:
     return runs
 
 
-def allocate_runs(source: ExtractSource, runs: Sequence[Run]) -> Allocation:
+def allocate_runs(
+    source: ExtractSource,
+    runs: Sequence[Run],
+    recipe: Recipe = ORDER_RECIPE,
+    fallback: FallbackTier = DEFAULT_FALLBACK,
+) -> Allocation:
     """Solve ``runs`` in one job, as independent plans keyed by ``demand_file``."""
     orders = source.records(DEMAND, [run.demand for run in runs])
     supply_files = list(dict.fromkeys(run.supply for run in runs))
@@ -52,11 +58,16 @@ def allocate_runs(source: ExtractSource, runs: Sequence[Run]) -> Allocation:
     master = source.records(MASTER, source.usable(MASTER))
     inputs = (orders.withColumnRenamed("file_name", "demand_file"), deliveries, master)
     parsed = concurrently(source.spark, *(partial(materialize, table) for table in inputs))
-    return Allocation(*parsed, keys=["demand_file"])
+    return Allocation(*parsed, recipe, fallback, keys=["demand_file"])
 
 
 def backfill(
-    source: ExtractSource, path: str, redo: Collection[str] = (), runs_per_job: int = 8
+    source: ExtractSource,
+    path: str,
+    recipe: Recipe = ORDER_RECIPE,
+    fallback: FallbackTier = DEFAULT_FALLBACK,
+    redo: Collection[str] = (),
+    runs_per_job: int = 8,
 ) -> DataFrame:
     """Add the runs that the history table at ``path`` lacks, and return the reports of all runs.
 
@@ -68,7 +79,8 @@ def backfill(
     pending = [run for run in runs if run.demand.name in redo or not history.has(run.demand.name)]
     for start in range(0, len(pending), runs_per_job):
         batch = pending[start : start + runs_per_job]
-        history.replace(allocate_runs(source, batch).report(), [run.demand.name for run in batch])
+        report = allocate_runs(source, batch, recipe, fallback).report()
+        history.replace(report, [run.demand.name for run in batch])
     return history.read(HISTORY, [run.demand.name for run in runs])
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierfill.plans.allocation.engine import Allocation
-from tierfill.plans.allocation.jobs import REPORT_FILE, write_report
+from tierfill.plans.allocation.jobs import REPORT_FILE, sorted_report
 from tierfill.plans.allocation.waterfall import Waterfall
 from tierfill.plans.quality.screening import rejected_rows
 from tierfill.plans.snapshots.loading import newest_files
@@ -17,6 +17,7 @@ from tierfill.sources.location import Location
 from tierfill.sources.scratch import materialize
 from tierfill.sources.sinks import read_csv, replacing, write_csv, write_table
 
+EXECUTIVE_PACK = "executive_pack"
 WEEKLY_VIEW_FILE = "executive_summary.csv"
 FILES_USED_FILE = "files_used.csv"
 
@@ -43,7 +44,7 @@ def allocate_latest(
     """
     picks = picked_files(source)
     allocation = _load_latest(source, folder, recipe, fallback)
-    return write_report(allocation.report(), f"{folder}/{REPORT_FILE}", picks)
+    return write_csv(sorted_report(allocation), f"{folder}/{REPORT_FILE}", picks)
 
 
 def write_executive_pack(
@@ -54,14 +55,15 @@ def write_executive_pack(
 ) -> DataFrame:
     """Write the weekly view, the order report and the list of files used; return the view.
 
-    ``folder`` is replaced as a whole, so its parts always stem from the same snapshots.
+    They lie in ``executive_pack`` within ``folder``. That is replaced as a whole, so its parts
+    always stem from the same snapshots.
     """
-    spark = source.spark
-    with replacing(Location(spark, folder), picked_files(source)) as draft:
+    spark, pack = source.spark, f"{folder}/{EXECUTIVE_PACK}"
+    with replacing(Location(spark, pack), picked_files(source)) as draft:
         allocation = _load_latest(source, str(draft), recipe, fallback)
         report, commit, _ = concurrently(
             spark,
-            lambda: write_report(allocation.report(), f"{draft}/{REPORT_FILE}"),
+            lambda: write_csv(sorted_report(allocation), f"{draft}/{REPORT_FILE}"),
             Waterfall(allocation).commit,
             lambda: write_csv(newest_files(source), f"{draft}/{FILES_USED_FILE}"),
         )
@@ -71,7 +73,7 @@ def write_executive_pack(
         balance = commit.select("week", *recipe.supply_columns, "demand", "commit_cum")
         view = balance.join(filled, "week", "left").fillna(0).orderBy("week")
         write_csv(view, f"{draft}/{WEEKLY_VIEW_FILE}")
-    return read_csv(spark, f"{folder}/{WEEKLY_VIEW_FILE}", view.schema)
+    return read_csv(spark, f"{pack}/{WEEKLY_VIEW_FILE}", view.schema)
 
 
 def _load_latest(

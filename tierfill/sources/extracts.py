@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tierfill.functions.csv_lines import is_record, parse_record
+from tierfill.functions.csv_lines import is_record, split_fields, typed_fields
 from tierfill.sources import schemas
 from tierfill.sources.schemas import LONG, TEXT, schema_of
 
@@ -109,6 +109,13 @@ class ExtractSource(ABC):
         """Every entry, oldest first; the name breaks ties."""
         return sorted(self._list(), key=lambda file: (file.modified_at, file.name))
 
+    def named(self, name: str) -> ExtractFile:
+        """The entry called ``name``."""
+        for file in self.files:
+            if file.name == name:
+                return file
+        raise FileNotFoundError(f"There is no extract called {name}")
+
     def usable(self, kind: ExtractKind) -> list[ExtractFile]:
         """The usable files of ``kind``, oldest first."""
         return [file for file in self.files if file.kind is kind and file.usable]
@@ -127,8 +134,9 @@ class ExtractSource(ABC):
             raise ValueError(f"Not finished {kind.pattern} files headed {kind.header}: {refused}")
         line = F.col("line_text")
         good = self._record_candidates(files).where(is_record(line, kind.schema))
-        parsed = good.select("file_name", parse_record(line, kind.schema).alias("record"))
-        return parsed.select("file_name", "record.*")
+        # Behind a generator the line is split once, and not again for each filter on a field.
+        split = good.select("file_name", F.explode(F.array(split_fields(line))).alias("fields"))
+        return split.select("file_name", *typed_fields(F.col("fields"), kind.schema))
 
     def judged_lines(self, files: Sequence[ExtractFile]) -> DataFrame:
         """:meth:`lines` with a ``verdict``: blank, good or malformed, or null in unusable files."""

@@ -25,15 +25,17 @@ DRAFTS, REPLACED = "_drafts", "_replaced"
 _CSV_DIALECT = {
     "header": True,
     "escape": '"',
+    # Without this, Spark takes a NUL character inside quotes for an escape and drops it.
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
 
 
-def sorted_by(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """``rows`` in total order across their part files, even if a third of them tie."""
-    return spread_in_order(rows, order).sortWithinPartitions(*ascending(order))
+def sorted_by(rows: DataFrame, order: Sequence[str], row_count: int | None = None) -> DataFrame:
+    """About ``row_count`` rows in total order across even part files, however many of them tie."""
+    return spread_in_order(rows, order, row_count).sortWithinPartitions(*ascending(order))
 
 
 def write_table(rows: DataFrame, path: str, notes: dict[str, Any] | None = None) -> DataFrame:

@@ -35,11 +35,15 @@ def read_stream(
 
 
 class Tables:
-    """A folder in which each input is a Parquet file or folder called ``<table>.parquet``."""
+    """A folder in which each input is a Parquet file or folder called ``<table>.parquet``.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    ``paths`` names the tables that lie somewhere else.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, paths: Mapping[str, str] | None = None):
         self.spark = spark
         self.folder = folder
+        self.paths = dict(paths or {})
 
     def read(self, table: str) -> DataFrame:
         """The whole of ``table``."""
@@ -90,4 +94,4 @@ class Tables:
         return self.read("supply_scenarios")
 
     def _path(self, table: str) -> str:
-        return f"{self.folder}/{table}.parquet"
+        return self.paths.get(table, f"{self.folder}/{table}.parquet")

@@ -23,7 +23,8 @@ _STATE_SETTINGS = {
 class StreamJob:
     """A stream, how each of its batches is stored, and how the stored result is read.
 
-    Progress is kept in ``folder``, so a job made again with the same folder resumes.
+    Progress is kept in ``folder``, so a job made again with the same folder resumes. ``on_start``
+    catches up with anything that the stream cannot see.
     """
 
     rows: DataFrame
@@ -31,9 +32,12 @@ class StreamJob:
     folder: str
     store_batch: Callable[[DataFrame, int], object]
     result: Callable[[], DataFrame]
+    on_start: Callable[[], object] | None = None
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Run a batch ``every`` interval, such as "5 minutes", or else just work off the backlog."""
+        if self.on_start:
+            self.on_start()
         trigger = {"processingTime": every} if every else {"availableNow": True}
         with default_settings(self.rows.sparkSession, _STATE_SETTINGS):
             return (

@@ -31,7 +31,9 @@ def snapshot_allocation(
 
     The stream carries only the paths of new files, which must be moved in whole. Each batch picks
     the newest extracts anew and reallocates only if they are not those of the stored report.
-    The result is that report with its ``demand_file`` and ``supply_file``.
+    A file rewritten in place has no new path; it is noticed with the next arrival or start.
+
+    The job's result is the stored report with its ``demand_file`` and ``supply_file``.
     """
     report = Location(spark, f"{folder}/{REPORT_FILE}")
     arrivals = (
@@ -42,7 +44,7 @@ def snapshot_allocation(
         .select("path")
     )
 
-    def reallocate(_arrived: DataFrame, _batch_id: int) -> None:
+    def reallocate() -> None:
         source = DropFolder(spark, drop_folder)
         complete = all(source.usable(kind) for kind in KINDS)
         if complete and picked_files(source) != current(report).notes():
@@ -54,4 +56,15 @@ def snapshot_allocation(
         files = ("demand_file", "supply_file")
         return rows.withColumns({file: F.lit(used.get(file)).cast("string") for file in files})
 
-    return StreamJob(arrivals, "append", folder, reallocate, stored_report)
+    def recheck_stored_report() -> None:
+        if current(report).exists():
+            reallocate()
+
+    return StreamJob(
+        arrivals,
+        "append",
+        folder,
+        store_batch=lambda _paths, _batch_id: reallocate(),
+        result=stored_report,
+        on_start=recheck_stored_report,
+    )
