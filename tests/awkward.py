@@ -21,15 +21,15 @@ NAMES = [
     *["Big"] * 8,
     *["big", "Big ", " Big", "Bi", "Bog", "Bigg", "B ig"],
     *["", " ", '"', '""', 'Quote "Q", Inc.', "back\\slash\\", "#hash", "tab\there", "null"],
-    *["Zoë", "Zoë", "工房", "～", "\U0001f600", "x" * 900, "x" * 899],
+    *["Zoë", "Zoe\u0308", "工房", "～", "\U0001f600", "x" * 900, "x" * 899],
     *["two\nlines", "dos\r\nlines", "mac\rline"],
 ]
-WEEKS = ["2026-W01", "2026-W02", "2026-W03", "2026-W09", "2026-W53", "2027-W01", "2027-W53", "", "w"]
+WEEKS = [*(f"2026-W{no:02d}" for no in (1, 2, 3, 9, 53)), "2027-W01", "2027-W53", "", "w"]
 DATES = [
     *["2026-01-01", "2026-01-06", "2026-01-20", "2027-01-01", "2024-02-29", "1/9/26", "01/02/99"],
     *["2026-02-30", "2026-1-5", " 2026-01-05", "2026-01-05\n", "1/9/2026", "13/1/26", "", "TBD"],
 ]
-SITES = ["North", "North", "north", "South/East=1", "", "~null", "__HIVE_DEFAULT_PARTITION__", "007"]
+SITES = [*["North"] * 2, "north", "South/East=1", "", "~null", "__HIVE_DEFAULT_PARTITION__", "007"]
 SEGMENTS = ["Retail", "Cloud, Edge", "", "Unknown"]
 COMPONENTS = ["Subcomponent_1", "Subcomponent_2"]
 START = datetime(2025, 12, 28, 23, 59, 59, 999_999)
@@ -153,7 +153,8 @@ class _Maker(random.Random):
         links = [("Advanced_Chip", component, 1) for component in COMPONENTS]
         for parent in range(12):
             below = [f"P{child}" for child in range(parent + 1, 12)] + [*COMPONENTS, "Lid"]
-            links += [(f"P{parent}", self.choice(below), self.maybe([0, 1, 1, 2, 3])) for _ in "abc"]
+            for _ in range(3):
+                links.append((f"P{parent}", self.choice(below), self.maybe([0, 1, 1, 2, 3])))
         loops = "L1 L2, L2 L1, L2 Bridge, Bridge L3, L3 L3, L3 Lid, Top L1, Top P9"
         links += [(*link.split(), 2) for link in loops.split(", ")] + [("P11", "P0", -1)]
         return [dict(zip(TABLES["bill_of_materials"].names, link)) for link in links]
@@ -174,7 +175,7 @@ class _Maker(random.Random):
         for file_id, (name, kind) in enumerate(named, start=2**40):
             must_work = kind is MASTER or name.endswith("_0.csv")
             headers = [kind.header, kind.header + "\r"]
-            broken = [None, kind.header + "\r\r", "﻿" + kind.header]
+            broken = [None, kind.header + "\r\r", "\ufeff" + kind.header]
             files.append(
                 {
                     "file_id": file_id,
@@ -197,7 +198,8 @@ class _Maker(random.Random):
             values["priority"], values["quantity"] = self.choice(number), self.choice(number[:-1])
         text = io.StringIO()
         quoting = self.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
-        csv.writer(text, quoting=quoting, lineterminator="").writerow(map(values.get, kind.schema.names))
+        fields = map(values.get, kind.schema.names)
+        csv.writer(text, quoting=quoting, lineterminator="").writerow(fields)
         line = text.getvalue().replace("\n", "")
         damaged = ["", "\r", " ", kind.header, line + ",", line[: len(line) // 2], f'x"{line}']
         return self.choice(damaged if self.random() < 0.15 else [line, line + "\r"])

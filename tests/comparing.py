@@ -54,8 +54,9 @@ def assert_matches_statement(result: DataFrame, name: str, database: duckdb.Duck
 def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]):
     """Assert that two bags of rows are equal, allowing floats to differ in their last digits."""
     actual, expected = Counter(actual), Counter(expected)
-    extra, missing = in_order((actual - expected).elements()), in_order((expected - actual).elements())
-    message = f"{len(extra)} unexpected, like {extra[:3]}; {len(missing)} missing, like {missing[:3]}"
+    extra = in_order((actual - expected).elements())
+    missing = in_order((expected - actual).elements())
+    message = f"{len(extra)} extra, like {extra[:3]}; {len(missing)} missing, like {missing[:3]}"
     assert len(extra) == len(missing), message
     for got, wanted in zip(extra, missing):
         assert all(map(_close, got, wanted)), f"{got} is not {wanted}. {message}"

@@ -21,7 +21,11 @@ def test_weeks_follow_the_iso_calendar(make):
 
 
 def test_only_real_dates_in_the_two_forms_parse(make):
-    real = {"2024-02-29": date(2024, 2, 29), "1/9/26": date(2026, 1, 9), "12/31/99": date(2099, 12, 31)}
+    real = {
+        "2024-02-29": date(2024, 2, 29),
+        "1/9/26": date(2026, 1, 9),
+        "12/31/99": date(2099, 12, 31),
+    }
     junk = ["2026-02-29", "2026-1-9", "0000-01-01", "1/9/2026", "13/1/26", "1/9/26\n", " ", None]
     parsed = make.table("text string", zip([*real, *junk])).select("text", dates.parse_date("text"))
     assert dict(rows_of(parsed)) == {**real, **dict.fromkeys(junk)}
@@ -61,4 +65,5 @@ def test_damaged_lines_are_not_records(make):
     damaged = ["", "a,1", "a,1,b,", '"a,1,b', 'a"b,1,c', '"a"b,1,c', ' "a",1,b', 'a,"1,b', 'a,1",b']
     damaged += [f"a,{number},b" for number in ("1 ", "1.0", "1e2", "+", "٣", 2**31, "Priority")]
     lines = make.table("line string", zip(damaged))
-    assert rows_of(lines.where(~csv_lines.is_record(F.col("line"), MASTER))) == in_order(zip(damaged))
+    refused = lines.where(~csv_lines.is_record(F.col("line"), MASTER))
+    assert rows_of(refused) == in_order(zip(damaged))

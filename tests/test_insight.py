@@ -49,7 +49,8 @@ def test_large_customer_estimates_are_close_and_ignore_repeats(spark):
     once = rows_of(sketches.active_customers(orders))
     assert all(estimate == pytest.approx(count, rel=0.05) for *_, count, estimate in once)
     repeated = orders.union(orders.where("site = '1'")).repartition(5)
-    assert [row[-1] for row in rows_of(sketches.active_customers(repeated))] == [r[-1] for r in once]
+    again = rows_of(sketches.active_customers(repeated))
+    assert [row[-1] for row in again] == [row[-1] for row in once]
 
 
 def test_order_size_quantiles_have_the_right_ranks(spark, tables):
@@ -61,7 +62,8 @@ def test_order_size_quantiles_have_the_right_ranks(spark, tables):
         sizes = groups[priority, segment]
         for share, value in zip((0.5, 0.9, 0.99), values):
             assert (sizes == value).any()
-            assert (sizes < value).mean() <= share + 0.002 and (sizes <= value).mean() >= share - 0.002
+            assert (sizes < value).mean() <= share + 0.002
+            assert (sizes <= value).mean() >= share - 0.002
 
 
 def test_the_forecast_beats_the_mean_without_seeing_the_held_out_weeks(sample):
@@ -101,7 +103,8 @@ def test_the_forecast_finds_a_cycle_and_opposite_trends_despite_a_typing_slip(ma
         return line * (1 + 0.3 * math.sin(2 * math.pi * no / 9))
 
     sites = ("Growing", "Fading")
-    records = [record("C", units(site, no), no, site=site) for site in sites for no in range(1, 100)]
+    weeks = range(1, 100)
+    records = [record("C", units(site, no), no, site=site) for site in sites for no in weeks]
     records.append(record("C", 1e9, due=80, site="Fading"))
     for _, _, actual, _, forecast in rows_of(outlook.backtest_demand(make.records(records))):
         assert forecast == pytest.approx(actual, rel=0.15)
@@ -135,7 +138,8 @@ def test_a_missing_component_is_a_sure_shortage_and_an_exact_cover_is_none(make)
     records = [record(p, 10, no, site="Even") for p in "ABC" for no in range(1, 9)]
     records += [record(p, 10, no, site="No B") for p in "AC" for no in range(1, 9)]
     chances = outlook.shortage_chances(make.records(records), horizon=1)
-    assert rows_of(chances, "site", "week", "expected_standing", "limiting_component", "short_chance") == [
+    columns = ("site", "week", "expected_standing", "limiting_component", "short_chance")
+    assert rows_of(chances, *columns) == [
         ("Even", "2026-W09", 0.0, "A", 0.0),
         ("No B", "2026-W09", -90.0, "B", 1.0),
     ]
@@ -150,7 +154,8 @@ def test_cancellation_risk_ranks_unseen_orders_without_their_changes(sample):
 
     without = sample.order_changes.join(scores, ["customer_name", "order_id"], "left_anti")
     columns = ("customer_name", "order_id", "risk")
-    assert rows_of(score_recent_orders(sample.orders, without), *columns) == rows_of(scores, *columns)
+    blind_scores = score_recent_orders(sample.orders, without)
+    assert rows_of(blind_scores, *columns) == rows_of(scores, *columns)
 
 
 def test_cancellation_risk_scores_exactly_the_recent_orders(awkward):
@@ -177,7 +182,8 @@ def test_a_suggestion_never_comes_from_the_customers_own_label(make):
     orders = make.orders([order("a", 5, "X"), order("b", 0, "Y"), order("c", 500, "Z")])
 
     def suggestions(*master):
-        return rows_of(suggest_tiers(orders, make.master(master)), "customer_name", "suggested_priority")
+        suggested = suggest_tiers(orders, make.master(master))
+        return rows_of(suggested, "customer_name", "suggested_priority")
 
     assert suggestions(listing("X", 1), listing("Y", None)) == [("X", None), ("Y", 1), ("Z", 1)]
     assert suggestions(listing("X", 1), listing("Y", 2))[:2] == [("X", 2), ("Y", 1)]

@@ -110,7 +110,8 @@ def test_packing_single_units_loses_almost_nothing_to_whole_numbers(make, kinds)
     stock = needs.sum(axis=0) // np.array([2, 3, 5, 9, 4]) + 1
     rows = zip(map(str, range(3000)), itertools.repeat(1), needs.tolist())
     items = make.table("item string, limit long, needs array<bigint>", rows)
-    taken = [int(item) for item, amount in rows_of(pack(items, stock.tolist()), "item", "amount") if amount]
+    packed = rows_of(pack(items, stock.tolist()), "item", "amount")
+    taken = [int(item) for item, amount in packed if amount]
     assert (needs[taken].sum(axis=0) <= stock).all()
     assert len(taken) >= 0.998 * upper_bound(np.ones(3000), needs, stock.astype(float)) - 5
 
@@ -135,4 +136,5 @@ def test_the_build_mix_is_feasible_and_nearly_optimal(spark, samples, tmp_path,
     built = np.array([row[2] for row in mix])
     assert [row[:2] for row in mix] == list(demand.items())
     assert ((built >= 0) & (built <= demand)).all() and (built @ needs <= stock).all()
-    assert built.sum() >= 0.99 * upper_bound(demand.to_numpy(float), needs, stock + 1e-3) - len(stock)
+    best_possible = upper_bound(demand.to_numpy(float), needs, stock + 1e-3)
+    assert built.sum() >= 0.99 * best_possible - len(stock)

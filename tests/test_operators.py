@@ -38,7 +38,8 @@ def skewed(make):
 def test_hot_groups_are_those_above_an_average_partition(skewed, configure):
     _, table = skewed
     sizes = table.groupBy("key").count()
-    for hot in (skew.find_hot_groups(table, ["key"]), skew.hot_groups_among(sizes, ["key"], "count")):
+    counted = skew.find_hot_groups(table, ["key"])
+    for hot in (counted, skew.hot_groups_among(sizes, ["key"], "count")):
         assert rows_of(table.where(hot.member).select("key").distinct()) == [(None,), ("hot",)]
         assert hot.rows == table.where(hot.member).count()
     configure(skew.HOT_GROUP_ROWS, 1000)
@@ -47,7 +48,8 @@ def test_hot_groups_are_those_above_an_average_partition(skewed, configure):
 
 def test_identical_rows_are_spread_over_ranges(spark):
     copies = spark.range(8000, numPartitions=8).selectExpr("'same' AS key")
-    sizes = rows_of(skew.cut_into_ranges(copies, ["key"], 8000).groupBy(skew.RANGE).count(), "count")
+    ranged = skew.cut_into_ranges(copies, ["key"], 8000)
+    sizes = rows_of(ranged.groupBy(skew.RANGE).count(), "count")
     assert sum(size for (size,) in sizes) == 8000 and max(sizes) <= (2000,)
 
 
@@ -124,7 +126,8 @@ def edit_distance(a: str, b: str) -> int:
 
 def test_nearest_names_equal_comparing_all_pairs(make):
     dice = random.Random(6)
-    names = sorted({"".join(dice.choices("aAbÉé \U0001f600", k=dice.randrange(7))) for _ in range(500)})
+    letters = "aAbÉé \U0001f600"
+    names = sorted({"".join(dice.choices(letters, k=dice.randrange(7))) for _ in range(500)})
     dice.shuffle(names)
     known, wanted = names[:60], names[60:]
     fold = {name: name.lower().replace(" ", "") for name in names}

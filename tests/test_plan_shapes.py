@@ -23,7 +23,9 @@ def executed_plan(frame) -> str:
 
 
 def largest_partition(frame) -> int:
-    return frame.groupBy(F.spark_partition_id()).agg(F.count(F.hash("*")).alias("n")).agg(F.max("n")).first()[0]
+    # A hash of all columns keeps Spark from pruning the steps that compute them.
+    sizes = frame.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max(F.hash("*")))
+    return max(size for _, size, _ in sizes.collect())
 
 
 @pytest.fixture(scope="module")

@@ -57,7 +57,8 @@ def test_both_reports_and_the_quarantine_are_stored(spark, make, tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("components", "commit", "constraint"), [(("B",), 8, "Supply A"), (("A", "B", "D"), 3, "Supply C")]
+    ("components", "commit", "constraint"),
+    [(("B",), 8, "Supply A"), (("A", "B", "D"), 3, "Supply C")],
 )
 def test_any_number_of_components(make, components, commit, constraint):
     recipe = Recipe(components, "C")

@@ -8,6 +8,7 @@ from urllib.parse import urlparse
 import pytest
 
 from tests.comparing import in_order, rows_of
+from tierfill.session import concurrently
 from tierfill.sources import scratch, sinks
 from tierfill.sources.divided_table import DividedTable
 from tierfill.sources.location import Location
@@ -84,13 +85,18 @@ def test_scratch_tables_lie_in_the_shared_folder(spark, make):
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():
-    cluster = SimpleNamespace(
-        conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    )
+    context = SimpleNamespace(master="yarn", applicationId="made-up", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch.scratch_path(cluster, "step")
+        scratch.scratch_path(SimpleNamespace(conf={}, sparkContext=context), "step")
 
 
-def test_an_existing_folder_is_never_made_temporary(spark, tmp_path):
-    with pytest.raises(FileExistsError):
-        Location(spark, str(tmp_path)).create_temporary()
+def test_a_scope_frees_only_what_was_stored_inside_it(spark, make):
+    def store() -> Path:
+        (file,) = scratch.materialize(make.table("n int", [(1,)]).coalesce(1)).inputFiles()
+        return Path(urlparse(file).path)
+
+    before = store()
+    with scratch.scratch_scope(spark):
+        inside = [store(), *concurrently(spark, store)]
+        assert all(file.exists() for file in inside)
+    assert [file.exists() for file in (before, *inside, store())] == [True, False, False, True]

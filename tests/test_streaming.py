@@ -80,9 +80,10 @@ def test_a_late_posting_shortens_and_then_closes_a_gap(spark, tmp_path, configur
     configure("spark.sql.shuffle.partitions", 2)
 
     def post(*days):
-        rows = [delivery("Subcomponent_1", 1, site="N", delivery_date=f"1/{day}/26") for day in days]
+        rows = [delivery("Subcomponent_1", 1, site="N", delivery_date=f"1/{no}/26") for no in days]
         arrive(tmp_path, DELIVERIES, rows)
-        job = supply.delivery_gaps(Tables(spark, str(tmp_path)).stream(DELIVERIES), f"{tmp_path}/out")
+        deliveries = Tables(spark, str(tmp_path)).stream(DELIVERIES)
+        job = supply.delivery_gaps(deliveries, f"{tmp_path}/out")
         return rows_of(job.catch_up(), "last_delivery", "dry_days")
 
     assert post(1, 9) == [(date(2026, 1, 1), 7)]

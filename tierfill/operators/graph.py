@@ -38,7 +38,9 @@ def flatten(links: DataFrame, tell_leaves_apart: bool = True) -> Flattened:
 
     If only depths matter, ``tell_leaves_apart=False`` merges all leaves into one null leaf.
     """
-    paths = links.selectExpr("parent", "child", "bigint(units) AS units", "1 AS depth", "true AS open")
+    paths = links.selectExpr(
+        "parent", "child", "bigint(units) AS units", "1 AS depth", "true AS open"
+    )
     unfinished = None
     while True:
         open_counts = paths.where("open").groupBy("parent").count()
@@ -81,7 +83,9 @@ def nodes_on_loops(links: DataFrame) -> DataFrame:
 
 def _holding_back(paths: DataFrame, waiting: DataFrame) -> DataFrame:
     """``paths`` in which each ``waiting`` node leads only to itself, at no length."""
-    stays = waiting.selectExpr("parent", "parent AS child", "1L AS units", "0 AS depth", "true AS open")
+    stays = waiting.selectExpr(
+        "parent", "parent AS child", "1L AS units", "0 AS depth", "true AS open"
+    )
     return paths.join(waiting, "parent", "left_anti").unionByName(stays)
 
 

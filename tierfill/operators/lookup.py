@@ -19,7 +19,8 @@ def stream_lookup(stream: DataFrame, table: DataFrame, key: str) -> DataFrame:
     table is measured and broadcast if it is small; otherwise the join is salted.
     """
     table = materialize(table)
-    limit = int(table.sparkSession.conf.get(LOOKUP_BROADCAST_BYTES, _DEFAULT_LOOKUP_BROADCAST_BYTES))
+    settings = table.sparkSession.conf
+    limit = int(settings.get(LOOKUP_BROADCAST_BYTES, _DEFAULT_LOOKUP_BROADCAST_BYTES))
     (size,) = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
     if (size or 0) <= limit:
         return stream.join(F.broadcast(table), key, "left")

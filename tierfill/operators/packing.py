@@ -19,7 +19,8 @@ from tierfill.sources.scratch import materialize
 from tierfill.sources.tables import from_records
 
 _SHARES = schema_of(group=LONG, share=DoubleType())
-_SPLITS_PER_PARTIAL_GROUP = 64
+_HASH_GROUPS = 1024
+_STRAIN_CLASSES = 16
 _MAX_PASSES = 100
 
 
@@ -39,7 +40,8 @@ def pack(items: DataFrame, stock: Sequence[int], tolerance: float = 0.002) -> Da
         grouped = materialize(_regroup(mix, prices, capacity, pass_no))
         groups = _group_totals(grouped, len(stock))
         bound = min(bound, prices @ capacity + sum(group.surplus for group in groups))
-        if sum(group.amount for group in groups) >= (1 - tolerance) * bound - len(stock) and pass_no:
+        packed = sum(group.amount for group in groups)
+        if pass_no > 0 and packed >= (1 - tolerance) * bound - len(stock):
             return grouped.select(*items.columns, "amount")
         units = np.array([group.units for group in groups])
         usage = np.array([group.usage for group in groups]).reshape(len(groups), len(stock)).T
@@ -47,7 +49,7 @@ def pack(items: DataFrame, stock: Sequence[int], tolerance: float = 0.002) -> Da
         improved, value = units @ shares > value * (1 + 1e-6), units @ shares
         chosen = ({"group": g.group, "share": share} for g, share in zip(groups, shares))
         mix = _take_shares(grouped, from_records(items.sparkSession, chosen, _SHARES), improved)
-    raise RuntimeError(f"No packing within {tolerance:.2%} of the optimum after {_MAX_PASSES} passes")
+    raise RuntimeError(f"No packing came within {tolerance:.2%} in {_MAX_PASSES} passes")
 
 
 def _regroup(mix: DataFrame, prices: np.ndarray, capacity: np.ndarray, pass_no: int) -> DataFrame:
@@ -61,9 +63,11 @@ def _regroup(mix: DataFrame, prices: np.ndarray, capacity: np.ndarray, pass_no:
     strain = _weighted_needs(1 / capacity)
     by_cost = F.xxhash64(
         F.expr("floor(8 * asinh(50 * ln(least(greatest(cost, 1e-6), 1e6))))"),
-        F.array_position(strain, F.array_max(strain)),
+        F.array_position(strain, F.array_max(strain)) % _STRAIN_CLASSES,
     )
-    by_hash = F.expr(f"pmod(xxhash64(item, {pass_no}), {_SPLITS_PER_PARTIAL_GROUP})")
+    # At most one family per resource is taken in part.
+    splits = max(_HASH_GROUPS // len(capacity), 2)
+    by_hash = F.expr(f"pmod(xxhash64(item, {pass_no}), {splits})")
     split = F.when(F.expr("share > 0 AND share < 1"), by_hash).otherwise(by_cost)
     group = F.xxhash64("family", F.expr("cost < 1"), split)
     return mix.withColumn("cost", cost).withColumn("group", group)
@@ -96,7 +100,8 @@ def _take_shares(grouped: DataFrame, shares: DataFrame, improved: bool) -> DataF
         grouped.drop("share")
         .join(shares, "group", "left")
         .fillna({"share": 0.0})
-        .withColumns({"family": F.expr(family), "amount": F.expr("least(limit, floor(limit * share))")})
+        .withColumn("family", F.expr(family))
+        .withColumn("amount", F.expr("least(limit, floor(limit * share))"))
     )
 
 

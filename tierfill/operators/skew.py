@@ -88,6 +88,7 @@ def one_task_per_range(ranged: DataFrame, row_count: int) -> DataFrame:
 def _largest(sizes: DataFrame) -> dict[int | None, int]:
     smallest, partitions = _limits(sizes.sparkSession)
     largest = sizes.where(f"size > {smallest}").orderBy(F.desc("size")).take(partitions + 1)
+    # Smallest first, so that a hash which occurs twice keeps its greater size.
     return dict(reversed(largest))
 
 

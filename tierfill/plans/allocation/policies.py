@@ -25,7 +25,8 @@ def fifo_sequence(
     ahead = {"orders_ahead": rows_before(), "units_ahead": SumBefore("quantity")}
     # Sorting goes faster when its first key is the one that tells most rows apart.
     by_customer = queue[::-1]
-    queued = accumulate(counted.select(*queue, *_QUEUE_ORDER), by_customer, _QUEUE_ORDER, ahead, hot)
+    orders = counted.select(*queue, *_QUEUE_ORDER)
+    queued = accumulate(orders, by_customer, _QUEUE_ORDER, ahead, hot)
     return queued.selectExpr(*queue, "orders_ahead + 1 AS queue_no", *_QUEUE_ORDER, "units_ahead")
 
 
@@ -86,7 +87,8 @@ def largest_remainder_pools(allocation: Allocation) -> DataFrame:
 def max_min_fair_pools(allocation: Allocation) -> DataFrame:
     """Pools that fill every customer of a tier up to the highest cap that its grant affords."""
     tier = [*allocation.keys, "priority"]
-    pools = materialize(allocation.pools.select(*tier, "granted", "customer_name", "demand", "pool"))
+    columns = [*tier, "granted", "customer_name", "demand", "pool"]
+    pools = materialize(allocation.pools.select(*columns))
     # At each demand level, fill all smaller customers and share the rest equally among the others.
     # Every such cap is affordable, and the level just above the true cap attains it.
     affordable = F.expr("least(demand, (granted - sum_below) DIV (group_rows - rows_below))")

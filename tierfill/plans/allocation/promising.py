@@ -56,6 +56,7 @@ def peg_deliveries(
 ) -> DataFrame:
     """Give the nth allocated unit the nth delivered unit of each component, oldest first."""
     order = ["priority", "customer_name", "order_id", "allocated_qty"]
+    arrival = ["booked_at", "quantity"]
     fills = report.where("allocated_qty > 0").select("week", *order)
     receipts = (
         deliveries.where("week IS NOT NULL AND quantity > 0")
@@ -65,7 +66,7 @@ def peg_deliveries(
     fills, receipts = concurrently(
         report.sparkSession,
         lambda: materialize(_lined_up(materialize(fills), [], order, "allocated_qty")),
-        lambda: materialize(_lined_up(receipts, ["component"], ["booked_at", "quantity"], "quantity")),
+        lambda: materialize(_lined_up(receipts, ["component"], arrival, "quantity")),
     )
     needs = fills.withColumn("component", F.explode(F.lit(list(recipe.components)))).selectExpr(
         "component",

@@ -80,7 +80,9 @@ def lookahead_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 def tier_waterfall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the commit down the tiers in every week."""
     curves = _waterfall(spark, data_dir).tier_curves()
-    return curves.select("priority", "week", "demand", "demand_cum", "available_cum", "allocated_cum")
+    return curves.select(
+        "priority", "week", "demand", "demand_cum", "available_cum", "allocated_cum"
+    )
 
 
 def weekly_shipments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """How well an allocation serves its customers, and what it would take to serve them better."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierfill.functions.units import (
@@ -67,9 +67,24 @@ def most_shorted(allocation: Allocation, top: int = 20) -> DataFrame:
     return join_on(waiting, ranked, account).select(*tier, "short_rank", *details)
 
 
+def customer_gains(pools: DataFrame, is_new: Column) -> DataFrame:
+    """Each customer's demand and units in two allocations, given the ``pools`` of both."""
+    return (
+        pools.groupBy("customer_name")
+        .agg(
+            sum_where(~is_new, "demand").alias("old_demand"),
+            sum_where(is_new, "demand").alias("new_demand"),
+            sum_where(~is_new, "handed_out").alias("old_allocated"),
+            sum_where(is_new, "handed_out").alias("new_allocated"),
+        )
+        .withColumn("gain", F.expr("new_allocated - old_allocated"))
+    )
+
+
 def stranded_units(allocation: Allocation) -> DataFrame:
     """Each tier's grant against what its orders received, with the pools that truncation hurt."""
-    exact_pool = floor_divide(exact_product("demand", "granted"), F.greatest("tier_demand", F.lit(1)))
+    whole = F.greatest("tier_demand", F.lit(1))
+    exact_pool = floor_divide(exact_product("demand", "granted"), whole)
     return allocation.pools.groupBy(*allocation.keys, "priority", "granted").agg(
         F.sum("handed_out").alias("handed_out"),
         (F.col("granted") - F.sum("handed_out")).alias("stranded"),
@@ -111,5 +126,9 @@ def supply_needed(allocation: Allocation) -> DataFrame:
         for place, supply in enumerate(allocation.recipe.supply_columns, start=1)
     )
     return allocation.tiers.withColumn("required", F.expr("demand_ahead + demand")).selectExpr(
-        *allocation.keys, "priority", "required", *extras, "required <= plan_target AS within_target"
+        *allocation.keys,
+        "priority",
+        "required",
+        *extras,
+        "required <= plan_target AS within_target",
     )

@@ -1,6 +1,8 @@
 -- Targets and commits under both lookaheads.
 -- uses: commit_overlap
-WITH running AS (SELECT *, sum(demand) OVER (ORDER BY week)::BIGINT AS demand_cum FROM commit_overlap)
+WITH running AS (
+    SELECT *, sum(demand) OVER (ORDER BY week)::BIGINT AS demand_cum FROM commit_overlap
+)
 SELECT
     week,
     demand_cum,

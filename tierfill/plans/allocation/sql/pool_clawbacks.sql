@@ -13,7 +13,8 @@ WITH own AS (
     JOIN tier_waterfall USING (priority)
     LEFT JOIN own USING (priority, customer_name, week)
 ), falls AS (
-    SELECT *, lag(pool, 1, 0) OVER (PARTITION BY priority, customer_name ORDER BY week) - pool AS fall
+    SELECT *, lag(pool, 1, 0) OVER (PARTITION BY priority, customer_name ORDER BY week) - pool
+        AS fall
     FROM pools
 )
 SELECT

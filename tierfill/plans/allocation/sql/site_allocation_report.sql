@@ -2,7 +2,9 @@
 -- uses: counted_orders, accepted_deliveries
 WITH first_weeks AS (
     SELECT site, min(week) AS first_week
-    FROM (SELECT site, week FROM counted_orders UNION ALL SELECT site, week FROM accepted_deliveries)
+    FROM (
+        SELECT site, week FROM counted_orders UNION ALL SELECT site, week FROM accepted_deliveries
+    )
     GROUP BY site
 ), buildable AS (
     SELECT site, least(
@@ -23,7 +25,8 @@ WITH first_weeks AS (
         sum(quantity) OVER (PARTITION BY o.site, priority, customer_name) AS own_demand,
         sum(quantity) OVER (
             PARTITION BY o.site, priority, customer_name
-            ORDER BY week, order_id, delivery_date, quantity, market_segment ROWS UNBOUNDED PRECEDING
+            ORDER BY week, order_id, delivery_date, quantity, market_segment
+            ROWS UNBOUNDED PRECEDING
         ) - quantity AS units_ahead
     FROM counted_orders o
     JOIN first_weeks f ON o.site IS NOT DISTINCT FROM f.site
@@ -38,5 +41,6 @@ WITH first_weeks AS (
 SELECT
     site, week, order_id, customer_name, market_segment, priority, quantity,
     least(quantity, greatest(pool - units_ahead, 0))::BIGINT AS allocated_qty,
-    CASE allocated_qty WHEN quantity THEN 'Full' WHEN 0 THEN 'Unfulfilled' ELSE 'Partial' END AS status
+    CASE allocated_qty WHEN quantity THEN 'Full' WHEN 0 THEN 'Unfulfilled' ELSE 'Partial' END
+        AS status
 FROM pooled

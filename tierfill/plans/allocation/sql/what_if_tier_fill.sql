@@ -17,14 +17,16 @@ WITH weeks AS (
     SELECT
         scenario_id,
         priority,
-        capacity + demand - sum(demand) OVER (PARTITION BY scenario_id ORDER BY priority) AS remaining,
+        capacity + demand - sum(demand) OVER (PARTITION BY scenario_id ORDER BY priority)
+            AS remaining,
         if(demand > 0, least(demand, greatest(remaining, 0))::DOUBLE / demand, 1) AS rate
     FROM capacities JOIN tier_fill_rates USING (priority)
 ), fills AS (
     SELECT
         scenario_id, priority, quantity,
         least(quantity, greatest(floor(demand * rate)::BIGINT - units_ahead, 0)) AS given
-    FROM queued_orders JOIN customer_pools USING (priority, customer_name) JOIN rates USING (priority)
+    FROM queued_orders JOIN customer_pools USING (priority, customer_name)
+    JOIN rates USING (priority)
 )
 SELECT
     scenario_id,

@@ -39,7 +39,8 @@ class Waterfall:
     @property
     def balance(self) -> DataFrame:
         """Each week's component supply and counted demand for the finished product."""
-        totals = (F.sum(amount).alias(amount) for amount in [*self._recipe.supply_columns, "demand"])
+        amounts = [*self._recipe.supply_columns, "demand"]
+        totals = (F.sum(amount).alias(amount) for amount in amounts)
         return self.ledger.groupBy(*self._keys, "week").agg(*totals)
 
     def commit(self, lookahead: Lookahead = Lookahead.OVERLAP) -> DataFrame:
@@ -50,7 +51,8 @@ class Waterfall:
         """Both lookaheads on the same data, and how much more the overlapping one commits."""
 
         def labelled(curve: DataFrame, label: str) -> DataFrame:
-            return curve.withColumnsRenamed({x: f"{label}_{x}" for x in ("target_cum", "commit_cum")})
+            names = {column: f"{label}_{column}" for column in ("target_cum", "commit_cum")}
+            return curve.withColumnsRenamed(names)
 
         shifted = labelled(self.commit(Lookahead.SHIFTED), "shifted")
         overlap = curves.commit_curve(shifted, self._recipe, Lookahead.OVERLAP, self._keys)

@@ -36,7 +36,8 @@ def priority_periods(
         "customer_name",
         f"stack(2, {_OPENING}, first_priority, {_CLOSING}, NULL) AS (stage, priority)",
     )
-    settings = latest_per_key(_settings(changes, fallback), [*_CUSTOMER, "changed_at"], ["change_id"])
+    instant = [*_CUSTOMER, "changed_at"]
+    settings = latest_per_key(_settings(changes, fallback), instant, ["change_id"])
     timeline = union_all([ends, settings.withColumn("stage", F.lit(_DATED))])
     order = ["stage", "changed_at"]
     before = {"before": MaxBefore(F.struct(*order, "priority"))}
@@ -102,11 +103,12 @@ def master_swap_impact(allocation: engine.Allocation, new_master: DataFrame) ->
     The orders are totalled once; only the far smaller accounts are solved under both masters.
     """
     totals = materialize(allocation.customer_totals)
+    old, new = (
+        engine.tier_accounts(totals, master, allocation.fallback)
+        for master in (allocation.master, new_master)
+    )
     accounts = materialize(
-        union_all(
-            engine.tier_accounts(totals, master, allocation.fallback).withColumn("is_new", F.lit(new))
-            for master, new in ((allocation.master, False), (new_master, True))
-        )
+        old.withColumn("is_new", F.lit(False)).union(new.withColumn("is_new", F.lit(True)))
     )
     keys = [*allocation.keys, "is_new"]
     claims = attach(engine.tier_claims(accounts, keys), allocation.supply, allocation.keys)
@@ -131,7 +133,8 @@ def _best_priority(condition: Column) -> Column:
 
 def _settings(changes: DataFrame, fallback: FallbackTier) -> DataFrame:
     """The priority that each change puts in force."""
-    priority = F.coalesce(F.expr("IF(change_type = 'delete', NULL, priority)"), F.lit(fallback.priority))
+    stated = F.expr("IF(change_type = 'delete', NULL, priority)")
+    priority = F.coalesce(stated, F.lit(fallback.priority))
     return changes.select("customer_name", *CHANGE_ORDER, priority.alias("priority"))
 
 

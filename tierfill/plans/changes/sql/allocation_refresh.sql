@@ -1,5 +1,5 @@
 -- The order report after both change feeds.
--- uses: changed_reports
+-- uses: report_variants
 SELECT week, order_id, customer_name, market_segment, priority, quantity, allocated_qty, status
-FROM changed_reports
-WHERE book = 'merged'
+FROM report_variants
+WHERE variant = 'refreshed'

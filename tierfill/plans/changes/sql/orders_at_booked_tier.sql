@@ -7,6 +7,7 @@ SELECT
     current_priority > booked_priority AS demoted
 FROM accepted_orders o
 LEFT JOIN tier_history booked ON booked.customer_name = o.customer_name
-    AND coalesce(booked.valid_from <= booked_at, true) AND coalesce(booked_at < booked.valid_to, true)
+    AND coalesce(booked.valid_from <= booked_at, true)
+    AND coalesce(booked_at < booked.valid_to, true)
 LEFT JOIN (SELECT * FROM tier_history WHERE valid_to IS NULL) latest
     ON latest.customer_name = o.customer_name

@@ -66,7 +66,8 @@ class AllocationStore:
 
     def load(self, orders: DataFrame, master: DataFrame) -> None:
         """Start both afresh."""
-        concurrently(self.spark, partial(self.load_orders, orders), partial(self.load_master, master))
+        loads = partial(self.load_orders, orders), partial(self.load_master, master)
+        concurrently(self.spark, *loads)
 
     def merge_orders(self, changes: DataFrame) -> DataFrame:
         """Merge order changes into the book and return it."""
@@ -75,7 +76,8 @@ class AllocationStore:
 
     def merge_master(self, changes: DataFrame) -> DataFrame:
         """Merge tier changes into the master and return it."""
-        return write_table(merging.merge_tier_changes(self.master, changes), f"{self.folder}/master")
+        merged = merging.merge_tier_changes(self.master, changes)
+        return write_table(merged, f"{self.folder}/master")
 
     def allocate(self, deliveries: DataFrame) -> DataFrame:
         """Replace the report by an allocation of the stored book, and return it."""

@@ -110,7 +110,7 @@ def commit_curve(
 def with_first_week_where(
     weekly: DataFrame, name: str, columns: Sequence[str], condition: str, keys: Sequence[str] = ()
 ) -> DataFrame:
-    """Add the struct ``name``: ``week`` and ``columns`` of the first row, from this one on, to match.
+    """Add the struct ``name``: ``week`` and ``columns`` of the first match from this row on.
 
     ``condition`` is SQL in which that row is called ``later``. The plan's rows are scanned and not
     bisected, because corrections can make a running total fall.

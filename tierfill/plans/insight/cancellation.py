@@ -80,7 +80,8 @@ def _with_habit(examples: DataFrame, training: DataFrame, group: str, overall: f
     lost = F.expr("lost - int(is_training AND cancelled)") + _PRIOR_ORDERS * overall
     seen = F.expr("seen - int(is_training)") + _PRIOR_ORDERS
     habit = F.coalesce(F.log(lost / seen / overall), F.lit(0.0))
-    return attach(examples, counts, [group]).withColumn(f"{group}_habit", habit).drop("seen", "lost")
+    counted = attach(examples, counts, [group])
+    return counted.withColumn(f"{group}_habit", habit).drop("seen", "lost")
 
 
 def _fitted_risk(training: DataFrame, count: int) -> Column:

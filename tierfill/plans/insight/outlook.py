@@ -21,7 +21,7 @@ _DEMAND_OUTCOMES = [NormalDist().inv_cdf((step + 0.5) / 64) for step in range(64
 
 
 def weekly_series(records: DataFrame, recipe: Recipe = PLANNING_RECIPE) -> DataFrame:
-    """Each site's weekly ``units`` of each ``series``: a component's supply or the product's demand."""
+    """Each site's weekly ``units`` by ``series``: a component's supply or the product's demand."""
     feed, product = F.col("feed"), F.col("product_type")
     is_supply = (feed == SUPPLY_FEED) & product.isin(*recipe.components)
     is_demand = (feed == DEMAND_FEED) & (product == recipe.product)
@@ -48,12 +48,12 @@ def supply_trends(records: DataFrame, recipe: Recipe = PLANNING_RECIPE) -> DataF
             F.sum("units").alias("total"),
             F.sum(exact_product("week_index", "units")).alias("moment"),
         )
-        .withColumn("tilt", (2 * F.col("moment") - exact_product("twice_middle", "total")).cast("double"))
+        .withColumn("tilt", 2 * F.col("moment") - exact_product("twice_middle", "total"))
         .selectExpr(
             "site",
             "component",
             "week_count",
-            "try_divide(6 * tilt, pow(week_count, 3) - week_count) AS slope",
+            "try_divide(6 * double(tilt), pow(week_count, 3) - week_count) AS slope",
             "total / week_count - slope * (week_count - 1) / 2 AS intercept",
             "total / week_count + slope * (week_count + 1) / 2 AS next_week_units",
         )
@@ -67,15 +67,17 @@ def backtest_demand(
 ) -> DataFrame:
     """Forecast each site's last ``horizon`` weeks of demand from the weeks before them.
 
-    Beside the ``forecast`` stand the ``actual`` units and, as ``baseline``, the earlier weekly mean.
+    Beside the ``forecast`` stand the ``actual`` units and, as ``baseline``, the earlier mean.
     """
     at_sites = records.where(F.col("feed") == DEMAND_FEED).dropna(subset="site")
     demand = materialize(weekly_series(at_sites, recipe))
     first, last = _span(demand)
     cutoff = last - horizon
     training = demand.where(F.col("week_index") <= cutoff)
-    baselines = training.groupBy("site").agg((F.sum("units") / (cutoff - first + 1)).alias("baseline"))
-    tested = fill_grid(project(training, first, cutoff, horizon), demand, ["site", "week_index"], ["units"])
+    weekly_mean = F.sum("units") / (cutoff - first + 1)
+    baselines = training.groupBy("site").agg(weekly_mean.alias("baseline"))
+    projected = project(training, first, cutoff, horizon)
+    tested = fill_grid(projected, demand, ["site", "week_index"], ["units"])
     return join_on(tested, baselines, ["site"]).select(
         "site",
         week_label("week_index").alias("week"),
@@ -98,40 +100,40 @@ def shortage_chances(
     * ``slipping_chance``: the probability that the week's own demand exceeds its own supply of
       some component, which still tells sites apart once they are deep in backlog.
     """
-    series = materialize(weekly_series(records, recipe))
+    paths = _projected_paths(materialize(weekly_series(records, recipe)), horizon, memory)
+    standings = [
+        F.struct(
+            (_of(component, "expected_cum") - _of(recipe.product, "expected_cum")).alias("units"),
+            F.lit(component).alias("component"),
+        )
+        for component in recipe.components
+    ]
+    weekly_supplies = (
+        F.round(_of(component, "expected"), 1).alias(f"expected_supply_{letter.lower()}")
+        for component, letter in zip(recipe.components, recipe.letters)
+    )
+    return paths.groupBy("site", "week", F.col("ahead").alias("weeks_ahead")).agg(
+        *weekly_supplies,
+        F.round(_of(recipe.product, "expected"), 1).alias("expected_demand"),
+        F.round(row_min(standings)["units"], 1).alias("expected_standing"),
+        row_min(standings)["component"].alias("limiting_component"),
+        _chance_short(recipe, "expected_cum", "variance_cum").alias("short_chance"),
+        _chance_short(recipe, "expected", "variance").alias("slipping_chance"),
+    )
+
+
+def _projected_paths(series: DataFrame, horizon: int, memory: int) -> DataFrame:
+    """Each series' future weeks and its total from the start. One that has dried up stays flat."""
     first, last = _span(series)
     line = ["site", "series"]
     to_date = series.groupBy(*line).agg(F.sum("units").alias("units_to_date"))
     grid = to_date.withColumn("ahead", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
     projected = project(series, max(first, last - memory + 1), last, horizon)
-    expected_cum = F.sum("expected").over(Window.partitionBy(*line).orderBy("ahead"))
-    paths = fill_grid(grid, projected, [*line, "ahead"], ["expected", "variance", "variance_cum"])
-    paths = paths.withColumn("expected_cum", F.col("units_to_date") + expected_cum)
-
-    def of(name: str, measure: str) -> Column:
-        return zero_fill(F.max(F.when(F.col("series") == name, F.col(measure))))
-
-    def chance(suffix: str) -> Column:
-        supplies = [(of(c, f"expected{suffix}"), of(c, f"variance{suffix}")) for c in recipe.components]
-        demand = of(recipe.product, f"expected{suffix}"), of(recipe.product, f"variance{suffix}")
-        return F.round(_chance_short(supplies, demand), 4)
-
-    tightest = row_min(
-        [F.struct(of(c, "expected_cum").alias("units"), F.lit(c).alias("name")) for c in recipe.components]
-    )
-    weekly_supplies = (
-        F.round(of(component, "expected"), 1).alias(f"expected_supply_{letter.lower()}")
-        for component, letter in zip(recipe.components, recipe.letters)
-    )
-    return paths.groupBy(
-        "site", week_label(F.col("ahead") + last).alias("week"), F.col("ahead").alias("weeks_ahead")
-    ).agg(
-        *weekly_supplies,
-        F.round(of(recipe.product, "expected"), 1).alias("expected_demand"),
-        F.round(tightest["units"] - of(recipe.product, "expected_cum"), 1).alias("expected_standing"),
-        tightest["name"].alias("limiting_component"),
-        chance("_cum").alias("short_chance"),
-        chance("").alias("slipping_chance"),
+    to_come = F.sum("expected").over(Window.partitionBy(*line).orderBy("ahead"))
+    return (
+        fill_grid(grid, projected, [*line, "ahead"], ["expected", "variance", "variance_cum"])
+        .withColumn("expected_cum", F.col("units_to_date") + to_come)
+        .withColumn("week", week_label(F.col("ahead") + last))
     )
 
 
@@ -141,20 +143,28 @@ def _span(series: DataFrame) -> tuple[int, int]:
     return first or 0, last or 0
 
 
-def _chance_short(supplies: list[tuple[Column, Column]], demand: tuple[Column, Column]) -> Column:
-    """The probability that demand exceeds some supply, given independent (mean, variance) pairs.
+def _of(series: str, measure: str) -> Column:
+    """Aggregate: the ``measure`` in a site's and week's row of ``series``, 0 without one."""
+    return zero_fill(F.max(F.when(F.col("series") == series, F.col(measure))))
+
+
+def _chance_short(recipe: Recipe, mean: str, variance: str) -> Column:
+    """Aggregate: the probability that demand exceeds some supply, all normal and independent.
 
     All components face the same demand, so their chances are multiplied per outcome of demand.
     """
-    mean, variance = demand
 
     def add_outcome(total: Column, outcome: Column) -> Column:
         # Units are whole, so half a unit of slack makes an exact cover count as covered.
-        needed = mean + outcome * F.sqrt(variance) - 0.5
-        covers = (_normal_cdf((units - needed) / F.sqrt(noise + 0.01)) for units, noise in supplies)
+        needed = _of(recipe.product, mean) + outcome * F.sqrt(_of(recipe.product, variance)) - 0.5
+        covers = (
+            _normal_cdf((_of(component, mean) - needed) / F.sqrt(_of(component, variance) + 0.01))
+            for component in recipe.components
+        )
         return total + reduce(mul, covers)
 
-    return 1 - F.aggregate(F.lit(_DEMAND_OUTCOMES), F.lit(0.0), add_outcome) / len(_DEMAND_OUTCOMES)
+    covered = F.aggregate(F.lit(_DEMAND_OUTCOMES), F.lit(0.0), add_outcome)
+    return F.round(1 - covered / len(_DEMAND_OUTCOMES), 4)
 
 
 def _normal_cdf(z: Column) -> Column:

@@ -97,7 +97,8 @@ def _common_shape(history: DataFrame, first: int, last: int) -> DataFrame:
             f"coalesce(regr_slope(units, week_index) {whole}, 0) AS slope",
             f"week_index - avg(week_index) {whole} AS offset",
         )
-        .selectExpr("*", "level + slope * offset AS trend", "IF(level > 0, slope / level, 0) AS growth")
+        .withColumn("trend", F.expr("level + slope * offset"))
+        .withColumn("growth", F.expr("IF(level > 0, slope / level, 0)"))
     )
     return pooled.select("series", "week_index", "growth").join(_best_cycle(pooled), "series")
 

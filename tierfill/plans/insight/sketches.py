@@ -29,7 +29,11 @@ def active_customers(orders: DataFrame) -> DataFrame:
         .groupBy("site", "week")
         .agg(F.count("*").alias("orders"), sketch.alias("customers"))
         .cube("site", "week")
-        .agg(F.expr(_GRAIN), F.sum("orders").alias("order_count"), estimate.alias("customer_estimate"))
+        .agg(
+            F.expr(_GRAIN),
+            F.sum("orders").alias("order_count"),
+            estimate.alias("customer_estimate"),
+        )
         .select("grain", "site", "week", "order_count", "customer_estimate")
     )
 
@@ -51,7 +55,8 @@ def heavy_customers(orders: DataFrame, percent: float = 1.0) -> DataFrame:
     before the shuffle, which costs little and leaves ``units_estimate`` without any error.
     """
     accepted = accepted_orders(orders).where("quantity > 0")
-    customers = accepted.groupBy("site", "customer_name").agg(F.sum("quantity").alias("units_estimate"))
-    sites = accepted.groupBy("site").agg(F.sum("quantity").alias("site_units"))
+    units = F.sum("quantity")
+    customers = accepted.groupBy("site", "customer_name").agg(units.alias("units_estimate"))
+    sites = accepted.groupBy("site").agg(units.alias("site_units"))
     is_heavy = F.col("units_estimate") * 100.0 >= F.col("site_units") * float(percent)
     return attach(customers, sites, ["site"]).where(is_heavy)

@@ -4,7 +4,8 @@ WITH supply AS (
     SELECT site, product_type AS component, date_trunc('week', day)::DATE AS monday, units
     FROM planning_transactions WHERE feed = 'supply' AND product_type IN ('A', 'B')
 ), calendar AS (
-    SELECT site, component, unnest(generate_series(min(monday), max(monday), INTERVAL 7 DAY))::DATE, 0
+    SELECT site, component,
+        unnest(generate_series(min(monday), max(monday), INTERVAL 7 DAY))::DATE, 0
     FROM supply GROUP BY site, component
 ), points AS (
     SELECT

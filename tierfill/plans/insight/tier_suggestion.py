@@ -35,23 +35,24 @@ def suggest_tiers(orders: DataFrame, master: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("members"), *moments)
     )
     candidates = F.filter("model", lambda tier: tier["members"] > _is_own(tier))
-    scored = F.transform(candidates, lambda tier: F.struct(_score(tier), tier["priority"].alias("id")))
+    scored = F.transform(candidates, lambda tier: F.struct(_score(tier), tier.alias("tier")))
     return customers.withColumn("model", as_array(model)).select(
         "customer_name",
         "order_count",
         "listed_priority",
-        F.array_max(scored)["id"].alias("suggested_priority"),
+        F.array_max(scored)["tier"]["priority"].alias("suggested_priority"),
     )
 
 
 def _profiles(orders: DataFrame) -> DataFrame:
-    """The habits of each customer. Values that are not positive have no logarithm and are ignored."""
+    """Each customer's habits. Values that are not positive have no logarithm and are ignored."""
     lead_days = F.datediff(parse_date("delivery_date"), F.col("booked_at").cast("date"))
     habits = (
         F.floor(F.avg(F.floor(100 * F.log(value)))).alias(habit)
         for habit, value in zip(_HABITS, (F.col("quantity"), lead_days))
     )
-    return accepted_orders(orders).groupBy("customer_name").agg(F.count("*").alias("order_count"), *habits)
+    by_customer = accepted_orders(orders).groupBy("customer_name")
+    return by_customer.agg(F.count("*").alias("order_count"), *habits)
 
 
 def _is_own(tier: Column) -> Column:
@@ -59,7 +60,7 @@ def _is_own(tier: Column) -> Column:
 
 
 def _score(tier: Column) -> Column:
-    """The log probability, up to a constant, that the customer belongs to the others in ``tier``."""
+    """The log probability, up to a constant, that the customer goes with the rest of ``tier``."""
     own = _is_own(tier)
     score = F.log(tier["members"] - own)
     for habit in _HABITS:

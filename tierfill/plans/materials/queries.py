@@ -22,17 +22,25 @@ def bom_build_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clear_to_build_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell how many units of each ordered product can be built, and what limits it."""
-    return requirements.clear_to_build(*_totals_and_needs(spark, data_dir))
+    totals, explosion = _totals_and_explosion(spark, data_dir)
+    return requirements.clear_to_build(totals, explosion.needs)
+
+
+def unbuildable_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List ordered products that lack a bill, reach a loop or need something never delivered."""
+    return requirements.unbuildable(*_totals_and_explosion(spark, data_dir))
 
 
 def component_requirements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set each bought component's weekly needs, from all products, against its deliveries."""
-    return requirements.weekly_requirements(*_totals_and_needs(spark, data_dir, "week"))
+    totals, explosion = _totals_and_explosion(spark, data_dir, "week")
+    return requirements.weekly_requirements(totals, explosion.needs)
 
 
 def shared_component_build_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose the product mix that makes the most units of the components delivered."""
-    return requirements.build_mix(*_totals_and_needs(spark, data_dir))
+    totals, explosion = _totals_and_explosion(spark, data_dir)
+    return requirements.build_mix(totals, explosion.needs)
 
 
 def network_allocation_plan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,10 +50,13 @@ def network_allocation_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan_network(allocation, bill.explode(tables.bill).needs)
 
 
-def _totals_and_needs(spark: SparkSession, data_dir: str, *by: str) -> list[DataFrame]:
+def _totals_and_explosion(
+    spark: SparkSession, data_dir: str, *by: str
+) -> tuple[DataFrame, bill.Explosion]:
     tables = Tables(spark, data_dir)
-    return concurrently(
+    totals, explosion = concurrently(
         spark,
         lambda: requirements.product_totals(tables.orders, tables.deliveries, *by),
-        lambda: bill.explode(tables.bill).needs,
+        lambda: bill.explode(tables.bill),
     )
+    return totals, explosion

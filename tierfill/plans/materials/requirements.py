@@ -11,6 +11,7 @@ from tierfill.functions.units import exact_product, fill_rate, pro_rata, sum_whe
 from tierfill.operators.joins import along, union_all
 from tierfill.operators.packing import pack
 from tierfill.plans import curves
+from tierfill.plans.materials.bill import Explosion
 from tierfill.plans.quality.screening import accepted_deliveries, accepted_orders
 from tierfill.sources.scratch import materialize
 
@@ -19,7 +20,7 @@ MAX_SCARCE_COMPONENTS = 512
 
 
 def product_totals(orders: DataFrame, deliveries: DataFrame, *by: str) -> DataFrame:
-    """Units ``ordered`` and ``delivered`` per ``product_type`` and ``by``; null if never ordered."""
+    """Units ``delivered`` and ``ordered`` (null without orders) by ``product_type`` and ``by``."""
     is_order = F.col("feed") == curves.DEMAND_FEED
     return materialize(
         curves.as_transactions(accepted_orders(orders), accepted_deliveries(deliveries))
@@ -54,6 +55,27 @@ def clear_to_build(totals: DataFrame, needs: DataFrame) -> DataFrame:
     )
 
 
+def unbuildable(totals: DataFrame, explosion: Explosion) -> DataFrame:
+    """The ordered products of which not one unit can be built, with the ``reason``.
+
+    It is ``no_bill``, ``loop``, or ``undelivered`` along with the first ``missing_component``.
+    """
+    missing = F.min(F.expr("IF(delivered IS NULL, component, NULL)")).alias("missing_component")
+    exploded = (
+        _claims(totals, explosion.needs)
+        .join(materialize(_stock(totals)), "component", "left")
+        .groupBy("product_type")
+        .agg(F.lit("undelivered").alias("reason"), missing)
+    )
+    looping = explosion.left_out.selectExpr("parent_type AS product_type", "'loop' AS reason")
+    return (
+        _demand(totals)
+        .join(union_all([exploded, looping]), "product_type", "left")
+        .fillna({"reason": "no_bill"})
+        .where("reason <> 'undelivered' OR missing_component IS NOT NULL")
+    )
+
+
 def weekly_requirements(weekly_totals: DataFrame, needs: DataFrame) -> DataFrame:
     """Each component's required and delivered units in every week, and its running standing."""
     components = materialize(needs.select("component").distinct())
@@ -104,7 +126,8 @@ def component_balance(claims: DataFrame, stock: DataFrame) -> DataFrame:
 
 def scarce_components(balance: DataFrame) -> dict[str, int]:
     """The stock of each component of which some, but less than ``required``, is ``delivered``."""
-    scarce = balance.where("delivered > 0 AND delivered < required").select("component", "delivered")
+    is_scarce = "delivered > 0 AND delivered < required"
+    scarce = balance.where(is_scarce).select("component", "delivered")
     stock = dict(sorted(scarce.take(MAX_SCARCE_COMPONENTS + 1)))
     if len(stock) > MAX_SCARCE_COMPONENTS:
         raise ValueError(f"More than {MAX_SCARCE_COMPONENTS} components are scarce at once")

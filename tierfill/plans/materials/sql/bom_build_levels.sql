@@ -5,4 +5,5 @@ SELECT parent_type AS product_type, build_level, bool_or(child_type = parent_typ
 FROM bill_reach LEFT JOIN levels USING (parent_type)
 GROUP BY ALL
 UNION
-SELECT child_type, 0, false FROM bill_reach WHERE child_type NOT IN (SELECT parent_type FROM bill_reach)
+SELECT child_type, 0, false FROM bill_reach
+WHERE child_type NOT IN (SELECT parent_type FROM bill_reach)

@@ -6,7 +6,8 @@ WITH RECURSIVE links AS (
     SELECT parent_type FROM bill_reach
     WHERE child_type IN (SELECT parent_type FROM bill_reach WHERE parent_type = child_type)
 ), paths (parent_type, component, units, depth) AS (
-    SELECT parent_type, child_type, units_per::HUGEINT, 1 FROM links ANTI JOIN blocked USING (parent_type)
+    SELECT parent_type, child_type, units_per::HUGEINT, 1
+    FROM links ANTI JOIN blocked USING (parent_type)
     UNION ALL
     SELECT p.parent_type, child_type, sum(units * units_per), depth + 1
     FROM paths p JOIN links l ON l.parent_type = p.component

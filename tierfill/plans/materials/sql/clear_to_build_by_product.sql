@@ -4,7 +4,8 @@ WITH ordered AS (
     SELECT product_type, sum(quantity)::BIGINT AS demand
     FROM accepted_orders WHERE product_type IS NOT NULL GROUP BY ALL
 ), stock AS (
-    SELECT product_type AS component, sum(quantity) AS delivered FROM accepted_deliveries GROUP BY ALL
+    SELECT product_type AS component, sum(quantity) AS delivered
+    FROM accepted_deliveries GROUP BY ALL
 ), claims AS (
     SELECT
         product_type,

@@ -65,7 +65,8 @@ def write_site_summaries(
     records: DataFrame, folder: str, recipe: Recipe = PLANNING_RECIPE
 ) -> DataFrame:
     """Store and return every site's weekly summary, as one table divided by site."""
-    summary = reports.weekly_summary(reports.weekly_plan(records, recipe, ["site"]), recipe, ["site"])
+    plan = reports.weekly_plan(records, recipe, ["site"])
+    summary = reports.weekly_summary(plan, recipe, ["site"])
     table = DividedTable(records.sparkSession, f"{folder}/site_weekly_summary", "site")
     concurrently(
         records.sparkSession,

@@ -16,7 +16,8 @@ def normalize_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the weekly plan: what can be promised, the backlog and the limiting component."""
-    return jobs.write_planning_reports(_records(spark, data_dir), scratch_path(spark, "plan")).summary
+    stored = jobs.write_planning_reports(_records(spark, data_dir), scratch_path(spark, "plan"))
+    return stored.summary
 
 
 def component_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -124,9 +124,10 @@ def sheet_cells(matrix: DataFrame, sheet: Sheet) -> DataFrame:
     """A wide sheet as one row per metric and week."""
     weeks = matrix.columns[1:]
     by_week = ", ".join(f"'{week}', `{week}`" for week in weeks)
+    metric_no = F.array_position(F.lit(list(sheet.metrics)), F.col("metric"))
     return matrix.toDF("metric", *weeks).select(
         F.lit(sheet.name).alias("sheet"),
-        F.array_position(F.lit(list(sheet.metrics)), F.col("metric")).cast("int").alias("metric_no"),
+        metric_no.cast("int").alias("metric_no"),
         "metric",
         F.explode(F.expr(f"map({by_week})").cast("map<string,string>")).alias("week", "cell"),
     )

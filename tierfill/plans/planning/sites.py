@@ -132,8 +132,7 @@ def transfer_plan(records: DataFrame, recipe: Recipe = PLANNING_RECIPE) -> DataF
     largest_first = Window.partitionBy("component", "has_surplus").orderBy(F.desc("units"), "site")
     start = F.sum("units").over(largest_first) - F.col("units")
     queues = materialize(balances.where("units > 0").withColumn("start", start))
-    return match_units(
-        queues.where("has_surplus").selectExpr("component", "start", "units", "site AS from_site"),
-        queues.where("NOT has_surplus").selectExpr("component", "start", "units", "site AS to_site"),
-        ["component"],
-    )
+    lot = ["component", "start", "units"]
+    givers = queues.where("has_surplus").selectExpr(*lot, "site AS from_site")
+    takers = queues.where("NOT has_surplus").selectExpr(*lot, "site AS to_site")
+    return match_units(givers, takers, ["component"])

@@ -5,7 +5,10 @@ WITH calendar AS (
     FROM planning_transactions GROUP BY site
 ), days AS (
     SELECT site, day, sum(a) AS a, sum(b) AS b, sum(c) AS c
-    FROM (SELECT site, day, a, b, c FROM planning_transactions UNION ALL SELECT *, 0, 0, 0 FROM calendar)
+    FROM (
+        SELECT site, day, a, b, c FROM planning_transactions
+        UNION ALL SELECT *, 0, 0, 0 FROM calendar
+    )
     GROUP BY site, day
 )
 SELECT

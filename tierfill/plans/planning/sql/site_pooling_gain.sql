@@ -3,7 +3,8 @@
 WITH totals AS (
     SELECT site, week, sum(a) AS a, sum(b) AS b, sum(c) AS c FROM planning_transactions GROUP BY ALL
 ), weeks AS (
-    SELECT week, coalesce(lead(week) OVER (ORDER BY week), week) AS next_week FROM totals GROUP BY week
+    SELECT week, coalesce(lead(week) OVER (ORDER BY week), week) AS next_week
+    FROM totals GROUP BY week
 ), sites AS (
     SELECT
         w.week,

@@ -6,8 +6,9 @@ WITH balances AS (
 ), queues AS (
     SELECT
         *,
-        sum(abs(balance)) OVER (PARTITION BY component, sign(balance) ORDER BY abs(balance) DESC, site)
-            AS through,
+        sum(abs(balance)) OVER (
+            PARTITION BY component, sign(balance) ORDER BY abs(balance) DESC, site
+        ) AS through,
         through - abs(balance) AS ahead
     FROM balances
 )

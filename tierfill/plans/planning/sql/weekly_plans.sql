@@ -26,9 +26,13 @@ WITH totals AS (
 )
 SELECT
     *,
-    commit_cum - lag(commit_cum, 1, 0) OVER (PARTITION BY is_overall, site ORDER BY week) AS commit_qty,
+    commit_cum - lag(commit_cum, 1, 0) OVER (PARTITION BY is_overall, site ORDER BY week)
+        AS commit_qty,
     commit_cum - demand_cum AS backlog,
     backlog < 0 AS is_backlogged,
-    CASE WHEN commit_cum = target_cum THEN '-' WHEN a_cum <= b_cum THEN 'Supply A' ELSE 'Supply B' END
-        AS primary_constraint
+    CASE
+        WHEN commit_cum = target_cum THEN '-'
+        WHEN a_cum <= b_cum THEN 'Supply A'
+        ELSE 'Supply B'
+    END AS primary_constraint
 FROM running

@@ -9,8 +9,9 @@ SELECT
     s.supply_cum - s.demand_cum AS net_stock,
     min(later.week) FILTER (later.demand_cum > s.supply_cum) AS runout_week,
     greatest(
-        coalesce(min(later.week_no - 1) FILTER (later.demand_cum > s.supply_cum), max(later.week_no))
-        - min(s.week_no),
+        coalesce(
+            min(later.week_no - 1) FILTER (later.demand_cum > s.supply_cum), max(later.week_no)
+        ) - min(s.week_no),
         0
     )::INTEGER AS cover_weeks
 FROM stock s JOIN weekly_plans later

@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tierfill.plans.allocation.engine import Allocation
 from tierfill.plans.quality import audits
 from tierfill.plans.quality.outliers import oversized_deliveries
+from tierfill.plans.quality.resends import resend_impact
 from tierfill.plans.quality.screening import screen
 from tierfill.sources.scratch import scratch_path
 from tierfill.sources.tables import Tables
@@ -26,6 +28,12 @@ def order_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.repeated_order_ids(Tables(spark, data_dir).orders)
 
 
+def resent_order_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show who would gain and lose units if re-sent copies of orders did not claim supply."""
+    tables = Tables(spark, data_dir)
+    return resend_impact(Allocation(tables.orders, tables.deliveries, tables.master))
+
+
 def master_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """List customers that the master holds more than once and the phantom demand this creates."""
     tables = Tables(spark, data_dir)

@@ -37,7 +37,9 @@ def order_differences(rows: DataFrame, new_file: str | None) -> DataFrame:
         rows.dropna(subset=ORDER_KEY)
         .groupBy(*ORDER_KEY)
         .agg(*sides)
-        .selectExpr(*ORDER_KEY, _CHANGE_KIND, "old_week", "new_week", "old_quantity", "new_quantity")
+        .selectExpr(
+            *ORDER_KEY, _CHANGE_KIND, "old_week", "new_week", "old_quantity", "new_quantity"
+        )
         .where("change_kind IS NOT NULL")
     )
 
@@ -45,9 +47,10 @@ def order_differences(rows: DataFrame, new_file: str | None) -> DataFrame:
 def order_slips(rows: DataFrame, file_order: Sequence[str]) -> DataFrame:
     """Follow each order through the snapshots, counting moves to a later and an earlier week."""
     names = F.lit(list(file_order)).cast("array<string>")
+    file_no = F.array_position(names, F.col("file_name")).cast("int")
     appearances = (
         rows.dropna(subset=[*ORDER_KEY, "week"])
-        .groupBy(*ORDER_KEY, F.array_position(names, F.col("file_name")).cast("int").alias("file_no"))
+        .groupBy(*ORDER_KEY, file_no.alias("file_no"))
         .agg(F.min("week").alias("week"))
     )
     # An order appears at most once per file now, which bounds this window.
@@ -83,5 +86,6 @@ def delivery_revisions(rows: DataFrame, recipe: Recipe = ORDER_RECIPE) -> DataFr
         totals.select("week").distinct(),
     )
     before = F.lag("units").over(Window.partitionBy("component", "week").orderBy("file_name"))
-    revised = fill_grid(grid, totals, cell, ["units"]).withColumn("revision", F.col("units") - before)
+    dense = fill_grid(grid, totals, cell, ["units"])
+    revised = dense.withColumn("revision", F.col("units") - before)
     return with_running_totals(revised, ["revision"], ["file_name", "component"])

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tierfill.functions.units import status_counts, sum_where
+from tierfill.functions.units import status_counts
 from tierfill.plans.allocation.engine import REPORT, Allocation
+from tierfill.plans.allocation.service import customer_gains
 from tierfill.plans.quality.screening import accepted_deliveries
 from tierfill.rules import DEFAULT_FALLBACK, ORDER_RECIPE, FallbackTier, Recipe
 from tierfill.session import concurrently
@@ -101,17 +102,7 @@ def churn(source: ExtractSource) -> DataFrame:
     """Each customer's demand and units in the last two runs. A missing run counts as empty."""
     runs = runs_of(source)[-2:]
     is_new = F.col("demand_file").isin([run.demand.name for run in runs[-1:]])
-    return (
-        allocate_runs(source, runs)
-        .pools.groupBy("customer_name")
-        .agg(
-            sum_where(~is_new, "demand").alias("old_demand"),
-            sum_where(is_new, "demand").alias("new_demand"),
-            sum_where(~is_new, "handed_out").alias("old_allocated"),
-            sum_where(is_new, "handed_out").alias("new_allocated"),
-        )
-        .withColumn("gain", F.expr("new_allocated - old_allocated"))
-    )
+    return customer_gains(allocate_runs(source, runs).pools, is_new)
 
 
 def _run_files(spark: SparkSession, runs: Sequence[Run]) -> DataFrame:

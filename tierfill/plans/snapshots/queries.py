@@ -17,8 +17,8 @@ from tierfill.sources.tables import Tables
 
 def publish_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish orders, deliveries and the master as CSV extracts, and return what they hold."""
-    tables = Tables(spark, data_dir)
-    return publish(tables.orders, tables.deliveries, tables.master, scratch_path(spark, "published"))
+    tables, folder = Tables(spark, data_dir), scratch_path(spark, "published")
+    return publish(tables.orders, tables.deliveries, tables.master, folder)
 
 
 def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +28,8 @@ def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say of every file whether it is usable and how many of its lines load."""
-    return loading.audit(_archive(spark, data_dir), f"{scratch_path(spark, 'audit')}/malformed_lines")
+    quarantine = f"{scratch_path(spark, 'audit')}/malformed_lines"
+    return loading.audit(_archive(spark, data_dir), quarantine)
 
 
 def scan_demand_extracts(spark: SparkSession, data_dir: str) -> DataFrame:

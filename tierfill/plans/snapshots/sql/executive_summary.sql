@@ -3,9 +3,12 @@
 WITH weeks AS (
     SELECT
         week,
-        sum(if(status IS NULL AND product_type = 'Subcomponent_1', quantity, 0))::BIGINT AS supply_1,
-        sum(if(status IS NULL AND product_type = 'Subcomponent_2', quantity, 0))::BIGINT AS supply_2,
-        sum(if(status IS NOT NULL AND product_type = 'Advanced_Chip', quantity, 0))::BIGINT AS demand,
+        sum(if(status IS NULL AND product_type = 'Subcomponent_1', quantity, 0))::BIGINT
+            AS supply_1,
+        sum(if(status IS NULL AND product_type = 'Subcomponent_2', quantity, 0))::BIGINT
+            AS supply_2,
+        sum(if(status IS NOT NULL AND product_type = 'Advanced_Chip', quantity, 0))::BIGINT
+            AS demand,
         sum(if(status IS NOT NULL, quantity, 0))::BIGINT AS ordered,
         sum(coalesce(allocated_qty, 0))::BIGINT AS allocated
     FROM (SELECT * FROM run_reports UNION ALL BY NAME SELECT * FROM run_deliveries)

@@ -16,5 +16,6 @@ WITH kinds AS (
 )
 SELECT
     *,
-    row_number() OVER (PARTITION BY kind, usable ORDER BY modified_at DESC, file_name DESC) AS recency
+    row_number() OVER (PARTITION BY kind, usable ORDER BY modified_at DESC, file_name DESC)
+        AS recency
 FROM kinds

@@ -32,7 +32,8 @@ WITH master AS (
         sum(quantity) OVER (PARTITION BY run_no, priority, customer_name) AS own_demand,
         sum(quantity) OVER (
             PARTITION BY run_no, priority, customer_name
-            ORDER BY week, order_id, delivery_date, quantity, market_segment ROWS UNBOUNDED PRECEDING
+            ORDER BY week, order_id, delivery_date, quantity, market_segment
+            ROWS UNBOUNDED PRECEDING
         ) - quantity AS units_ahead
     FROM counted JOIN plans USING (run_no)
 )
@@ -41,5 +42,6 @@ SELECT
     least(tier_demand, greatest(capacity - tiers_ahead, 0))::DOUBLE AS taken,
     floor(own_demand * if(tier_demand > 0, taken / tier_demand, 1))::BIGINT AS pool,
     least(quantity, greatest(pool - units_ahead, 0))::BIGINT AS allocated_qty,
-    CASE allocated_qty WHEN quantity THEN 'Full' WHEN 0 THEN 'Unfulfilled' ELSE 'Partial' END AS status
+    CASE allocated_qty WHEN quantity THEN 'Full' WHEN 0 THEN 'Unfulfilled' ELSE 'Partial' END
+        AS status
 FROM measured

@@ -15,11 +15,15 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",
+    # Jobs consist of many small plans, which these two make cheaper to build and compile.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
-def build_session(name: str = "tierfill", settings: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(
+    name: str = "tierfill", settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """Get a session with the recommended settings, overridden by ``settings``."""
     chosen = {**RECOMMENDED_SETTINGS, **(settings or {})}
     return SparkSession.builder.appName(name).config(map=chosen).getOrCreate()

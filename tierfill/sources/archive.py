@@ -53,7 +53,8 @@ class ExtractArchive(ExtractSource):
 
     def _in_parts(self, lines_per_part: int) -> DataFrame:
         """One partition for each part to write, holding a header and then a share of the lines."""
-        line_counts = dict(self._lines.groupBy("file_id").count().collect())
+        listed = self._lines.where(F.col("file_id").isin(list(self._ids.values())))
+        line_counts = dict(listed.groupBy("file_id").count().collect())
         ranges, total = [], 0
         for file, file_id in self._ids.items():
             parts = 1 + line_counts.get(file_id, 0) // lines_per_part
@@ -79,6 +80,7 @@ class ExtractArchive(ExtractSource):
 
     @cached_property
     def _ids(self) -> dict[ExtractFile, int]:
+        """The listing, one row per file. It is fetched just as Spark fetches a folder's listing."""
         return {
             ExtractFile(row.file_name, row.modified_at, row.finished, row.header_line): row.file_id
             for row in self._listing.collect()
@@ -89,5 +91,5 @@ class ExtractArchive(ExtractSource):
 
 
 def _by_file(names: dict[int, str]) -> Column:
-    lookup = F.map_from_arrays(F.lit(list(names)).cast("array<bigint>"), F.lit(list(names.values())))
-    return lookup[F.col("file_id")]
+    file_ids = F.lit(list(names)).cast("array<bigint>")
+    return F.map_from_arrays(file_ids, F.lit(list(names.values())))[F.col("file_id")]

@@ -49,13 +49,15 @@ class DividedTable:
     def read(self, schema: StructType, values: Iterable[str | None] | None = None) -> DataFrame:
         """The rows of all divisions, or only those of ``values``."""
         folder = current(self._folder)
-        names = {*folder.names(), *(folder / REPLACED).names()}
+        in_place = set(folder.names())
+        names = in_place | set((folder / REPLACED).names())
         if values is not None:
             names &= set(map(self._division, values))
         if not names:
             return from_records(self.spark, [], schema)
-        paths = [current(folder / name).literal for name in sorted(names)]
-        return self.spark.read.schema(schema).parquet(*paths)
+        root = folder.literal
+        paths = (f"{root}/{x}" if x in in_place else current(folder / x).literal for x in names)
+        return self.spark.read.schema(schema).parquet(*sorted(paths))
 
     def _write(self, rows: DataFrame, draft: Location) -> None:
         value = F.col(self.column)

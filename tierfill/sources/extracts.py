@@ -91,7 +91,7 @@ class ExtractFile:
 
 
 class ExtractSource(ABC):
-    """A set of extracts. It is listed once, so all that a job reads rests on one choice of files."""
+    """A set of extracts. It is listed once, so a whole job rests on one choice of files."""
 
     def __init__(self, spark: SparkSession):
         self.spark = spark

@@ -6,6 +6,7 @@ import json
 import re
 from datetime import datetime, timedelta
 from typing import Any
+from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -110,9 +111,19 @@ class Location:
         content = marker.read_start(self._files.getFileStatus(marker._path).getLen())
         return json.loads(content) if content.startswith(b"{") else {}
 
-    def create_temporary(self) -> None:
-        """Create this as a new folder that goes away when the application ends."""
-        if self.exists():
-            raise FileExistsError(f"{self} exists already, so it cannot be made temporary")
+
+class TemporaryFolder(Location):
+    """A folder made by this run, and so the only kind that the library ever removes.
+
+    It goes when :meth:`remove` is called, or else when the application ends.
+    """
+
+    def __init__(self, parent: Location, label: str):
+        super().__init__(parent.spark, f"{parent}/{label}-{uuid4().hex}")
         self._files.mkdirs(self._path)
         self._files.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        """Delete the folder and all that was put in it."""
+        self._files.delete(self._path, True)
+        self._files.cancelDeleteOnExit(self._path)

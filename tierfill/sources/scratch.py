@@ -1,17 +1,26 @@
 """Working space in the shared folder that ``spark.checkpoint.dir`` names."""
 
 import tempfile
-from functools import cache
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tierfill.sources.location import Location
+from tierfill.sources.location import Location, TemporaryFolder
+
+# A local property, so that steps run concurrently inherit the scope of the thread they came from.
+_SCOPE = "tierfill.scratchScope"
+
+_folders_by_application: dict[str, str] = {}
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path that every executor can reach and that lasts until the application ends."""
-    return f"{_own_folder(_shared_folder(spark))}/{label}-{uuid4().hex}"
+    """An unused path that all executors can reach.
+
+    What is written there lasts until the enclosing :func:`scratch_scope` or the application ends.
+    """
+    return f"{_scratch_folder(spark)}/{label}-{uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -26,6 +35,31 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch space that a block used, for long-lived applications that repeat a job.
+
+    DataFrames that read from that space must not be used after the block.
+    """
+    context = spark.sparkContext
+    outer = context.getLocalProperty(_SCOPE)
+    folder = TemporaryFolder(Location(spark, _scratch_folder(spark)), "scope")
+    context.setLocalProperty(_SCOPE, str(folder))
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_SCOPE, outer)
+        folder.remove()
+
+
+def _scratch_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    if context.applicationId not in _folders_by_application:
+        folder = TemporaryFolder(Location(spark, _shared_folder(spark)), "tierfill")
+        _folders_by_application[context.applicationId] = str(folder)
+    return context.getLocalProperty(_SCOPE) or _folders_by_application[context.applicationId]
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -35,10 +69,3 @@ def _shared_folder(spark: SparkSession) -> str:
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tierfill-"))
     return context.getCheckpointDir()
-
-
-@cache
-def _own_folder(shared_folder: str) -> str:
-    folder = Location(SparkSession.active(), shared_folder) / f"tierfill-{uuid4().hex}"
-    folder.create_temporary()
-    return str(folder)

@@ -29,5 +29,6 @@ def specification(name: str) -> str:
         listed = _USES.search(statements()[current])
         uses[current] = listed[1].split(", ") if listed else []
         pending += [used for used in uses[current] if used not in uses]
-    steps = (f"{step} AS (\n{statements()[step]})" for step in TopologicalSorter(uses).static_order())
+    in_order = TopologicalSorter(uses).static_order()
+    steps = (f"{step} AS (\n{statements()[step]})" for step in in_order)
     return "WITH " + ",\n".join(steps) + f"\nSELECT * FROM {name}"

@@ -35,7 +35,7 @@ class StreamJob:
     on_start: Callable[[], object] | None = None
 
     def start(self, every: str | None = None) -> StreamingQuery:
-        """Run a batch ``every`` interval, such as "5 minutes", or else just work off the backlog."""
+        """Run a batch ``every`` interval, such as "5 minutes", or else only catch up."""
         if self.on_start:
             self.on_start()
         trigger = {"processingTime": every} if every else {"availableNow": True}

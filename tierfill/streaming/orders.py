@@ -23,7 +23,7 @@ _TO_MONDAY = "4 days"
 def order_intake(
     orders: DataFrame, master: DataFrame, folder: str, fallback: FallbackTier = DEFAULT_FALLBACK
 ) -> StreamJob:
-    """Append arriving orders, with tier and segment, to ``accepted``, bad ones to ``quarantine``."""
+    """Append orders with their tier and segment to ``accepted``, and bad ones to ``quarantine``."""
     spark = orders.sparkSession
     enriched = partial(counted_orders, master=master, fallback=fallback)
     accepted = AppendTable(spark, f"{folder}/accepted", enriched(orders).schema)
@@ -88,7 +88,8 @@ def booking_rate(
             F.max("quantity").alias("largest_order"),
         )
     )
-    starts = F.expr(f"transform(sequence(0, {weeks - 1}), back -> date(booked_week.start) - 7 * back)")
+    monday = F.col("booked_week.start").cast("date")
+    starts = F.array(*(F.date_sub(monday, 7 * back) for back in range(weeks)))
 
     def slide(totals: DataFrame) -> DataFrame:
         return (

@@ -50,7 +50,8 @@ def stream_delivery_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_snapshot_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the drop folder to its last allocation, and total that by tier and customer."""
-    drop_folder = ExtractArchive(Tables(spark, data_dir)).restore(scratch_path(spark, "drop-folder"))
+    archive = ExtractArchive(Tables(spark, data_dir))
+    drop_folder = archive.restore(scratch_path(spark, "drop-folder"))
     job = snapshot_allocation(spark, drop_folder.path, scratch_path(spark, "allocation"))
     account, files = ["priority", "customer_name"], ["demand_file", "supply_file"]
     return (

@@ -10,6 +10,7 @@ from tierfill.rules import DEFAULT_FALLBACK, ORDER_RECIPE, FallbackTier, Recipe
 from tierfill.sources.drop_folder import DropFolder
 from tierfill.sources.extracts import KINDS
 from tierfill.sources.location import Location
+from tierfill.sources.scratch import scratch_scope
 from tierfill.sources.sinks import current, read_csv
 from tierfill.sources.tables import from_records
 from tierfill.streaming.job import StreamJob
@@ -48,7 +49,8 @@ def snapshot_allocation(
         source = DropFolder(spark, drop_folder)
         complete = all(source.usable(kind) for kind in KINDS)
         if complete and picked_files(source) != current(report).notes():
-            allocate_latest(source, folder, recipe, fallback)
+            with scratch_scope(spark):
+                allocate_latest(source, folder, recipe, fallback)
 
     def stored_report() -> DataFrame:
         used = current(report).notes()

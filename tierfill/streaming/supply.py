@@ -30,7 +30,7 @@ def delivery_gaps(
 ) -> StreamJob:
     """Keep the stretches between deliveries in which a site got none of a component.
 
-    The state is the set of delivery days, so a late posting shortens or removes the gap it falls in.
+    The state is the set of delivery days, so a late posting shortens or removes its gap.
     """
     line = ["site", "product_type"]
     days = (
