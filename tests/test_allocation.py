@@ -11,7 +11,8 @@ from tests.building import delivery, kits, listing, order, week
 from tests.comparing import in_order, rows_of
 from tierfill import Allocation, FallbackTier, Recipe
 from tierfill.plans.allocation import jobs, tiers
-from tierfill.plans.allocation.engine import REPORT, SERVICE_ORDER
+from tierfill.plans.allocation.engine import REPORT
+from tierfill.plans.allocation.sequence import SERVICE_ORDER
 from tierfill.plans.allocation.waterfall import Waterfall
 from tierfill.plans.quality.screening import BadRowsError, screen
 from tierfill.sources.sinks import read_csv

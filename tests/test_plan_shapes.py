@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tierfill import Allocation, Tables
 from tierfill.catalog import QUERIES
-from tierfill.plans.allocation import policies, tiers
+from tierfill.plans.allocation import tiers
 from tierfill.plans.changes.merging import merge_order_changes
 from tierfill.plans.planning.reports import weekly_plan
 from tierfill.sources.scratch import materialize
@@ -76,8 +76,7 @@ def test_orders_are_shuffled_once_even_if_the_master_cannot_be_broadcast(sample,
 def test_no_task_gets_the_dominant_customers_queue(skewed):
     allocation = Allocation(*skewed)
     assert largest_partition(allocation.report()) < ORDERS / 6
-    sequence = policies.fifo_sequence(allocation.counted_orders, allocation.hot_customers)
-    assert largest_partition(sequence) < ORDERS / 6
+    assert largest_partition(allocation.sequence()) < ORDERS / 6
 
 
 def test_joins_on_a_dominant_key_are_split(spark, skewed, configure):

@@ -49,10 +49,12 @@ def flatten(links: DataFrame, tell_leaves_apart: bool = True) -> Flattened:
         if remaining in (0, unfinished):
             break
         unfinished = remaining
-        waiting = open_counts.where(f"count > {_MAX_INLINED_PATHS}").select("parent")
-        onward = _holding_back(paths, waiting) if widest > _MAX_INLINED_PATHS else paths
+        onward = paths
+        if widest > _MAX_INLINED_PATHS:
+            waiting = materialize(open_counts.where(f"count > {_MAX_INLINED_PATHS}"))
+            onward = _holding_back(paths, waiting)
         paths = materialize(_extend(paths, onward, tell_leaves_apart))
-    blocked = open_counts.select("parent")
+    blocked = materialize(open_counts.select("parent"))
     finished = paths.join(blocked, "parent", "left_anti")
     return Flattened(finished.selectExpr("parent", "child AS leaf", "units", "depth"), blocked)
 
@@ -118,7 +120,8 @@ def _trimmed(links: DataFrame) -> DataFrame:
     """Drop links that no long path leads to. This is cheap, and those are on no loop."""
     trimmed = links
     for _ in range(_TRIM_STEPS):
-        trimmed = links.join(trimmed.selectExpr("child AS parent"), "parent", "left_semi")
+        reached = trimmed.selectExpr("child AS parent").distinct()
+        trimmed = links.join(reached, "parent", "left_semi")
     return trimmed
 
 

@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 from tierfill.functions.columns import ColumnOrName
 from tierfill.functions.units import served
 from tierfill.operators.joins import attach, join_on, union_all
-from tierfill.operators.running import SumBefore, accumulate
+from tierfill.operators.running import SumBefore, accumulate, accumulate_in_ranges
 from tierfill.operators.skew import (
     NO_HOT_GROUPS,
     RANGE,
-    HotGroups,
     cut_into_ranges,
     find_hot_groups,
     hot_groups_among,
@@ -77,7 +76,7 @@ def claims_that_fit(claims: DataFrame, queue: Sequence[str]) -> DataFrame:
     taken, short_queues = [], []
     while hot := find_hot_groups(pending, queue):
         short_queues.append(pending.where(~hot.member))
-        advanced = _halve_pools(pending.where(hot.member), queue, hot)
+        advanced = _halve_pools(pending.where(hot.member), queue, hot.rows)
         taken.append(advanced.where("taken").select(*columns))
         pending = advanced.where("still_waiting AND quantity <= pool").select(*columns)
     walked = _walk(union_all([*short_queues, pending]), queue)
@@ -93,15 +92,15 @@ def _settle_or_sort(
     )
 
 
-def _halve_pools(claims: DataFrame, queue: Sequence[str], hot: HotGroups) -> DataFrame:
+def _halve_pools(claims: DataFrame, queue: Sequence[str], row_count: int) -> DataFrame:
     """Advance each walk to the first claim after which at most half the pool is left.
 
     Until then the walk takes exactly the small claims, those of at most half the pool, so a
     running total describes it. It turns at a large claim that fits or a small one that does not.
     """
     small = F.expr("quantity <= pool DIV 2")
-    small_units = SumBefore(F.when(small, F.col("quantity")))
-    queued = materialize(accumulate(claims, queue, ["place"], {"spent": small_units}, hot))
+    spent = {"spent": SumBefore(F.when(small, F.col("quantity")))}
+    queued = materialize(accumulate_in_ranges(claims, queue, ["place"], spent, row_count))
     fits = F.expr("quantity <= pool - spent")
     left = F.expr("pool - spent") - F.when(fits, F.col("quantity")).otherwise(0)
     turns = (

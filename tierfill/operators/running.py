@@ -97,9 +97,10 @@ def accumulate(
     if not hot:
         return _windowed(rows, keys, order, measures)
     if not keys:
-        return _in_ranges(rows, keys, order, measures, hot.rows)
+        return accumulate_in_ranges(rows, keys, order, measures, hot.rows)
     ordinary = _windowed(rows.where(~hot.member), keys, order, measures)
-    return ordinary.unionByName(_in_ranges(rows.where(hot.member), keys, order, measures, hot.rows))
+    split = accumulate_in_ranges(rows.where(hot.member), keys, order, measures, hot.rows)
+    return ordinary.unionByName(split)
 
 
 def accumulate_in_steps(
@@ -121,20 +122,14 @@ def accumulate_in_steps(
     return _with_carry(within, carried, block, measures)
 
 
-def _windowed(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], measures: Measures
-) -> DataFrame:
-    earlier = whole_group(keys, order).rowsBetween(Window.unboundedPreceding, -1)
-    return rows.withColumns({name: measure.over(earlier) for name, measure in measures.items()})
-
-
-def _in_ranges(
+def accumulate_in_ranges(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[ColumnOrName],
     measures: Measures,
     row_count: int,
 ) -> DataFrame:
+    """:func:`accumulate` for about ``row_count`` rows that all belong to hot groups."""
     ranged = cut_into_ranges(rows, [*keys, *order], row_count)
     block = [*keys, RANGE]
     carried = _windowed(
@@ -149,6 +144,13 @@ def _in_ranges(
     return _with_carry(within, continued, block, measures).drop(RANGE)
 
 
+def _windowed(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], measures: Measures
+) -> DataFrame:
+    earlier = whole_group(keys, order).rowsBetween(Window.unboundedPreceding, -1)
+    return rows.withColumns({name: measure.over(earlier) for name, measure in measures.items()})
+
+
 def _block_totals(rows: DataFrame, block: Sequence[str], measures: Measures) -> DataFrame:
     totals = (measure.aggregate().alias(f"_block_{name}") for name, measure in measures.items())
     return rows.groupBy(*block).agg(F.count("*").alias("_rows"), *totals)

@@ -28,16 +28,14 @@ from tierfill.operators.joins import attach, join_on, union_all
 from tierfill.operators.queues import fill_long_queues, fill_short_queues, split_pool
 from tierfill.operators.running import whole_group
 from tierfill.operators.skew import HotGroups, find_hot_groups, hot_groups_among
-from tierfill.plans.allocation.tiers import counted_orders, with_listings
+from tierfill.plans.allocation.sequence import SERVICE_ORDER, fifo_sequence, queue_key
+from tierfill.plans.allocation.tiers import counted_orders, counted_orders_apart, with_listings
 from tierfill.plans.quality.screening import accepted_deliveries, accepted_orders
 from tierfill.rules import DEFAULT_FALLBACK, ORDER_RECIPE, FallbackTier, Recipe
 from tierfill.session import concurrently
 from tierfill.sources.schemas import INT, LONG, TEXT, schema_of
 from tierfill.sources.scratch import materialize
 
-# Within a week the id decides before the date. The later columns only settle ids that collide.
-SERVICE_ORDER = ("week", "order_id", "delivery_date", "quantity", "market_segment")
-
 REPORT = schema_of(
     week=TEXT,
     order_id=TEXT,
@@ -148,6 +146,10 @@ class Allocation:
         )
         return split_pool(claims, [*customer, "priority"], "week")
 
+    def sequence(self) -> DataFrame:
+        """Every counted order's place in its queue; see :func:`fifo_sequence`."""
+        return fifo_sequence(self.orders, self.master, self.fallback, self.keys, self.hot_customers)
+
     def report(self, customers: DataFrame | None = None) -> DataFrame:
         """Every counted order with its ``allocated_qty`` and ``status``.
 
@@ -157,9 +159,10 @@ class Allocation:
         if customers is not None:
             orders = orders.join(customers, "customer_name", "left_semi")
         hot, _ = self.side_by_side(lambda: self.hot_customers, lambda: self.tiers)
-        filled = self._fill_ordinary(orders.where(~hot.member))
+        ordinary, dominant = counted_orders_apart(orders, self.master, hot, self.fallback)
+        filled = self._fill_ordinary(ordinary)
         if hot:
-            filled = union_all([filled, self._fill_hot(orders.where(hot.member))])
+            filled = union_all([filled, self._fill_hot(dominant)])
         reported = filled.withColumn("status", order_status("allocated_qty", "quantity"))
         return reported.select(*self.keys, *REPORT.names)
 
@@ -168,21 +171,17 @@ class Allocation:
         accounts = self.accounts
         return concurrently(accounts.sparkSession, *steps)
 
-    def _fill_ordinary(self, orders: DataFrame) -> DataFrame:
+    def _fill_ordinary(self, counted: DataFrame) -> DataFrame:
         """One shuffle by customer serves the master join, the customer's total and the queue."""
-        tier = [*self.keys, "priority"]
-        queue = ["customer_name", *tier]
-        counted = counted_orders(orders, self.master, self.fallback)
+        tier, queue = [*self.keys, "priority"], queue_key(self.keys)
         rated = join_on(counted, self.tiers.select(*tier, "fill_rate"), tier, nullable=self.keys)
         demand = F.sum("quantity").over(whole_group(queue, SERVICE_ORDER))
         claims = rated.withColumn("pool", pro_rata(demand, "fill_rate"))
         return fill_short_queues(claims, queue, SERVICE_ORDER)
 
-    def _fill_hot(self, orders: DataFrame) -> DataFrame:
+    def _fill_hot(self, counted: DataFrame) -> DataFrame:
         """Each week is a queue of its own, so only the week where a pool runs out is shuffled."""
-        is_hot = self.hot_customers.member
-        counted = counted_orders(orders, materialize(self.master.where(is_hot)), self.fallback)
-        pools = materialize(self.weekly_pools(is_hot))
+        pools = materialize(self.weekly_pools(self.hot_customers.member))
         queue = [*self.keys, "customer_name", "priority", "week"]
         return fill_long_queues(counted, pools, queue, SERVICE_ORDER[1:])
 

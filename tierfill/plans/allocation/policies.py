@@ -1,11 +1,9 @@
-"""The service order within a customer, and other ways to share the same supply."""
-
-from collections.abc import Sequence
+"""Other ways to share the same supply, to set beside the allocation's own."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierfill.functions.units import exact_product, floor_divide, order_status, zero_fill
+from tierfill.functions.units import exact_product, floor_divide, order_status, pro_rata, zero_fill
 from tierfill.operators.joins import attach, join_on
 from tierfill.operators.quantiles import cumulative_histogram
 from tierfill.operators.queues import claims_that_fit, fill_long_queues, split_pool
@@ -14,21 +12,6 @@ from tierfill.operators.skew import HotGroups
 from tierfill.plans.allocation.engine import Allocation
 from tierfill.sources.scratch import materialize
 
-_QUEUE_ORDER = ("week", "order_id", "delivery_date", "quantity")
-
-
-def fifo_sequence(
-    counted: DataFrame, hot: HotGroups | None = None, keys: Sequence[str] = ()
-) -> DataFrame:
-    """Number each account's counted orders as they are served, with the ``units_ahead`` of each."""
-    queue = [*keys, "priority", "customer_name"]
-    ahead = {"orders_ahead": rows_before(), "units_ahead": SumBefore("quantity")}
-    # Sorting goes faster when its first key is the one that tells most rows apart.
-    by_customer = queue[::-1]
-    orders = counted.select(*queue, *_QUEUE_ORDER)
-    queued = accumulate(orders, by_customer, _QUEUE_ORDER, ahead, hot)
-    return queued.selectExpr(*queue, "orders_ahead + 1 AS queue_no", *_QUEUE_ORDER, "units_ahead")
-
 
 def first_come_comparison(allocation: Allocation) -> DataFrame:
     """Each account's units under tiering, beside its units if all orders formed one queue."""
@@ -110,10 +93,13 @@ def max_min_fair_pools(allocation: Allocation) -> DataFrame:
 
 def whole_order_fill(allocation: Allocation) -> DataFrame:
     """Fill each queue without partial orders, passing over those that no longer fit the pool."""
-    queue = [*allocation.keys, "priority", "customer_name"]
-    hot = allocation.hot_customers
-    sequence = fifo_sequence(allocation.counted_orders, hot, allocation.keys).drop("delivery_date")
-    queued = materialize(attach(sequence, allocation.pools.select(*queue, "pool"), queue))
+    tier = [*allocation.keys, "priority"]
+    queue, hot = [*tier, "customer_name"], allocation.hot_customers
+    queued = materialize(
+        join_on(allocation.sequence(), allocation.tiers.select(*tier, "fill_rate"), tier)
+        .withColumn("pool", pro_rata("demand", "fill_rate"))
+        .drop("delivery_date", "market_segment", "demand", "fill_rate")
+    )
 
     # Up to the first order that does not fit, a running total says everything.
     head = queued.where("units_ahead + quantity <= pool").withColumns(

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tierfill.plans.allocation import jobs, policies, promising, service, tiers
+from tierfill.plans.allocation import jobs, policies, promising, sequence, service, tiers
 from tierfill.plans.allocation.engine import Allocation
 from tierfill.plans.allocation.scenarios import tier_fill_by_scenario
 from tierfill.plans.allocation.waterfall import Waterfall
@@ -109,8 +109,16 @@ def customer_pools(spark: SparkSession, data_dir: str) -> DataFrame:
 def fifo_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each order's place in its customer's queue and the units ahead of it."""
     tables = Tables(spark, data_dir)
-    counted = tiers.counted_orders(tables.orders, tables.master)
-    return policies.fifo_sequence(counted, tiers.hot_customers(tables.orders, tables.master))
+    return sequence.fifo_sequence(tables.orders, tables.master).select(
+        "priority",
+        "customer_name",
+        "queue_no",
+        "week",
+        "order_id",
+        "delivery_date",
+        "quantity",
+        "units_ahead",
+    )
 
 
 def first_come_comparison(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,6 @@ from tierfill.functions.units import order_status, percent_of, pro_rata, served,
 from tierfill.operators.joins import along, as_array
 from tierfill.plans import curves
 from tierfill.plans.allocation.engine import Allocation, tier_claims, tier_grants
-from tierfill.plans.allocation.policies import fifo_sequence
 from tierfill.sources.scratch import materialize
 
 
@@ -19,10 +18,8 @@ def tier_fill_by_scenario(allocation: Allocation, scenarios: DataFrame) -> DataF
     """
     claims = along(_supply_by_scenario(allocation, scenarios), tier_claims(allocation.accounts))
     rates = tier_grants(claims, allocation.recipe).select("scenario_id", "priority", "fill_rate")
-    queue = ["priority", "customer_name"]
     return (
-        fifo_sequence(allocation.counted_orders, allocation.hot_customers)
-        .join(allocation.accounts.select(*queue, "demand"), queue)
+        allocation.sequence()
         .join(materialize(rates), "priority")
         .withColumn("given", served("quantity", pro_rata("demand", "fill_rate"), "units_ahead"))
         .withColumn("status", order_status("given", "quantity"))

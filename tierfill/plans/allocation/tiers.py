@@ -39,6 +39,23 @@ def counted_orders(
     return enrich_demand(accepted_orders(orders), master, fallback).drop("in_master")
 
 
+def counted_orders_apart(
+    orders: DataFrame, master: DataFrame, hot: HotGroups, fallback: FallbackTier = DEFAULT_FALLBACK
+) -> tuple[DataFrame, DataFrame]:
+    """The :func:`counted_orders` of ordinary customers, and those of ``hot`` ones.
+
+    The master rows of hot customers are stored on their own. Spark then knows how few they are,
+    and joins those orders where they lie instead of shuffling them to one task.
+    """
+    hot_listings = master.where(hot.member)
+    if hot:
+        hot_listings = materialize(hot_listings)
+    return (
+        counted_orders(orders.where(~hot.member), master, fallback),
+        counted_orders(orders.where(hot.member), hot_listings, fallback),
+    )
+
+
 def with_listings(
     rows: DataFrame, master: DataFrame, fallback: FallbackTier = DEFAULT_FALLBACK
 ) -> DataFrame:

@@ -67,7 +67,8 @@ def backtest_demand(
 ) -> DataFrame:
     """Forecast each site's last ``horizon`` weeks of demand from the weeks before them.
 
-    Beside the ``forecast`` stand the ``actual`` units and, as ``baseline``, the earlier mean.
+    The ``forecast`` is the predicted median, which has the least absolute error. Beside it stand
+    the ``actual`` units and, as ``baseline``, the earlier mean.
     """
     at_sites = records.where(F.col("feed") == DEMAND_FEED).dropna(subset="site")
     demand = materialize(weekly_series(at_sites, recipe))
@@ -83,7 +84,7 @@ def backtest_demand(
         week_label("week_index").alias("week"),
         F.col("units").alias("actual"),
         "baseline",
-        F.round("expected", 3).alias("forecast"),
+        F.round("median", 3).alias("forecast"),
     )
 
 

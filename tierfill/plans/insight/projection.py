@@ -27,7 +27,8 @@ def project(weekly: DataFrame, first: int, last: int, horizon: int) -> DataFrame
 
     There is one row for each ``series`` and ``site`` with a row in that span, and each ``ahead``
     from 1. It has the ``expected`` units, their ``variance``, and ``variance_cum``, that of the
-    total through this week. Both variances include the uncertainty of the fitted line.
+    total through this week. Both variances include the uncertainty of the fitted line. ``median``
+    is that of a gamma distribution with this mean and variance (Wilson and Hilferty, 1931).
     """
     history = materialize(_without_spikes(weekly.where(F.col("week_index").between(first, last))))
     shape = materialize(_common_shape(history, first, last))
@@ -61,6 +62,9 @@ def project(weekly: DataFrame, first: int, last: int, horizon: int) -> DataFrame
             "week_index",
             f"greatest(level + slope * (week_index - middle), 0) * {_CYCLE} AS expected",
             "noise * (1 + 1 / weeks + pow(week_index - middle, 2) / spread) AS variance",
+            """expected * pow(
+                greatest(1 - try_divide(variance, 9 * pow(expected, 2)), 0), 3
+            ) AS median""",
             """noise * ahead * (
                 1 + ahead / weeks + ahead * pow(week_index - (ahead - 1) / 2 - middle, 2) / spread
             ) AS variance_cum""",

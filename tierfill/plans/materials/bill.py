@@ -60,10 +60,11 @@ def build_levels(bill: DataFrame) -> DataFrame:
     among_blocked = links.join(blocked.withColumnRenamed("parent", "child"), "child", "left_semi")
     looping = nodes_on_loops(materialize(among_blocked.select("parent", "child").distinct()))
     children = links.selectExpr("child AS parent").distinct()
+    bought = children.join(links.select("parent").distinct(), "parent", "left_anti")
     return union_all(
         [
             paths.select("parent", "depth"),
-            children.join(links, "parent", "left_anti").selectExpr("parent", "0 AS depth"),
+            bought.selectExpr("parent", "0 AS depth"),
             blocked.join(looping.selectExpr("node AS parent", "node"), "parent", "left"),
         ]
     ).selectExpr("parent AS product_type", "depth AS build_level", "node IS NOT NULL AS in_loop")

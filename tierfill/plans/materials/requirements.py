@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierfill.functions.units import exact_product, fill_rate, pro_rata, sum_where
-from tierfill.operators.joins import along, union_all
+from tierfill.operators.joins import along, attach, union_all
 from tierfill.operators.packing import pack
 from tierfill.plans import curves
 from tierfill.plans.materials.bill import Explosion
@@ -42,7 +42,7 @@ def clear_to_build(totals: DataFrame, needs: DataFrame) -> DataFrame:
         "component", F.least(fill_rate("delivered", "required"), F.lit(1.0)).alias("coverage")
     )
     limits = (
-        claims.join(coverage, "component")
+        attach(claims, coverage, ["component"])
         .groupBy("product_type")
         .agg(F.min(F.struct("coverage", "component")).alias("limit"))
     )

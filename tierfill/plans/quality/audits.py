@@ -46,7 +46,8 @@ def repeated_order_ids(orders: DataFrame) -> DataFrame:
     decide which is served first.
     """
     repeated = orders.groupBy("order_id").count().where("order_id IS NOT NULL AND count > 1")
-    suspects = orders.join(materialize(repeated.select("order_id")), "order_id", "left_semi")
+    # Spark splits a dominant id in this join only if no aggregate relies on its partitioning.
+    suspects = materialize(orders.join(materialize(repeated), "order_id", "left_semi"))
     queue_places = (
         suspects.groupBy(*ORDER_VALUES)
         .agg(F.count("*").alias("copies"))
@@ -85,7 +86,8 @@ def repeated_master_keys(
 
 def customers_missing_from_master(orders: DataFrame, master: DataFrame) -> DataFrame:
     """Ordering customers that the master lacks, each with the listed name probably meant."""
-    missing = materialize(_ordered_by_customer(orders).join(master, "customer_name", "left_anti"))
+    listed = master.select("customer_name").distinct()
+    missing = materialize(_ordered_by_customer(orders).join(listed, "customer_name", "left_anti"))
     return missing.join(nearest_names(missing, master, "customer_name"), "customer_name", "left")
 
 
