@@ -1,6 +1,7 @@
 """The shared Spark session, the sample tables, and ways to change settings for one test."""
 
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
@@ -8,6 +9,7 @@ import pytest
 from tests.building import Builder
 from tierfill import build_session
 from tierfill.operators.skew import HOT_GROUP_ROWS
+from tierfill.session import temporary_settings
 
 
 @pytest.fixture(scope="session")
@@ -41,18 +43,8 @@ def make(spark) -> Builder:
 @pytest.fixture
 def configure(spark):
     """A function that changes a setting until the test ends."""
-    before = {}
-
-    def change(key: str, value: object) -> None:
-        before.setdefault(key, spark.conf.get(key, None))
-        spark.conf.set(key, str(value).lower())
-
-    yield change
-    for key, value in before.items():
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
+    with ExitStack() as changes:
+        yield lambda key, value: changes.enter_context(temporary_settings(spark, {key: str(value)}))
 
 
 @pytest.fixture

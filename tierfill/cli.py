@@ -5,6 +5,7 @@ import inspect
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from tierfill.catalog import QUERIES
@@ -62,7 +63,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     try:
         args.run(build_session(f"tierfill {args.command}"), args)
-    except (FileNotFoundError, ValueError) as error:
+    except (AnalysisException, FileNotFoundError, ValueError) as error:
         raise SystemExit(f"tierfill {args.command}: {error}") from error
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tierfill.session import shuffle_partitions
 from tierfill.sources.scratch import materialize
 
 # A lookup table is broadcast while its rows, written out as JSON, take no more bytes than this.
@@ -27,5 +28,6 @@ def stream_lookup(stream: DataFrame, table: DataFrame, key: str) -> DataFrame:
     # The input partition spreads even identical rows, and is the same when a task is retried.
     salt = F.pmod(F.hash(F.spark_partition_id(), *stream.columns), F.lit(_SALTS))
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
-    salted = stream.withColumn("_salt", salt)
+    partitions = shuffle_partitions(table.sparkSession)
+    salted = stream.withColumn("_salt", salt).repartition(partitions, key, "_salt")
     return salted.join(copies.hint("merge"), [key, "_salt"], "left").drop("_salt")

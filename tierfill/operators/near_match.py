@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tierfill.session import shuffle_partitions
+
 # A pattern is a text and the place of a gap in it that any one character may fill.
 _NO_GAP = "0"
 _WITHOUT_CHARACTER = "concat(substr(folded, 1, place - 1), substr(folded, place + 1))"
@@ -45,7 +47,7 @@ def nearest_names(wanted: DataFrame, known: DataFrame, name: str) -> DataFrame:
 
 def _with_places(names: DataFrame, name: str, last_place: str) -> DataFrame:
     # Spark sizes partitions and broadcasts by the names, which are far smaller than their patterns.
-    partitions = int(names.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(names.sparkSession)
     return (
         names.select(name)
         .dropna()

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierfill.functions.columns import ColumnOrName, ascending
+from tierfill.session import shuffle_partitions
 from tierfill.sources.scratch import materialize
 
 # Groups of up to this many rows are never split, because splitting would cost more than it saves.
@@ -107,7 +108,7 @@ def _partitions_for(spark: SparkSession, row_count: int) -> int:
 
 def _limits(spark: SparkSession) -> tuple[int, int]:
     smallest = spark.conf.get(HOT_GROUP_ROWS, _DEFAULT_HOT_GROUP_ROWS)
-    return int(smallest), int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(smallest), shuffle_partitions(spark)
 
 
 def _group_hash(keys: Sequence[str]) -> Column:

@@ -1,16 +1,20 @@
-"""What all streaming jobs share: how they start, resume and are read."""
+"""What all streaming jobs share: how they start, resume, store their batches and are read."""
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tierfill.session import default_settings
+from tierfill.session import temporary_settings
 from tierfill.sources.sinks import read_table_or_empty, write_table
+from tierfill.streaming.tables import UpsertTable
 
-# State without a watermark only grows, so it is kept off the heap and saved as changes.
-_STATE_SETTINGS = {
+# A few hundred totals need few state stores, however large the session is sized.
+_SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
+
+# State with a row per order is kept off the heap and saved as changes.
+_LARGE_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -23,8 +27,8 @@ _STATE_SETTINGS = {
 class StreamJob:
     """A stream, how each of its batches is stored, and how the stored result is read.
 
-    Progress is kept in ``folder``, so a job made again with the same folder resumes. ``on_start``
-    catches up with anything that the stream cannot see.
+    Progress is kept in ``folder``, so a job made again with the same folder resumes. ``settings``
+    apply to this stream only, and ``on_start`` catches up with anything the stream cannot see.
     """
 
     rows: DataFrame
@@ -32,6 +36,7 @@ class StreamJob:
     folder: str
     store_batch: Callable[[DataFrame, int], object]
     result: Callable[[], DataFrame]
+    settings: Mapping[str, str] = field(default_factory=dict)
     on_start: Callable[[], object] | None = None
 
     def start(self, every: str | None = None) -> StreamingQuery:
@@ -39,7 +44,8 @@ class StreamJob:
         if self.on_start:
             self.on_start()
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        with default_settings(self.rows.sparkSession, _STATE_SETTINGS):
+        # A stream takes a copy of the session's settings when it starts.
+        with temporary_settings(self.rows.sparkSession, self.settings):
             return (
                 self.rows.writeStream.outputMode(self.output_mode)
                 .foreachBatch(self.store_batch)
@@ -69,4 +75,13 @@ def summary_job(
         folder,
         store_batch=lambda batch, _: write_table(finish(batch), path),
         result=lambda: read_table_or_empty(totals.sparkSession, path, finish(totals).schema),
+        settings=_SMALL_STATE,
     )
+
+
+def upsert_job(states: DataFrame, folder: str, table: str, keys: Sequence[str]) -> StreamJob:
+    """Keep a streaming aggregate of any size, and upsert the rows it changes into ``table``."""
+    spark = states.sparkSession
+    stored = UpsertTable(spark, f"{folder}/{table}", states.schema, keys)
+    unset = {key: value for key, value in _LARGE_STATE.items() if not spark.conf.get(key, None)}
+    return StreamJob(states, "update", folder, stored.upsert, stored.read, unset)

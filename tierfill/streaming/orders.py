@@ -1,6 +1,5 @@
 """Streams of orders and order changes."""
 
-from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -13,8 +12,8 @@ from tierfill.plans.quality.screening import accepted_orders, rejected_orders
 from tierfill.rules import DEFAULT_FALLBACK, FallbackTier
 from tierfill.session import concurrently
 from tierfill.sources.schemas import ORDER_KEY, ORDER_VALUES
-from tierfill.streaming.job import StreamJob, summary_job
-from tierfill.streaming.tables import AppendTable, UpsertTable
+from tierfill.streaming.job import StreamJob, summary_job, upsert_job
+from tierfill.streaming.tables import AppendTable
 
 # Windows are laid out from 1970-01-01, which was four days before a Monday.
 _TO_MONDAY = "4 days"
@@ -44,7 +43,7 @@ def distinct_orders(orders: DataFrame, folder: str) -> StreamJob:
     distinct = orders.groupBy(*ORDER_VALUES).agg(
         F.min("booked_at").alias("first_booked_at"), F.count("*").alias("copies")
     )
-    return _upsert_job(distinct, ORDER_VALUES, folder, "orders")
+    return upsert_job(distinct, folder, "orders", ORDER_VALUES)
 
 
 def order_states(changes: DataFrame, folder: str) -> StreamJob:
@@ -64,7 +63,7 @@ def order_states(changes: DataFrame, folder: str) -> StreamJob:
             "change_count",
         )
     )
-    return _upsert_job(states, ORDER_KEY, folder, "states")
+    return upsert_job(states, folder, "states", ORDER_KEY)
 
 
 def booking_rate(
@@ -103,8 +102,3 @@ def booking_rate(
         )
 
     return summary_job(weekly, folder, "windows", slide)
-
-
-def _upsert_job(updates: DataFrame, keys: Sequence[str], folder: str, name: str) -> StreamJob:
-    table = UpsertTable(updates.sparkSession, f"{folder}/{name}", updates.schema, keys)
-    return StreamJob(updates, "update", folder, table.upsert, table.read)
