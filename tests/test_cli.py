@@ -1,5 +1,7 @@
 """The commands, run end to end."""
 
+from pathlib import Path
+
 import pytest
 
 from tests.awkward import write_tables
@@ -89,3 +91,5 @@ def test_every_query_is_listed_with_a_purpose(capsys):
     lines = capsys.readouterr().out.splitlines()
     assert [line.split()[0] for line in lines] == list(QUERIES)
     assert all(line.endswith(".") for line in lines)
+    guide = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert [name for name in QUERIES if f"### {name}\n" not in guide] == []

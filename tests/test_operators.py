@@ -10,6 +10,7 @@ import pytest
 
 from tests.comparing import in_order, rows_of
 from tierfill.operators import intervals, queues, running, skew
+from tierfill.operators.fetching import fetch_all
 from tierfill.operators.near_match import nearest_names
 from tierfill.operators.quantiles import exact_quantiles
 
@@ -46,6 +47,12 @@ def test_hot_groups_are_those_above_an_average_partition(skewed, configure):
     assert not skew.find_hot_groups(table, ["key"])
 
 
+def test_fetching_fails_rather_than_cut_a_table_short(spark):
+    assert len(fetch_all(spark.range(3), 3, "ids")) == 3
+    with pytest.raises(ValueError, match="more than 3 ids"):
+        fetch_all(spark.range(4), 3, "ids")
+
+
 def test_identical_rows_are_spread_over_ranges(spark):
     copies = spark.range(8000, numPartitions=8).selectExpr("'same' AS key")
     ranged = skew.cut_into_ranges(copies, ["key"], 8000)

@@ -9,10 +9,11 @@ what they cost at those prices. Prices also bound the optimum from above, which
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
+from tierfill.operators.fetching import fetch_all
 from tierfill.operators.simplex import best_shares
 from tierfill.sources.schemas import LONG, schema_of
 from tierfill.sources.scratch import materialize
@@ -21,6 +22,7 @@ from tierfill.sources.tables import from_records
 _SHARES = schema_of(group=LONG, share=DoubleType())
 _HASH_GROUPS = 1024
 _STRAIN_CLASSES = 16
+_MAX_GROUPS = 100_000
 _MAX_PASSES = 100
 
 
@@ -73,9 +75,10 @@ def _regroup(mix: DataFrame, prices: np.ndarray, capacity: np.ndarray, pass_no:
     return mix.withColumn("cost", cost).withColumn("group", group)
 
 
-def _group_totals(grouped: DataFrame, resources: int) -> list:
+def _group_totals(grouped: DataFrame, resources: int) -> list[Row]:
+    """What each group offers and uses if taken whole, gains at the last prices, and has packed."""
     usage = (F.expr(f"sum(double(limit) * needs[{resource}])") for resource in range(resources))
-    return (
+    totals = (
         grouped.where("limit > 0")
         .groupBy("group")
         .agg(
@@ -84,9 +87,8 @@ def _group_totals(grouped: DataFrame, resources: int) -> list:
             F.expr("sum(limit * greatest(1 - cost, 0)) AS surplus"),
             F.sum("amount").alias("amount"),
         )
-        .orderBy("group")
-        .collect()
     )
+    return sorted(fetch_all(totals, _MAX_GROUPS, "groups of items"))
 
 
 def _take_shares(grouped: DataFrame, shares: DataFrame, improved: bool) -> DataFrame:

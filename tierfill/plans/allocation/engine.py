@@ -111,6 +111,7 @@ class Allocation:
     @cached_property
     def hot_customers(self) -> HotGroups:
         """The customers with too many counted orders for one task."""
+        # With several plans, a customer's orders are spread over accounts that must be added up.
         find = find_hot_groups if self.keys else hot_groups_among
         return find(self.accounts, ["customer_name"], "order_count")
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierfill.functions.units import exact_product, floor_divide, order_status, pro_rata, zero_fill
+from tierfill.functions.units import exact_product, floor_divide, order_status, pro_rata
 from tierfill.operators.joins import attach, join_on
 from tierfill.operators.quantiles import cumulative_histogram
 from tierfill.operators.queues import claims_that_fit, fill_long_queues, split_pool
@@ -125,15 +125,16 @@ def whole_order_fill(allocation: Allocation) -> DataFrame:
 
 
 def _fill_what_fits(orders: DataFrame, queue: list[str], hot: HotGroups) -> DataFrame:
-    claims = orders.where("quantity > 0").withColumnRenamed("queue_no", "place")
+    """Walk the orders from a queue's first miss on, with the ``pool`` that was left there."""
+    hopeless, waiting = orders.where("pool = 0"), orders.where("pool > 0")
+    claims = waiting.where("quantity > 0").withColumnRenamed("queue_no", "place")
     taken = claims_that_fit(claims, queue).selectExpr(
         *queue, "place AS queue_no", "quantity AS allocated_qty"
     )
-    filled = join_on(orders, taken, [*queue, "queue_no"], "left").withColumn(
-        "allocated_qty", zero_fill("allocated_qty")
-    )
+    filled = join_on(waiting, taken, [*queue, "queue_no"], "left").fillna({"allocated_qty": 0})
     return (
         accumulate(filled, queue, ["queue_no"], {"spent": SumBefore("allocated_qty")}, hot)
         .withColumn("pool_left", F.expr("pool - spent - allocated_qty"))
         .drop("spent")
+        .unionByName(hopeless.selectExpr("*", "0L AS allocated_qty", "0L AS pool_left"))
     )

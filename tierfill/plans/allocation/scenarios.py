@@ -11,11 +11,13 @@ from tierfill.sources.scratch import materialize
 
 
 def tier_fill_by_scenario(allocation: Allocation, scenarios: DataFrame) -> DataFrame:
-    """Units and order statuses of each tier under each scenario, for an allocation without keys.
+    """Units and order statuses of each tier under each scenario.
 
     A scenario changes the tiers' rates but not the queues. So orders are lined up once, and each
     is then judged against every scenario's rate for its tier without being shuffled again.
     """
+    if allocation.keys:
+        raise ValueError("Scenarios apply to a single plan, so the allocation may have no keys")
     claims = along(_supply_by_scenario(allocation, scenarios), tier_claims(allocation.accounts))
     rates = tier_grants(claims, allocation.recipe).select("scenario_id", "priority", "fill_rate")
     return (

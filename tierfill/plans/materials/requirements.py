@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierfill.functions.units import exact_product, fill_rate, pro_rata, sum_where
+from tierfill.operators.fetching import fetch_all
 from tierfill.operators.joins import along, attach, union_all
 from tierfill.operators.packing import pack
 from tierfill.plans import curves
@@ -128,10 +129,7 @@ def scarce_components(balance: DataFrame) -> dict[str, int]:
     """The stock of each component of which some, but less than ``required``, is ``delivered``."""
     is_scarce = "delivered > 0 AND delivered < required"
     scarce = balance.where(is_scarce).select("component", "delivered")
-    stock = dict(sorted(scarce.take(MAX_SCARCE_COMPONENTS + 1)))
-    if len(stock) > MAX_SCARCE_COMPONENTS:
-        raise ValueError(f"More than {MAX_SCARCE_COMPONENTS} components are scarce at once")
-    return stock
+    return dict(sorted(fetch_all(scarce, MAX_SCARCE_COMPONENTS, "scarce components")))
 
 
 def _demand(totals: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tierfill.operators.fetching import fetch_all
 from tierfill.plans.curves import commit_curve, per_component
 from tierfill.plans.planning.transactions import weekly_totals
 from tierfill.rules import PLANNING_RECIPE, Lookahead, Recipe
@@ -95,10 +96,8 @@ def sheets(recipe: Recipe = PLANNING_RECIPE) -> list[Sheet]:
 
 def plan_weeks(plan: DataFrame) -> list[str]:
     """The plan's week labels in order, to become column names."""
-    weeks = plan.select("week").orderBy("week").take(MAX_SHEET_WEEKS + 1)
-    if len(weeks) > MAX_SHEET_WEEKS:
-        raise ValueError(f"A sheet holds {MAX_SHEET_WEEKS} weeks; use the long reports instead")
-    return [row.week for row in weeks]
+    weeks = fetch_all(plan.select("week"), MAX_SHEET_WEEKS, "weeks, which no sheet can hold")
+    return sorted(row.week for row in weeks)
 
 
 def metrics_by_week(plan: DataFrame, sheet: Sheet, weeks: Sequence[str]) -> DataFrame:

@@ -17,7 +17,7 @@ from tierfill.session import concurrently
 from tierfill.sources.divided_table import DividedTable
 from tierfill.sources.extracts import DEMAND, MASTER, SUPPLY, ExtractFile, ExtractSource
 from tierfill.sources.schemas import TEXT, schema_of
-from tierfill.sources.scratch import materialize
+from tierfill.sources.scratch import materialize, scratch_scope
 from tierfill.sources.tables import from_records
 
 HISTORY = StructType([*schema_of(demand_file=TEXT), *REPORT])
@@ -80,8 +80,9 @@ def backfill(
     pending = [run for run in runs if run.demand.name in redo or not history.has(run.demand.name)]
     for start in range(0, len(pending), runs_per_job):
         batch = pending[start : start + runs_per_job]
-        report = allocate_runs(source, batch, recipe, fallback).report()
-        history.replace(report, [run.demand.name for run in batch])
+        with scratch_scope(source.spark):
+            report = allocate_runs(source, batch, recipe, fallback).report()
+            history.replace(report, [run.demand.name for run in batch])
     return history.read(HISTORY, [run.demand.name for run in runs])
 
 

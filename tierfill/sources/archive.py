@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierfill.functions.csv_lines import without_carriage_return
+from tierfill.operators.fetching import fetch_all
 from tierfill.sources.drop_folder import DropFolder
 from tierfill.sources.extracts import LINES, ExtractFile, ExtractSource
 from tierfill.sources.location import Location
@@ -14,6 +15,8 @@ from tierfill.sources.schemas import INT, LONG, TEXT, schema_of
 from tierfill.sources.sinks import new_draft
 from tierfill.sources.tables import Tables, from_records
 
+MAX_FILES = 1_000_000
+
 _PART_RANGES = schema_of(file_id=LONG, header=TEXT, first_part=INT, parts=INT)
 
 
@@ -54,7 +57,7 @@ class ExtractArchive(ExtractSource):
     def _in_parts(self, lines_per_part: int) -> DataFrame:
         """One partition for each part to write, holding a header and then a share of the lines."""
         listed = self._lines.where(F.col("file_id").isin(list(self._ids.values())))
-        line_counts = dict(listed.groupBy("file_id").count().collect())
+        line_counts = dict(fetch_all(listed.groupBy("file_id").count(), MAX_FILES, "files"))
         ranges, total = [], 0
         for file, file_id in self._ids.items():
             parts = 1 + line_counts.get(file_id, 0) // lines_per_part
@@ -83,7 +86,7 @@ class ExtractArchive(ExtractSource):
         """The listing, one row per file. It is fetched just as Spark fetches a folder's listing."""
         return {
             ExtractFile(row.file_name, row.modified_at, row.finished, row.header_line): row.file_id
-            for row in self._listing.collect()
+            for row in fetch_all(self._listing, MAX_FILES, "archived files")
         }
 
     def _list(self) -> list[ExtractFile]:

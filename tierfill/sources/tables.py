@@ -11,6 +11,11 @@ from pyspark.sql.types import StructType
 from tierfill.sources import schemas
 from tierfill.sources.location import Location
 
+# A backlog is worked off in batches of this many files, which bounds what a stop can cost.
+FILES_PER_BATCH = 1000
+# By default a file stream overlooks files that are a week older than the newest it has seen.
+ANY_FILE_AGE = "36500d"
+
 
 def from_records(
     spark: SparkSession, records: Iterable[Mapping[str, Any]], schema: StructType
@@ -21,13 +26,13 @@ def from_records(
 
 
 def read_stream(
-    spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
+    spark: SparkSession, path: str, schema: StructType, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Follow a folder of Parquet files as they arrive, or replay a single file."""
     source = Location(spark, path)
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schema).options(
+        maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE
+    )
     if source.is_folder():
         return reader.parquet(source.literal)
     # A file stream accepts a single file only as the match of a pattern.
@@ -49,7 +54,7 @@ class Tables:
         """The whole of ``table``."""
         return self.spark.read.schema(schemas.TABLES[table]).parquet(self._path(table))
 
-    def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
+    def stream(self, table: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
         """``table`` as a stream."""
         return read_stream(self.spark, self._path(table), schemas.TABLES[table], files_per_batch)
 

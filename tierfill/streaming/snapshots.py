@@ -12,14 +12,11 @@ from tierfill.sources.extracts import KINDS
 from tierfill.sources.location import Location
 from tierfill.sources.scratch import scratch_scope
 from tierfill.sources.sinks import current, read_csv
-from tierfill.sources.tables import from_records
+from tierfill.sources.tables import ANY_FILE_AGE, from_records
 from tierfill.streaming.job import StreamJob
 
 _FILE_LISTING = "path string, modificationTime timestamp, length long, content binary"
 
-# By default a file stream overlooks files that are a week older than the newest it has seen.
-_ANY_AGE = "36500d"
-
 
 def snapshot_allocation(
     spark: SparkSession,
@@ -40,7 +37,7 @@ def snapshot_allocation(
     arrivals = (
         spark.readStream.format("binaryFile")
         .schema(_FILE_LISTING)
-        .options(recursiveFileLookup=True, maxFileAge=_ANY_AGE)
+        .options(recursiveFileLookup=True, maxFileAge=ANY_FILE_AGE)
         .load(Location(spark, drop_folder).literal)
         .select("path")
     )
