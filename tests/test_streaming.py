@@ -7,10 +7,11 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tests.awkward import awkward_tables, write_tables
-from tests.building import delivery, drop_file
+from tests.building import change, delivery, drop_file, order
 from tests.comparing import assert_matches_statement, connect, rows_of
 from tierfill import Tables
 from tierfill.operators.lookup import LOOKUP_BROADCAST_BYTES
@@ -102,6 +103,25 @@ def test_an_upsert_table_folds_its_changes_and_tolerates_replays(spark, make, tm
     assert {file.split("/")[-2] for file in table.read().inputFiles()} == {"batch=3", "batch=4"}
 
 
+def test_combined_rows_count_once_across_folds_and_replays(spark, make, tmp_path):
+    batch = make.table("key string, n long", [("a", 1), ("a", 1), (None, 1)])
+    total = [F.sum("n").alias("n")]
+    table = UpsertTable(spark, str(tmp_path), batch.schema, ["key"], total, fold_every=2)
+    for batch_id in (0, 1, 1, 2, 2, 3):
+        table.upsert(batch, batch_id)
+        assert rows_of(table.read()) == [(None, batch_id + 1), ("a", 2 * batch_id + 2)]
+
+
+def test_a_change_repeated_in_quick_batches_counts_once(spark, tmp_path, configure):
+    configure("spark.sql.shuffle.partitions", 2)
+    amended, cancelled = change(1, 5, "amend", order("a", 3)), change(2, 4, "cancel", order("a", 0))
+    for batch in ([amended, amended], [amended], [cancelled, amended], [cancelled]):
+        arrive(tmp_path, CHANGES, batch)
+    changes = Tables(spark, str(tmp_path)).stream(CHANGES, files_per_batch=1)
+    states = orders.order_states(changes, f"{tmp_path}/out").catch_up()
+    assert rows_of(states, "is_open", "quantity", "change_count") == [(True, 3, 2)]
+
+
 def test_the_report_follows_the_newest_extracts_and_ignores_the_rest(spark, tmp_path):
     folder, output = tmp_path / "drop", tmp_path / "out"
 

@@ -94,7 +94,9 @@ class Allocation:
     @property
     def customer_totals(self) -> DataFrame:
         """Each customer's ``own_orders``, ``own_units`` and ``own_target``, whatever the master."""
-        first_weeks = self.weeks.groupBy(*self.keys).agg(F.min("week").alias("first_week"))
+        # For a plain minimum of text, Spark would sort all rows by plan first.
+        first_week = F.array_min(F.collect_set("week")).alias("first_week")
+        first_weeks = self.weeks.groupBy(*self.keys).agg(first_week)
         is_product = F.col("product_type") == self.recipe.product
         target = sum_where(is_product, F.expr("quantity * IF(week = first_week, 1, 2)"))
         return (

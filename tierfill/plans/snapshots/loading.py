@@ -1,9 +1,11 @@
 """Taking stock of extracts and loading them into typed tables."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType
 
 from tierfill.functions.dates import parse_date
 from tierfill.session import concurrently
@@ -74,20 +76,27 @@ def load_snapshots(
     kind: ExtractKind,
     folder: str,
     files: Sequence[ExtractFile] | None = None,
+    files_per_job: int = 32,
 ) -> DataFrame:
     """Load supply or demand snapshots, by default all usable ones, and return the whole table.
 
     ``folder`` gets a typed table named after the kind and one of ``malformed_lines``. Both are
     divided by file, so loading a snapshot again replaces it and leaves the others alone.
     """
-    files = source.usable(kind) if files is None else files
-    names = [file.name for file in files]
-    rows = source.records(kind, files).withColumn("delivery_date", parse_date("delivery_date"))
     table = DividedTable(source.spark, f"{folder}/{kind.name}", "file_name")
     quarantine = DividedTable(source.spark, f"{folder}/malformed_lines", "file_name")
-    concurrently(
-        source.spark,
-        lambda: table.replace(rows, names),
-        lambda: quarantine.replace(source.malformed_lines(files), names),
-    )
-    return table.read(rows.schema)
+
+    def typed(batch: Sequence[ExtractFile]) -> DataFrame:
+        return source.records(kind, batch).withColumn("delivery_date", parse_date("delivery_date"))
+
+    files = source.usable(kind) if files is None else files
+    for start in range(0, len(files), files_per_job):
+        batch = files[start : start + files_per_job]
+        names = [file.name for file in batch]
+        concurrently(
+            source.spark,
+            partial(table.replace, typed(batch), names),
+            partial(quarantine.replace, source.malformed_lines(batch), names),
+        )
+    columns = {field.name: field.dataType for field in kind.schema} | {"delivery_date": DateType()}
+    return table.read(schema_of(file_name=TEXT, **columns))

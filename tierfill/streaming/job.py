@@ -3,7 +3,7 @@
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tierfill.session import temporary_settings
@@ -79,9 +79,11 @@ def summary_job(
     )
 
 
-def upsert_job(states: DataFrame, folder: str, table: str, keys: Sequence[str]) -> StreamJob:
-    """Keep a streaming aggregate of any size, and upsert the rows it changes into ``table``."""
-    spark = states.sparkSession
-    stored = UpsertTable(spark, f"{folder}/{table}", states.schema, keys)
+def upsert_job(
+    updates: DataFrame, folder: str, table: str, keys: Sequence[str], combine: Sequence[Column] = ()
+) -> StreamJob:
+    """Keep a streaming aggregate of any size, and put its updates into an :class:`UpsertTable`."""
+    spark = updates.sparkSession
+    stored = UpsertTable(spark, f"{folder}/{table}", updates.schema, keys, combine)
     unset = {key: value for key, value in _LARGE_STATE.items() if not spark.conf.get(key, None)}
-    return StreamJob(states, "update", folder, stored.upsert, stored.read, unset)
+    return StreamJob(updates, "update", folder, stored.upsert, stored.read, unset)

@@ -1,5 +1,6 @@
 """Streams of orders and order changes."""
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -48,22 +49,22 @@ def distinct_orders(orders: DataFrame, folder: str) -> StreamJob:
 
 def order_states(changes: DataFrame, folder: str) -> StreamJob:
     """Keep the state that each order's last change left it in, whenever that change arrives."""
-    last = F.max(F.struct(*CHANGE_ORDER, "change_type", "week", "quantity"))
-    states = (
-        changes.dropDuplicates(["change_id"])
-        .groupBy(*ORDER_KEY)
-        .agg(last.alias("last"), F.count("*").alias("change_count"))
-        .withColumn("is_open", F.col("last.change_type") != "cancel")
-        .selectExpr(
+    last = F.struct(*CHANGE_ORDER, "change_type", "week", "quantity").alias("last")
+    news = _first_sightings(changes.select(*ORDER_KEY, last)).selectExpr("*", "1L AS change_count")
+    combine = [F.max("last").alias("last"), F.sum("change_count").alias("change_count")]
+    job = upsert_job(news, folder, "states", ORDER_KEY, combine)
+
+    def states() -> DataFrame:
+        return job.result().selectExpr(
             *ORDER_KEY,
-            "is_open",
+            "last.change_type <> 'cancel' AS is_open",
             "IF(is_open, last.week, NULL) AS week",
             "IF(is_open, last.quantity, NULL) AS quantity",
             "last.changed_at AS last_changed_at",
             "change_count",
         )
-    )
-    return upsert_job(states, folder, "states", ORDER_KEY)
+
+    return replace(job, result=states)
 
 
 def booking_rate(
@@ -102,3 +103,18 @@ def booking_rate(
         )
 
     return summary_job(weekly, folder, "windows", slide)
+
+
+def _first_sightings(stream: DataFrame) -> DataFrame:
+    """In update mode, each distinct row once, in the batch in which it first arrives.
+
+    ``dropDuplicates`` would shuffle every copy of a row to one task. An aggregate merges copies
+    first, and a row is new as long as all its copies carry the time of one batch.
+    """
+    return (
+        stream.withColumn("batch_time", F.current_timestamp())
+        .groupBy(*stream.columns)
+        .agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
+        .where("is_new")
+        .drop("is_new")
+    )

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -40,9 +40,10 @@ class AppendTable:
 
 
 class UpsertTable:
-    """A table with one row per key, kept as a base and the changed rows of later batches.
+    """A table with one row per key, kept as a base and the rows that later batches brought.
 
-    Reading lays the changes over the base. Every ``fold_every`` batches that result is stored as
+    A key's newer row replaces the older, unless ``combine`` gives aggregates that merge its rows.
+    Reading lays the batches over the base. Every ``fold_every`` batches that result is stored as
     the next base, which bounds the work of a read without rewriting the table for each batch.
     """
 
@@ -52,6 +53,7 @@ class UpsertTable:
         path: str,
         schema: StructType,
         keys: Sequence[str],
+        combine: Sequence[Column] = (),
         fold_every: int = 32,
     ):
         versioned = StructType([*schema, *schema_of(batch_id=LONG)])
@@ -59,10 +61,13 @@ class UpsertTable:
         self._changes = AppendTable(spark, f"{path}/changes", versioned)
         self._columns = schema.names
         self._keys = keys
+        self._combine = combine
         self._fold_every = fold_every
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        """Store the new state of every key that batch ``batch_id`` touched."""
+        """Store what batch ``batch_id`` brings for the keys it touches."""
+        if self._combine:
+            rows = rows.groupBy(*self._keys).agg(*self._combine)
         self._changes.append(rows.withColumn("batch_id", F.lit(batch_id).cast(LONG)), batch_id)
         if (batch_id + 1) % self._fold_every == 0:
             self._bases.append(self._current(), batch_id)
@@ -77,4 +82,7 @@ class UpsertTable:
         rows = self._bases.read(base).union(self._changes.read(later))
         if len(base) + len(later) <= 1:
             return rows
+        if self._combine:
+            newest = F.max("batch_id").alias("batch_id")
+            return rows.groupBy(*self._keys).agg(*self._combine, newest)
         return latest_per_key(rows, self._keys, ["batch_id"])
