@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.building import delivery, kits, listing, order, week
 from tests.comparing import in_order, rows_of
 from tierfill import Allocation, FallbackTier, Recipe
-from tierfill.plans.allocation import jobs, tiers
+from tierfill.plans.allocation import jobs, policies, service, tiers
 from tierfill.plans.allocation.engine import REPORT
 from tierfill.plans.allocation.sequence import SERVICE_ORDER
 from tierfill.plans.allocation.waterfall import Waterfall
@@ -194,6 +194,24 @@ def test_allocation_can_be_taken_back_but_shipments_cannot(make):
     assert [row[2] for row in shipped] == [0, 0, 10, 10]
 
 
+VIEWS = {
+    "shipments": lambda allocation: Waterfall(allocation).shipments(),
+    "clawbacks": lambda allocation: Waterfall(allocation).pool_clawbacks(),
+    "first come": policies.first_come_comparison,
+    "backlog ages": service.backlog_aging,
+}
+
+
+@pytest.mark.parametrize("name", VIEWS)
+def test_a_plan_among_others_is_the_same_as_on_its_own(make, name):
+    orders = [order("a", 10, "Y"), order("b", 7, "Z", due=2), order("c", 9, "X", due=4)]
+    other_orders = [order("a", 50, "Y", due=3, site="N"), order("d", 5, "Unlisted", site="N")]
+    alone = Allocation(*make.inputs(orders, kits(12), MASTER))
+    both = make.inputs(orders + other_orders, kits(12) + kits(40, due=9, site="N"), MASTER)
+    among_others = VIEWS[name](Allocation(*both, keys=["site"])).where("site IS NULL")
+    assert rows_of(among_others.drop("site")) == rows_of(VIEWS[name](alone)) != []
+
+
 def test_orders_for_a_customer_and_for_the_fallback_tier(make):
     orders = make.orders([order("a", 1, "Y"), order("b", 1, "Z"), order("c", 1, "Unlisted")])
     master = make.master(MASTER)
