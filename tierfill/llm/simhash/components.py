@@ -1,0 +1,54 @@
+"""Connected components of a graph whose links go from a ``high`` node to a ``low`` one."""
+
+import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tierfill.llm.steps import lookup, stored
+
+
+def component_roots(links: DataFrame) -> DataFrame:
+    """Each linked ``node`` with its ``root``, the least node it reaches. Roots have no row.
+
+    Nodes hand their greater neighbours, and then their lesser ones, to the least neighbour that
+    they have, until every component is a star (Kiveris et al. 2014, "Connected Components in
+    MapReduce and Beyond"). A chain takes logarithmically many passes, and links never multiply.
+    """
+    links = stored(links.distinct())
+    while not _are_stars(links):
+        both_ways = links.selectExpr("stack(2, high, low, low, high) AS (node, neighbour)")
+        greater = _with_least(both_ways).where("neighbour > node")
+        downward = stored(greater.selectExpr("neighbour AS node", "least AS neighbour").distinct())
+        links = stored(
+            _with_least(downward)
+            .selectExpr("IF(neighbour = least, node, neighbour) AS high", "least AS low")
+            .distinct()
+        )
+    return links.selectExpr("high AS node", "low AS root")
+
+
+def spanning_links(one: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The same components in the fewest links: from each node to the least that it reaches."""
+    nodes, ends = np.unique(np.concatenate([one, other]), return_inverse=True)
+    ends = ends.reshape(2, -1)
+    roots = np.arange(len(nodes))
+    while (ends[0] != ends[1]).any():
+        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+        ends = roots[ends]
+    linked = roots != np.arange(len(nodes))
+    return nodes[linked], nodes[roots[linked]]
+
+
+def _with_least(neighbours: DataFrame) -> DataFrame:
+    least = F.least("node", F.min("neighbour")).alias("least")
+    nodes = stored(neighbours.groupBy("node").agg(least, F.count("*").alias("degree")))
+    return lookup(neighbours, nodes, ["node"], matches="degree")
+
+
+def _are_stars(links: DataFrame) -> bool:
+    """Whether every node with a link downwards has no other link."""
+    ends = links.selectExpr("stack(2, high, true, low, false) AS (node, upper)")
+    nodes = ends.groupBy("node").agg((F.max("upper") & (F.count("*") > 1)).alias("tangled"))
+    return nodes.where("tangled").isEmpty()
