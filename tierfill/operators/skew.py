@@ -56,6 +56,23 @@ def hot_groups_among(groups: DataFrame, keys: Sequence[str], size: str) -> HotGr
     return _above_average(groups.sparkSession, keys, sizes, total)
 
 
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], hot: HotGroups, how: str = "inner"
+) -> DataFrame:
+    """An inner, left, semi or anti join in which the rows of ``hot`` keys go to all partitions.
+
+    Only the table's rows for those keys are copied. The salt spreads even identical rows, by the
+    partition they come from, and is the same when a task is retried.
+    """
+    if not hot:
+        return rows.join(table, list(keys), how)
+    salts = F.when(hot.member, shuffle_partitions(rows.sparkSession)).otherwise(1)
+    hashable = (rows[name] for name, kind in rows.dtypes if "map<" not in kind)
+    salted = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *hashable), salts))
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
 def spread_in_order(
     rows: DataFrame, order: Sequence[ColumnOrName], row_count: int | None = None
 ) -> DataFrame:
