@@ -64,7 +64,7 @@ def remove_boilerplate(
     drops = stored(
         lookup(lines, boilerplate, ["host", "line"], "left_semi", matches="pages")
         .groupBy("doc")
-        .agg(F.collect_list("number").alias("dropped"))
+        .agg(F.collect_set("number").alias("dropped"))
     )
     marked = beside(docs, drops, "left", key).withColumn("lines", _lines(F.col("row.text")))
     staying = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped")
