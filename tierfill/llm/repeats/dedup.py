@@ -27,7 +27,7 @@ from tierfill.llm.buffers import Texts, ranges, slices
 from tierfill.llm.corpus import document_key, text_bytes
 from tierfill.llm.repeats.parsing import Parser
 from tierfill.llm.repeats.suffixes import corpus_order, same_as_previous
-from tierfill.llm.steps import lookup, stored
+from tierfill.llm.steps import shuffled_join, stored
 from tierfill.operators.joins import union_all
 from tierfill.session import shuffle_partitions
 
@@ -60,7 +60,7 @@ def remove_repeats(
     pieces = F.zip_with(
         starts, ends, lambda start, end: F.substring("bytes", start + 1, end - start).cast("string")
     )
-    return lookup(texts, stored(_spans(repeated, min_length)), ["doc"], "left").select(
+    return shuffled_join(texts, stored(_spans(repeated, min_length)), ["doc"], "left").select(
         "doc.doc_id",
         F.length("bytes").cast("long").alias("n_bytes"),
         spans.alias("spans"),
@@ -90,7 +90,7 @@ def _repeated_windows(texts: DataFrame, parser: Parser, block_contexts: int) ->
     found = stored(blocks.mapInArrow(partial(_sort_blocks, parser, block_contexts), _NAMED_RUN))
     sources = [
         parse.where("tied"),
-        lookup(shared, copied, ["name"], "left_semi", matches="copies"),
+        shuffled_join(shared, copied, ["name"], "left_semi", matches="copies"),
         found.where("name IS NULL"),
         _recurring(found, "name"),
     ]
@@ -100,7 +100,8 @@ def _repeated_windows(texts: DataFrame, parser: Parser, block_contexts: int) ->
 def _recurring(rows: DataFrame, key: str) -> DataFrame:
     """The rows whose ``key`` is also that of another row."""
     counts = rows.where(F.col(key).isNotNull()).groupBy(key).count()
-    return lookup(rows, stored(counts.where("count > 1")), [key], "left_semi", matches="count")
+    recurring = stored(counts.where("count > 1"))
+    return shuffled_join(rows, recurring, [key], "left_semi", matches="count")
 
 
 def _to_be_sorted(contexts: DataFrame) -> DataFrame:
@@ -108,7 +109,7 @@ def _to_be_sorted(contexts: DataFrame) -> DataFrame:
         F.count("*").alias("size"), F.min("tied").alias("settled")
     )
     unsettled = stored(buckets.where("size > 1 AND NOT settled").drop("settled"))
-    return lookup(contexts, unsettled, ["trigger"], "left_semi", matches="size")
+    return shuffled_join(contexts, unsettled, ["trigger"], "left_semi", matches="size")
 
 
 def _with_bytes(contexts: DataFrame, texts: DataFrame, parser: Parser) -> DataFrame:
@@ -116,7 +117,7 @@ def _with_bytes(contexts: DataFrame, texts: DataFrame, parser: Parser) -> DataFr
     wanted = stored(contexts.groupBy("first.doc").agg(F.collect_list(context).alias("contexts")))
     reach = F.col("windows") + parser.min_length - 1
     return (
-        lookup(texts, wanted, ["doc"])
+        shuffled_join(texts, wanted, ["doc"])
         .select("doc", "bytes", F.inline("contexts"))
         .withColumn("bytes", F.substring("bytes", F.col("start") + 1, reach))
         .distinct()

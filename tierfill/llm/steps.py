@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tierfill.operators.skew import NO_HOT_GROUPS, hot_groups_among
-from tierfill.session import shuffle_partitions, temporary_settings
+from tierfill.operators.skew import NO_HOT_GROUPS, hot_groups_among, salted_join
+from tierfill.session import temporary_settings
 from tierfill.sources.scratch import materialize
 
 # The side of a join is broadcast only if it was measured to take no more bytes than this.
@@ -28,6 +28,23 @@ def stored(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+def shuffled_join(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    matches: str | None = None,
+) -> DataFrame:
+    """Join ``rows`` to a stored ``table`` that is narrower but grows with them.
+
+    Such a table is never broadcast, so the plan is the same at every size. Each of its partitions
+    is hashed, which spares sorting texts. If the column ``matches`` tells how many rows each key
+    will meet, keys that would overfill a partition are salted; adaptive execution splits others.
+    """
+    hot = hot_groups_among(table, keys, matches) if matches else NO_HOT_GROUPS
+    return salted_join(rows, table.hint("shuffle_hash"), keys, hot, how)
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -35,22 +52,13 @@ def lookup(
     how: str = "inner",
     matches: str | None = None,
 ) -> DataFrame:
-    """Join ``rows`` to a stored ``table`` on ``keys``.
+    """Join ``rows`` to a stored ``table`` that may stay small, such as one made of a benchmark.
 
-    The table is measured and broadcast if it is small, which leaves ``rows`` where they are.
-    Otherwise both sides are shuffled. If the column ``matches`` tells how many rows each key will
-    meet, keys that would overfill a partition are salted; adaptive execution splits the others.
+    The table is measured and broadcast if it fits. Otherwise this is a :func:`shuffled_join`.
     """
     if _fits_in_memory(table):
         return rows.join(F.broadcast(table), list(keys), how)
-    hot = hot_groups_among(table, keys, matches) if matches else NO_HOT_GROUPS
-    if not hot:
-        return rows.join(table, list(keys), how)
-    salts = F.when(hot.member, shuffle_partitions(rows.sparkSession)).otherwise(1)
-    # The input partition spreads even identical rows, and is the same when a task is retried.
-    salted = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id()), salts))
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+    return shuffled_join(rows, table, keys, how, matches)
 
 
 def _fits_in_memory(table: DataFrame) -> bool:
