@@ -7,37 +7,40 @@ with as much of the parse after it as the windows that start in the phrase reach
 1. All texts are parsed. A context is stored without its bytes, under a 128-bit name.
 2. Equal contexts tie in the suffix order and are merged. So a passage costs the same whether it
    has two copies or a billion. A bucket needs no sorting if one context is left, or only ties.
-3. The other buckets fetch their bytes and are cut into blocks of a bounded size. In each, the
-   suffix arrays of dictionary and parse give the corpus order, where repeats are neighbours.
-4. A bucket that spans several blocks, such as that of a very common passage, is merged by a
-   shuffle to which each block sends one window of each kind.
+3. The other buckets fetch their bytes. Sorting their phrases backwards shows how long a suffix
+   each shares with any other, and the windows that start before that suffix are unique.
+4. What remains is cut into blocks of a fixed size. In each, the suffix arrays of dictionary and
+   parse give the corpus order, where repeats are neighbours.
+5. A bucket may span many blocks, as that of a very common passage does. Each block sends one of
+   every kind of window that could also lie beyond its edges to a last shuffle.
 """
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from tierfill.llm.buffers import Texts, ranges, slices
 from tierfill.llm.corpus import document_key, text_bytes
 from tierfill.llm.repeats.parsing import Parser
-from tierfill.llm.repeats.suffixes import corpus_order, same_as_previous
+from tierfill.llm.repeats.suffixes import common_lengths, corpus_order, same_as_previous
 from tierfill.llm.steps import shuffled_join, stored
 from tierfill.operators.joins import union_all
 from tierfill.session import shuffle_partitions
 
 MIN_LENGTH = 400
-# A task sorts the suffixes of at most twice this many contexts at a time.
-BLOCK_CONTEXTS = 500
+# A task sorts the suffixes of this many contexts at a time.
+BLOCK_CONTEXTS = 1000
 
 # A run of windows is given by its document, the first one's start, and their number.
 _RUN = ("doc", "start", "windows")
 _NAMED_RUN = "doc struct<doc_id: long, digest: long>, start int, windows int, name binary"
+# The trigger that ends a context's phrase starts ``lead`` bytes into it.
+_CONTEXT = f"{_NAMED_RUN}, lead int, trigger long, tied boolean"
 
 
 def remove_repeats(
@@ -70,23 +73,19 @@ def remove_repeats(
 
 def _repeated_windows(texts: DataFrame, parser: Parser, block_contexts: int) -> DataFrame:
     """Runs of windows that occur more than once. They may overlap."""
-    parse = stored(
-        texts.mapInArrow(partial(_parse, parser), f"{_NAMED_RUN}, trigger long, tied boolean")
-    )
+    parse = stored(texts.mapInArrow(partial(_parse, parser), _CONTEXT))
     shared = stored(_recurring(parse, "trigger"))
     contexts = stored(
         shared.groupBy("trigger", "name").agg(
             F.count("*").alias("copies"),
             (F.max("tied") | (F.count("*") > 1)).alias("tied"),
-            F.min(F.struct(*_RUN)).alias("first"),
+            F.min(F.struct(*_RUN, "lead")).alias("first"),
         )
     )
     copied = contexts.where("copies > 1").select("name", "copies")
-    blocks = (
-        _with_bytes(_to_be_sorted(contexts), texts, parser)
-        .repartitionByRange(shuffle_partitions(texts.sparkSession), "trigger", "name")
-        .sortWithinPartitions("trigger")
-    )
+    contested = _shared_parts(_with_bytes(_to_be_sorted(contexts), texts, parser), parser)
+    onward = F.substring("bytes", F.col("lead") + parser.width + 1, parser.reach)
+    blocks = _in_buckets(contested, onward=onward, backward=_backward())
     found = stored(blocks.mapInArrow(partial(_sort_blocks, parser, block_contexts), _NAMED_RUN))
     sources = [
         parse.where("tied"),
@@ -113,7 +112,7 @@ def _to_be_sorted(contexts: DataFrame) -> DataFrame:
 
 
 def _with_bytes(contexts: DataFrame, texts: DataFrame, parser: Parser) -> DataFrame:
-    context = F.struct("first.start", "first.windows", "trigger", "name", "tied")
+    context = F.struct("first.start", "first.windows", "first.lead", "trigger", "name", "tied")
     wanted = stored(contexts.groupBy("first.doc").agg(F.collect_list(context).alias("contexts")))
     reach = F.col("windows") + parser.min_length - 1
     return (
@@ -124,6 +123,44 @@ def _with_bytes(contexts: DataFrame, texts: DataFrame, parser: Parser) -> DataFr
     )
 
 
+def _shared_parts(contexts: DataFrame, parser: Parser) -> DataFrame:
+    """``contexts`` from where the longest suffix starts that their phrase shares with another."""
+
+    def with_shared_length(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data, bounds = Texts.of(batch["backward"])
+            common = common_lengths(data, bounds[:-2], bounds[1:-1], parser.reach)
+            common[np.diff(batch["trigger"].to_numpy()) != 0] = 0
+            # The neighbours beyond the batch are not known, so they may share everything.
+            common = np.pad(common, 1, constant_values=parser.reach).astype(np.int32)
+            yield batch.append_column("shared", pa.array(np.maximum(common[:-1], common[1:])))
+
+    ordered = _in_buckets(contexts, backward=_backward())
+    measured = ordered.mapInArrow(with_shared_length, ordered.withColumn("shared", F.lit(0)).schema)
+    unique = F.greatest(F.col("lead") - F.col("shared"), F.lit(0))
+    return measured.where(unique < F.col("windows")).withColumns(
+        {
+            "start": F.col("start") + unique,
+            "windows": F.col("windows") - unique,
+            "lead": F.col("lead") - unique,
+            "bytes": F.substring("bytes", unique + 1, F.length("bytes")),
+        }
+    )
+
+
+def _in_buckets(contexts: DataFrame, **order: Column) -> DataFrame:
+    """``contexts`` sorted by trigger and ``order``, in even ranges however large a bucket is."""
+    keys = ["trigger", *order, "name"]
+    partitions = shuffle_partitions(contexts.sparkSession)
+    ranged = contexts.withColumns(order).repartitionByRange(partitions, *keys)
+    return ranged.sortWithinPartitions(keys)
+
+
+def _backward() -> Column:
+    """The bytes before the trigger, last first. Their halves are swapped too, which is harmless."""
+    return F.unhex(F.reverse(F.hex(F.substring("bytes", 1, F.col("lead")))))
+
+
 def _spans(runs: DataFrame, min_length: int) -> DataFrame:
     """Each ``doc``'s ``spans``: the bytes under its runs, merged where they overlap or touch."""
     in_order = Window.partitionBy("doc").orderBy("start", "end")
@@ -169,6 +206,7 @@ def _contexts(docs: pa.Array, texts: Texts, parser: Parser) -> pa.RecordBatch:
         {
             **runs,
             "name": names.take(pa.array(rows, mask=again[rows])),
+            "lead": (ends - parser.width - starts)[rows].astype(np.int32),
             "trigger": pa.array(np.array(triggers, np.uint64).view(np.int64), mask=again[rows]),
             "tied": np.bincount(kinds)[kinds[rows]] > 1,
         }
@@ -179,18 +217,12 @@ def _sort_blocks(
     parser: Parser, block_contexts: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        triggers = batch["trigger"].to_numpy()
-        even_cuts = np.arange(0, len(triggers), block_contexts)
-        bucket_starts = np.searchsorted(triggers, triggers[even_cuts])
-        too_far = even_cuts - bucket_starts >= block_contexts
-        cuts = np.where(too_far, even_cuts, bucket_starts)
-        spanning = np.isin(triggers, triggers[[0, *cuts[too_far], -1]])
-        for first, stop in pairwise([*cuts, len(triggers)]):
-            yield _sort_block(batch[first:stop], spanning[first:stop], parser)
-
-
-def _sort_block(block: pa.RecordBatch, spanning: np.ndarray, parser: Parser) -> pa.RecordBatch:
-    """The runs that repeat within a block, and the named windows of its ``spanning`` buckets."""
+        for first in range(0, len(batch), block_contexts):
+            yield _sort_block(batch[first : first + block_contexts], parser)
+
+
+def _sort_block(block: pa.RecordBatch, parser: Parser) -> pa.RecordBatch:
+    """The runs that repeat within a block, and the named windows that may repeat outside it."""
     texts = Texts.of(block["bytes"])
     order = corpus_order(texts, ranges(texts.bounds[:-1], block["windows"].to_numpy()), parser)
     same = same_as_previous(texts, order, parser)
@@ -198,7 +230,7 @@ def _sort_block(block: pa.RecordBatch, spanning: np.ndarray, parser: Parser) ->
     repeated[order.positions[same | np.roll(same, -1)]] = True
     starts, ends = texts.runs(repeated)
     kinds = order.positions[~same]
-    passed_on = np.sort(kinds[np.repeat(spanning, np.diff(texts.bounds))[kinds]])
+    passed_on = np.sort(kinds[_may_lie_outside(block, texts, kinds, parser)])
     windows = np.concatenate([ends - starts, np.ones_like(passed_on)])
     runs = _runs(block["doc"], texts, np.concatenate([starts, passed_on]), windows, block["start"])
     names = _names(texts, passed_on, passed_on + parser.min_length)
@@ -206,6 +238,22 @@ def _sort_block(block: pa.RecordBatch, spanning: np.ndarray, parser: Parser) ->
     return pa.record_batch({**runs, "name": pa.concat_arrays([nameless, names])})
 
 
+def _may_lie_outside(
+    block: pa.RecordBatch, texts: Texts, positions: np.ndarray, parser: Parser
+) -> np.ndarray:
+    """Whether each window, from its trigger on, reads like the block's first or last context.
+
+    Contexts are sorted by those bytes, so an equal window elsewhere implies that one of them does.
+    """
+    triggers = block["trigger"].to_numpy()
+    onward = texts.bounds[:-1] + block["lead"].to_numpy() + parser.width
+    alike_until = np.zeros(len(block), np.int64)
+    for edge in (0, -1):
+        ends = onward + common_lengths(texts.data, onward, onward[edge], parser.reach)
+        alike_until = np.maximum(alike_until, ends * (triggers == triggers[edge]))
+    return positions + parser.min_length <= alike_until[texts.owners(positions)]
+
+
 def _runs(
     docs: pa.Array,
     texts: Texts,

@@ -39,6 +39,11 @@ class Parser:
         """The length of a trigger, by which consecutive phrases overlap."""
         return (self.min_length + self.gram) // 2
 
+    @property
+    def reach(self) -> int:
+        """How far a window of ``min_length`` bytes can extend to one side of a trigger in it."""
+        return self.min_length - self.width
+
     def phrases(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The starts and ends of all phrases, in order. None crosses from one text to the next."""
         triggers = self._triggers(texts.data)

@@ -48,17 +48,22 @@ def same_as_previous(texts: Texts, order: SuffixOrder, parser: Parser) -> np.nda
     """
     same = np.zeros(len(order.positions), bool)
     later = np.flatnonzero(np.diff(order.head_ranks) == 0) + 1
-    stride, reach = len(texts.data) + 1, parser.min_length - parser.width
+    stride = len(texts.data) + 1
     seams = order.head_ends[later - 1] * stride + order.head_ends[later]
     seams, seam_of = np.unique(seams, return_inverse=True)
-    onward = sliding_window_view(np.pad(texts.data, (0, reach)), reach)
-    agree = onward[seams // stride] == onward[seams % stride]
-    common = np.where(agree.all(axis=1), reach, agree.argmin(axis=1))
+    common = common_lengths(texts.data, *np.divmod(seams, stride), parser.reach)
     head_lengths = order.head_ends[later] - order.positions[later]
     same[later] = head_lengths + common[seam_of] >= parser.min_length
     return same
 
 
+def common_lengths(data: np.ndarray, one: np.ndarray, other: np.ndarray, limit: int) -> np.ndarray:
+    """For how many bytes, up to ``limit``, ``data`` reads the same from each two positions."""
+    onward = sliding_window_view(np.pad(data, (0, limit)), limit)
+    agree = onward[one] == onward[other]
+    return np.where(agree.all(axis=1), limit, agree.argmin(axis=1))
+
+
 def suffix_ranks(symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """The inverse suffix array of the strings between ``bounds``, from 1; equal suffixes tie.
 
