@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierfill.llm.steps import lookup
+from tierfill.llm.steps import lookup, shuffled_join
 
 
 def doc_id() -> Column:
@@ -47,7 +47,7 @@ def whole_row() -> Column:
 def beside(docs: DataFrame, findings: DataFrame, how: str, key: Column | None = None) -> DataFrame:
     """Join ``docs``, packed into ``row``, to ``findings`` that have their key in ``doc``."""
     packed = docs.select(whole_row(), document_key() if key is None else key)
-    return lookup(packed, findings, ["doc"], how)
+    return shuffled_join(packed, findings, ["doc"], how)
 
 
 def unpacked(packed: DataFrame, **results: Column) -> DataFrame:
@@ -63,5 +63,6 @@ def unpacked(packed: DataFrame, **results: Column) -> DataFrame:
 
 
 def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose key is no ``doc`` of ``unwanted``."""
-    return unpacked(beside(docs, unwanted.select("doc"), "left_anti"))
+    """The rows of ``docs`` whose key is no ``doc`` of ``unwanted``. If those are few, none moves."""
+    packed = docs.select(whole_row(), document_key())
+    return unpacked(lookup(packed, unwanted.select("doc"), ["doc"], "left_anti"))

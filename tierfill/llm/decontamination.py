@@ -15,8 +15,8 @@ from itertools import combinations, pairwise
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierfill.llm.corpus import beside, document_key, text, valid_text, without
-from tierfill.llm.steps import lookup, stored
+from tierfill.llm.corpus import document_key, valid_text, without
+from tierfill.llm.steps import fits_in_memory, lookup, shuffled_join, stored
 from tierfill.operators.joins import union_all
 
 _BITS = 64
@@ -101,7 +101,7 @@ def flag_contaminated(
         .groupBy("doc")
         .agg(F.count("*").alias("n_items"), F.min(closest).alias("closest"))
     )
-    return lookup(docs.select(document_key()), findings, ["doc"], "left").select(
+    return shuffled_join(docs.select(document_key()), findings, ["doc"], "left").select(
         "doc.doc_id",
         F.col("n_items").isNotNull().alias("contaminated"),
         F.coalesce("n_items", F.lit(0)).alias("n_items"),
@@ -271,9 +271,12 @@ def _possible_windows(hits: DataFrame, matching: Matching) -> DataFrame:
 
 def _window_words(docs: DataFrame, possible: DataFrame) -> DataFrame:
     """The ``words`` of each possible window that does not overhang the end of its document."""
+    texts, wanted = docs.select(document_key(), "text"), possible.select("doc")
+    if fits_in_memory(wanted):
+        texts = texts.join(F.broadcast(wanted), "doc", "left_semi")
     return (
-        beside(docs.select("doc_id", text().alias("text")), possible, "inner")
-        .select("doc", "windows", _words(F.make_valid_utf8("row.text")).alias("words"))
+        shuffled_join(texts, possible, ["doc"])
+        .select("doc", "windows", _words(valid_text()).alias("words"))
         .select("doc", "words", F.inline("windows"))
         .where(F.col("start") <= F.greatest(F.size("words") - F.col("size"), F.lit(0)))
         .select(

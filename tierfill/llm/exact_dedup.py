@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierfill.llm.corpus import doc_id, id_order, text, unpacked
-from tierfill.llm.steps import lookup, stored
+from tierfill.llm.steps import lookup, shuffled_join, stored
 
 
 def without_whitespace(value: Column) -> Column:
@@ -56,7 +56,7 @@ def exact_duplicates(
     )
     alone = F.col("size").isNull()
     return unpacked(
-        lookup(members, groups, ["hash", "variant"], "left", matches="size"),
+        shuffled_join(members, groups, ["hash", "variant"], "left", matches="size"),
         keep_id=F.when(alone, F.col("row.doc_id")).otherwise(F.col("best.id.doc_id")),
         group_size=F.coalesce("size", F.lit(1)),
         kept=alone | (F.col("serial") == F.col("best.serial")),

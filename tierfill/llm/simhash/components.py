@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierfill.llm.steps import lookup, stored
+from tierfill.llm.steps import shuffled_join, stored
 
 
 def component_roots(links: DataFrame) -> DataFrame:
@@ -44,7 +44,7 @@ def spanning_links(one: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.n
 def _with_least(neighbours: DataFrame) -> DataFrame:
     least = F.least("node", F.min("neighbour")).alias("least")
     nodes = stored(neighbours.groupBy("node").agg(least, F.count("*").alias("degree")))
-    return lookup(neighbours, nodes, ["node"], matches="degree")
+    return shuffled_join(neighbours, nodes, ["node"], matches="degree")
 
 
 def _are_stars(links: DataFrame) -> bool:

@@ -7,7 +7,7 @@ from tierfill.llm.corpus import beside, document_key, id_order, text_bytes, unpa
 from tierfill.llm.simhash.components import component_roots
 from tierfill.llm.simhash.fingerprints import simhash
 from tierfill.llm.simhash.trie import near_links
-from tierfill.llm.steps import lookup, stored
+from tierfill.llm.steps import shuffled_join, stored
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
@@ -66,10 +66,10 @@ def _members(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
     components = stored(
         shared.groupBy("root").agg(F.count("*").alias("size"), F.min("best").alias("keeper"))
     )
-    keepers = lookup(shared, components, ["root"], matches="size")
+    keepers = shuffled_join(shared, components, ["root"], matches="size")
     keepers = stored(keepers.select("fingerprint", "copies", "keeper"))
     keeper = F.coalesce("keeper", claim)
-    return lookup(prints, keepers, ["fingerprint"], "left", matches="copies").select(
+    return shuffled_join(prints, keepers, ["fingerprint"], "left", matches="copies").select(
         "doc",
         "fingerprint",
         keeper["id"]["doc_id"].alias("component_id"),

@@ -56,12 +56,13 @@ def lookup(
 
     The table is measured and broadcast if it fits. Otherwise this is a :func:`shuffled_join`.
     """
-    if _fits_in_memory(table):
+    if fits_in_memory(table):
         return rows.join(F.broadcast(table), list(keys), how)
     return shuffled_join(rows, table, keys, how, matches)
 
 
-def _fits_in_memory(table: DataFrame) -> bool:
+def fits_in_memory(table: DataFrame) -> bool:
+    """Whether a stored ``table`` measures small enough to be broadcast."""
     limit = int(table.sparkSession.conf.get(BROADCAST_BYTES, _DEFAULT_BROADCAST_BYTES))
     widths = (_width(table[field.name], field.dataType) for field in table.schema)
     (size,) = table.agg(F.sum(reduce(add, widths))).first()
