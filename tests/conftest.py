@@ -10,6 +10,8 @@ from tests.building import Builder
 from tierfill import build_session
 from tierfill.operators.skew import HOT_GROUP_ROWS
 from tierfill.session import temporary_settings
+from tierfill.sources.location import Location
+from tierfill.sources.sinks import DRAFTS
 
 
 @pytest.fixture(scope="session")
@@ -51,3 +53,16 @@ def configure(spark):
 def tiny_tasks(configure):
     """Make groups of a few rows count as hot, so that small inputs take the paths for skew."""
     configure(HOT_GROUP_ROWS, 4)
+
+
+@pytest.fixture
+def stop_between_renames(monkeypatch):
+    """A function that makes swaps fail after the old version has been moved aside."""
+    move = Location.move_to
+
+    def failing(self, target):
+        if DRAFTS in str(self):
+            raise OSError("stopped")
+        move(self, target)
+
+    return lambda: monkeypatch.setattr(Location, "move_to", failing)

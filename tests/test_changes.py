@@ -1,5 +1,6 @@
 """Merging change feeds into stored tables, and priorities through time."""
 
+import random
 from datetime import timedelta
 
 import pytest
@@ -7,8 +8,9 @@ from pyspark.sql import functions as F
 
 from tests.building import FIRST_MONDAY, change, kits, listing, order
 from tests.comparing import rows_of
-from tierfill.plans.changes import retiering
-from tierfill.plans.changes.store import AllocationStore
+from tierfill.plans.changes import merging, retiering
+from tierfill.plans.changes.store import STORED_MASTER, AllocationStore
+from tierfill.sources.versioned import ChangeLogTable, VersionedTable
 
 
 def day(number):
@@ -39,12 +41,50 @@ def test_a_refresh_revises_untouched_orders_and_survives_a_stop(spark, make, tmp
     assert rows_of(store.report, "order_id", "allocated_qty") == first
 
     merged_once = rows_of(store.order_book), rows_of(store.master)
+    opened_before = store.report
     report = store.refresh(*feeds, deliveries)
+    assert rows_of(opened_before, "order_id", "allocated_qty") == first
     assert (rows_of(store.order_book), rows_of(store.master)) == merged_once
     assert rows_of(report, "order_id", "allocated_qty") == [("b", 4), ("c", 4)]
     assert rows_of(spark.read.parquet(f"{tmp_path}/quarantine"), "order_id") == [("d",)]
 
 
+def test_a_late_amendment_does_not_undo_a_cancellation_or_rewrite_the_book(spark, make, tmp_path):
+    store = AllocationStore(spark, str(tmp_path))
+    exported = store.load_orders(make.orders([order("a", 8), order("b", 8)])).inputFiles()
+    store.merge_orders(make.order_changes([change(1, 2, "cancel", order("a", None))]))
+    store.merge_orders(make.order_changes([change(2, 1, "amend", order("a", 5))]))
+    assert rows_of(store.order_book, "order_id") == [("b",)]
+    assert set(exported) < set(store.order_book.inputFiles())
+
+
+def test_any_split_of_a_feed_gives_the_table_of_one_merge_across_folds(spark, make, tmp_path):
+    dice = random.Random(11)
+    feed = [
+        change(no, dice.randrange(3), dice.choice(["set", "delete"]), listing(name, no))
+        for no, name in enumerate(dice.choices("ABCDEFGH", k=30))
+    ]
+    export = merging.as_stored_master(make.master([listing(name, 0) for name in [*"AAZZ", None]]))
+    expected = rows_of(merging.merge_tier_changes(export, make.tier_changes(feed)))
+    layout = STORED_MASTER, ["customer_name"], merging.CHANGE_VERSION
+    table = ChangeLogTable(spark, str(tmp_path), *layout, fold_every=2)
+    table.write(export)
+    arrivals = dice.sample(feed * 2, 60)
+    for part in range(5):
+        table.merge(make.tier_changes(arrivals[part::5]), F.expr(merging.DELETES_CUSTOMER))
+    assert rows_of(table.read()) == expected
+
+
+def test_a_version_counts_only_once_it_is_committed(spark, make, tmp_path):
+    old, new = make.table("n int", [(1,)]), make.table("n int", [(2,)])
+    table = VersionedTable(spark, str(tmp_path), old.schema)
+    assert not table.exists() and table.read().isEmpty()
+    table.write(old)
+    new.write.parquet(f"{tmp_path}/version=0000000002")
+    assert rows_of(table.read()) == [(1,)]
+    assert rows_of(table.write(new)) == [(2,)]
+
+
 @pytest.mark.usefixtures("tiny_tasks")
 def test_a_customer_with_most_changes_and_most_orders(make):
     # The priority turns every other day: 1, 1, 2, 2, 3, 3, 1, 1 and so on.

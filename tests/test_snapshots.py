@@ -12,7 +12,7 @@ from tests.building import drop_file, kits, listing, order
 from tests.comparing import rows_of
 from tierfill import Allocation, DropFolder, Tables
 from tierfill.plans.snapshots import history, jobs, loading
-from tierfill.plans.snapshots.publishing import publish
+from tierfill.plans.snapshots.publishing import publish, write_snapshot
 from tierfill.sources.archive import ExtractArchive
 from tierfill.sources.extracts import DEMAND, MASTER, SUPPLY
 
@@ -146,3 +146,51 @@ def test_a_backfill_skips_finished_runs_and_redoes_others(spark, tmp_path):
     assert (table / "demand_file_key=demand_data_empty.csv" / "_SUCCESS").exists()
     (table / "demand_file_key=demand_data_b.csv" / "_SUCCESS").unlink()
     assert backfill(4, redo=["demand_data_c.csv"]) == [("a", 2), ("b", 4), ("c", 4)]
+
+
+def test_a_run_is_redone_when_any_of_its_inputs_changes(spark, tmp_path):
+    folder = tmp_path / "in"
+
+    def backfill():
+        reports = history.backfill(DropFolder(spark, str(folder)), f"{tmp_path}/history")
+        return rows_of(history.run_totals(reports), "supply_file", "priority", "allocated")
+
+    drop_file(folder, SUPPLY, "1", *supply_lines(2), hour=0)
+    drop_file(folder, DEMAND, "1", "2026-W01,,a,X,Advanced_Chip,8", hour=2)
+    drop_file(folder, SUPPLY, "3", *supply_lines(8), hour=3)
+    assert backfill() == [("supply_data_1.csv", 99, 2)]
+    drop_file(folder, SUPPLY, "2", *supply_lines(4), hour=1)
+    assert backfill() == [("supply_data_2.csv", 99, 4)]
+    drop_file(folder, DEMAND, "1", "2026-W01,,a,X,Advanced_Chip,8", hour=4)
+    assert backfill() == [("supply_data_3.csv", 99, 8)]
+    drop_file(folder, MASTER, "", "X,1,Retail")
+    assert backfill() == [("supply_data_3.csv", 1, 8)]
+
+
+def test_a_master_stays_usable_when_its_replacement_stops_halfway(
+    spark, make, tmp_path, monkeypatch, stop_between_renames
+):
+    def publish_priority(priority):
+        write_snapshot(make.master([listing("X", priority)]), str(tmp_path), MASTER)
+
+    def listed():
+        source = DropFolder(spark, str(tmp_path))
+        return rows_of(source.records(MASTER, source.usable(MASTER)), "priority")
+
+    publish_priority(1)
+    stop_between_renames()
+    for priority in (2, 3):
+        with pytest.raises(OSError, match="stopped"):
+            publish_priority(priority)
+        assert listed() == [(1,)]
+    monkeypatch.undo()
+    publish_priority(4)
+    assert listed() == [(4,)]
+    (tmp_path / MASTER.pattern).rename(tmp_path / "withdrawn")
+    assert listed() == []
+
+
+def test_a_header_of_any_length_is_no_data_line(spark, tmp_path):
+    drop_file(tmp_path / "in", SUPPLY, "1").write_text("column," * 3000 + "\nline\n")
+    audit = loading.audit(DropFolder(spark, f"{tmp_path}/in"), f"{tmp_path}/malformed")
+    assert rows_of(audit, "usable", "line_count") == [(False, 1)]

@@ -14,19 +14,6 @@ from tierfill.sources.divided_table import DividedTable
 from tierfill.sources.location import Location
 
 
-@pytest.fixture
-def stop_between_renames(monkeypatch):
-    """A function that makes swaps fail after the old version has been moved aside."""
-    move = Location.move_to
-
-    def failing(self, target):
-        if sinks.DRAFTS in str(self):
-            raise OSError("stopped")
-        move(self, target)
-
-    return lambda: monkeypatch.setattr(Location, "move_to", failing)
-
-
 def test_any_text_survives_a_csv_report(make, tmp_path):
     dice = random.Random(10)
     # Made-up text of the characters that CSV parsers treat specially.

@@ -1,5 +1,6 @@
 """Streaming jobs fed in several batches, with late rows, restarts and replayed batches."""
 
+import time
 from dataclasses import replace
 from datetime import date
 
@@ -14,7 +15,6 @@ from tests.awkward import awkward_tables, write_tables
 from tests.building import change, delivery, drop_file, order
 from tests.comparing import assert_matches_statement, connect, rows_of
 from tierfill import Tables
-from tierfill.operators.lookup import LOOKUP_BROADCAST_BYTES
 from tierfill.sources.extracts import DEMAND, MASTER, SUPPLY
 from tierfill.sources.schemas import TABLES
 from tierfill.streaming import orders, supply
@@ -54,7 +54,6 @@ def stopping_after_the_write(job):
 @pytest.mark.parametrize("name", JOBS)
 def test_three_batches_and_a_stop_give_the_batch_result(spark, tmp_path, configure, name):
     configure("spark.sql.shuffle.partitions", 2)
-    configure(LOOKUP_BROADCAST_BYTES, 0)
     rows = awkward_tables(seed=5)
     whole = Tables(spark, write_tables(tmp_path / "whole", **rows))
     inbox = Tables(spark, f"{tmp_path}/inbox")
@@ -75,6 +74,7 @@ def test_three_batches_and_a_stop_give_the_batch_result(spark, tmp_path, configu
     if name == "stream_order_intake":
         result = result.drop("delivery_date")
     assert_matches_statement(result, name, connect(whole.folder))
+    assert not (tmp_path / "out" / "_progress" / "state").exists()
 
 
 def test_a_late_posting_shortens_and_then_closes_a_gap(spark, tmp_path, configure):
@@ -150,3 +150,30 @@ def test_the_report_follows_the_newest_extracts_and_ignores_the_rest(spark, tmp_
 
     drop_file(folder, MASTER, "", "X,3,Retail", hour=1002)
     assert catch_up()[0] == [("supply_data_2.csv", 3, 4)]
+
+
+def test_a_marker_that_comes_late_and_a_master_overwritten_under_a_running_watch(spark, tmp_path):
+    folder = tmp_path / "drop"
+    drop_file(folder / "supply_data_1.csv", SUPPLY, "part")
+    drop_file(folder, DEMAND, "1", "2026-W01,,a,X,Advanced_Chip,8")
+    drop_file(folder, MASTER, "", "X,1,Retail")
+    job = snapshot_allocation(spark, str(folder), f"{tmp_path}/out")
+    assert job.catch_up().isEmpty()
+    (folder / "supply_data_1.csv" / "_SUCCESS").touch()
+    assert rows_of(job.catch_up(), "priority") == [(1,)]
+
+    watch = job.start(every="200 milliseconds")
+
+    def wait_for_a_whole_batch():
+        awaited, deadline = len(watch.recentProgress) + 2, time.monotonic() + 120
+        while len(watch.recentProgress) < awaited:
+            assert watch.isActive and time.monotonic() < deadline
+            time.sleep(0.1)
+
+    try:
+        wait_for_a_whole_batch()
+        drop_file(tmp_path, MASTER, "", "X,3,Retail", hour=1).replace(folder / MASTER.pattern)
+        wait_for_a_whole_batch()
+    finally:
+        watch.stop()
+    assert rows_of(job.result(), "priority") == [(3,)]

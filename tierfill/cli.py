@@ -94,7 +94,7 @@ def _executive_pack(spark: SparkSession, args: Namespace) -> None:
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> None:
-    """Allocate every demand snapshot that the history table lacks."""
+    """Allocate every demand snapshot that is new or whose inputs have changed."""
     source = DropFolder(spark, args.drop_folder)
     history.backfill(source, f"{args.output}/history", *_rules(args), redo=args.redo)
 

@@ -31,6 +31,11 @@ def sum_where(condition: Column, amount: ColumnOrName = "quantity") -> Column:
     return zero_fill(F.sum(F.when(condition, as_column(amount))))
 
 
+def sums_of(*amounts: str) -> list[Column]:
+    """Aggregates: the total of each of ``amounts``, under its own name."""
+    return [F.sum(amount).alias(amount) for amount in amounts]
+
+
 def served(claim: ColumnOrName, stock: ColumnOrName, ahead: ColumnOrName) -> Column:
     """What a claim gets from ``stock`` once the units claimed ``ahead`` of it are taken.
 

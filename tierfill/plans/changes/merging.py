@@ -1,16 +1,18 @@
 """Applying change feeds to the order book and the customer master.
 
-Of a key's changes only the last counts, by time and then by number. So repeats and the order of
-arrival do not matter, and applying the same feed again changes nothing.
+Of a key's changes only the last counts, by time and then by number, so within a feed repeats and
+the order of arrival do not matter. The allocation store extends that across feeds.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierfill.operators.upsert import latest_per_key, upsert
-from tierfill.sources.schemas import MOMENT, ORDER_KEY
+from tierfill.sources.schemas import LONG, MOMENT, ORDER_KEY, schema_of
 
-CHANGE_ORDER = ("changed_at", "change_id")
+CHANGE_VERSION = schema_of(changed_at=MOMENT, change_id=LONG)
+CHANGE_ORDER = tuple(CHANGE_VERSION.names)
+CANCELS_ORDER, DELETES_CUSTOMER = "change_type = 'cancel'", "change_type = 'delete'"
 
 
 def as_order_book(orders: DataFrame) -> DataFrame:
@@ -27,10 +29,10 @@ def merge_order_changes(book: DataFrame, changes: DataFrame) -> DataFrame:
     """The order book after new, amended and cancelled orders."""
     latest = latest_per_key(changes, ORDER_KEY, CHANGE_ORDER)
     latest = latest.withColumnRenamed("changed_at", "updated_at")
-    return upsert(book, latest, ORDER_KEY, removes=F.col("change_type") == "cancel")
+    return upsert(book, latest, ORDER_KEY, removes=F.expr(CANCELS_ORDER))
 
 
 def merge_tier_changes(master: DataFrame, changes: DataFrame) -> DataFrame:
     """The master after re-tiered, new and deleted customers."""
     latest = latest_per_key(changes, ["customer_name"], CHANGE_ORDER)
-    return upsert(master, latest, ["customer_name"], removes=F.col("change_type") == "delete")
+    return upsert(master, latest, ["customer_name"], removes=F.expr(DELETES_CUSTOMER))

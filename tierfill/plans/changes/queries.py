@@ -15,14 +15,16 @@ def order_book_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the order book, merge the pending order changes into it, and return it."""
     tables, store = Tables(spark, data_dir), _new_store(spark)
     store.load_orders(tables.orders)
-    return store.merge_orders(tables.order_changes)
+    store.merge_orders(tables.order_changes)
+    return store.order_book
 
 
 def tier_master_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the customer master, merge the pending tier changes into it, and return it."""
     tables, store = Tables(spark, data_dir), _new_store(spark)
     store.load_master(tables.master)
-    return store.merge_master(tables.tier_changes)
+    store.merge_master(tables.tier_changes)
+    return store.master
 
 
 def allocation_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tierfill.plans.allocation.engine import REPORT, Allocation
@@ -10,9 +11,9 @@ from tierfill.plans.changes import merging
 from tierfill.plans.quality.screening import rejected_rows
 from tierfill.rules import DEFAULT_FALLBACK, ORDER_RECIPE, FallbackTier, Recipe
 from tierfill.session import concurrently
-from tierfill.sources.location import Location
-from tierfill.sources.schemas import MASTER, MOMENT, ORDERS, schema_of
-from tierfill.sources.sinks import current, read_table, write_table
+from tierfill.sources.schemas import MASTER, MOMENT, ORDER_KEY, ORDERS, schema_of
+from tierfill.sources.sinks import write_table
+from tierfill.sources.versioned import ChangeLogTable, VersionedTable
 
 ORDER_BOOK = StructType([*ORDERS[:-1], *schema_of(updated_at=MOMENT)])
 STORED_MASTER = StructType([*MASTER, *schema_of(changed_at=MOMENT)])
@@ -21,7 +22,8 @@ STORED_MASTER = StructType([*MASTER, *schema_of(changed_at=MOMENT)])
 class AllocationStore:
     """The tables ``order_book``, ``master``, ``report`` and ``quarantine`` in one folder.
 
-    Each is replaced whole and every step is idempotent, so a stopped run is simply run again.
+    Book and master are exports with a log of changes, and the report is kept in versions, so what
+    a reader has opened stays whole. Every step is idempotent: a stopped run is simply run again.
     """
 
     def __init__(
@@ -35,60 +37,62 @@ class AllocationStore:
         self.folder = folder
         self.recipe = recipe
         self.fallback = fallback
+        log = partial(ChangeLogTable, spark, order=merging.CHANGE_VERSION)
+        self._book = log(f"{folder}/order_book", ORDER_BOOK, ORDER_KEY)
+        self._master = log(f"{folder}/master", STORED_MASTER, ["customer_name"])
+        self._report = VersionedTable(spark, f"{folder}/report", REPORT)
 
     @property
     def order_book(self) -> DataFrame:
         """The stored orders."""
-        return read_table(self.spark, f"{self.folder}/order_book", ORDER_BOOK)
+        return self._book.read()
 
     @property
     def master(self) -> DataFrame:
         """The stored customer master."""
-        return read_table(self.spark, f"{self.folder}/master", STORED_MASTER)
+        return self._master.read()
 
     @property
     def report(self) -> DataFrame:
         """The last completed allocation."""
-        return read_table(self.spark, f"{self.folder}/report", REPORT)
+        return self._report.read()
 
     def is_loaded(self) -> bool:
         """Whether the order book and the master have both been stored."""
-        folder = Location(self.spark, self.folder)
-        return all(current(folder / table).exists() for table in ("order_book", "master"))
+        return self._book.exists() and self._master.exists()
 
     def load_orders(self, orders: DataFrame) -> DataFrame:
         """Start the order book afresh from a full export."""
-        return write_table(merging.as_order_book(orders), f"{self.folder}/order_book")
+        return self._book.write(merging.as_order_book(orders))
 
     def load_master(self, master: DataFrame) -> DataFrame:
         """Start the master afresh from a full export."""
-        return write_table(merging.as_stored_master(master), f"{self.folder}/master")
+        return self._master.write(merging.as_stored_master(master))
 
     def load(self, orders: DataFrame, master: DataFrame) -> None:
         """Start both afresh."""
         loads = partial(self.load_orders, orders), partial(self.load_master, master)
         concurrently(self.spark, *loads)
 
-    def merge_orders(self, changes: DataFrame) -> DataFrame:
-        """Merge order changes into the book and return it."""
-        merged = merging.merge_order_changes(self.order_book, changes)
-        return write_table(merged, f"{self.folder}/order_book")
+    def merge_orders(self, changes: DataFrame) -> None:
+        """Merge order changes into the book. One that is older than a merged one has no effect."""
+        stamped = changes.withColumn("updated_at", F.col("changed_at"))
+        self._book.merge(stamped, F.expr(merging.CANCELS_ORDER))
 
-    def merge_master(self, changes: DataFrame) -> DataFrame:
-        """Merge tier changes into the master and return it."""
-        merged = merging.merge_tier_changes(self.master, changes)
-        return write_table(merged, f"{self.folder}/master")
+    def merge_master(self, changes: DataFrame) -> None:
+        """Merge tier changes into the master, likewise."""
+        self._master.merge(changes, F.expr(merging.DELETES_CUSTOMER))
 
     def allocate(self, deliveries: DataFrame) -> DataFrame:
         """Replace the report by an allocation of the stored book, and return it."""
-        book = self.order_book
-        allocation = Allocation(book, deliveries, self.master, self.recipe, self.fallback)
+        book, master = concurrently(self.spark, self._book.snapshot, self._master.snapshot)
+        allocation = Allocation(book, deliveries, master, self.recipe, self.fallback)
         report, _ = concurrently(
             self.spark,
             allocation.report,
             partial(write_table, rejected_rows(book, deliveries), f"{self.folder}/quarantine"),
         )
-        return write_table(report, f"{self.folder}/report")
+        return self._report.write(report)
 
     def refresh(
         self, order_changes: DataFrame, tier_changes: DataFrame, deliveries: DataFrame

@@ -8,19 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tierfill.functions.units import status_counts
+from tierfill.functions.units import FULL
 from tierfill.plans.allocation.engine import REPORT, Allocation
 from tierfill.plans.allocation.service import customer_gains
 from tierfill.plans.quality.screening import accepted_deliveries
 from tierfill.rules import DEFAULT_FALLBACK, ORDER_RECIPE, FallbackTier, Recipe
 from tierfill.session import concurrently
 from tierfill.sources.divided_table import DividedTable
-from tierfill.sources.extracts import DEMAND, MASTER, SUPPLY, ExtractFile, ExtractSource
+from tierfill.sources.extracts import DEMAND, MASTER, SUPPLY, ExtractFile, ExtractSource, identities
 from tierfill.sources.schemas import TEXT, schema_of
 from tierfill.sources.scratch import materialize, scratch_scope
 from tierfill.sources.tables import from_records
 
-HISTORY = StructType([*schema_of(demand_file=TEXT), *REPORT])
+HISTORY = StructType([*schema_of(demand_file=TEXT, supply_file=TEXT), *REPORT])
 
 
 class Run(NamedTuple):
@@ -70,33 +70,35 @@ def backfill(
     redo: Collection[str] = (),
     runs_per_job: int = 8,
 ) -> DataFrame:
-    """Add the runs that the history table at ``path`` lacks, and return the reports of all runs.
+    """Bring the history table at ``path`` up to date, and return the reports of all runs.
 
-    Finished runs are skipped unless ``redo`` names their demand file. A stop loses at most the
-    ``runs_per_job`` that were being solved together.
+    A run is stored with the names and times of its three inputs. It is skipped while they are the
+    same, unless ``redo`` names its demand file. A stop loses at most the ``runs_per_job`` that
+    were being solved together.
     """
     history = DividedTable(source.spark, path, "demand_file")
-    runs = runs_of(source)
-    pending = [run for run in runs if run.demand.name in redo or not history.has(run.demand.name)]
+    runs = {run.demand.name: run for run in runs_of(source)}
+    inputs = {name: identities([*run, *source.usable(MASTER)]) for name, run in runs.items()}
+    pending = [name for name in runs if name in redo or history.notes(name) != inputs[name]]
     for start in range(0, len(pending), runs_per_job):
-        batch = pending[start : start + runs_per_job]
+        names = pending[start : start + runs_per_job]
+        batch = [runs[name] for name in names]
+        supply_files = F.map_from_arrays(F.lit(names), F.lit([run.supply.name for run in batch]))
         with scratch_scope(source.spark):
             report = allocate_runs(source, batch, recipe, fallback).report()
-            history.replace(report, [run.demand.name for run in batch])
-    return history.read(HISTORY, [run.demand.name for run in runs])
+            report = report.withColumn("supply_file", supply_files[F.col("demand_file")])
+            history.replace(report, names, inputs)
+    return history.read(HISTORY, runs)
 
 
-def run_totals(history: DataFrame, runs: Sequence[Run]) -> DataFrame:
+def run_totals(history: DataFrame) -> DataFrame:
     """Orders, full orders, demand and allocated units of each run and tier."""
-    totals = history.groupBy("demand_file", "priority").agg(
+    return history.groupBy("demand_file", "priority", "supply_file").agg(
         F.count("*").alias("order_count"),
-        *status_counts(),
+        F.count_if(F.col("status") == FULL).alias("full_count"),
         F.sum("quantity").alias("demand"),
         F.sum("allocated_qty").alias("allocated"),
     )
-    return totals.join(_run_files(history.sparkSession, runs), "demand_file").select(
-        "demand_file", "priority", "supply_file", "order_count", "full_count", "demand", "allocated"
-    )
 
 
 def churn(source: ExtractSource) -> DataFrame:

@@ -12,7 +12,15 @@ from tierfill.plans.quality.screening import rejected_rows
 from tierfill.plans.snapshots.loading import newest_files
 from tierfill.rules import DEFAULT_FALLBACK, ORDER_RECIPE, FallbackTier, Recipe
 from tierfill.session import concurrently
-from tierfill.sources.extracts import DEMAND, KINDS, MASTER, SUPPLY, ExtractKind, ExtractSource
+from tierfill.sources.extracts import (
+    DEMAND,
+    KINDS,
+    MASTER,
+    SUPPLY,
+    ExtractKind,
+    ExtractSource,
+    identities,
+)
 from tierfill.sources.location import Location
 from tierfill.sources.scratch import materialize
 from tierfill.sources.sinks import read_csv, replacing, write_csv, write_table
@@ -24,12 +32,7 @@ FILES_USED_FILE = "files_used.csv"
 
 def picked_files(source: ExtractSource) -> dict[str, str]:
     """Name and time of each kind's newest file. Fails, naming the pattern, if a kind has none."""
-    picks = {}
-    for kind in KINDS:
-        file = source.latest(kind)
-        picks[f"{kind.name}_file"] = file.name
-        picks[f"{kind.name}_modified_at"] = file.modified_at.isoformat()
-    return picks
+    return identities(map(source.latest, KINDS))
 
 
 def allocate_latest(

@@ -55,9 +55,8 @@ def executive_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def allocation_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill an allocation for every demand snapshot, and total each run by tier."""
-    archive = _archive(spark, data_dir)
-    reports = history.backfill(archive, scratch_path(spark, "history"))
-    return history.run_totals(reports, history.runs_of(archive))
+    reports = history.backfill(_archive(spark, data_dir), scratch_path(spark, "history"))
+    return history.run_totals(reports)
 
 
 def allocation_churn(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,14 +2,14 @@
 
 import hashlib
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tierfill.sources.location import Location
-from tierfill.sources.sinks import REPLACED, current, new_draft, replacing, swap_in
+from tierfill.sources.sinks import current, current_names, new_draft, replacing, swap_in
 from tierfill.sources.tables import from_records
 
 _PLAIN_NAME = r"[A-Za-z0-9][A-Za-z0-9_.-]{0,99}"
@@ -34,28 +34,36 @@ class DividedTable:
         with replacing(self._folder) as draft:
             self._write(rows, draft)
 
-    def replace(self, rows: DataFrame, values: Iterable[str | None]) -> None:
-        """Replace the divisions of ``values`` by their ``rows``; one without rows is emptied."""
+    def replace(
+        self,
+        rows: DataFrame,
+        values: Iterable[str | None],
+        notes: Mapping[str | None, dict] | None = None,
+    ) -> None:
+        """Replace the divisions of ``values`` by their ``rows``; one without rows is emptied.
+
+        A value's ``notes`` are committed together with its rows.
+        """
         folder = current(self._folder)
         draft = new_draft(folder)
         self._write(rows, draft)
-        for name in dict.fromkeys(map(self._division, values)):
-            swap_in(draft / name, folder / name)
+        for value in dict.fromkeys(values):
+            name = self._division(value)
+            swap_in(draft / name, folder / name, notes and notes.get(value))
 
-    def has(self, value: str | None) -> bool:
-        """Whether :meth:`replace` has completed for ``value``."""
-        return (current(self._folder) / self._division(value)).is_finished()
+    def notes(self, value: str | None) -> dict:
+        """The notes with which :meth:`replace` last completed for ``value``, if any."""
+        return (current(self._folder) / self._division(value)).notes()
 
     def read(self, schema: StructType, values: Iterable[str | None] | None = None) -> DataFrame:
         """The rows of all divisions, or only those of ``values``."""
         folder = current(self._folder)
-        in_place = set(folder.names())
-        names = in_place | set((folder / REPLACED).names())
+        names = current_names(folder)
         if values is not None:
             names &= set(map(self._division, values))
         if not names:
             return from_records(self.spark, [], schema)
-        root = folder.literal
+        root, in_place = folder.literal, set(folder.names())
         paths = (f"{root}/{x}" if x in in_place else current(folder / x).literal for x in names)
         return self.spark.read.schema(schema).parquet(*sorted(paths))
 

@@ -10,19 +10,19 @@ from tierfill.functions.csv_lines import without_carriage_return
 from tierfill.operators.joins import union_all
 from tierfill.sources.extracts import LINES, ExtractFile, ExtractSource
 from tierfill.sources.location import FINISHED_MARKER, Location
+from tierfill.sources.sinks import current, current_names
 from tierfill.sources.tables import from_records
 
 # A producer that writes a single file in place keeps `<name>.writing` beside it until it is done.
 WRITING_SUFFIX = ".writing"
 
-_HEADER_BYTES = 4096
-
 
 class DropFolder(ExtractSource):
     """A folder whose extracts are single CSV files, or folders of headered parts.
 
     A folder of parts is finished once it has Spark's ``_SUCCESS`` marker, and as old as that
-    marker unless the marker records an original time.
+    marker unless the marker records an original time. An extract whose replacement was stopped
+    halfway still counts, as it was before.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -54,7 +54,7 @@ class DropFolder(ExtractSource):
     def _scan(self, file: ExtractFile) -> DataFrame:
         line = without_carriage_return(F.col("value"))
         in_first_split = F.col("_metadata.file_block_start") == 0
-        return self.spark.read.text((self._folder / file.name).literal, lineSep="\n").select(
+        return self.spark.read.text(current(self._folder / file.name).literal, lineSep="\n").select(
             F.lit(file.name).alias("file_name"),
             line.alias("line_text"),
             F.col("_metadata.file_name").alias("part"),
@@ -62,11 +62,11 @@ class DropFolder(ExtractSource):
         )
 
     def _list(self) -> list[ExtractFile]:
-        names = set(self._folder.names())
+        names = current_names(self._folder)
         return [self._describe(name, f"{name}{WRITING_SUFFIX}" in names) for name in names]
 
     def _describe(self, name: str, being_written: bool) -> ExtractFile:
-        entry = self._folder / name
+        entry = current(self._folder / name)
         if not entry.is_folder():
             return ExtractFile(name, entry.modified_at(), not being_written, _first_line(entry))
         header = _first_line(entry.any_data_file())
@@ -79,5 +79,5 @@ class DropFolder(ExtractSource):
 
 
 def _first_line(file: Location | None) -> str | None:
-    start = file.read_start(_HEADER_BYTES) if file else b""
-    return start.partition(b"\n")[0].decode(errors="replace") if start else None
+    line = file.first_line() if file else None
+    return None if line is None else line.decode(errors="replace")

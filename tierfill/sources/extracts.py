@@ -1,7 +1,7 @@
 """CSV extracts: which files count, which is newest, and which of their lines load."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from fnmatch import fnmatchcase
@@ -90,6 +90,15 @@ class ExtractFile:
         return self.kind is not None and self.finished and self.heading == self.kind.header
 
 
+def identities(files: Iterable[ExtractFile]) -> dict[str, str]:
+    """Name and time of one file of each kind, to be stored with whatever was made from them."""
+    return {
+        f"{file.kind.name}_{field}": value
+        for file in files
+        for field, value in (("file", file.name), ("modified_at", file.modified_at.isoformat()))
+    }
+
+
 class ExtractSource(ABC):
     """A set of extracts. It is listed once, so a whole job rests on one choice of files."""
 

@@ -15,6 +15,7 @@ from pyspark.sql import SparkSession
 FINISHED_MARKER = "_SUCCESS"
 
 _EPOCH = datetime(1970, 1, 1)
+_FIRST_READ_BYTES = 4096
 
 
 class Location:
@@ -85,6 +86,13 @@ class Location:
         finally:
             stream.close()
 
+    def first_line(self) -> bytes | None:
+        """This file up to its first line feed, or ``None`` if it is empty."""
+        size = _FIRST_READ_BYTES
+        while b"\n" not in (start := self.read_start(size)) and len(start) == size:
+            size *= 4
+        return start.partition(b"\n")[0] if start else None
+
     def move_to(self, target: Location) -> None:
         """Rename this to ``target``, which must not exist yet."""
         self._files.mkdirs(target.parent._path)

@@ -3,6 +3,9 @@
 Spark's overwrite mode deletes the old data before it writes the new, so a stopped job leaves
 nothing. Here the new data is written under ``_drafts`` beside the target and renamed into place,
 and what it replaces moves to ``_replaced``. Nothing that was there before is ever deleted.
+
+These are exports under fixed names, for other tools to pick up. Tables that are read while they
+are replaced belong in :mod:`tierfill.sources.versioned`.
 """
 
 import time
@@ -17,9 +20,8 @@ from pyspark.sql.types import StructType
 from tierfill.functions.columns import ascending
 from tierfill.operators.skew import spread_in_order
 from tierfill.sources.location import Location
-from tierfill.sources.tables import from_records
 
-DRAFTS, REPLACED = "_drafts", "_replaced"
+DRAFTS, OUTGOING, REPLACED = "_drafts", "_outgoing", "_replaced"
 
 # Standard CSV: a header, doubled quotes, and text kept exactly as it is.
 _CSV_DIALECT = {
@@ -50,13 +52,6 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(current(Location(spark, path)).literal)
 
 
-def read_table_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Like :func:`read_table`, but a table that was never written has no rows."""
-    if current(Location(spark, path)).exists():
-        return read_table(spark, path, schema)
-    return from_records(spark, [], schema)
-
-
 def write_csv(rows: DataFrame, path: str, notes: dict[str, Any] | None = None) -> DataFrame:
     """Replace the folder of headered CSV parts at ``path`` and return its rows, read back."""
     with replacing(Location(rows.sparkSession, path), notes) as draft:
@@ -87,22 +82,34 @@ def new_draft(folder: Location) -> Location:
 
 
 def swap_in(draft: Location, target: Location, notes: dict[str, Any] | None = None) -> None:
-    """Mark ``draft`` finished and put it in the place of ``target``, which is kept aside."""
+    """Mark ``draft`` finished and put it in the place of ``target``, which is kept aside.
+
+    The old version waits in ``_outgoing`` until the new one is in place. If the job stops
+    meanwhile, :func:`current` finds it there, and the next swap carries on from that point.
+    """
     if notes or not draft.is_finished():
         draft.mark_finished(notes)
     if target.exists():
-        target.move_to(_earlier_versions(target) / f"{time.time_ns():020d}")
+        _retire(target)
+        target.move_to(_outgoing(target))
     draft.move_to(target)
+    _retire(target)
 
 
 def current(target: Location) -> Location:
-    """``target``, or its last version if a job stopped between the two renames of a swap."""
-    if target.exists():
-        return target
-    versions = _earlier_versions(target)
-    names = versions.names()
-    return versions / names[-1] if names else target
+    """``target``, or its last version if a job stopped in the middle of a swap."""
+    return _outgoing(target) if not target.exists() and _outgoing(target).exists() else target
+
+
+def current_names(folder: Location) -> set[str]:
+    """The names in ``folder``, with those that a stopped swap has left aside."""
+    return {*folder.names(), *(folder / OUTGOING).names()}
+
+
+def _outgoing(target: Location) -> Location:
+    return target.parent / f"{OUTGOING}/{target.name}"
 
 
-def _earlier_versions(target: Location) -> Location:
-    return target.parent / f"{REPLACED}/{target.name}"
+def _retire(target: Location) -> None:
+    if _outgoing(target).exists():
+        _outgoing(target).move_to(target.parent / f"{REPLACED}/{target.name}/{time.time_ns():020d}")

@@ -1,89 +1,78 @@
 """What all streaming jobs share: how they start, resume, store their batches and are read."""
 
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tierfill.session import temporary_settings
-from tierfill.sources.sinks import read_table_or_empty, write_table
+from tierfill.sources.versioned import VersionedTable
 from tierfill.streaming.tables import UpsertTable
 
-# A few hundred totals need few state stores, however large the session is sized.
-_SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
-
-# State with a row per order is kept off the heap and saved as changes.
-_LARGE_STATE = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
+Step = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
 class StreamJob:
     """A stream, how each of its batches is stored, and how the stored result is read.
 
-    Progress is kept in ``folder``, so a job made again with the same folder resumes. ``settings``
-    apply to this stream only, and ``on_start`` catches up with anything the stream cannot see.
+    Progress is kept in ``folder``, so a job made again with the same folder resumes.
     """
 
     rows: DataFrame
-    output_mode: str
     folder: str
     store_batch: Callable[[DataFrame, int], object]
     result: Callable[[], DataFrame]
-    settings: Mapping[str, str] = field(default_factory=dict)
-    on_start: Callable[[], object] | None = None
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Run a batch ``every`` interval, such as "5 minutes", or else only catch up."""
-        if self.on_start:
-            self.on_start()
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        # A stream takes a copy of the session's settings when it starts.
-        with temporary_settings(self.rows.sparkSession, self.settings):
-            return (
-                self.rows.writeStream.outputMode(self.output_mode)
-                .foreachBatch(self.store_batch)
-                .option("checkpointLocation", f"{self.folder}/_progress")
-                .trigger(**trigger)
-                .start()
-            )
+        return (
+            self.rows.writeStream.foreachBatch(self.store_batch)
+            .option("checkpointLocation", f"{self.folder}/_progress")
+            .trigger(**trigger)
+            .start()
+        )
 
     def catch_up(self) -> DataFrame:
         """Process all that has arrived, stop, and return the result."""
         self.start().awaitTermination()
         return self.result()
 
+    def summarised(self, table: str, finish: Step) -> StreamJob:
+        """This job, which also rewrites ``table`` from its small result after each batch.
+
+        ``finish`` is batch code, so it may use the windows that streams lack, and a late row
+        revises whatever depends on it. Readers of the table keep the version that they opened.
+        """
+        schema = finish(self.result()).schema
+        summary = VersionedTable(self.rows.sparkSession, f"{self.folder}/{table}", schema)
+
+        def store_batch(batch: DataFrame, batch_id: int) -> None:
+            self.store_batch(batch, batch_id)
+            summary.write(finish(self.result()))
+
+        return StreamJob(self.rows, self.folder, store_batch, summary.read)
 
-def summary_job(
-    totals: DataFrame, folder: str, table: str, finish: Callable[[DataFrame], DataFrame]
+
+def aggregate_job(
+    rows: DataFrame,
+    folder: str,
+    table: str,
+    keys: Sequence[str],
+    combine: Sequence[Column],
+    prepare: Step = lambda batch: batch,
 ) -> StreamJob:
-    """Keep streaming ``totals``, which the calendar bounds, and rewrite ``table`` from them.
+    """Keep ``table`` as the aggregate of a stream by ``keys``, after each batch is prepared.
 
-    ``finish`` turns all totals so far into the table after each batch. It is batch code, so it
-    may use the windows that streams lack, and a late row revises whatever depends on it.
+    ``combine`` must merge its own results too, as sums and extremes do. Each batch is aggregated
+    alone and added to an :class:`UpsertTable`. So the stream holds no state, however many keys
+    there are and however late a row comes, and a batch costs what its own rows cost.
     """
-    path = f"{folder}/{table}"
+    schema = prepare(rows).groupBy(*keys).agg(*combine).schema
+    stored = UpsertTable(rows.sparkSession, f"{folder}/{table}", schema, keys, combine)
     return StreamJob(
-        totals,
-        "complete",
-        folder,
-        store_batch=lambda batch, _: write_table(finish(batch), path),
-        result=lambda: read_table_or_empty(totals.sparkSession, path, finish(totals).schema),
-        settings=_SMALL_STATE,
+        rows, folder, lambda batch, batch_id: stored.upsert(prepare(batch), batch_id), stored.read
     )
-
-
-def upsert_job(
-    updates: DataFrame, folder: str, table: str, keys: Sequence[str], combine: Sequence[Column] = ()
-) -> StreamJob:
-    """Keep a streaming aggregate of any size, and put its updates into an :class:`UpsertTable`."""
-    spark = updates.sparkSession
-    stored = UpsertTable(spark, f"{folder}/{table}", updates.schema, keys, combine)
-    unset = {key: value for key, value in _LARGE_STATE.items() if not spark.conf.get(key, None)}
-    return StreamJob(updates, "update", folder, stored.upsert, stored.read, unset)

@@ -1,24 +1,20 @@
 """Streams of orders and order changes."""
 
-from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierfill.operators.lookup import stream_lookup
-from tierfill.plans.allocation.tiers import counted_orders
+from tierfill.functions.units import sums_of
+from tierfill.plans.allocation.tiers import counted_orders, with_listings
 from tierfill.plans.changes.merging import CHANGE_ORDER
 from tierfill.plans.quality.screening import accepted_orders, rejected_orders
 from tierfill.rules import DEFAULT_FALLBACK, FallbackTier
 from tierfill.session import concurrently
 from tierfill.sources.schemas import ORDER_KEY, ORDER_VALUES
-from tierfill.streaming.job import StreamJob, summary_job, upsert_job
+from tierfill.streaming.job import StreamJob, aggregate_job
 from tierfill.streaming.tables import AppendTable
 
-# Windows are laid out from 1970-01-01, which was four days before a Monday.
-_TO_MONDAY = "4 days"
-
 
 def order_intake(
     orders: DataFrame, master: DataFrame, folder: str, fallback: FallbackTier = DEFAULT_FALLBACK
@@ -36,26 +32,34 @@ def order_intake(
             partial(quarantine.append, rejected_orders(batch), batch_id),
         )
 
-    return StreamJob(orders, "append", folder, store_batch, accepted.read)
+    return StreamJob(orders, folder, store_batch, accepted.read)
 
 
 def distinct_orders(orders: DataFrame, folder: str) -> StreamJob:
     """Keep one row per order however often it is re-sent, with its first booking and its copies."""
-    distinct = orders.groupBy(*ORDER_VALUES).agg(
-        F.min("booked_at").alias("first_booked_at"), F.count("*").alias("copies")
-    )
-    return upsert_job(distinct, folder, "orders", ORDER_VALUES)
+    sightings = orders.selectExpr(*ORDER_VALUES, "booked_at AS first_booked_at", "1L AS copies")
+    combine = [F.min("first_booked_at").alias("first_booked_at"), *sums_of("copies")]
+    return aggregate_job(sightings, folder, "orders", ORDER_VALUES, combine)
 
 
 def order_states(changes: DataFrame, folder: str) -> StreamJob:
-    """Keep the state that each order's last change left it in, whenever that change arrives."""
+    """Keep the state that each order's last change left it in, whenever that change arrives.
+
+    A second table has the numbers of the changes seen, so that a repeated one counts once.
+    """
     last = F.struct(*CHANGE_ORDER, "change_type", "week", "quantity").alias("last")
-    news = _first_sightings(changes.select(*ORDER_KEY, last)).selectExpr("*", "1L AS change_count")
-    combine = [F.max("last").alias("last"), F.sum("change_count").alias("change_count")]
-    job = upsert_job(news, folder, "states", ORDER_KEY, combine)
+    feed = changes.select(*ORDER_KEY, "change_id", last, F.lit(1).alias("copies"))
+    latest = aggregate_job(feed, folder, "states", ORDER_KEY, [F.max("last").alias("last")])
+    seen = aggregate_job(feed, folder, "seen", [*ORDER_KEY, "change_id"], sums_of("copies"))
+
+    def store_batch(batch: DataFrame, batch_id: int) -> None:
+        stores = (partial(job.store_batch, batch, batch_id) for job in (latest, seen))
+        concurrently(changes.sparkSession, *stores)
 
     def states() -> DataFrame:
-        return job.result().selectExpr(
+        counts = seen.result().groupBy(*ORDER_KEY).agg(F.count("*").alias("change_count"))
+        counted = latest.result().join(counts, list(ORDER_KEY))
+        return counted.selectExpr(
             *ORDER_KEY,
             "last.change_type <> 'cancel' AS is_open",
             "IF(is_open, last.week, NULL) AS week",
@@ -64,7 +68,7 @@ def order_states(changes: DataFrame, folder: str) -> StreamJob:
             "change_count",
         )
 
-    return replace(job, result=states)
+    return StreamJob(feed, folder, store_batch, states)
 
 
 def booking_rate(
@@ -74,47 +78,28 @@ def booking_rate(
     weeks: int = 4,
     fallback: FallbackTier = DEFAULT_FALLBACK,
 ) -> StreamJob:
-    """Keep each tier's order intake over windows of ``weeks`` weeks that start every Monday."""
-    listings = master.groupBy("customer_name", "priority").agg(F.count("*").alias("listings"))
-    booked_week = F.window("booked_at", "7 days", startTime=_TO_MONDAY)
-    # The state holds single weeks, so an order is counted once and not once per window.
-    weekly = (
-        stream_lookup(accepted_orders(orders), listings, "customer_name")
-        .fillna({"priority": fallback.priority, "listings": 1})
-        .groupBy(booked_week.alias("booked_week"), "priority")
-        .agg(
-            F.sum("listings").alias("order_count"),
-            F.expr("sum(quantity * listings) AS units"),
+    """Keep each tier's order intake over windows of ``weeks`` weeks that start every Monday.
+
+    A batch is totalled by customer and week before it meets the master, so no customer dominates
+    that join. Single weeks are stored, so an order is counted once and not once per window.
+    """
+    combine = [*sums_of("order_count", "units"), F.max("largest_order").alias("largest_order")]
+
+    def in_tiers(batch: DataFrame) -> DataFrame:
+        monday = F.trunc(F.col("booked_at").cast("date"), "week").alias("monday")
+        own = batch.groupBy("customer_name", monday).agg(
+            F.count("*").alias("order_count"),
+            F.sum("quantity").alias("units"),
             F.max("quantity").alias("largest_order"),
         )
-    )
-    monday = F.col("booked_week.start").cast("date")
-    starts = F.array(*(F.date_sub(monday, 7 * back) for back in range(weeks)))
+        counted = {total: F.col(total) * F.col("listings") for total in ("order_count", "units")}
+        return with_listings(own, master, fallback).withColumns(counted)
 
     def slide(totals: DataFrame) -> DataFrame:
-        return (
-            totals.withColumn("window_start", F.explode(starts))
-            .groupBy("window_start", "priority")
-            .agg(
-                F.sum("order_count").alias("order_count"),
-                F.sum("units").alias("units"),
-                F.max("largest_order").alias("largest_order"),
-            )
-        )
-
-    return summary_job(weekly, folder, "windows", slide)
+        starts = F.array(*(F.date_sub("monday", 7 * back) for back in range(weeks)))
+        windows = totals.withColumn("window_start", F.explode(starts))
+        return windows.groupBy("window_start", "priority").agg(*combine)
 
-
-def _first_sightings(stream: DataFrame) -> DataFrame:
-    """In update mode, each distinct row once, in the batch in which it first arrives.
-
-    ``dropDuplicates`` would shuffle every copy of a row to one task. An aggregate merges copies
-    first, and a row is new as long as all its copies carry the time of one batch.
-    """
-    return (
-        stream.withColumn("batch_time", F.current_timestamp())
-        .groupBy(*stream.columns)
-        .agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
-        .where("is_new")
-        .drop("is_new")
-    )
+    keys = ["monday", "priority"]
+    job = aggregate_job(accepted_orders(orders), folder, "weeks", keys, combine, in_tiers)
+    return job.summarised("windows", slide)

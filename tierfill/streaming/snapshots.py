@@ -12,11 +12,9 @@ from tierfill.sources.extracts import KINDS
 from tierfill.sources.location import Location
 from tierfill.sources.scratch import scratch_scope
 from tierfill.sources.sinks import current, read_csv
-from tierfill.sources.tables import ANY_FILE_AGE, from_records
+from tierfill.sources.tables import from_records
 from tierfill.streaming.job import StreamJob
 
-_FILE_LISTING = "path string, modificationTime timestamp, length long, content binary"
-
 
 def snapshot_allocation(
     spark: SparkSession,
@@ -27,20 +25,14 @@ def snapshot_allocation(
 ) -> StreamJob:
     """Keep the order report in ``folder`` in step with the newest extracts in ``drop_folder``.
 
-    The stream carries only the paths of new files, which must be moved in whole. Each batch picks
-    the newest extracts anew and reallocates only if they are not those of the stored report.
-    A file rewritten in place has no new path; it is noticed with the next arrival or start.
+    Every batch lists the folder, picks the newest extracts anew, and reallocates only if they are
+    not those of the stored report. A file stream would wake only for new paths, and so miss a
+    master that is overwritten or a marker that comes late. The batches are driven by ticks instead.
 
     The job's result is the stored report with its ``demand_file`` and ``supply_file``.
     """
     report = Location(spark, f"{folder}/{REPORT_FILE}")
-    arrivals = (
-        spark.readStream.format("binaryFile")
-        .schema(_FILE_LISTING)
-        .options(recursiveFileLookup=True, maxFileAge=ANY_FILE_AGE)
-        .load(Location(spark, drop_folder).literal)
-        .select("path")
-    )
+    ticks = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1).load()
 
     def reallocate() -> None:
         source = DropFolder(spark, drop_folder)
@@ -55,15 +47,4 @@ def snapshot_allocation(
         files = ("demand_file", "supply_file")
         return rows.withColumns({file: F.lit(used.get(file)).cast("string") for file in files})
 
-    def recheck_stored_report() -> None:
-        if current(report).exists():
-            reallocate()
-
-    return StreamJob(
-        arrivals,
-        "append",
-        folder,
-        store_batch=lambda _paths, _batch_id: reallocate(),
-        result=stored_report,
-        on_start=recheck_stored_report,
-    )
+    return StreamJob(ticks, folder, lambda _tick, _batch_id: reallocate(), stored_report)

@@ -1,13 +1,16 @@
 """Streams that watch supply against demand."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierfill.functions.dates import parse_date
+from tierfill.functions.units import sums_of
 from tierfill.plans import curves
 from tierfill.plans.quality.screening import accepted_deliveries, accepted_orders
 from tierfill.rules import ORDER_RECIPE, Lookahead, Recipe
-from tierfill.streaming.job import StreamJob, summary_job
+from tierfill.streaming.job import StreamJob, aggregate_job
 
 
 def commit_board(
@@ -22,7 +25,10 @@ def commit_board(
             "week", *(f"{amount}_cum" for amount in amounts), "backlog", "primary_constraint"
         )
 
-    return summary_job(curves.weekly_balance(transactions, recipe), folder, "board", draw)
+    balance = partial(curves.weekly_balance, recipe=recipe)
+    combine = sums_of(*recipe.supply_columns, "demand")
+    job = aggregate_job(transactions, folder, "weeks", ["week"], combine, balance)
+    return job.summarised("board", draw)
 
 
 def delivery_gaps(
@@ -30,14 +36,13 @@ def delivery_gaps(
 ) -> StreamJob:
     """Keep the stretches between deliveries in which a site got none of a component.
 
-    The state is the set of delivery days, so a late posting shortens or removes its gap.
+    All delivery days are stored, so a late posting shortens or removes its gap.
     """
     line = ["site", "product_type"]
     days = (
         deliveries.where("site IS NOT NULL AND quantity > 0")
         .where(F.col("product_type").isin(*recipe.components))
-        .groupBy(*line, parse_date("delivery_date").alias("last_delivery"))
-        .count()
+        .select(*line, parse_date("delivery_date").alias("last_delivery"), "quantity")
     )
 
     def find_gaps(delivery_days: DataFrame) -> DataFrame:
@@ -48,4 +53,5 @@ def delivery_gaps(
             .where(F.col("dry_days") >= min_dry_days)
         )
 
-    return summary_job(days, folder, "gaps", find_gaps)
+    job = aggregate_job(days, folder, "days", [*line, "last_delivery"], sums_of("quantity"))
+    return job.summarised("gaps", find_gaps)
