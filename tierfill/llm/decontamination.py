@@ -182,33 +182,20 @@ def _shingle_counts(passages: DataFrame, matching: Matching) -> DataFrame:
 def _sketches(shingles: DataFrame, weights: DataFrame) -> DataFrame:
     """Each ``owner``'s ``bag`` of weights by shingle, their ``total`` and its ``fingerprint``."""
     weight = F.col("count") * F.coalesce("weight", F.lit(_FULL_WEIGHT))
-    bags = (
+    majorities = (
+        f"shiftleft(bigint(2 * sum(weight * getbit(hash, {bit})) > sum(weight)), {bit})"
+        for bit in range(_BITS)
+    )
+    return (
         lookup(shingles, weights, ["shingle"], "left")
+        .withColumns({"weight": weight, "hash": F.xxhash64("shingle")})
         .groupBy("owner")
         .agg(
-            F.map_from_entries(F.collect_list(F.struct("shingle", weight))).alias("bag"),
-            F.sum(weight).alias("total"),
+            F.map_from_entries(F.collect_list(F.struct("shingle", "weight"))).alias("bag"),
+            F.sum("weight").alias("total"),
+            F.expr(" | ".join(majorities)).alias("fingerprint"),
         )
     )
-    voters = F.transform(
-        F.map_entries("bag"),
-        lambda entry: F.struct(F.xxhash64(entry.key).alias("hash"), entry.value.alias("weight")),
-    )
-    votes = F.aggregate(
-        voters,
-        F.array_repeat(F.lit(0).cast("long"), _BITS),
-        lambda sums, voter: F.transform(
-            sums, lambda so_far, bit: so_far + voter.weight * F.getbit(voter.hash, bit)
-        ),
-    )
-    bits = F.transform(
-        votes,
-        lambda ayes, bit: F.call_function(
-            "shiftleft", (2 * ayes > F.col("total")).cast("long"), bit
-        ),
-    )
-    fingerprint = F.aggregate(bits, F.lit(0).cast("long"), lambda done, bit: done.bitwiseOR(bit))
-    return bags.withColumn("fingerprint", fingerprint)
 
 
 def _known_shingles(shingles: DataFrame, weights: DataFrame, sketches: DataFrame) -> DataFrame:
