@@ -1,4 +1,4 @@
-"""The small linear programme at the centre of :mod:`tierfill.operators.packing`."""
+"""An exact solver for small, dense packing programmes, to check the optimiser against."""
 
 import numpy as np
 

@@ -1,6 +1,5 @@
 """Bills of materials of awkward shapes, and the optimiser behind the build mix."""
 
-import itertools
 import random
 
 import numpy as np
@@ -10,10 +9,10 @@ from hypothesis import strategies as st
 
 from tests.awkward import awkward_tables, write_tables
 from tests.comparing import assert_matches_statement, connect, rows_of
+from tests.simplex import best_shares
 from tierfill.catalog import QUERIES
 from tierfill.operators import graph
 from tierfill.operators.packing import pack
-from tierfill.operators.simplex import best_shares
 from tierfill.plans.materials import bill
 from tierfill.sources.scratch import materialize
 from tierfill.specs import specification
@@ -103,17 +102,33 @@ def test_shares_are_feasible_and_meet_their_dual_bound(seed, resources, items, l
     assert limits @ shares >= upper_bound(limits, needs, stock) * (1 - 1e-4)
 
 
-@pytest.mark.parametrize("kinds", [1, 3000])
-def test_packing_single_units_loses_almost_nothing_to_whole_numbers(make, kinds):
+def packed(make, limits, needs, stock, **options) -> np.ndarray:
+    """The amounts for dense ``needs``, which must fit the limits and the stock."""
+    cells = zip(*(axis.tolist() for axis in (*needs.nonzero(), needs[needs > 0])))
+    tables = (
+        make.table("item long, limit long", enumerate(limits.tolist())),
+        make.table("item long, resource long, units long", cells),
+        make.table("resource long, stock long", enumerate(stock.tolist())),
+    )
+    amounts = np.array(rows_of(pack(*tables, **options)))[:, 1]
+    assert ((amounts >= 0) & (amounts <= limits)).all() and (amounts @ needs <= stock).all()
+    return amounts
+
+
+@pytest.mark.parametrize(("kinds", "shard"), [(1, 50_000), (7, 50_000), (3000, 4000)])
+def test_packing_single_units_loses_almost_nothing_to_whole_numbers(make, kinds, shard):
     dice = np.random.default_rng(8)
     needs = dice.integers(0, 6, (kinds, 5))[np.arange(3000) % kinds]
     stock = needs.sum(axis=0) // np.array([2, 3, 5, 9, 4]) + 1
-    rows = zip(map(str, range(3000)), itertools.repeat(1), needs.tolist())
-    items = make.table("item string, limit long, needs array<bigint>", rows)
-    packed = rows_of(pack(items, stock.tolist()), "item", "amount")
-    taken = [int(item) for item, amount in packed if amount]
-    assert (needs[taken].sum(axis=0) <= stock).all()
-    assert len(taken) >= 0.998 * upper_bound(np.ones(3000), needs, stock.astype(float)) - 5
+    taken = packed(make, np.ones(3000, int), needs, stock, needs_per_shard=shard)
+    assert taken.sum() >= 0.998 * upper_bound(np.ones(3000), needs, stock.astype(float)) - 5
+
+
+def test_two_thousand_scarce_resources(make):
+    # Neighbours on a ring share a resource. Every unit takes two of its 100,000, so 50,000 fit.
+    needs = np.eye(2000, dtype=int) + np.roll(np.eye(2000, dtype=int), 1, axis=1)
+    limits = 30 + np.arange(2000) % 7
+    assert packed(make, limits, needs, np.full(2000, 50)).sum() >= 0.99 * 50_000
 
 
 @pytest.mark.parametrize("tables", ["sample", "awkward"])

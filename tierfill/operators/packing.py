@@ -1,111 +1,151 @@
-"""Packing as many units as possible of very many items into a few shared resources.
+"""Packing as many units as possible of very many items into very many shared resources.
 
-This is a linear programme with one column per item, too many for one machine. It is solved by
-aggregation, after Bienstock and Zuckerberg (2010). Spark pools the items into a few thousand
-groups; the programme over the groups gives each resource a price; and Spark regroups the items by
-what they cost at those prices. Prices also bound the optimum from above, which proves when to stop.
+This is a sparse linear programme, too large for one machine. Items are hashed into shards of a
+bounded size, and each shard packs its own share of the stock (Narayanan et al. 2021, "Solving
+Large-Scale Granular Resource Allocation Problems Efficiently with POP"). Then stock moves to the
+shards that bid most for it, which is the alternating direction method of multipliers. The mean bids
+bound the optimum from above, and that proves when to stop. Needs, shares and prices stay in tables.
 """
 
-from collections.abc import Sequence
+from math import ceil
 
-import numpy as np
-from pyspark.sql import Column, DataFrame, Row
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
 
-from tierfill.operators.fetching import fetch_all
-from tierfill.operators.simplex import best_shares
-from tierfill.sources.schemas import LONG, schema_of
+from tierfill.operators.pricing import Needs, consolidated, improve
+from tierfill.operators.running import SumBefore, accumulate
 from tierfill.sources.scratch import materialize
-from tierfill.sources.tables import from_records
 
-_SHARES = schema_of(group=LONG, share=DoubleType())
-_HASH_GROUPS = 1024
-_STRAIN_CLASSES = 16
-_MAX_GROUPS = 100_000
-_MAX_PASSES = 100
+NEEDS_PER_SHARD = 50_000
 
+# An item is cut into pieces for several shards until none is over 1 in this many of a shard's units.
+_GRAIN = 500
+# A bid that is 1% above the mean wins this many percent more stock.
+_ELASTICITY = 0.2
+_CELL = ["shard", "item", "resource", "units", "limit", "amount"]
 
-def pack(items: DataFrame, stock: Sequence[int], tolerance: float = 0.002) -> DataFrame:
-    """Add to each item a whole ``amount`` from 0 to its ``limit``, within the ``stock``.
 
-    An item has a unique ``item`` name and an array ``needs``: what one unit takes of each resource.
-    The total is within ``tolerance`` of the fractional optimum, less one unit per resource.
-    """
-    if not stock:
-        return items.withColumn("amount", F.col("limit"))
-    # The margins absorb floating-point error either way, without admitting a whole unit more.
-    capacity = np.array(stock, dtype=float) * (1 - 1e-8) + 1e-3
-    prices, value, bound = 1 / capacity, 0.0, np.inf
-    mix = items.selectExpr("*", "0L AS family", "0.0D AS share", "0L AS amount")
-    for pass_no in range(_MAX_PASSES):
-        grouped = materialize(_regroup(mix, prices, capacity, pass_no))
-        groups = _group_totals(grouped, len(stock))
-        bound = min(bound, prices @ capacity + sum(group.surplus for group in groups))
-        packed = sum(group.amount for group in groups)
-        if pass_no > 0 and packed >= (1 - tolerance) * bound - len(stock):
-            return grouped.select(*items.columns, "amount")
-        units = np.array([group.units for group in groups])
-        usage = np.array([group.usage for group in groups]).reshape(len(groups), len(stock)).T
-        shares, prices = best_shares(units, usage, capacity)
-        improved, value = units @ shares > value * (1 + 1e-6), units @ shares
-        chosen = ({"group": g.group, "share": share} for g, share in zip(groups, shares))
-        mix = _take_shares(grouped, from_records(items.sparkSession, chosen, _SHARES), improved)
-    raise RuntimeError(f"No packing came within {tolerance:.2%} in {_MAX_PASSES} passes")
-
-
-def _regroup(mix: DataFrame, prices: np.ndarray, capacity: np.ndarray, pass_no: int) -> DataFrame:
-    """Split each family of items into groups.
-
-    A family taken in part is split by hash, so that few items remain to be cut to whole units.
-    The others are split by cost, most finely around 1 where an item starts to pay, and by the
-    resource that an item strains most. None of these grows with the number of items.
+def pack(
+    items: DataFrame,
+    needs: DataFrame,
+    stock: DataFrame,
+    tolerance: float = 0.002,
+    needs_per_shard: int = NEEDS_PER_SHARD,
+) -> DataFrame:
+    """Give each ``item`` a whole ``amount`` from 0 to its ``limit``, within the stock.
+
+    ``needs`` has the positive ``units`` of a ``resource`` that one unit of an ``item`` takes, and
+    ``stock`` the ``stock`` of each resource that has any. The total is within ``tolerance`` of the
+    fractional optimum, less what rounding to whole units costs: about one for each resource.
     """
-    cost = F.aggregate(_weighted_needs(prices), F.lit(0.0), lambda total, term: total + term)
-    strain = _weighted_needs(1 / capacity)
-    by_cost = F.xxhash64(
-        F.expr("floor(8 * asinh(50 * ln(least(greatest(cost, 1e-6), 1e6))))"),
-        F.array_position(strain, F.array_max(strain)) % _STRAIN_CLASSES,
+    needs = materialize(needs.join(stock, "resource", "left").fillna({"stock": 0}))
+    alone = needs.groupBy("item").agg(F.expr("min(stock DIV units) AS alone"))
+    items = items.join(alone, "item", "left").selectExpr("item", "least(limit, alone) AS limit")
+    items = materialize(items)
+    claims = needs.join(items.where("limit > 0"), "item")
+    scarce = materialize(
+        claims.groupBy("resource", "stock")
+        .agg(F.expr("sum(double(limit) * units) AS required"), F.sum("limit").alias("wanted"))
+        .where("required > stock")
     )
-    # At most one family per resource is taken in part.
-    splits = max(_HASH_GROUPS // len(capacity), 2)
-    by_hash = F.expr(f"pmod(xxhash64(item, {pass_no}), {splits})")
-    split = F.when(F.expr("share > 0 AND share < 1"), by_hash).otherwise(by_cost)
-    group = F.xxhash64("family", F.expr("cost < 1"), split)
-    return mix.withColumn("cost", cost).withColumn("group", group)
-
-
-def _group_totals(grouped: DataFrame, resources: int) -> list[Row]:
-    """What each group offers and uses if taken whole, gains at the last prices, and has packed."""
-    usage = (F.expr(f"sum(double(limit) * needs[{resource}])") for resource in range(resources))
-    totals = (
-        grouped.where("limit > 0")
-        .groupBy("group")
-        .agg(
-            F.expr("sum(double(limit)) AS units"),
-            F.array(*usage).alias("usage"),
-            F.expr("sum(limit * greatest(1 - cost, 0)) AS surplus"),
-            F.sum("amount").alias("amount"),
-        )
+    claims = materialize(claims.join(scarce, "resource", "left_semi"))
+    free = items.join(claims, "item", "left_anti").selectExpr("item", "limit AS amount")
+    size, total = claims.agg(F.count("*"), F.sum(F.col("limit").cast("double"))).first()
+    if not size:
+        return free
+    cells = _in_shards(claims, scarce, ceil(size / needs_per_shard), total)
+    mix, bound = _fractional_mix(cells, claims, scarce, tolerance / 2)
+    return free.union(_whole_units(mix, claims, (1 - tolerance) * bound - scarce.count()))
+
+
+def _in_shards(claims: DataFrame, scarce: DataFrame, shards: int, total: float) -> DataFrame:
+    """The needs of each shard, with a ``share`` of the stock in proportion to what it requires."""
+    pieces = F.least(F.ceil(F.col("limit") / total * shards * _GRAIN), F.lit(shards))
+    cells = (
+        claims.withColumn("piece", F.explode(F.sequence(F.lit(1), pieces)))
+        .withColumn("shard", F.pmod(F.hash("item") + F.col("piece"), F.lit(shards)))
+        .withColumns({"limit": F.col("limit") / pieces, "amount": F.lit(0.0)})
+        .select(*_CELL)
     )
-    return sorted(fetch_all(totals, _MAX_GROUPS, "groups of items"))
-
-
-def _take_shares(grouped: DataFrame, shares: DataFrame, improved: bool) -> DataFrame:
-    """Give items their group's share, and merge groups that were treated alike into families.
-
-    While the total does not improve, families only get finer, which rules out cycling.
-    """
-    treatment = "CASE share WHEN 0 THEN 0 WHEN 1 THEN 1 ELSE group END"
-    family = treatment if improved else f"xxhash64(family, cost < 1, {treatment})"
-    return (
-        grouped.drop("share")
-        .join(shares, "group", "left")
-        .fillna({"share": 0.0})
-        .withColumn("family", F.expr(family))
-        .withColumn("amount", F.expr("least(limit, floor(limit * share))"))
+    terms = (
+        cells.groupBy("shard", "resource")
+        .agg(F.expr("sum(limit * units) AS own"))
+        .join(scarce, "resource")
+        .selectExpr("shard", "resource", "stock * own / required AS share")
     )
-
-
-def _weighted_needs(weights: np.ndarray) -> Column:
-    return F.zip_with("needs", F.lit(weights.tolist()), lambda need, weight: need * weight)
+    return cells.join(terms, ["shard", "resource"]).selectExpr("*", "0D price", "0D elasticity")
+
+
+def _fractional_mix(
+    cells: DataFrame, claims: DataFrame, scarce: DataFrame, tolerance: float
+) -> tuple[DataFrame, float]:
+    """Feasible amounts whose total is within ``tolerance`` of a bound on all, and that bound."""
+    bound = float("inf")
+    while True:
+        cells = materialize(cells.groupBy("shard").applyInPandas(_solve_shard, cells.schema))
+        bids = cells.groupBy("shard", "resource", "share", "price", "elasticity").agg(
+            F.expr("sum(amount * units) AS used")
+        )
+        market = materialize(
+            bids.groupBy("resource")
+            .agg(F.expr("avg(price) mean"), F.expr("sum(used) used"), F.expr("count(*) bidders"))
+            .join(scarce, "resource")
+        )
+        mix = materialize(
+            claims.join(cells.groupBy("item", "resource").sum("amount"), ["item", "resource"])
+            .join(market.drop("stock"), "resource")
+            .groupBy("item", "limit")
+            .agg(
+                F.expr("min(`sum(amount)` * stock / greatest(used * (1 + 1e-9), stock)) AS exact"),
+                F.expr("limit * greatest(1 - sum(units * mean), 0) AS surplus"),
+            )
+        )
+        worth = market.selectExpr("0 AS exact", "mean * stock AS surplus")
+        packed, most = mix.select("exact", "surplus").union(worth).groupBy().sum().first()
+        bound = min(bound, most)
+        if packed >= (1 - tolerance) * bound:
+            return mix, bound
+        terms = bids.join(market, "resource").selectExpr(
+            "shard",
+            "resource",
+            "share + elasticity * (price - mean) AS share",
+            "mean AS price",
+            f"""IF(bidders = 1, 0, {_ELASTICITY}D) * stock / bidders
+                / (mean + 0.02 * wanted / required) AS elasticity""",
+        )
+        cells = cells.select(*_CELL).join(terms, ["shard", "resource"])
+
+
+def _whole_units(mix: DataFrame, claims: DataFrame, goal: float) -> DataFrame:
+    """Round down, then hand out what is left a unit per item at a time, largest remainders first."""
+    mix = mix.selectExpr("item", "limit", "exact", "least(floor(exact), limit) AS amount")
+    while True:
+        using = claims.drop("limit").join(mix, "item")
+        spare = using.groupBy("resource").agg(F.expr("max(stock) - sum(amount * units) AS spare"))
+        wishes = materialize(using.where("amount < limit").join(spare, "resource"))
+        wishes = wishes.join(wishes.where("units > spare").select("item"), "item", "left_anti")
+        order = [F.expr("amount - exact"), "item"]
+        granted = (
+            accumulate(wishes, ["resource"], order, {"ahead": SumBefore("units")})
+            .groupBy("item")
+            .agg(F.expr("int(every(ahead + units <= spare)) AS extra"))
+        )
+        mix = materialize(
+            mix.drop("extra")
+            .join(granted, "item", "left")
+            .withColumn("amount", F.expr("amount + coalesce(extra, 0)"))
+        )
+        packed, added = mix.agg(F.sum("amount"), F.sum("extra")).first()
+        if packed >= goal or not added:
+            return mix.select("item", "amount")
+
+
+def _solve_shard(cells: pd.DataFrame) -> pd.DataFrame:
+    cells = cells.sort_values(["item", "resource"])
+    items, resources = (pd.factorize(cells[name])[0] for name in ("item", "resource"))
+    needs = Needs(items, resources, cells["units"].to_numpy(float))
+    limits, amounts = cells.drop_duplicates("item")[["limit", "amount"]].to_numpy().T
+    terms = cells.drop_duplicates("resource")[["share", "price", "elasticity"]].to_numpy().T
+    amounts, prices = improve(needs, limits, amounts, *terms)
+    return cells.assign(amount=consolidated(needs, limits, amounts)[items], price=prices[resources])

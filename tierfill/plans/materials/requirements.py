@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierfill.functions.units import exact_product, fill_rate, pro_rata, sum_where
-from tierfill.operators.fetching import fetch_all
 from tierfill.operators.joins import along, attach, union_all
 from tierfill.operators.packing import pack
 from tierfill.plans import curves
@@ -16,9 +15,6 @@ from tierfill.plans.materials.bill import Explosion
 from tierfill.plans.quality.screening import accepted_deliveries, accepted_orders
 from tierfill.sources.scratch import materialize
 
-# Optimisers keep one number per scarce component in every row, so those must stay few.
-MAX_SCARCE_COMPONENTS = 512
-
 
 def product_totals(orders: DataFrame, deliveries: DataFrame, *by: str) -> DataFrame:
     """Units ``delivered`` and ``ordered`` (null without orders) by ``product_type`` and ``by``."""
@@ -104,19 +100,13 @@ def weekly_requirements(weekly_totals: DataFrame, needs: DataFrame) -> DataFrame
 def build_mix(totals: DataFrame, needs: DataFrame) -> DataFrame:
     """The ``build_qty`` of each product that delivers nearly the most units in all."""
     claims = materialize(_claims(totals, needs))
-    balance = materialize(component_balance(claims, _stock(totals)))
-    scarce = scarce_components(balance)
-    per_unit = [sum_where(F.col("component") == name, "units_needed") for name in scarce]
-    products = (
-        claims.join(balance, "component")
-        .groupBy(F.col("product_type").alias("item"), "demand")
-        .agg(
-            F.expr("IF(min(delivered) = 0, 0, demand) AS limit"),
-            F.array(*per_unit).cast("array<bigint>").alias("needs"),
-        )
+    products = claims.select("product_type", "demand").distinct()
+    packed = pack(
+        products.toDF("item", "limit"),
+        claims.selectExpr("product_type AS item", "component AS resource", "units_needed AS units"),
+        _stock(totals).toDF("resource", "stock"),
     )
-    packed = pack(products, list(scarce.values()))
-    return packed.selectExpr("item AS product_type", "demand", "amount AS build_qty")
+    return products.join(packed.toDF("product_type", "build_qty"), "product_type")
 
 
 def component_balance(claims: DataFrame, stock: DataFrame) -> DataFrame:
@@ -125,13 +115,6 @@ def component_balance(claims: DataFrame, stock: DataFrame) -> DataFrame:
     return claims.groupBy("component").agg(required).join(stock, "component", "left").fillna(0)
 
 
-def scarce_components(balance: DataFrame) -> dict[str, int]:
-    """The stock of each component of which some, but less than ``required``, is ``delivered``."""
-    is_scarce = "delivered > 0 AND delivered < required"
-    scarce = balance.where(is_scarce).select("component", "delivered")
-    return dict(sorted(fetch_all(scarce, MAX_SCARCE_COMPONENTS, "scarce components")))
-
-
 def _demand(totals: DataFrame) -> DataFrame:
     return totals.selectExpr("product_type", "ordered AS demand").dropna()
 
