@@ -58,6 +58,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "tier_changes": maker.with_repeats([maker.tier_change(no) for no in range(40)]),
         "bill_of_materials": maker.with_repeats(maker.bill()),
         "supply_scenarios": [maker.scenario(no) for no in range(10)],
+        "product_lead_times": [maker.lead_time() for _ in range(20)],
         "extract_files": files,
         "extract_lines": lines,
     }
@@ -159,6 +160,10 @@ class _Maker(random.Random):
         links += [(*link.split(), 2) for link in loops.split(", ")] + [("P11", "P0", -1)]
         return [dict(zip(TABLES["bill_of_materials"].names, link)) for link in links]
 
+    def lead_time(self) -> dict:
+        names = ["Advanced_Chip", "Lid", *COMPONENTS, *(f"P{no}" for no in range(12))]
+        return {"product_type": self.choice(names), "lead_weeks": self.maybe([-2, 0, 1, 3, 60])}
+
     def extracts(self) -> tuple[list[dict], list[dict]]:
         named = [(kind.file_name(stamp), kind) for kind in (SUPPLY, DEMAND) for stamp in "0123"]
         named += [

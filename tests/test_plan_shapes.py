@@ -1,6 +1,7 @@
 """Properties of the physical plans on which running at scale depends."""
 
 import re
+from contextlib import contextmanager
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,8 +9,10 @@ from pyspark.sql import functions as F
 from tierfill import Allocation, Tables
 from tierfill.catalog import QUERIES
 from tierfill.plans.allocation import tiers
+from tierfill.plans.allocation.jobs import allocate
 from tierfill.plans.changes.merging import merge_order_changes
 from tierfill.plans.planning.reports import weekly_plan
+from tierfill.session import temporary_settings
 from tierfill.sources.scratch import materialize
 
 ORDERS = 60_000
@@ -22,6 +25,23 @@ def executed_plan(frame) -> str:
     return execution.executedPlan().toString().rpartition("\n+- == Initial Plan ==")[0]
 
 
+@contextmanager
+def recorded_plans(spark):
+    """Give a list that afterwards holds the final plan of every query that the block ran."""
+
+    def executions():
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        return spark._jsparkSession.sharedState().statusStore().executionsList().reverseIterator()
+
+    plans, before = [], executions().next().executionId()
+    verbose = {"spark.sql.ui.explainMode": "simple", "spark.sql.maxMetadataStringLength": "1000"}
+    with temporary_settings(spark, verbose):
+        yield plans
+    newest_first = executions()
+    while (execution := newest_first.next()).executionId() > before:
+        plans.append(execution.physicalPlanDescription().split("== Initial Plan ==")[0])
+
+
 def largest_partition(frame) -> int:
     # A hash of all columns keeps Spark from pruning the steps that compute them.
     sizes = frame.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max(F.hash("*")))
@@ -67,10 +87,37 @@ def test_filters_and_column_choices_reach_the_scans(sample, configure):
 
 def test_orders_are_shuffled_once_even_if_the_master_cannot_be_broadcast(sample, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", "5k")
-    plan = executed_plan(Allocation(sample.orders, sample.deliveries, sample.master).report())
-    assert "SortMergeJoin" in plan
-    assert re.findall(r"Exchange hashpartitioning\((\w+)", plan) == ["customer_name"] * 2
-    assert not re.search("Python|Pandas|SinglePartition", plan)
+    allocation = Allocation(sample.orders, sample.deliveries, sample.master)
+    contested = allocation.pools.where("fill_rate > 0 AND fill_rate < 1")
+    (contested_orders,) = contested.agg(F.sum("order_count")).first()
+    assert 0 < contested_orders < allocation.order_count / 2
+    with recorded_plans(sample.spark) as steps:
+        report = allocation.report()
+    (join,) = (plan for plan in steps if "demand_orders" in plan)
+    assert "SortMergeJoin" in join
+    assert re.findall(r"Exchange hashpartitioning\((\w+)", join) == ["customer_name"] * 2
+
+    # Of what that step stored, only the partly filled tier is shuffled again and sorted.
+    plan = executed_plan(report)
+    settled, _, queued = plan.partition("Window")
+    assert "Scan" in settled and not re.search("Sort|Exchange", settled)
+    assert queued.count("Exchange") == 1 and not re.search("Python|Pandas|SinglePartition", plan)
+    queued_files = [file for file in report.inputFiles() if "lane=0" not in file]
+    assert re.search(r"PartitionFilters: .*\(lane#\d+ = 1\)", queued)
+    assert sample.spark.read.parquet(*queued_files).count() == contested_orders
+
+
+def test_a_whole_run_with_a_dominant_customer_scans_the_orders_three_times(spark, skewed, tmp_path):
+    table = skewed[0].inputFiles()[0].split("/")[-2]
+    with recorded_plans(spark) as steps:
+        allocate(*skewed, f"{tmp_path}/report.csv", f"{tmp_path}/quarantine")
+    assert sum(plan.count(table) for plan in steps) == 3
+
+
+def test_a_dominant_customer_is_salted_before_the_master_join(skewed):
+    orders, _, master = skewed
+    counted = tiers.counted_orders(orders, master, hot=tiers.hot_customers(orders, master))
+    assert counted.count() == ORDERS and largest_partition(counted) < ORDERS / 4
 
 
 def test_no_task_gets_the_dominant_customers_queue(skewed):
@@ -95,6 +142,6 @@ def test_joins_on_a_dominant_key_are_split(spark, skewed, configure):
     "name",
     ["tier_waterfall", "order_promise_weeks", "site_pooling_gain", "what_if_weekly_backlog"],
 )
-def test_grids_and_range_lookups_use_no_cross_join(spark, sample, name):
+def test_grids_and_range_lookups_use_no_nested_loop(spark, sample, name):
     plan = executed_plan(QUERIES[name](spark, sample.folder))
     assert "Scan parquet" in plan and not re.search("NestedLoop|Cartesian", plan)

@@ -9,7 +9,7 @@ from tests.building import record, week
 from tests.comparing import rows_of
 from tierfill import Lookahead, Recipe
 from tierfill.plans import curves
-from tierfill.plans.planning import jobs, reports
+from tierfill.plans.planning import jobs, reports, transactions
 
 EVERY_LABEL = [
     record(product, units, due)
@@ -67,6 +67,32 @@ def test_any_number_of_components(make, components, commit, constraint):
     assert rows_of(summary, "commit_cum", "primary_constraint") == [(commit, constraint)]
 
 
+def test_components_beyond_z_get_two_letters(make):
+    recipe = Recipe(tuple(f"P{no}" for no in range(28)), "C")
+    records = make.records([*(record(f"P{no}", 40 - no) for no in range(28)), record("C", 50)])
+    summary = reports.weekly_summary(reports.weekly_plan(records, recipe), recipe)
+    assert rows_of(summary, "supply_aa", "primary_constraint") == [(14, "Supply AB")]
+
+
+def test_dates_may_be_text_days_or_moments(make):
+    day = date(2026, 1, 2)
+    spellings = ["2026-01-02", "1/2/26", "2026-01-02 23:59", day, datetime(2026, 1, 2, 8), "TBD"]
+    records = make.records([record("A", 1, delivery_date=value) for value in spellings])
+    assert rows_of(transactions.normalize(records), "delivery_date") == [(day,)] * 5
+
+    rows = [("supply", text, 1.0) for text in ("2026-01-02", "1/2/26", "2/30/26")]
+    as_text = make.table("feed string, delivery_date string, quantity double", rows)
+    assert rows_of(transactions.normalize(as_text), "delivery_date") == [(day,)] * 2
+    assert rows_of(transactions.unusable(as_text)) == [("null_date", "supply", "2/30/26", 1.0)]
+
+
+def test_matrices_may_have_more_weeks_than_a_spreadsheet_has_columns(make, tmp_path):
+    records = make.records([record('A, "1"', due, due) for due in range(1, 17_001)])
+    cells = jobs.write_matrices(records, str(tmp_path), Recipe(('A, "1"',), "C"))
+    supplies = rows_of(cells.where(cells.metric == 'A, "1"_Supply(Act)'), "week", "cell")
+    assert [cell for _, cell in supplies] == list(map(str, range(1, 17_001)))
+
+
 def test_matrices_have_metrics_as_rows_and_weeks_as_columns(make, tmp_path):
     jobs.write_matrices(make.records(EVERY_LABEL), str(tmp_path))
 

@@ -74,12 +74,17 @@ def test_loading_a_snapshot_again_replaces_only_it(spark, tmp_path):
 
 
 def test_a_restored_archive_has_the_same_files_and_lines(spark, tmp_path):
-    archive = ExtractArchive(Tables(spark, write_tables(tmp_path / "tables", **awkward_tables(4))))
+    tables = awkward_tables(4)
+    archive = ExtractArchive(Tables(spark, write_tables(tmp_path / "tables", **tables)))
     restored = archive.restore(f"{tmp_path}/restored", lines_per_part=30)
     usable = [file for file in archive.files if file.usable]
     assert [file for file in restored.files if file.usable] == usable
     assert rows_of(restored.lines(usable)) == rows_of(archive.lines(usable))
-    assert len(list((tmp_path / "restored" / MASTER.pattern).glob("part-*"))) > 1
+    parts = sorted((tmp_path / "restored" / MASTER.pattern).glob("part-*"))
+    assert len(parts) > 1
+    written = [line for part in parts for line in part.read_bytes().decode().split("\n")[1:-1]]
+    master_id = tables["extract_files"][-1]["file_id"]
+    assert written == [x["line_text"] for x in tables["extract_lines"] if x["file_id"] == master_id]
 
 
 def test_published_snapshots_allocate_like_the_tables(spark, make, tmp_path):

@@ -1,15 +1,18 @@
 """Dates, ISO weeks and snapshot stamps. None of them depends on the session's time zone."""
 
-from datetime import datetime
+import re
+from datetime import date, datetime, time
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from tierfill.functions.columns import ColumnOrName, as_column
 
 # The two ways in which the feeds write a date: yyyy-MM-dd, and M/d/yy meaning the year 20yy.
 _ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
-_SHORT_DATE = r"\A([0-9]{1,2})/([0-9]{1,2})/([0-9]{2})\z"
+_SHORT_FIELDS = "([0-9]{1,2})/([0-9]{1,2})/([0-9]{2})"
+_SHORT_DATE = rf"\A{_SHORT_FIELDS}\z"
 
 # 1970-01-01 was a Thursday, three days after the Monday that starts week index 0.
 _EPOCH_WEEKDAY = 3
@@ -23,16 +26,35 @@ def parse_date(text: ColumnOrName) -> Column:
     return spelled.try_cast("date")
 
 
-def iso_week(date: ColumnOrName) -> Column:
+def as_moment(value: datetime | date | str | None) -> datetime | None:
+    """A Python value as a moment. Text may be in ISO form or M/d/yy, and is ``None`` otherwise."""
+    if isinstance(value, str):
+        try:
+            if short := re.fullmatch(_SHORT_FIELDS, value):
+                return datetime(2000 + int(short[3]), int(short[1]), int(short[2]))
+            return datetime.fromisoformat(value)
+        except ValueError:
+            return None
+    is_day = isinstance(value, date) and not isinstance(value, datetime)
+    return datetime.combine(value, time()) if is_day else value
+
+
+def as_day(table: DataFrame, column: str) -> Column:
+    """``column`` of ``table`` as a calendar day, whether it holds text, dates or timestamps."""
+    is_text = isinstance(table.schema[column].dataType, StringType)
+    return parse_date(column) if is_text else F.col(column).cast("date")
+
+
+def iso_week(day: ColumnOrName) -> Column:
     """A label like ``2026-W05``. It uses the ISO year, so labels sort in time order."""
-    year = F.extract(F.lit("YEAROFWEEK"), date).cast("string")
-    week = F.weekofyear(date).cast("string")
+    year = F.extract(F.lit("YEAROFWEEK"), day).cast("string")
+    week = F.weekofyear(day).cast("string")
     return F.concat(F.lpad(year, 4, "0"), F.lit("-W"), F.lpad(week, 2, "0"))
 
 
-def week_index(date: ColumnOrName) -> Column:
+def week_index(day: ColumnOrName) -> Column:
     """A number for the ISO week that rises by one each Monday, for calendar arithmetic."""
-    return F.floor((F.unix_date(date) + _EPOCH_WEEKDAY) / 7).cast("int")
+    return F.floor((F.unix_date(day) + _EPOCH_WEEKDAY) / 7).cast("int")
 
 
 def week_label(index: ColumnOrName) -> Column:

@@ -3,11 +3,13 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierfill.sources.scratch import materialize
 
+_AXIS_BLOCK_ROWS = 1024
+
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """Stack tables by column name. A column that a table lacks is null in its rows."""
@@ -47,18 +49,17 @@ def attach(rows: DataFrame, summary: DataFrame, keys: Sequence[str] = ()) -> Dat
     return rows.withColumn("_summary", values).selectExpr("*", "_summary.*").drop("_summary")
 
 
-def as_array(axis: DataFrame) -> Column:
-    """The rows of ``axis`` as one sorted array of structs.
+def along(rows: DataFrame, axis: DataFrame) -> DataFrame:
+    """The grid of all ``rows`` by all entries of ``axis``, such as the weeks or the tiers.
 
-    It is meant for axes that the calendar or the business bounds, such as weeks or tiers, and
-    never for anything that grows with the facts.
+    This is a full product, for results that need every cell. The axis is counted and cut into
+    blocks of a fixed size that are joined by number, so no task has to hold the whole of it.
     """
-    return axis.agg(F.sort_array(F.collect_list(F.struct("*")))).scalar()
-
-
-def along(rows: DataFrame, axis: DataFrame) -> DataFrame:
-    """Repeat each row for every entry of a bounded ``axis`` (see :func:`as_array`)."""
-    return rows.select("*", F.inline(as_array(axis)))
+    axis = materialize(axis)
+    blocks = 1 + axis.count() // _AXIS_BLOCK_ROWS
+    repeated = rows.withColumn("_block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    cut = axis.withColumn("_block", F.pmod(F.hash(*axis.columns), F.lit(blocks)))
+    return repeated.join(cut, "_block").drop("_block")
 
 
 def fill_grid(

@@ -4,12 +4,13 @@ Only the commit at the end of the horizon limits it, so late supply counts as mu
 supply. That commit is the least of the component totals and the overlapping lookahead target,
 which counts every unit of the finished product twice except those of the plan's first week.
 
-Orders are first reduced to one account per tier and customer. Grants and pools follow from the
-accounts alone, which also show whose queue is too long for one task.
+Orders are read twice. The first pass totals them by customer and week, and from those totals follow
+the accounts, grants and pools, and whose queue is too long for one task. The second pass gives each
+order its tier. At most one tier of a plan is partly filled, and only its orders are sorted.
 """
 
 from collections.abc import Callable, Sequence
-from functools import cached_property
+from functools import cached_property, partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window
@@ -22,6 +23,7 @@ from tierfill.functions.units import (
     row_min,
     served,
     sum_where,
+    sums_of,
     zero_fill,
 )
 from tierfill.operators.joins import attach, join_on, union_all
@@ -29,7 +31,7 @@ from tierfill.operators.queues import fill_long_queues, fill_short_queues, split
 from tierfill.operators.running import whole_group
 from tierfill.operators.skew import HotGroups, find_hot_groups, hot_groups_among
 from tierfill.plans.allocation.sequence import SERVICE_ORDER, fifo_sequence, queue_key
-from tierfill.plans.allocation.tiers import counted_orders, counted_orders_apart, with_listings
+from tierfill.plans.allocation.tiers import counted_orders, with_listings
 from tierfill.plans.quality.screening import accepted_deliveries, accepted_orders
 from tierfill.rules import DEFAULT_FALLBACK, ORDER_RECIPE, FallbackTier, Recipe
 from tierfill.session import concurrently
@@ -47,6 +49,11 @@ REPORT = schema_of(
     status=TEXT,
 )
 
+# How an order gets its units: all or none at once, from a queue sorted in one task, or week by week.
+_SETTLED, _SHORT_QUEUE, _LONG_QUEUE = range(3)
+# Beyond this a double cannot hold every whole number, so a rate of 1 may not cover a demand.
+_EXACT_UNITS = 2**53
+
 
 class Allocation:
     """One allocation of deliveries to orders, readable by tier, by customer or by order.
@@ -76,33 +83,50 @@ class Allocation:
         """Every order once per master row of its customer, with tier and segment."""
         return counted_orders(self.orders, self.master, self.fallback)
 
+    @cached_property
+    def _totals(self) -> list[DataFrame]:
+        by_customer = self.orders.groupBy(*self.keys, "customer_name", "week").agg(
+            F.count("*").alias("own_orders"),
+            F.sum("quantity").alias("own_units"),
+            sum_where(F.col("product_type") == self.recipe.product).alias("own_product_units"),
+        )
+        supplies = (
+            sum_where(F.col("product_type") == component).alias(column)
+            for column, component in zip(self.recipe.supply_columns, self.recipe.components)
+        )
+        by_week = self.deliveries.groupBy(*self.keys, "week").agg(*supplies)
+        stores = (partial(materialize, totals) for totals in (by_customer, by_week))
+        return concurrently(self.orders.sparkSession, *stores)
+
+    @property
+    def customer_weeks(self) -> DataFrame:
+        """Each customer's weekly ``own_orders``, ``own_units`` and ``own_product_units``, stored."""
+        return self._totals[0]
+
+    @property
+    def supply_weeks(self) -> DataFrame:
+        """Each plan's weekly units of every component, stored."""
+        return self._totals[1]
+
     @property
     def weeks(self) -> DataFrame:
         """The weeks in which each plan has an order or a delivery of any product."""
-        columns = [*self.keys, "week"]
-        return self.orders.select(*columns).union(self.deliveries.select(*columns)).distinct()
+        return union_all(totals.select(*self.keys, "week") for totals in self._totals).distinct()
 
     @property
     def supply(self) -> DataFrame:
         """Each plan's total of every component. A plan without deliveries may have no row."""
-        totals = (
-            sum_where(F.col("product_type") == component).alias(column)
-            for column, component in zip(self.recipe.supply_columns, self.recipe.components)
-        )
-        return self.deliveries.groupBy(*self.keys).agg(*totals)
+        return self.supply_weeks.groupBy(*self.keys).agg(*sums_of(*self.recipe.supply_columns))
 
     @property
     def customer_totals(self) -> DataFrame:
         """Each customer's ``own_orders``, ``own_units`` and ``own_target``, whatever the master."""
-        # For a plain minimum of text, Spark would sort all rows by plan first.
-        first_week = F.array_min(F.collect_set("week")).alias("first_week")
-        first_weeks = self.weeks.groupBy(*self.keys).agg(first_week)
-        is_product = F.col("product_type") == self.recipe.product
-        target = sum_where(is_product, F.expr("quantity * IF(week = first_week, 1, 2)"))
+        first_weeks = self.weeks.groupBy(*self.keys).agg(F.min("week").alias("first_week"))
+        target = F.expr("sum(own_product_units * IF(week = first_week, 1, 2)) AS own_target")
         return (
-            attach(self.orders, first_weeks, self.keys)
+            attach(self.customer_weeks, first_weeks, self.keys)
             .groupBy(*self.keys, "customer_name")
-            .agg(*_own_totals(), target.alias("own_target"))
+            .agg(*sums_of("own_orders", "own_units"), target)
         )
 
     @cached_property
@@ -137,7 +161,7 @@ class Allocation:
         """Each account's ``demand`` and ``pool`` by week, optionally for some ``customers``."""
         customer = [*self.keys, "customer_name"]
         chosen = F.lit(True) if customers is None else customers
-        weeks = self.orders.where(chosen).groupBy(*customer, "week").agg(*_own_totals())
+        weeks = self.customer_weeks.where(chosen)
         pools = self.pools.where(chosen).select(*customer, "priority", "listings", "pool")
         claims = join_on(weeks, pools, customer, nullable=self.keys).selectExpr(
             *customer,
@@ -158,14 +182,20 @@ class Allocation:
 
         Given a table of ``customers``, only their orders are filled, which is much less work.
         """
-        orders = self.orders
+        orders = self.orders.select(*self.keys, "customer_name", *SERVICE_ORDER[:-1])
         if customers is not None:
             orders = orders.join(customers, "customer_name", "left_semi")
-        hot, _ = self.side_by_side(lambda: self.hot_customers, lambda: self.tiers)
-        ordinary, dominant = counted_orders_apart(orders, self.master, hot, self.fallback)
-        filled = self._fill_ordinary(ordinary)
-        if hot:
-            filled = union_all([filled, self._fill_hot(dominant)])
+        rated = self._rated(orders)
+        settled, short, long = (
+            rated.where(F.col("lane") == lane) for lane in (_SETTLED, _SHORT_QUEUE, _LONG_QUEUE)
+        )
+        filled = union_all(
+            [
+                settled.withColumn("allocated_qty", F.expr("IF(fill_rate = 0, 0, quantity)")),
+                self._fill_ordinary(short),
+                *([self._fill_hot(long)] if self.hot_customers else []),
+            ]
+        )
         reported = filled.withColumn("status", order_status("allocated_qty", "quantity"))
         return reported.select(*self.keys, *REPORT.names)
 
@@ -174,10 +204,20 @@ class Allocation:
         accounts = self.accounts
         return concurrently(accounts.sparkSession, *steps)
 
-    def _fill_ordinary(self, counted: DataFrame) -> DataFrame:
-        """One shuffle by customer serves the master join, the customer's total and the queue."""
-        tier, queue = [*self.keys, "priority"], queue_key(self.keys)
-        rated = join_on(counted, self.tiers.select(*tier, "fill_rate"), tier, nullable=self.keys)
+    def _rated(self, orders: DataFrame) -> DataFrame:
+        """Counted orders with their tier's ``fill_rate``, stored apart by the ``lane`` they take."""
+        hot, tiers = self.side_by_side(lambda: self.hot_customers, lambda: self.tiers)
+        tier = [*self.keys, "priority"]
+        settled = f"fill_rate = 0 OR (fill_rate = 1 AND demand <= {_EXACT_UNITS}) AS settled"
+        counted = counted_orders(orders, self.master, self.fallback, hot)
+        rates = tiers.selectExpr(*tier, "fill_rate", settled)
+        lane = F.when(F.col("settled"), _SETTLED).when(hot.member, _LONG_QUEUE)
+        rated = join_on(counted, rates, tier, nullable=self.keys)
+        return materialize(rated.withColumn("lane", lane.otherwise(_SHORT_QUEUE)), ["lane"])
+
+    def _fill_ordinary(self, rated: DataFrame) -> DataFrame:
+        """One shuffle by customer serves both the customer's total and the queue."""
+        queue = queue_key(self.keys)
         demand = F.sum("quantity").over(whole_group(queue, SERVICE_ORDER))
         claims = rated.withColumn("pool", pro_rata(demand, "fill_rate"))
         return fill_short_queues(claims, queue, SERVICE_ORDER)
@@ -237,7 +277,3 @@ def customer_pools(accounts: DataFrame, grants: DataFrame, keys: Sequence[str] =
         .withColumn("pool", pro_rata("demand", "fill_rate"))
         .withColumn("handed_out", F.least("pool", "demand"))
     )
-
-
-def _own_totals() -> list[Column]:
-    return [F.count("*").alias("own_orders"), F.sum("quantity").alias("own_units")]

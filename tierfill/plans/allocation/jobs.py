@@ -74,4 +74,4 @@ def allocate_sites(
     report, _ = concurrently(
         spark, allocation.report, lambda: store(rejected_rows(orders, deliveries), "quarantine")
     )
-    return store(report, "report")
+    return store(report.hint("rebalance", "site"), "report")

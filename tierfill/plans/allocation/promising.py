@@ -3,9 +3,13 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tierfill.functions.units import row_min
 from tierfill.operators.intervals import match_units
+from tierfill.operators.joins import along, fill_grid
 from tierfill.operators.running import SumBefore, accumulate_in_steps, rows_before
-from tierfill.plans.curves import by_week
+from tierfill.plans.allocation.engine import Allocation
+from tierfill.plans.allocation.waterfall import Waterfall
+from tierfill.plans.curves import by_week, with_running_totals
 from tierfill.rules import ORDER_RECIPE, Recipe
 from tierfill.session import concurrently
 from tierfill.sources.scratch import materialize
@@ -51,6 +55,39 @@ def promise_weeks(counted: DataFrame, commit: DataFrame) -> DataFrame:
     )
 
 
+def available_units(allocation: Allocation) -> DataFrame:
+    """What each plan can still promise each tier in each week, over the tiers and weeks of all.
+
+    A unit promised now is missing in every later week too. So ``available`` is the least surplus
+    of supply over the orders of this and all higher tiers from now on, met in ``binding_week``.
+    """
+    keys, supplies = allocation.keys, allocation.recipe.supply_columns
+    ledger = Waterfall(allocation).ledger
+    weeks = ledger.select("week").distinct()
+    plan_weeks = along(ledger.select(*keys).distinct(), weeks) if keys else weeks
+    arrivals = fill_grid(plan_weeks, allocation.supply_weeks, [*keys, "week"], supplies)
+    buildable = row_min([f"{supply}_cum" for supply in supplies]).alias("buildable_cum")
+    curve = with_running_totals(arrivals, supplies, keys).select(*keys, "week", buildable)
+    cell = [*keys, "priority", "week"]
+    grid = along(curve, ledger.select("priority").dropna().distinct())
+    by_priority = Window.partitionBy(*keys, "week").orderBy("priority")
+    from_now_on = Window.partitionBy(*keys, "priority").orderBy(F.desc("week"))
+    surplus = F.struct(F.expr("buildable_cum - claimed_cum AS surplus"), "week")
+    return (
+        fill_grid(grid, ledger, cell, ["ordered"])
+        .withColumn("claimed", F.sum("ordered").over(by_priority))
+        .transform(with_running_totals, ["claimed"], [*keys, "priority"])
+        .withColumn("tightest", F.min(surplus).over(from_now_on))
+        .selectExpr(
+            *cell,
+            "buildable_cum",
+            "claimed_cum",
+            "greatest(tightest.surplus, 0) AS available",
+            "tightest.week AS binding_week",
+        )
+    )
+
+
 def peg_deliveries(
     report: DataFrame, deliveries: DataFrame, recipe: Recipe = ORDER_RECIPE
 ) -> DataFrame:
@@ -65,7 +102,7 @@ def peg_deliveries(
     )
     fills, receipts = concurrently(
         report.sparkSession,
-        lambda: materialize(_lined_up(materialize(fills), [], order, "allocated_qty")),
+        lambda: materialize(_lined_up(fills, [], order, "allocated_qty")),
         lambda: materialize(_lined_up(receipts, ["component"], arrival, "quantity")),
     )
     needs = fills.withColumn("component", F.explode(F.lit(list(recipe.components)))).selectExpr(

@@ -1,5 +1,7 @@
 """The allocation and its views over a folder of input tables."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tierfill.plans.allocation import jobs, policies, promising, sequence, service, tiers
@@ -172,6 +174,11 @@ def order_promise_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
     return promising.promise_weeks(allocation.counted_orders, Waterfall(allocation).commit())
 
 
+def available_to_promise(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell sales how many more units each site can promise a tier without delaying any order."""
+    return promising.available_units(_allocation(spark, data_dir, keys=["site"]))
+
+
 def delivery_pegging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace each delivery to the orders it feeds, so a late or faulty one leads to customers."""
     allocation = _allocation(spark, data_dir)
@@ -183,9 +190,9 @@ def what_if_tier_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     return tier_fill_by_scenario(_allocation(spark, data_dir), Tables(spark, data_dir).scenarios)
 
 
-def _allocation(spark: SparkSession, data_dir: str) -> Allocation:
+def _allocation(spark: SparkSession, data_dir: str, keys: Sequence[str] = ()) -> Allocation:
     tables = Tables(spark, data_dir)
-    return Allocation(tables.orders, tables.deliveries, tables.master)
+    return Allocation(tables.orders, tables.deliveries, tables.master, keys=keys)
 
 
 def _waterfall(spark: SparkSession, data_dir: str) -> Waterfall:

@@ -1,10 +1,17 @@
 """The allocation under other supply."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierfill.functions.units import order_status, percent_of, pro_rata, served, status_counts
-from tierfill.operators.joins import along, as_array
+from tierfill.functions.units import (
+    order_status,
+    percent_of,
+    pro_rata,
+    served,
+    status_counts,
+    zero_fill,
+)
+from tierfill.operators.joins import along, fill_grid
 from tierfill.plans import curves
 from tierfill.plans.allocation.engine import Allocation, tier_claims, tier_grants
 from tierfill.sources.scratch import materialize
@@ -33,15 +40,11 @@ def tier_fill_by_scenario(allocation: Allocation, scenarios: DataFrame) -> DataF
 def _supply_by_scenario(allocation: Allocation, scenarios: DataFrame) -> DataFrame:
     """Component totals, less the weeks that a delay pushes past the horizon, then scaled."""
     supplies = allocation.recipe.supply_columns
-    transactions = curves.as_transactions(allocation.orders, allocation.deliveries)
-    weekly = curves.weekly_balance(transactions, allocation.recipe)
-    in_time = F.expr("get(curve, size(curve) - 1 - greatest(delay_weeks, 0))")
+    weekly = fill_grid(allocation.weeks, allocation.supply_weeks, ["week"], supplies)
+    weeks_left = F.row_number().over(Window.orderBy(F.desc("week"))) - 1
+    curve = curves.with_running_totals(weekly, supplies).withColumn("weeks_left", weeks_left)
     scaled = (
-        percent_of(F.expr(f"coalesce(in_time.{supply}_cum, 0)"), f"{supply}_pct").alias(supply)
-        for supply in supplies
-    )
-    return (
-        scenarios.withColumn("curve", as_array(curves.with_running_totals(weekly, supplies)))
-        .withColumn("in_time", in_time)
-        .select("scenario_id", *scaled)
+        percent_of(zero_fill(f"{supply}_cum"), f"{supply}_pct").alias(supply) for supply in supplies
     )
+    last_in_time = F.expr("weeks_left = greatest(delay_weeks, 0)")
+    return scenarios.join(curve, last_in_time, "left").select("scenario_id", *scaled)

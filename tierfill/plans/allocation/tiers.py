@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierfill.operators.joins import attach
-from tierfill.operators.skew import HotGroups, find_hot_groups
+from tierfill.operators.skew import NO_HOT_GROUPS, HotGroups, find_hot_groups, salted_join
 from tierfill.plans.quality.screening import accepted_orders
 from tierfill.rules import DEFAULT_FALLBACK, FallbackTier
 from tierfill.sources.scratch import materialize
@@ -20,23 +20,30 @@ def default_tier(rows: DataFrame, fallback: FallbackTier = DEFAULT_FALLBACK) ->
 
 
 def enrich_demand(
-    orders: DataFrame, master: DataFrame, fallback: FallbackTier = DEFAULT_FALLBACK
+    orders: DataFrame,
+    master: DataFrame,
+    fallback: FallbackTier = DEFAULT_FALLBACK,
+    hot: HotGroups = NO_HOT_GROUPS,
 ) -> DataFrame:
     """Add ``priority``, ``market_segment`` and ``in_master`` to every order.
 
     The master grows with the business, so it is not forced to broadcast. Spark does so while it
-    is small, and otherwise splits the partitions of dominant customers.
+    is small. Customers known to be ``hot`` are salted, and Spark splits the partitions of others.
     """
     entries = master.selectExpr("customer_name", "priority", "market_segment", "true AS in_master")
-    matched = orders.join(entries, "customer_name", "left").fillna({"in_master": False})
+    matched = salted_join(orders, entries, ["customer_name"], hot, "left")
+    matched = matched.fillna({"in_master": False})
     return default_tier(matched, fallback).select(*orders.columns, *entries.columns[1:])
 
 
 def counted_orders(
-    orders: DataFrame, master: DataFrame, fallback: FallbackTier = DEFAULT_FALLBACK
+    orders: DataFrame,
+    master: DataFrame,
+    fallback: FallbackTier = DEFAULT_FALLBACK,
+    hot: HotGroups = NO_HOT_GROUPS,
 ) -> DataFrame:
     """The orders that take part in an allocation, with their tier and segment."""
-    return enrich_demand(accepted_orders(orders), master, fallback).drop("in_master")
+    return enrich_demand(accepted_orders(orders), master, fallback, hot).drop("in_master")
 
 
 def counted_orders_apart(

@@ -6,8 +6,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierfill.functions.units import exact_product, fill_rate, pro_rata, sum_where
-from tierfill.operators.joins import attach, fill_grid, join_on
+from tierfill.functions.units import exact_product, fill_rate, pro_rata, sums_of
+from tierfill.operators.joins import attach, fill_grid, join_on, union_all
 from tierfill.plans import curves
 from tierfill.plans.allocation.engine import Allocation
 from tierfill.plans.allocation.tiers import with_listings
@@ -27,20 +27,30 @@ class Waterfall:
     def ledger(self) -> DataFrame:
         """Totals by week and tier. Deliveries have no tier; ``ordered`` covers all products."""
         allocation = self._allocation
-        orders = with_listings(allocation.orders, allocation.master, allocation.fallback)
-        counted = orders.withColumn("quantity", F.expr("quantity * listings"))
-        ordered = sum_where(F.col("feed") == curves.DEMAND_FEED).alias("ordered")
+        counted = self._listed_weeks.selectExpr(
+            *self._keys,
+            "week",
+            "priority",
+            "own_product_units * listings AS demand",
+            "own_units * listings AS ordered",
+        )
+        amounts = [*self._recipe.supply_columns, "demand", "ordered"]
         return materialize(
-            curves.as_transactions(counted, allocation.deliveries)
+            union_all([counted, allocation.supply_weeks])
+            .fillna(0, amounts)
             .groupBy(*self._keys, "week", "priority")
-            .agg(*curves.recipe_totals(self._recipe), ordered)
+            .agg(*sums_of(*amounts))
         )
 
+    @property
+    def _listed_weeks(self) -> DataFrame:
+        allocation = self._allocation
+        return with_listings(allocation.customer_weeks, allocation.master, allocation.fallback)
+
     @property
     def balance(self) -> DataFrame:
         """Each week's component supply and counted demand for the finished product."""
-        amounts = [*self._recipe.supply_columns, "demand"]
-        totals = (F.sum(amount).alias(amount) for amount in amounts)
+        totals = sums_of(*self._recipe.supply_columns, "demand")
         return self.ledger.groupBy(*self._keys, "week").agg(*totals)
 
     def commit(self, lookahead: Lookahead = Lookahead.OVERLAP) -> DataFrame:
@@ -139,17 +149,12 @@ class Waterfall:
         Only weeks with orders are shuffled. Each is then repeated in place up to the next one,
         and the first also back to the start of the plan.
         """
-        allocation = self._allocation
         tier = [*self._keys, "priority"]
         account = ["customer_name", *tier]
-        own_weeks = allocation.orders.groupBy(*self._keys, "customer_name", "week").agg(
-            F.sum("quantity").alias("own_units")
-        )
-        listed = with_listings(own_weeks, allocation.master, allocation.fallback)
         numbers = tier_weeks.selectExpr(*tier, "week", "week_no AS own_no", "last_no")
         weeks = curves.by_week(*account)
         return (
-            join_on(listed, numbers, [*tier, "week"])
+            join_on(self._listed_weeks, numbers, [*tier, "week"])
             .withColumn("units", F.expr("own_units * listings"))
             .withColumns(
                 {

@@ -107,23 +107,6 @@ def commit_curve(
     return with_commit(curves, recipe).withColumn("commit_qty", rise)
 
 
-def with_first_week_where(
-    weekly: DataFrame, name: str, columns: Sequence[str], condition: str, keys: Sequence[str] = ()
-) -> DataFrame:
-    """Add the struct ``name``: ``week`` and ``columns`` of the first match from this row on.
-
-    ``condition`` is SQL in which that row is called ``later``. The plan's rows are scanned and not
-    bisected, because corrections can make a running total fall.
-    """
-    whole_plan = by_week(*keys).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    matches = F.expr(f"filter(_plan, later -> later.week >= week AND ({condition}))")
-    return (
-        weekly.withColumn("_plan", F.collect_list(F.struct("week", *columns)).over(whole_plan))
-        .withColumn(name, F.get(matches, 0))
-        .drop("_plan")
-    )
-
-
 def per_component(rows: DataFrame, recipe: Recipe, suffix: str = "") -> DataFrame:
     """One row for each ``component``, with its ``supply_<n><suffix>`` as ``supply<suffix>``."""
     supplies = (

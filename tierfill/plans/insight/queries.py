@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tierfill.plans.allocation.tiers import counted_orders
+from tierfill.plans.allocation.tiers import counted_orders, hot_customers
 from tierfill.plans.insight import outlook, sketches
 from tierfill.plans.insight.cancellation import score_recent_orders
 from tierfill.plans.insight.tier_suggestion import suggest_tiers
@@ -17,7 +17,9 @@ def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_order_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate usual and extreme order sizes, to spot over-ordering under pro-rata sharing."""
     tables = Tables(spark, data_dir)
-    return sketches.order_size_quantiles(counted_orders(tables.orders, tables.master))
+    orders = tables.orders.select("customer_name", "week", "quantity")
+    hot = hot_customers(orders, tables.master)
+    return sketches.order_size_quantiles(counted_orders(orders, tables.master, hot=hot))
 
 
 def approx_heavy_customers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tierfill.functions.dates import parse_date
 from tierfill.functions.units import zero_fill
-from tierfill.operators.joins import as_array
+from tierfill.operators.joins import along
 from tierfill.plans.quality.screening import accepted_orders
 from tierfill.sources.scratch import materialize
 
@@ -34,13 +34,13 @@ def suggest_tiers(orders: DataFrame, master: DataFrame) -> DataFrame:
         .groupBy(F.col("listed_priority").alias("priority"))
         .agg(F.count("*").alias("members"), *moments)
     )
-    candidates = F.filter("model", lambda tier: tier["members"] > _is_own(tier))
-    scored = F.transform(candidates, lambda tier: F.struct(_score(tier), tier.alias("tier")))
-    return customers.withColumn("model", as_array(model)).select(
-        "customer_name",
-        "order_count",
-        "listed_priority",
-        F.array_max(scored)["tier"]["priority"].alias("suggested_priority"),
+    # An empty tier stands for no suggestion, so that customers stay even if no other is left.
+    tier, no_tier = F.col("tier"), customers.sparkSession.range(1).select(F.lit(None))
+    rank = F.when(tier["members"] > _is_own(tier), F.struct(_score(tier), tier["priority"]))
+    return (
+        along(customers, model.select(F.struct("*").alias("tier")).union(no_tier))
+        .groupBy("customer_name", "order_count", "listed_priority")
+        .agg(F.max_by(tier["priority"], rank).alias("suggested_priority"))
     )
 
 

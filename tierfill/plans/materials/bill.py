@@ -32,7 +32,7 @@ class Explosion(NamedTuple):
 
 def explode(bill: DataFrame) -> Explosion:
     """What one unit of each product or assembly takes of each bought component."""
-    paths, blocked = flatten(_links(bill))
+    paths, blocked = flatten(links_of(bill))
     needs = paths.selectExpr(
         "parent AS parent_type", "leaf AS component", _CHECKED_UNITS, "depth AS max_depth"
     )
@@ -50,12 +50,19 @@ def write_explosion(bill: DataFrame, folder: str) -> Explosion:
     return Explosion(*stored)
 
 
+def heights(bill: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each parent ``product_type`` with its longest path down as ``level``; and those in loops."""
+    paths, blocked = flatten(links_of(bill), tell_leaves_apart=False)
+    levels = materialize(paths.selectExpr("parent AS product_type", "depth AS level"))
+    return levels, blocked.withColumnRenamed("parent", "product_type")
+
+
 def build_levels(bill: DataFrame) -> DataFrame:
     """Each name's ``build_level`` above the bought components, and whether it is ``in_loop``.
 
     A name that is in a loop or reaches one can never be built and has no level.
     """
-    links = _links(bill)
+    links = links_of(bill)
     paths, blocked = flatten(links, tell_leaves_apart=False)
     among_blocked = links.join(blocked.withColumnRenamed("parent", "child"), "child", "left_semi")
     looping = nodes_on_loops(materialize(among_blocked.select("parent", "child").distinct()))
@@ -70,7 +77,8 @@ def build_levels(bill: DataFrame) -> DataFrame:
     ).selectExpr("parent AS product_type", "depth AS build_level", "node IS NOT NULL AS in_loop")
 
 
-def _links(bill: DataFrame) -> DataFrame:
+def links_of(bill: DataFrame) -> DataFrame:
+    """The ``units`` of each ``child`` per ``parent``. Repeated links stay."""
     return bill.where("units_per > 0").selectExpr(
         "parent_type AS parent", "child_type AS child", "units_per AS units"
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tierfill.plans.allocation.engine import Allocation
-from tierfill.plans.materials import bill, requirements
+from tierfill.plans.materials import bill, releases, requirements
 from tierfill.plans.materials.network import plan_network
 from tierfill.session import concurrently
 from tierfill.sources.scratch import scratch_path
@@ -50,6 +50,13 @@ def network_allocation_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan_network(allocation, bill.explode(tables.bill).needs)
 
 
+def planned_order_releases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell each site what to start building or buying in which week, at every level of the bill."""
+    tables = Tables(spark, data_dir)
+    plan = releases.plan_releases(tables.orders, tables.deliveries, tables.bill, tables.lead_times)
+    return releases.write_releases(plan, scratch_path(spark, "releases")).releases
+
+
 def _totals_and_explosion(
     spark: SparkSession, data_dir: str, *by: str
 ) -> tuple[DataFrame, bill.Explosion]:

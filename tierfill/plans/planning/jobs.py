@@ -13,7 +13,7 @@ from tierfill.rules import PLANNING_RECIPE, Recipe
 from tierfill.session import concurrently
 from tierfill.sources.divided_table import DividedTable
 from tierfill.sources.scratch import materialize
-from tierfill.sources.sinks import sorted_by, write_csv, write_table
+from tierfill.sources.sinks import sorted_by, write_lines, write_table
 
 
 class PlanningReports(NamedTuple):
@@ -25,8 +25,8 @@ class PlanningReports(NamedTuple):
 
 def write_transactions(records: DataFrame, folder: str) -> DataFrame:
     """Store each feed as a typed table sorted by week and product, and return both together."""
-    ranked = transactions.with_sort_rank(transactions.normalize(records))
-    row_count = records.count()
+    ranked = materialize(transactions.with_sort_rank(transactions.normalize(records)), ["feed"])
+    row_count = ranked.count()
 
     def write_feed(feed: str) -> DataFrame:
         rows = sorted_by(ranked.where(F.col("feed") == feed), ["week", "product_type"], row_count)
@@ -79,11 +79,10 @@ def write_site_summaries(
 def write_matrices(records: DataFrame, folder: str, recipe: Recipe = PLANNING_RECIPE) -> DataFrame:
     """Write each sheet as ``<sheet name>.csv`` in the wide layout; return all cells, read back."""
     plan = materialize(reports.weekly_plan(records, recipe))
-    weeks = reports.plan_weeks(plan)
 
     def write_sheet(sheet: reports.Sheet) -> DataFrame:
-        matrix = reports.metrics_by_week(plan, sheet, weeks)
-        return reports.sheet_cells(write_csv(matrix, f"{folder}/{sheet.name}.csv"), sheet)
+        matrix = reports.metrics_by_week(plan, sheet)
+        return reports.sheet_cells(write_lines(matrix, f"{folder}/{sheet.name}.csv"), sheet)
 
     writes = (partial(write_sheet, sheet) for sheet in reports.sheets(recipe))
     return union_all(concurrently(records.sparkSession, *writes))

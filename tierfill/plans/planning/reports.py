@@ -6,14 +6,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierfill.operators.fetching import fetch_all
+from tierfill.functions.csv_lines import split_fields
 from tierfill.plans.curves import commit_curve, per_component
 from tierfill.plans.planning.transactions import weekly_totals
 from tierfill.rules import PLANNING_RECIPE, Lookahead, Recipe
 
-# A spreadsheet has 16,384 columns, and the first one holds the labels.
-MAX_SHEET_WEEKS = 16_383
-
 
 class Sheet(NamedTuple):
     """A wide report: its name, the heading of its label column, and each label's plan column."""
@@ -94,39 +91,39 @@ def sheets(recipe: Recipe = PLANNING_RECIPE) -> list[Sheet]:
     ]
 
 
-def plan_weeks(plan: DataFrame) -> list[str]:
-    """The plan's week labels in order, to become column names."""
-    weeks = fetch_all(plan.select("week"), MAX_SHEET_WEEKS, "weeks, which no sheet can hold")
-    return sorted(row.week for row in weeks)
-
+def metrics_by_week(plan: DataFrame, sheet: Sheet) -> DataFrame:
+    """The wide layout as CSV ``line``s: a header of weeks, then each metric of ``sheet`` in turn.
 
-def metrics_by_week(plan: DataFrame, sheet: Sheet, weeks: Sequence[str]) -> DataFrame:
-    """One row per metric of ``sheet``, in its order, and one text column per week."""
-    cells = F.array(
-        *(
-            F.struct(F.lit(label).alias("metric"), F.expr(value).cast("string").alias("cell"))
-            for label, value in sheet.metrics.items()
-        )
-    )
-    return (
-        plan.select("week", F.posexplode(cells).alias("place", "entry"))
-        .select("week", "place", "entry.*")
-        .groupBy("place", "metric")
-        .agg(F.map_from_entries(F.collect_list(F.struct("week", "cell"))).alias("cells"))
-        .orderBy("place")
-        .selectExpr("metric", *(f"cells['{week}'] AS `{week}`" for week in weeks))
-        .withColumnRenamed("metric", sheet.heading)
+    Weeks never become Spark columns, so there may be as many as the calendar has.
+    """
+    rows = {sheet.heading: "week", **sheet.metrics}
+    column = F.array(*(F.expr(value).cast("string") for value in rows.values()))
+    columns = plan.agg(F.sort_array(F.collect_list(column)).alias("columns"))
+    lines = (
+        F.concat_ws(",", F.lit(_quoted(label)), F.expr(f"transform(columns, cells -> cells[{row}])"))
+        for row, label in enumerate(rows)
     )
+    return columns.select(F.explode(F.array(*lines)).alias("line"))
 
 
-def sheet_cells(matrix: DataFrame, sheet: Sheet) -> DataFrame:
-    """A wide sheet as one row per metric and week."""
-    weeks = matrix.columns[1:]
-    by_week = ", ".join(f"'{week}', `{week}`" for week in weeks)
-    metric_no = F.array_position(F.lit(list(sheet.metrics)), F.col("metric"))
-    return matrix.toDF("metric", *weeks).select(
+def sheet_cells(lines: DataFrame, sheet: Sheet) -> DataFrame:
+    """The lines of a wide sheet as one row per metric and week."""
+    fields = lines.select(split_fields(F.col("line")).alias("fields"))
+    cells = fields.selectExpr(
+        "fields[0] AS metric", "posexplode(slice(fields, 2, size(fields))) AS (place, cell)"
+    )
+    is_header = F.col("metric") == _quoted(sheet.heading)
+    weeks = cells.where(is_header).selectExpr("place", "cell AS week")
+    metric_no = F.array_position(F.lit(list(map(_quoted, sheet.metrics))), F.col("metric"))
+    dated = cells.where(~is_header).join(weeks, "place")
+    return dated.select(
         F.lit(sheet.name).alias("sheet"),
         metric_no.cast("int").alias("metric_no"),
-        "metric",
-        F.explode(F.expr(f"map({by_week})").cast("map<string,string>")).alias("week", "cell"),
+        F.lit(list(sheet.metrics))[metric_no - 1].alias("metric"),
+        "week",
+        "cell",
     )
+
+
+def _quoted(label: str) -> str:
+    return '"{}"'.format(label.replace('"', '""')) if "," in label or '"' in label else label

@@ -1,5 +1,8 @@
 """The plan seen site by site: shortages, cover, daily commits, and what sharing would bring."""
 
+from bisect import bisect_left
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -49,20 +52,30 @@ def shortage_episodes(site_plan: DataFrame) -> DataFrame:
 
 def weeks_of_cover(site_plan: DataFrame, recipe: Recipe = PLANNING_RECIPE) -> DataFrame:
     """For each site, component and week: how long the stock lasts if nothing more arrives."""
-    numbered = site_plan.withColumn("last_no", F.max("week_no").over(Window.partitionBy("site")))
-    return curves.with_first_week_where(
-        curves.per_component(numbered, recipe, "_cum"),
-        "runout",
-        ["week_no", "demand_cum"],
-        "later.demand_cum > supply_cum",
-        ["site", "component"],
-    ).selectExpr(
-        "site",
-        "component",
-        "week",
-        "supply_cum - demand_cum AS net_stock",
-        "runout.week AS runout_week",
-        "greatest(coalesce(runout.week_no - 1, last_no) - week_no, 0) AS cover_weeks",
+
+    def with_runout(weeks: pa.Table) -> pa.Table:
+        # Corrections can make demand fall, so going backwards, only its record highs are searched.
+        weeks = weeks.sort_by("week")
+        supply, demand = weeks["supply_cum"].to_pylist(), weeks["demand_cum"].to_pylist()
+        highs, runouts, covers = [], [], []
+        for now in reversed(range(len(weeks))):
+            while highs and demand[highs[-1]] <= demand[now]:
+                highs.pop()
+            highs.append(now)
+            too_high = bisect_left(highs, -supply[now], key=lambda week: -demand[week])
+            runouts.append(highs[too_high - 1] if too_high else None)
+            covers.append(max((runouts[-1] if too_high else len(weeks)) - 1 - now, 0))
+        runout_weeks = weeks["week"].take(pa.array(runouts[::-1], pa.int64()))
+        weeks = weeks.append_column("runout_week", runout_weeks)
+        return weeks.append_column("cover_weeks", pa.array(covers[::-1], pa.int32()))
+
+    cell = ["site", "component", "week"]
+    stock = curves.per_component(site_plan, recipe, "_cum").select(*cell, "supply_cum", "demand_cum")
+    schema = f"{stock.schema.toDDL()}, runout_week string, cover_weeks int"
+    return (
+        stock.groupBy("site", "component")
+        .applyInArrow(with_runout, schema)
+        .selectExpr(*cell, "supply_cum - demand_cum AS net_stock", "runout_week", "cover_weeks")
     )
 
 

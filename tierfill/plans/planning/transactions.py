@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierfill.functions.dates import iso_week, week_index, week_label
+from tierfill.functions.dates import as_day, iso_week, week_index, week_label
 from tierfill.functions.units import whole_units
 from tierfill.operators.joins import attach
 from tierfill.operators.running import SumBefore, accumulate
@@ -17,7 +17,7 @@ from tierfill.sources.scratch import materialize
 # Spark orders NaN above every number, so the range check rejects that too.
 _REQUIREMENTS = {
     "unknown_feed": f"feed IN ('{SUPPLY_FEED}', '{DEMAND_FEED}')",
-    "null_date": "delivery_date IS NOT NULL",
+    "null_date": "_day IS NOT NULL",
     "unusable_quantity": "quantity BETWEEN -1e12 AND 1e12",
 }
 _USABLE = " AND ".join(_REQUIREMENTS.values())
@@ -26,10 +26,11 @@ _USABLE = " AND ".join(_REQUIREMENTS.values())
 def normalize(records: DataFrame) -> DataFrame:
     """The usable records with a calendar day, its ISO ``week`` and whole units.
 
-    Negative quantities are corrections and stay, as do repeated records.
+    Dates may be text. Negative quantities are corrections and stay, as do repeated records.
     """
-    typed = records.where(_USABLE).withColumns(
-        {"delivery_date": F.col("delivery_date").cast("date"), "quantity": whole_units("quantity")}
+    usable = records.withColumn("_day", as_day(records, "delivery_date")).where(_USABLE)
+    typed = usable.withColumns(
+        {"delivery_date": F.col("_day"), "quantity": whole_units("quantity")}
     )
     others = [column for column in records.columns if column != "feed"]
     return typed.select("feed", iso_week("delivery_date").alias("week"), *others)
@@ -38,8 +39,9 @@ def normalize(records: DataFrame) -> DataFrame:
 def unusable(records: DataFrame) -> DataFrame:
     """The records that :func:`normalize` leaves out, led by their ``reasons``."""
     reasons = ", ".join(f"IF({rule}, NULL, '{reason}')" for reason, rule in _REQUIREMENTS.items())
-    rejected = records.where(f"({_USABLE}) IS NOT TRUE")
-    return rejected.selectExpr(f"concat_ws(',', {reasons}) AS reasons", "*")
+    dated = records.withColumn("_day", as_day(records, "delivery_date"))
+    rejected = dated.where(f"({_USABLE}) IS NOT TRUE")
+    return rejected.selectExpr(f"concat_ws(',', {reasons}) AS reasons", "* EXCEPT (_day)")
 
 
 def with_sort_rank(transactions: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from enum import Enum
+from itertools import count, islice, product
 from string import ascii_uppercase
 
 
@@ -16,15 +17,16 @@ class Recipe:
     product: str
 
     def __post_init__(self) -> None:
-        if not 1 <= len(self.components) <= len(ascii_uppercase):
-            raise ValueError("A recipe takes 1 to 26 components; use a bill of materials for more")
+        if not self.components:
+            raise ValueError("A recipe takes at least one component")
         if len(set(self.components)) < len(self.components):
             raise ValueError(f"A recipe names each component once, not {self.components}")
 
     @property
     def letters(self) -> list[str]:
-        """The letter by which reports call each component."""
-        return list(ascii_uppercase[: len(self.components)])
+        """The letters by which reports call the components: A to Z, then AA, AB and so on."""
+        labels = (label for size in count(1) for label in product(ascii_uppercase, repeat=size))
+        return ["".join(label) for label in islice(labels, len(self.components))]
 
     @property
     def supply_columns(self) -> list[str]:

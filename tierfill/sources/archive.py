@@ -8,17 +8,16 @@ from pyspark.sql import functions as F
 
 from tierfill.functions.csv_lines import without_carriage_return
 from tierfill.operators.fetching import fetch_all
+from tierfill.operators.joins import union_all
 from tierfill.sources.drop_folder import DropFolder
 from tierfill.sources.extracts import LINES, ExtractFile, ExtractSource
 from tierfill.sources.location import Location
-from tierfill.sources.schemas import INT, LONG, TEXT, schema_of
+from tierfill.sources.scratch import materialize
 from tierfill.sources.sinks import new_draft
 from tierfill.sources.tables import Tables, from_records
 
 MAX_FILES = 1_000_000
 
-_PART_RANGES = schema_of(file_id=LONG, header=TEXT, first_part=INT, parts=INT)
-
 
 class ExtractArchive(ExtractSource):
     """A drop folder kept in the tables ``extract_files`` and ``extract_lines``."""
@@ -41,7 +40,7 @@ class ExtractArchive(ExtractSource):
         """Lay the archive out at ``path``, each extract as a folder of headered parts.
 
         Times are recorded in the folders' markers, since file systems keep them coarsely or
-        do not let them be set. An extract that needs several parts loses its line order.
+        do not let them be set. Parts hold consecutive lines, and their names sort in that order.
         """
         folder = Location(self.spark, path)
         draft = new_draft(folder)
@@ -55,31 +54,20 @@ class ExtractArchive(ExtractSource):
         return DropFolder(self.spark, path)
 
     def _in_parts(self, lines_per_part: int) -> DataFrame:
-        """One partition for each part to write, holding a header and then a share of the lines."""
-        listed = self._lines.where(F.col("file_id").isin(list(self._ids.values())))
-        line_counts = dict(fetch_all(listed.groupBy("file_id").count(), MAX_FILES, "files"))
-        ranges, total = [], 0
-        for file, file_id in self._ids.items():
-            parts = 1 + line_counts.get(file_id, 0) // lines_per_part
-            ranges.append(
-                {"file_id": file_id, "header": file.header, "first_part": total, "parts": parts}
-            )
-            total += parts
-        layout = from_records(self.spark, ranges, _PART_RANGES)
-        headers = layout.selectExpr(
-            "file_id",
-            "explode(sequence(first_part, first_part + parts - 1)) AS part",
-            "CAST(NULL AS BIGINT) AS line_id",
-            "coalesce(header, '') AS line_text",
-        )
-        lines = self._lines.join(layout, "file_id").selectExpr(
-            "file_id", "first_part + pmod(hash(line_id), parts) AS part", "line_id", "line_text"
-        )
-        return (
-            headers.union(lines)
-            .repartitionById(max(total, 1), "part")
-            .sortWithinPartitions("file_id", "line_id")
+        """Partitions of consecutive lines, in which each file's share follows its header."""
+        lines = self._lines.where(F.col("file_id").isin(list(self._ids.values())))
+        parts = 1 + lines.count() // lines_per_part
+        if parts == 1:
+            lines = lines.withColumn("part", F.lit(0))
+        else:
+            ranged = lines.repartitionByRange(parts, "file_id", "line_id")
+            lines = materialize(ranged.withColumn("part", F.spark_partition_id()))
+        shares = lines.select("file_id", "part").distinct()
+        headers = self._listing.join(shares, "file_id", "left").selectExpr(
+            "file_id", "coalesce(part, 0) AS part", "coalesce(header_line, '') AS line_text"
         )
+        together = union_all([headers, lines]).repartitionById(parts, "part")
+        return together.sortWithinPartitions("file_id", "line_id")
 
     @cached_property
     def _ids(self) -> dict[ExtractFile, int]:

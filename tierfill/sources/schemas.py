@@ -49,6 +49,7 @@ PLANNING_RECORDS = schema_of(
 ORDER_CHANGES = schema_of(**_CHANGE, **_ORDER_VALUES)
 TIER_CHANGES = schema_of(**_CHANGE, **_MASTER_VALUES)
 BILL_OF_MATERIALS = schema_of(parent_type=TEXT, child_type=TEXT, units_per=INT)
+LEAD_TIMES = schema_of(product_type=TEXT, lead_weeks=INT)
 SCENARIOS = schema_of(
     scenario_id=LONG, scenario_name=TEXT, supply_1_pct=INT, supply_2_pct=INT, delay_weeks=INT
 )
@@ -65,6 +66,7 @@ TABLES = {
     "order_changes": ORDER_CHANGES,
     "tier_changes": TIER_CHANGES,
     "bill_of_materials": BILL_OF_MATERIALS,
+    "product_lead_times": LEAD_TIMES,
     "supply_scenarios": SCENARIOS,
     "extract_files": EXTRACT_FILES,
     "extract_lines": EXTRACT_LINES,

@@ -1,7 +1,7 @@
 """Working space in the shared folder that ``spark.checkpoint.dir`` names."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from uuid import uuid4
 
@@ -23,15 +23,16 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_scratch_folder(spark)}/{label}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, divided_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` once into a scratch Parquet table and read them from there.
 
     Unlike a cache, the table survives the loss of executors. It also cuts the lineage and gives
-    the planner a true size, so that it is broadcast exactly when it is small enough.
+    the planner a true size, so that it is broadcast exactly when it is small enough. A filter on
+    a column that it is ``divided_by`` reads only the matching files.
     """
     spark = rows.sparkSession
     path = scratch_path(spark, "step")
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=list(divided_by))
     return spark.read.schema(rows.schema).parquet(path)
 
 

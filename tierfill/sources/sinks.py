@@ -68,6 +68,14 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return reader.csv(current(Location(spark, path)).literal)
 
 
+def write_lines(lines: DataFrame, path: str) -> DataFrame:
+    """Replace the folder of text at ``path`` by a single column, and return it, read back."""
+    target = Location(lines.sparkSession, path)
+    with replacing(target) as draft:
+        lines.write.text(str(draft))
+    return lines.sparkSession.read.text(target.literal).toDF(*lines.columns)
+
+
 @contextmanager
 def replacing(target: Location, notes: dict[str, Any] | None = None) -> Iterator[Location]:
     """Give a draft folder to write, which takes the place of ``target`` if the block succeeds."""

@@ -1,13 +1,15 @@
 """The input tables, read with their declared schemas."""
 
 from collections.abc import Iterable, Mapping
+from datetime import date
 from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
+from tierfill.functions.dates import as_moment
 from tierfill.sources import schemas
 from tierfill.sources.location import Location
 
@@ -20,11 +22,24 @@ ANY_FILE_AGE = "36500d"
 def from_records(
     spark: SparkSession, records: Iterable[Mapping[str, Any]], schema: StructType
 ) -> DataFrame:
-    """A typed table of in-memory records. Absent values are null; no records give no rows."""
-    table = pa.Table.from_pylist(list(records), to_arrow_schema(schema))
+    """A typed table of in-memory records. Absent values are null; no records give no rows.
+
+    A date may be given as text, a date or a timestamp, whichever of these its column holds.
+    """
+
+    def typed(record: Mapping[str, Any]) -> dict[str, Any]:
+        return {field.name: _as_kind(record.get(field.name), field.dataType) for field in schema}
+
+    table = pa.Table.from_pylist(list(map(typed, records)), to_arrow_schema(schema))
     return spark.createDataFrame(table, schema)
 
 
+def _as_kind(value: Any, kind: DataType) -> Any:
+    if kind == schemas.MOMENT:
+        return as_moment(value)
+    return date.isoformat(value) if kind == schemas.TEXT and isinstance(value, date) else value
+
+
 def read_stream(
     spark: SparkSession, path: str, schema: StructType, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
@@ -98,5 +113,10 @@ class Tables:
         """The planners' what-if cases for supply."""
         return self.read("supply_scenarios")
 
+    @property
+    def lead_times(self) -> DataFrame:
+        """How many weeks it takes to build or buy each product, assembly or component."""
+        return self.read("product_lead_times")
+
     def _path(self, table: str) -> str:
         return self.paths.get(table, f"{self.folder}/{table}.parquet")
