@@ -91,10 +91,8 @@ def toxicity(spark: SparkSession, network: Network, content: Column) -> Column:
 def _judged(docs: DataFrame, labels: DataFrame, column: str, training: Training) -> DataFrame:
     labels = stored(binary_labels(labels, column))
     sample = _sample(docs, labels, training)
-    examples = sample.toArrow().sort_by("digest")
-    network = train(
-        examples["text"].combine_chunks(), examples["label"].to_numpy(), training.architecture
-    )
+    examples = sample.orderBy("digest").toArrow()
+    network = train(examples["text"], examples["label"].to_numpy(), training.architecture)
     score = toxicity(docs.sparkSession, network, valid_text())
     lang = F.coalesce(F.col("lang").cast("string"), F.lit("")).alias("lang")
     scored = stored(docs.select(document_key(), lang, score.alias("score")))

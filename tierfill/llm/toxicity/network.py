@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tierfill.llm.buffers import SpanHasher, byte_class, slices
+from tierfill.llm.buffers import SpanHasher, Texts, byte_class, slices
 
 _WORD_BYTES = byte_class((string.ascii_letters + string.digits).encode() + bytes(range(128, 256)))
 _WIDE_SEPARATOR = r"[^\x00-\x7f\p{L}\p{M}\p{N}]"
@@ -42,8 +42,9 @@ class Architecture:
 
 def hashed_words(texts: pa.Array, buckets: int) -> Iterator[np.ndarray]:
     """For each text, the rows of the embedding table that belong to each of its words."""
-    plain = pc.replace_substring_regex(pc.utf8_lower(texts), _WIDE_SEPARATOR, " ")
-    for _, part in slices(plain):
+    for first, raw in slices(texts):
+        lowered = pc.utf8_lower(texts[first : first + raw.size])
+        part = Texts.of(pc.replace_substring_regex(lowered, _WIDE_SEPARATOR, " "))
         starts, ends = part.runs(_WORD_BYTES.take(part.data))
         hasher = SpanHasher(part.data)
         whole = hasher(starts, ends).view(np.uint32).reshape(-1, 2)
@@ -93,10 +94,13 @@ class Network:
         return (1 + np.tanh(logits / 2)) / 2
 
 
-def train(texts: pa.Array, labels: np.ndarray, shape: Architecture = Architecture()) -> Network:
+def train(
+    texts: pa.Array | pa.ChunkedArray, labels: np.ndarray, shape: Architecture = Architecture()
+) -> Network:
     """Fit all layers to the logistic loss, by back-propagation and Adagrad on small batches."""
     random = np.random.default_rng(shape.seed)
-    examples = list(hashed_words(texts, shape.buckets))
+    chunks = texts.chunks if isinstance(texts, pa.ChunkedArray) else [texts]
+    examples = [words for chunk in chunks for words in hashed_words(chunk, shape.buckets)]
     network = _initial_network(examples, labels, shape, random)
     if not examples:
         return network
