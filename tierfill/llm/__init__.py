@@ -4,10 +4,3 @@ They share these conventions. A corpus has the columns ``doc_id`` and ``text``.
 as empty. Ids may be null or repeated, and every input row is a document of its own. Other columns
 may have any name; where an operator passes them on, a result column replaces one of its name.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Task functions travel with the job, so executors need no copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
