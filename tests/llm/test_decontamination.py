@@ -39,8 +39,10 @@ def every_window(rows, items, matching):
     shared_by = Counter(shingle for _, words in items for shingle in set(shingles_of(words)))
 
     def bag(words):
-        counts = Counter(shingles_of(words)).items()
-        return Counter({s: n * math.ceil(1000 / (1 + math.log(shared_by[s] or 1))) for s, n in counts})
+        weights = Counter()
+        for shingle in shingles_of(words):
+            weights[shingle] += math.ceil(1000 / (1 + math.log(shared_by[shingle] or 1)))
+        return weights
 
     def bits(weights):
         hashes = np.array([xxh64_intdigest(shingle.encode(), 42) for shingle in weights], np.uint64)
@@ -71,7 +73,8 @@ def test_exactly_the_windows_that_are_near_and_similar_are_found(spark):
         words = item.upper().split()
         for _ in range(number % 3):
             words[random.randrange(len(words))] = random.choice(["", "changed", "two more"])
-        rows.append((100 + number, f"{prose(random, number)} {', '.join(words)}. {prose(random, 9)}"))
+        passage = ", ".join(words)
+        rows.append((100 + number, f"{prose(random, number)} {passage}. {prose(random, 9)}"))
     rows += [rows[-3], *odd_rows(long_words=300)]
     items += [items[0], (30, None), (31, "?!")]
     leaks = find_leaks(documents(spark, rows), benchmark(spark, items))

@@ -69,7 +69,8 @@ def test_every_token_of_odd_rows_is_packed_once(spark):
 
 @pytest.mark.usefixtures("as_if_large")
 def test_a_dominant_id_is_spread_over_groups_whatever_the_partitioning(spark):
-    docs = documents(spark, [(None, "abc")] * 100 + [(n, "x" * (n % 40) or None) for n in range(99)])
+    others = [(number, "x" * (number % 40) or None) for number in range(99)]
+    docs = documents(spark, [(None, "abc")] * 100 + others)
     packed = pack(docs, F.length("text"), COSTS, group_pieces=50)
     assert assert_valid(packed.collect(), COSTS) > 0.9
     assert rows_of(packed) == rows_of(pack(docs.repartition(5), F.length("text"), COSTS, 50))

@@ -19,7 +19,8 @@ from tierfill.llm.pii.patterns import BASE_KINDS, base_spans
 from tierfill.llm.pii.synthesis import synthetic_examples
 from tierfill.llm.queries import personal_data, read_table
 
-PIECES = [*"a_@.+- (0)9é", "b.c", "255.", "256", "1.2.3.4", "4111 1111 1111 1111", "+1 202 555 0100"]
+PIECES = [*"a_@.+- (0)9é", "b.c", "255.", "256", "1.2.3.4"]
+PIECES += ["4111 1111 1111 1111", "+1 202 555 0100"]
 
 
 def plainly_matched(text):
@@ -87,7 +88,7 @@ def test_context_decides_what_is_redacted(spark, detector):
         "use password=hunter2abc at 192.0.2.7": "use password=[SECRET] at [IP]",
         "+4111 1111 1117": "[PHONE]",
     }
-    same = ["Your order 2025550143 left.", "It was published 1984-03-12 in Lyon.", "Note: something"]
+    same = ["Your order 2025550143 left.", "It was published 1984-03-12 here.", "Note: something"]
     rows = list(enumerate([*changed, *same])) + odd_rows()
     docs = documents(spark, rows)
     redacted = redact(docs, detector)

@@ -14,7 +14,8 @@ CLASHING = ("doc", "row", "hash", "size", "lines", "score", "label", "serial", "
 def prose(random: Random, words: int) -> str:
     """Nonsense words, of which a few are common."""
     syllables = "ka lo mi nu ré sa ti vo wa zu".split()
-    return " ".join("".join(random.choices(syllables, k=random.randint(1, 4))) for _ in range(words))
+    drawn = (random.choices(syllables, k=random.randint(1, 4)) for _ in range(words))
+    return " ".join(map("".join, drawn))
 
 
 def table(spark: SparkSession, rows: Iterable[tuple], **columns: pa.DataType) -> DataFrame:
@@ -24,7 +25,7 @@ def table(spark: SparkSession, rows: Iterable[tuple], **columns: pa.DataType) ->
 
 
 def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
-    """Rows of id, text, source and language, as far as given, beside columns with clashing names."""
+    """Rows of id, text, source and language, as far as given, beside clashing columns."""
     text = pa.string()
     docs = table(spark, rows, doc_id=pa.int64(), text=text, source=text, lang=text)
     extras = (F.lit("mine").alias(name) for name in CLASHING)

@@ -63,6 +63,6 @@ def unpacked(packed: DataFrame, **results: Column) -> DataFrame:
 
 
 def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose key is no ``doc`` of ``unwanted``. If those are few, none moves."""
+    """The rows of ``docs`` whose key is no ``doc`` of the stored table ``unwanted``."""
     packed = docs.select(whole_row(), document_key())
     return unpacked(lookup(packed, unwanted.select("doc"), ["doc"], "left_anti"))

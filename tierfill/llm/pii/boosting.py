@@ -71,7 +71,8 @@ def _grow(
         for terms in (slopes, curvatures):
             sums = np.bincount(places, terms[owners], nodes * cells_per_node)
             right = sums.reshape(nodes, -1, _BINS)[..., ::-1].cumsum(axis=2)[..., ::-1]
-            sides.append(np.stack([np.bincount(node_of, terms, nodes)[:, None, None] - right, right]))
+            whole = np.bincount(node_of, terms, nodes)[:, None, None]
+            sides.append(np.stack([whole - right, right]))
         gains = (sides[0] ** 2 / (sides[1] + penalty)).sum(axis=0)
         features, cuts = np.divmod(gains.reshape(nodes, -1).argmax(axis=1), _BINS)
         splits.append((features, cuts))

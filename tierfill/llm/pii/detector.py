@@ -128,7 +128,7 @@ def find_personal_data(docs: DataFrame, detector: Detector) -> DataFrame:
 
 
 def redact(docs: DataFrame, detector: Detector) -> DataFrame:
-    """``docs`` with a tag such as ``[EMAIL]`` for each span. Overlapping spans share the first's."""
+    """``docs`` with a tag such as ``[EMAIL]`` for each span, or run of overlapping spans."""
 
     @F.arrow_udf("string")
     def redacted(texts: pa.Array) -> pa.Array:

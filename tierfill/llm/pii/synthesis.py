@@ -72,7 +72,7 @@ _CARRIER_WORDS = 40
 
 
 def synthetic_examples(docs: DataFrame, carriers: int = 200, examples: int = 12_000) -> DataFrame:
-    """About ``examples`` rows of ``text`` and ``spans``, from words of at most ``carriers`` texts."""
+    """About ``examples`` rows of ``text`` and ``spans``, in the words of ``carriers`` texts."""
     drawn = docs.select(valid_text().alias("text")).select(
         F.xxhash64("text").alias("seed"), F.substring_index("text", " ", _CARRIER_WORDS)
     )

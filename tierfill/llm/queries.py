@@ -1,4 +1,4 @@
-"""Each operator applied to the whole corpus in a folder of tables, with digests for bulky output."""
+"""Each operator applied to the whole corpus in a folder of tables, bulky output as digests."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -1 +1 @@
-"""A toxicity classifier: a convolutional network over hashed words, with per-language thresholds."""
+"""A toxicity classifier: a convolutional network over hashed words, calibrated by language."""
