@@ -134,6 +134,32 @@ def test_shortage_chances_are_borne_out_in_the_weeks_that_follow(make):
     assert (result["limiting_component"] == [was_limiting[key] for key in keys]).mean() > 0.8
 
 
+def test_the_first_week_and_a_bulk_delivery_both_move_the_outlook(make):
+    extras = {"Plain": (0, 1), "Early": (100, 1), "Bulk": (400, 55)}
+    weeks = range(1, 61)
+    records = [record(p, 100, no, site=site) for site in extras for p in "ABC" for no in weeks]
+    records += [record("A", *extra, site=site) for site, extra in extras.items()]
+    chances = outlook.shortage_chances(make.records(records), horizon=1)
+    supply = dict(rows_of(chances, "site", "expected_supply_a"))
+    assert supply["Plain"] == 100 and 100 < supply["Early"] < supply["Bulk"] < 130
+
+
+def test_the_outlook_holds_in_the_last_thirteen_weeks_of_the_sample(sample):
+    records = sample.planning_records.fillna({"site": "none"})
+    earlier = records.where(F.col("delivery_date") < F.lit("2026-10-05").cast("timestamp_ntz"))
+    result = outlook.shortage_chances(earlier).toPandas()
+    weekly = outlook.weekly_series(records).toPandas().set_index(["week_index", "series", "site"])
+    totals = weekly["units"].unstack(["series", "site"]).fillna(0).sort_index().cumsum()
+    places = zip(totals.index.max() - 13 + result["weeks_ahead"], result["site"])
+    actual = totals.stack(future_stack=True).fillna(0).loc[list(places)].reset_index()
+    standing = actual[["A", "B"]].min(axis=1) - actual["C"]
+    shortfall = (-standing).clip(lower=0)
+    assert shortfall.between(result["shortfall_low"], result["shortfall_high"]).mean() >= 0.8
+    assert (result["shortfall_high"] - result["shortfall_low"]).sum() < 0.4 * shortfall.sum()
+    assert (result["expected_standing"] - standing).abs().sum() < 0.1 * standing.abs().sum()
+    assert ((result["short_chance"] - (standing < 0)) ** 2).mean() < 0.02
+
+
 def test_a_missing_component_is_a_sure_shortage_and_an_exact_cover_is_none(make):
     records = [record(p, 10, no, site="Even") for p in "ABC" for no in range(1, 9)]
     records += [record(p, 10, no, site="No B") for p in "AC" for no in range(1, 9)]

@@ -26,7 +26,8 @@ def test_needs_are_netted_at_every_level_and_released_earlier(make, tmp_path):
         delivery("Wire", 50, delivery_date="1/1/25", site="Elsewhere"),
     ]
     bill = make.bill([("Lamp", "Wire", 1)] * 2 + [("Knot", "Knot", 1), ("Knot", "Wire", 1)])
-    leads = make.table("product_type string, lead_weeks int", [("Lamp", 2), ("Lamp", 1), ("Wire", -3)])
+    weeks = [("Lamp", 2), ("Lamp", 1), ("Wire", -3)]
+    leads = make.table("product_type string, lead_weeks int", weeks)
     plan = plan_releases(make.orders(orders), make.deliveries(deliveries), bill, leads)
     releases, left_out, quarantine = write_releases(plan, str(tmp_path))
     assert rows_of(releases) == [
@@ -56,7 +57,8 @@ def walked_releases(database):
     longest = "SELECT product_type, greatest(max(lead_weeks), 0) FROM product_lead_times GROUP BY 1"
     leads = Counter(dict(database.sql(longest).fetchall()))
     children, parents_first = defaultdict(list), TopologicalSorter(dict.fromkeys(gross, ()))
-    for parent, child, units in database.sql("FROM bill_of_materials WHERE units_per > 0").fetchall():
+    links = database.sql("FROM bill_of_materials WHERE units_per > 0").fetchall()
+    for parent, child, units in links:
         if parent not in blocked:
             children[parent].append((child, units))
             parents_first.add(child, parent)

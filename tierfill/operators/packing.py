@@ -19,7 +19,7 @@ from tierfill.sources.scratch import materialize
 
 NEEDS_PER_SHARD = 50_000
 
-# An item is cut into pieces for several shards until none is over 1 in this many of a shard's units.
+# A large item is spread over shards, so that it has about 1 in this many of a shard's units.
 _GRAIN = 500
 # A bid that is 1% above the mean wins this many percent more stock.
 _ELASTICITY = 0.2
@@ -118,7 +118,7 @@ def _fractional_mix(
 
 
 def _whole_units(mix: DataFrame, claims: DataFrame, goal: float) -> DataFrame:
-    """Round down, then hand out what is left a unit per item at a time, largest remainders first."""
+    """Round down, then hand out what is left a unit per item at a time, by remainder."""
     mix = mix.selectExpr("item", "limit", "exact", "least(floor(exact), limit) AS amount")
     while True:
         using = claims.drop("limit").join(mix, "item")

@@ -49,7 +49,7 @@ REPORT = schema_of(
     status=TEXT,
 )
 
-# How an order gets its units: all or none at once, from a queue sorted in one task, or week by week.
+# How an order gets its units: all or none, from a queue sorted in one task, or week by week.
 _SETTLED, _SHORT_QUEUE, _LONG_QUEUE = range(3)
 # Beyond this a double cannot hold every whole number, so a rate of 1 may not cover a demand.
 _EXACT_UNITS = 2**53
@@ -100,7 +100,7 @@ class Allocation:
 
     @property
     def customer_weeks(self) -> DataFrame:
-        """Each customer's weekly ``own_orders``, ``own_units`` and ``own_product_units``, stored."""
+        """Each customer's weekly ``own_orders``, ``own_units`` and ``own_product_units``."""
         return self._totals[0]
 
     @property
@@ -205,7 +205,7 @@ class Allocation:
         return concurrently(accounts.sparkSession, *steps)
 
     def _rated(self, orders: DataFrame) -> DataFrame:
-        """Counted orders with their tier's ``fill_rate``, stored apart by the ``lane`` they take."""
+        """Counted orders with their tier's ``fill_rate``, stored apart by ``lane``."""
         hot, tiers = self.side_by_side(lambda: self.hot_customers, lambda: self.tiers)
         tier = [*self.keys, "priority"]
         settled = f"fill_rate = 0 OR (fill_rate = 1 AND demand <= {_EXACT_UNITS}) AS settled"

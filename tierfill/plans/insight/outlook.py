@@ -18,6 +18,10 @@ from tierfill.sources.scratch import materialize
 
 # Equally likely outcomes of a standard normal variable, for averaging over uncertain demand.
 _DEMAND_OUTCOMES = [NormalDist().inv_cdf((step + 0.5) / 64) for step in range(64)]
+_SHORTFALL_RANGE = {
+    "shortfall_low": NormalDist().inv_cdf(0.1),
+    "shortfall_high": NormalDist().inv_cdf(0.9),
+}
 
 
 def weekly_series(records: DataFrame, recipe: Recipe = PLANNING_RECIPE) -> DataFrame:
@@ -89,26 +93,36 @@ def backtest_demand(
 
 
 def shortage_chances(
-    records: DataFrame, horizon: int = 13, memory: int = 39, recipe: Recipe = PLANNING_RECIPE
+    records: DataFrame, horizon: int = 13, half_life: float = 13, recipe: Recipe = PLANNING_RECIPE
 ) -> DataFrame:
-    """Each site's outlook for the ``horizon`` weeks after the records, from the last ``memory``.
+    """Each site's outlook for the ``horizon`` weeks after the records, from all weeks before.
 
+    A week that is ``half_life`` weeks old counts half as much as the last.
     Beside the expected supplies and demand of the week, a row has:
 
     * ``expected_standing``: the tightest component's supply less demand, both from the start.
     * ``limiting_component``: that component.
+    * ``shortfall_low`` and ``shortfall_high``: the range in which the units that it is short by
+      then lie four times out of five.
     * ``short_chance``: the probability that some component's standing is negative by then.
     * ``slipping_chance``: the probability that the week's own demand exceeds its own supply of
       some component, which still tells sites apart once they are deep in backlog.
     """
-    paths = _projected_paths(materialize(weekly_series(records, recipe)), horizon, memory)
+    paths = _projected_paths(materialize(weekly_series(records, recipe)), horizon, half_life)
     standings = [
         F.struct(
             (_of(component, "expected_cum") - _of(recipe.product, "expected_cum")).alias("units"),
             F.lit(component).alias("component"),
+            _of(component, "variance_cum").alias("variance"),
         )
         for component in recipe.components
     ]
+    tightest = row_min(standings)
+    error = F.sqrt(tightest["variance"] + _of(recipe.product, "variance_cum"))
+    shortfalls = (
+        F.greatest(F.round(z * error - tightest["units"], 1), F.lit(0.0)).alias(name)
+        for name, z in _SHORTFALL_RANGE.items()
+    )
     weekly_supplies = (
         F.round(_of(component, "expected"), 1).alias(f"expected_supply_{letter.lower()}")
         for component, letter in zip(recipe.components, recipe.letters)
@@ -116,25 +130,23 @@ def shortage_chances(
     return paths.groupBy("site", "week", F.col("ahead").alias("weeks_ahead")).agg(
         *weekly_supplies,
         F.round(_of(recipe.product, "expected"), 1).alias("expected_demand"),
-        F.round(row_min(standings)["units"], 1).alias("expected_standing"),
-        row_min(standings)["component"].alias("limiting_component"),
+        F.round(tightest["units"], 1).alias("expected_standing"),
+        tightest["component"].alias("limiting_component"),
+        *shortfalls,
         _chance_short(recipe, "expected_cum", "variance_cum").alias("short_chance"),
         _chance_short(recipe, "expected", "variance").alias("slipping_chance"),
     )
 
 
-def _projected_paths(series: DataFrame, horizon: int, memory: int) -> DataFrame:
-    """Each series' future weeks and its total from the start. One that has dried up stays flat."""
-    first, last = _span(series)
+def _projected_paths(series: DataFrame, horizon: int, half_life: float) -> DataFrame:
+    """Each series' future weeks and its total from the start."""
     line = ["site", "series"]
     to_date = series.groupBy(*line).agg(F.sum("units").alias("units_to_date"))
-    grid = to_date.withColumn("ahead", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
-    projected = project(series, max(first, last - memory + 1), last, horizon)
     to_come = F.sum("expected").over(Window.partitionBy(*line).orderBy("ahead"))
     return (
-        fill_grid(grid, projected, [*line, "ahead"], ["expected", "variance", "variance_cum"])
+        join_on(project(series, *_span(series), horizon, half_life), to_date, line)
         .withColumn("expected_cum", F.col("units_to_date") + to_come)
-        .withColumn("week", week_label(F.col("ahead") + last))
+        .withColumn("week", week_label("week_index"))
     )
 
 

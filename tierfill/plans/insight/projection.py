@@ -3,12 +3,18 @@
 A small site has too few records to show its own pattern, so the sites of one ``series`` lend each
 other strength. They share the cycle, and a site's growth departs from the common rate only as far
 as its own data clearly say. Everything is a Spark aggregate over weekly totals.
+
+The fit is weighted least squares over the true values of all weeks. A week counts less the further
+it lies beyond its site's usual size, as a typing slip or an opening stock does, and, if a half-life
+is given, the older it is.
 """
 
-from pyspark.sql import DataFrame, Window
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierfill.operators.joins import fill_grid
+from tierfill.operators.joins import join_on
 from tierfill.sources.scratch import materialize
 
 _LINE = ["series", "site"]
@@ -22,7 +28,9 @@ _ANGLE = "2 * pi() * week_index / period"
 _CYCLE = f"greatest(1 + cosine * cos({_ANGLE}) + sine * sin({_ANGLE}), 0.2)"
 
 
-def project(weekly: DataFrame, first: int, last: int, horizon: int) -> DataFrame:
+def project(
+    weekly: DataFrame, first: int, last: int, horizon: int, half_life: float = math.inf
+) -> DataFrame:
     """Fit ``units`` over the week indexes ``first`` to ``last`` and extend them ``horizon`` weeks.
 
     There is one row for each ``series`` and ``site`` with a row in that span, and each ``ahead``
@@ -30,21 +38,19 @@ def project(weekly: DataFrame, first: int, last: int, horizon: int) -> DataFrame
     total through this week. Both variances include the uncertainty of the fitted line. ``median``
     is that of a gamma distribution with this mean and variance (Wilson and Hilferty, 1931).
     """
-    history = materialize(_without_spikes(weekly.where(F.col("week_index").between(first, last))))
-    shape = materialize(_common_shape(history, first, last))
+    history = materialize(_with_usualness(weekly.where(F.col("week_index").between(first, last))))
+    shape = materialize(_common_shape(history, first, last, half_life))
     grid = history.select(*_LINE).distinct().join(shape, "series")
+    # Scaled so that they add up to the number of equally weighted weeks that would tell as much.
+    line = Window.partitionBy(*_LINE)
+    effective = F.sum("weight").over(line) / F.sum(F.pow("weight", 2)).over(line)
     lines = (
-        fill_grid(grid, history, [*_LINE, "week_index"], ["units"])
-        .withColumn("steady", F.expr(f"units / {_CYCLE}"))
+        join_on(grid, history, [*_LINE, "week_index"], "left")
+        .fillna({"units": 0, "usualness": 1.0})
+        .selectExpr("*", f"units / {_CYCLE} AS steady", "usualness * recency AS weight")
+        .withColumn("weight", F.col("weight") * effective)
         .groupBy(*_LINE, "growth", "period", "cosine", "sine")
-        .agg(
-            F.expr("count(*) AS weeks"),
-            F.expr("avg(week_index) AS middle"),
-            F.expr("avg(steady) AS level"),
-            F.expr("coalesce(regr_slope(steady, week_index), 0) AS own_slope"),
-            F.expr("greatest(regr_sxx(steady, week_index), 0.5) AS spread"),
-            F.expr("regr_syy(steady, week_index) AS variation"),
-        )
+        .agg(*_weighted_line("steady"))
     )
     return (
         lines.selectExpr(
@@ -72,46 +78,66 @@ def project(weekly: DataFrame, first: int, last: int, horizon: int) -> DataFrame
     )
 
 
-def _without_spikes(weekly: DataFrame) -> DataFrame:
-    """Put the median in place of a week far beyond a site's usual size, such as a typing slip."""
-    line = Window.partitionBy(*_LINE)
-    is_spike = F.abs("units") > 4 * F.percentile_approx(F.abs("units"), 0.9).over(line)
-    median = F.percentile_approx("units", 0.5).over(line)
-    return weekly.withColumn("units", F.when(is_spike, median).otherwise(F.col("units")))
+def _weighted_line(value: str) -> list[Column]:
+    """Aggregates: the line through ``value`` by ``weight``, and the sums that its errors need."""
+    terms = (
+        "sum(weight) AS weeks",
+        "sum(weight * week_index) / weeks AS middle",
+        f"sum(weight * {value}) / weeks AS level",
+        "greatest(sum(weight * pow(week_index, 2)) - weeks * pow(middle, 2), 0.5) AS spread",
+        f"(sum(weight * week_index * {value}) - weeks * middle * level) / spread AS own_slope",
+        f"sum(weight * pow({value}, 2)) - weeks * pow(level, 2) AS variation",
+    )
+    return [F.expr(term) for term in terms]
+
+
+def _with_usualness(weekly: DataFrame) -> DataFrame:
+    """Add a weight that is near 1 for ordinary weeks, and a half at four times a busy week."""
+    size = F.nullif(F.abs("units"), F.lit(0))
+    busy = F.percentile_approx(size, 0.9).over(Window.partitionBy(*_LINE))
+    return weekly.withColumn("usualness", 1 / (1 + F.pow(F.zeroifnull(size / busy) / 4, 4)))
 
 
-def _common_shape(history: DataFrame, first: int, last: int) -> DataFrame:
-    """Each series' working weeks, with its relative ``growth`` per week and its cycle.
+def _common_shape(history: DataFrame, first: int, last: int, half_life: float) -> DataFrame:
+    """Each series' working weeks and their ``recency``, its weekly ``growth`` and its cycle.
 
     A rare week without a record at any site is a shutdown or a gap in the feed and is left out.
     Where such weeks are common, they are real zeros.
     """
     calendar = history.select("series").distinct()
     calendar = calendar.withColumn("week_index", F.explode(F.sequence(F.lit(first), F.lit(last))))
-    totals = history.groupBy("series", "week_index").agg(F.sum("units").alias("units"))
+    usual_share = "try_divide(sum(usualness * abs(units)), sum(abs(units)))"
+    totals = history.groupBy("series", "week_index").agg(
+        F.sum("units").alias("units"), F.expr(f"pow({usual_share}, 4) AS usualness")
+    )
     whole = "OVER (PARTITION BY series)"
-    pooled = (
+    weeks = (
         calendar.join(totals, ["series", "week_index"], "left")
         .selectExpr("*", f"count(units) {whole} / count(*) {whole} AS share_active")
         .where("units IS NOT NULL OR share_active < 0.9")
-        .fillna({"units": 0})
-        .selectExpr(
-            "*",
-            f"avg(units) {whole} AS level",
-            f"coalesce(regr_slope(units, week_index) {whole}, 0) AS slope",
-            f"week_index - avg(week_index) {whole} AS offset",
-        )
-        .withColumn("trend", F.expr("level + slope * offset"))
-        .withColumn("growth", F.expr("IF(level > 0, slope / level, 0)"))
+        .fillna({"units": 0, "usualness": 1.0})
+        .withColumn("recency", F.pow(0.5, (last - F.col("week_index")) / half_life))
+        .withColumn("weight", F.expr("usualness * recency"))
     )
-    return pooled.select("series", "week_index", "growth").join(_best_cycle(pooled), "series")
+    pooled = weeks.join(weeks.groupBy("series").agg(*_weighted_line("units")), "series").selectExpr(
+        "*",
+        "level + own_slope * (week_index - middle) AS trend",
+        "IF(level > 0, own_slope / level, 0) AS growth",
+    )
+    cycles = _best_cycle(pooled)
+    return pooled.select("series", "week_index", "recency", "growth").join(cycles, "series")
 
 
 def _best_cycle(pooled: DataFrame) -> DataFrame:
     """The strongest sine wave around each series' trend, or a flat one if none stands out."""
     return (
-        pooled.selectExpr("*", "units - trend AS residual", f"explode({_PERIODS}) AS period")
-        .selectExpr("*", f"trend * cos({_ANGLE}) AS x", f"trend * sin({_ANGLE}) AS y")
+        pooled.selectExpr("*", "sqrt(weight) AS scale", f"explode({_PERIODS}) AS period")
+        .selectExpr(
+            "*",
+            "scale * (units - trend) AS residual",
+            f"scale * trend * cos({_ANGLE}) AS x",
+            f"scale * trend * sin({_ANGLE}) AS y",
+        )
         .groupBy("series", "period")
         .agg(
             F.expr("try_divide(sum(residual * x), sum(x * x)) AS cosine"),

@@ -64,7 +64,8 @@ def plan_releases(
 
 def write_releases(plan: Releases, folder: str) -> Releases:
     """Store the tables ``releases``, ``left_out`` and ``quarantine`` in ``folder``."""
-    writes = (partial(write_table, rows, f"{folder}/{name}") for name, rows in plan._asdict().items())
+    tables = plan._asdict().items()
+    writes = (partial(write_table, rows, f"{folder}/{name}") for name, rows in tables)
     return Releases(*concurrently(plan.releases.sparkSession, *writes))
 
 

@@ -100,7 +100,7 @@ def metrics_by_week(plan: DataFrame, sheet: Sheet) -> DataFrame:
     column = F.array(*(F.expr(value).cast("string") for value in rows.values()))
     columns = plan.agg(F.sort_array(F.collect_list(column)).alias("columns"))
     lines = (
-        F.concat_ws(",", F.lit(_quoted(label)), F.expr(f"transform(columns, cells -> cells[{row}])"))
+        F.concat_ws(",", F.lit(_quoted(label)), F.expr(f"transform(columns, one -> one[{row}])"))
         for row, label in enumerate(rows)
     )
     return columns.select(F.explode(F.array(*lines)).alias("line"))

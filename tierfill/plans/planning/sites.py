@@ -70,7 +70,8 @@ def weeks_of_cover(site_plan: DataFrame, recipe: Recipe = PLANNING_RECIPE) -> Da
         return weeks.append_column("cover_weeks", pa.array(covers[::-1], pa.int32()))
 
     cell = ["site", "component", "week"]
-    stock = curves.per_component(site_plan, recipe, "_cum").select(*cell, "supply_cum", "demand_cum")
+    by_component = curves.per_component(site_plan, recipe, "_cum")
+    stock = by_component.select(*cell, "supply_cum", "demand_cum")
     schema = f"{stock.schema.toDDL()}, runout_week string, cover_weeks int"
     return (
         stock.groupBy("site", "component")
