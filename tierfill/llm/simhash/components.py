@@ -1,6 +1,9 @@
 """Connected components of a graph whose links go from a ``high`` node to a ``low`` one."""
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,21 +13,24 @@ from tierfill.llm.steps import shuffled_join, stored
 def component_roots(links: DataFrame) -> DataFrame:
     """Each linked ``node`` with its ``root``, the least node it reaches. Roots have no row.
 
-    Nodes hand their greater neighbours, and then their lesser ones, to the least neighbour that
-    they have, until every component is a star (Kiveris et al. 2014, "Connected Components in
-    MapReduce and Beyond"). A chain takes logarithmically many passes, and links never multiply.
+    Two moves alternate until every component is a star. Tasks that hold all downward links of
+    their nodes reduce them to a forest, and then each link jumps to where its lower end points.
+    The jumps halve every path, so a chain takes logarithmically many passes. Links never multiply,
+    and the many links that end in a root are salted.
     """
-    links = stored(links.distinct())
-    while not _are_stars(links):
-        both_ways = links.selectExpr("stack(2, high, low, low, high) AS (node, neighbour)")
-        greater = _with_least(both_ways).where("neighbour > node")
-        downward = stored(greater.selectExpr("neighbour AS node", "least AS neighbour").distinct())
-        links = stored(
-            _with_least(downward)
-            .selectExpr("IF(neighbour = least, node, neighbour) AS high", "least AS low")
-            .distinct()
+    while True:
+        by_node = links.repartition("high").sortWithinPartitions("high")
+        links = stored(by_node.mapInArrow(_forests, "high long, low long"))
+        tangled = stored(
+            links.selectExpr("stack(2, high, low, low, NULL) AS (low, parent)")
+            .groupBy("low")
+            .agg(F.min("parent").alias("parent"), F.count("*").alias("degree"))
+            .where("parent IS NOT NULL AND degree > 1")
         )
-    return links.selectExpr("high AS node", "low AS root")
+        if tangled.isEmpty():
+            return links.selectExpr("high AS node", "low AS root")
+        jumps = shuffled_join(links, tangled, ["low"], "left", matches="degree")
+        links = jumps.selectExpr("high", "coalesce(parent, low) AS low")
 
 
 def spanning_links(one: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -41,14 +47,11 @@ def spanning_links(one: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.n
     return nodes[linked], nodes[roots[linked]]
 
 
-def _with_least(neighbours: DataFrame) -> DataFrame:
-    least = F.least("node", F.min("neighbour")).alias("least")
-    nodes = stored(neighbours.groupBy("node").agg(least, F.count("*").alias("degree")))
-    return shuffled_join(neighbours, nodes, ["node"], matches="degree")
-
-
-def _are_stars(links: DataFrame) -> bool:
-    """Whether every node with a link downwards has no other link."""
-    ends = links.selectExpr("stack(2, high, true, low, false) AS (node, upper)")
-    nodes = ends.groupBy("node").agg((F.max("upper") & (F.count("*") > 1)).alias("tangled"))
-    return nodes.where("tangled").isEmpty()
+def _forests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """:func:`spanning_links` of sorted batches. A batch's last node waits for its other links."""
+    waiting = np.empty((2, 0), np.int64)
+    for batch in batches:
+        links = np.hstack([waiting, [batch["high"].to_numpy(), batch["low"].to_numpy()]])
+        complete, waiting = np.hsplit(links, [np.searchsorted(links[0], links[0, -1])])
+        yield pa.record_batch(list(spanning_links(*complete)), names=["high", "low"])
+    yield pa.record_batch(list(spanning_links(*waiting)), names=["high", "low"])
