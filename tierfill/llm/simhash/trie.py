@@ -94,9 +94,8 @@ def close_pairs(left: np.ndarray, right: np.ndarray, radius: int) -> np.ndarray:
 
 def _walk_top(keys: DataFrame, radius: int, subtree_size: int) -> tuple[DataFrame, DataFrame]:
     """The pairs ``left``, ``right`` of subtrees within ``radius``, and each subtree's keys."""
-    spark = keys.sparkSession
-    root = _node(F.lit(0).cast("long"), 0)
-    pairs = spark.range(1, numPartitions=1).select(root.alias("left"), root.alias("right"))
+    root = _node(F.col("id"), 0)
+    pairs = keys.sparkSession.range(1, numPartitions=1).select(root, root).toDF("left", "right")
     settled = []
     for depth in range(_BITS_PER_JOIN, _BITS + 1, _BITS_PER_JOIN):
         keys = keys.select("fingerprint", _node(F.col("fingerprint"), depth).alias("node"))
