@@ -64,6 +64,7 @@ def test_tables_and_their_published_extracts_give_the_same_allocation(spark, tab
         ("screen", "quarantine", "order_id", ["c"]),
         (f"refresh {' '.join(RULES)}", "report", "allocated_qty", [4]),
         ("explode-bill", "flattened_bill", "units_needed", [2]),
+        ("releases", "left_out", "ordered", []),
         ("stream order-intake", "accepted", "priority", [1, 99]),
         ("query tier_members", "tier_members", "customer_name", ["New", "X"]),
     ],

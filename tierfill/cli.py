@@ -13,6 +13,7 @@ from tierfill.plans.allocation import jobs as allocation_jobs
 from tierfill.plans.allocation.tiers import orders_for
 from tierfill.plans.changes.store import AllocationStore
 from tierfill.plans.materials.bill import write_explosion
+from tierfill.plans.materials.releases import plan_releases, write_releases
 from tierfill.plans.planning import jobs as planning_jobs
 from tierfill.plans.quality import screening
 from tierfill.plans.snapshots import history, loading, publishing
@@ -148,6 +149,13 @@ def _explode_bill(spark: SparkSession, args: Namespace) -> None:
     write_explosion(_tables(spark, args).bill, args.output)
 
 
+def _releases(spark: SparkSession, args: Namespace) -> None:
+    """Plan what each site must start to build or buy in which week."""
+    tables = _tables(spark, args)
+    plan = plan_releases(tables.orders, tables.deliveries, tables.bill, tables.lead_times)
+    write_releases(plan, args.output)
+
+
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Run or resume a streaming job."""
     _STREAMS[args.job](_tables(spark, args), args.output).start(args.every).awaitTermination()
@@ -247,6 +255,7 @@ def _parser() -> ArgumentParser:
     refresh = add("refresh", _refresh, tables, output, *rules)
     refresh.add_argument("--reload", action="store_true", help="start again from the exports")
     add("explode-bill", _explode_bill, tables, output)
+    add("releases", _releases, tables, output)
 
     add("stream", _stream, tables, output, live).add_argument("job", choices=_STREAMS)
     add("watch", _watch, folder, output, live, *rules)
