@@ -33,7 +33,8 @@ def materialize(rows: DataFrame, divided_by: Sequence[str] = ()) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_path(spark, "step")
     rows.write.parquet(path, partitionBy=list(divided_by))
-    return spark.read.schema(rows.schema).parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    return stored.select(*rows.columns) if divided_by else stored
 
 
 @contextmanager
