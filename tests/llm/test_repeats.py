@@ -70,6 +70,8 @@ def test_odd_rows_periodic_texts_and_passages_around_the_limit(spark):
     for size in (399, 400, 401, 1500):
         passage = "".join(random.choices("abcdefgh ", k=size))
         rows += [(size, f"{prose(random, 99)}é{passage}é"), (-size, f"ũ{passage}è and more")]
+    long_text = "".join(random.choices("abcdefgh ", k=2**18 + 900))
+    rows += [(5, long_text), (6, long_text[2**18 - 350 : 2**18 + 450])]
     assert_exact(spark, rows + odd_rows(), 400)
 
 

@@ -36,6 +36,8 @@ MIN_LENGTH = 400
 # A task sorts the suffixes of this many contexts at a time.
 BLOCK_CONTEXTS = 1000
 
+# A long text is parsed in segments, in each of which this many windows start.
+_SEGMENT_WINDOWS = 2**18
 # A run of windows is given by its document, the first one's start, and their number.
 _RUN = ("doc", "start", "windows")
 _NAMED_RUN = "doc struct<doc_id: long, digest: long>, start int, windows int, name binary"
@@ -51,8 +53,8 @@ def remove_repeats(
     Each input row gives ``doc_id``, ``n_bytes``, the maximal removed ``spans`` (``start``, ``end``)
     and the ``kept`` bytes, which may be cut inside a character. All occurrences go, also those
     that overlap or lie in the same document, and none reaches across documents. A repeated row is
-    a copy like any other, and ids may be null. Null, empty and short texts lose nothing. A long
-    text needs memory in proportion to itself alone. No documents give no rows.
+    a copy like any other, and ids may be null. Null, empty and short texts lose nothing. Long
+    texts are searched whole. No documents give no rows.
     """
     texts = docs.select(document_key(), text_bytes().alias("bytes"))
     repeated = _repeated_windows(texts, Parser(min_length), block_contexts)
@@ -73,7 +75,7 @@ def remove_repeats(
 
 def _repeated_windows(texts: DataFrame, parser: Parser, block_contexts: int) -> DataFrame:
     """Runs of windows that occur more than once. They may overlap."""
-    parse = stored(texts.mapInArrow(partial(_parse, parser), _CONTEXT))
+    parse = stored(_segments(texts, parser).mapInArrow(partial(_parse, parser), _CONTEXT))
     shared = stored(_recurring(parse, "trigger"))
     contexts = stored(
         shared.groupBy("trigger", "name").agg(
@@ -96,6 +98,12 @@ def _repeated_windows(texts: DataFrame, parser: Parser, block_contexts: int) ->
     return union_all(source.select(*_RUN) for source in sources)
 
 
+def _segments(texts: DataFrame, parser: Parser) -> DataFrame:
+    offsets = F.sequence(F.lit(0), F.length("bytes"), F.lit(_SEGMENT_WINDOWS))
+    segment = F.substring("bytes", F.col("start") + 1, _SEGMENT_WINDOWS + parser.min_length - 1)
+    return texts.withColumn("start", F.explode(offsets)).withColumn("bytes", segment)
+
+
 def _recurring(rows: DataFrame, key: str) -> DataFrame:
     """The rows whose ``key`` is also that of another row."""
     counts = rows.where(F.col(key).isNotNull()).groupBy(key).count()
@@ -180,10 +188,10 @@ def _spans(runs: DataFrame, min_length: int) -> DataFrame:
 def _parse(parser: Parser, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for first, texts in slices(batch["bytes"]):
-            yield _contexts(batch["doc"][first:], texts, parser)
+            yield _contexts(batch[first:], texts, parser)
 
 
-def _contexts(docs: pa.Array, texts: Texts, parser: Parser) -> pa.RecordBatch:
+def _contexts(places: pa.RecordBatch, texts: Texts, parser: Parser) -> pa.RecordBatch:
     """The contexts in which a whole window starts.
 
     Those that repeat an earlier one in ``texts`` are ``tied`` already. They need no name, and
@@ -201,7 +209,7 @@ def _contexts(docs: pa.Array, texts: Texts, parser: Parser) -> pa.RecordBatch:
     rows = np.flatnonzero(~continues)
     raw = texts.data.tobytes()
     triggers = [xxh3_64_intdigest(raw[end - parser.width : end]) for end in ends[rows].tolist()]
-    runs = _runs(docs, texts, starts[rows], np.add.reduceat(windows, rows))
+    runs = _runs(places, texts, starts[rows], np.add.reduceat(windows, rows))
     return pa.record_batch(
         {
             **runs,
@@ -232,7 +240,7 @@ def _sort_block(block: pa.RecordBatch, parser: Parser) -> pa.RecordBatch:
     kinds = order.positions[~same]
     passed_on = np.sort(kinds[_may_lie_outside(block, texts, kinds, parser)])
     windows = np.concatenate([ends - starts, np.ones_like(passed_on)])
-    runs = _runs(block["doc"], texts, np.concatenate([starts, passed_on]), windows, block["start"])
+    runs = _runs(block, texts, np.concatenate([starts, passed_on]), windows)
     names = _names(texts, passed_on, passed_on + parser.min_length)
     nameless = pa.nulls(len(starts), names.type)
     return pa.record_batch({**runs, "name": pa.concat_arrays([nameless, names])})
@@ -254,19 +262,12 @@ def _may_lie_outside(
     return positions + parser.min_length <= alike_until[texts.owners(positions)]
 
 
-def _runs(
-    docs: pa.Array,
-    texts: Texts,
-    positions: np.ndarray,
-    windows: np.ndarray,
-    offsets: pa.Array | None = None,
-) -> dict:
-    """The columns of runs at ``positions`` of ``texts``, which lie at ``offsets`` in ``docs``."""
+def _runs(places: pa.RecordBatch, texts: Texts, positions: np.ndarray, windows: np.ndarray) -> dict:
+    """The columns of runs at ``positions`` of ``texts``, which lie at ``places`` in documents."""
     owners = texts.owners(positions)
-    starts = positions - texts.bounds[owners]
-    if offsets is not None:
-        starts += offsets.to_numpy()[owners]
-    return dict(zip(_RUN, (docs.take(owners), starts.astype(np.int32), windows.astype(np.int32))))
+    starts = places["start"].to_numpy()[owners] + positions - texts.bounds[owners]
+    docs = places["doc"].take(owners)
+    return dict(zip(_RUN, (docs, starts.astype(np.int32), windows.astype(np.int32))))
 
 
 def _names(texts: Texts, starts: np.ndarray, ends: np.ndarray) -> pa.Array:

@@ -2,7 +2,9 @@
 
 import base64
 import os
+import re
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +21,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 # The bytes with which a white-space character can begin in UTF-8.
 _MAY_START_SPACE = byte_class(bytes(range(0x21)) + b"\xc2\xe1\xe2\xe3")
+# The tokenizer's pattern matcher runs out of stack on about a million white-space characters.
+_LONGEST_BLANK = 500_000
 
 
 def read_ranks(path: str | None = None) -> dict[bytes, int]:
@@ -35,7 +39,8 @@ def encoding(ranks: dict[bytes, int]) -> tiktoken.Encoding:
 def token_count(spark: SparkSession, text: Column, vocabulary: str | None = None) -> Column:
     """The number of tokens in a whole ``text`` that is not null.
 
-    The vocabulary is broadcast, so its file has to be only where the job is submitted.
+    The vocabulary is broadcast, so its file has to be only where the job is submitted. A run of
+    more than half a million white-space characters is encoded in parts of that length.
     """
     ranks = spark.sparkContext.broadcast(read_ranks(vocabulary))
 
@@ -56,7 +61,15 @@ def _count_by_words(texts: Texts, tokenizer: tiktoken.Encoding) -> np.ndarray:
     cuts = np.flatnonzero(cut)
     buffers = [None, pa.py_buffer(cuts), pa.py_buffer(texts.data)]
     words = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, buffers).dictionary_encode()
-    lengths = [len(tokenizer.encode_ordinary(word)) for word in words.dictionary.to_pylist()]
+    lengths = [_count(word, tokenizer) for word in words.dictionary.to_pylist()]
     before = np.zeros(len(cuts), np.int64)
     np.cumsum(np.array(lengths, np.int32)[words.indices.to_numpy()], out=before[1:])
     return np.diff(before[np.searchsorted(cuts, texts.bounds)])
+
+
+def _count(word: str, tokenizer: tiktoken.Encoding) -> int:
+    if len(word) <= _LONGEST_BLANK:
+        return len(tokenizer.encode_ordinary(word))
+    blanks = (range(*blank.span(), _LONGEST_BLANK) for blank in re.finditer(r"\s+", word))
+    cuts = [0, *(cut for blank in blanks for cut in blank[1:]), len(word)]
+    return sum(len(tokenizer.encode_ordinary(word[start:end])) for start, end in pairwise(cuts))
