@@ -123,11 +123,10 @@ def _with_bytes(contexts: DataFrame, texts: DataFrame, parser: Parser) -> DataFr
     context = F.struct("first.start", "first.windows", "first.lead", "trigger", "name", "tied")
     wanted = stored(contexts.groupBy("first.doc").agg(F.collect_list(context).alias("contexts")))
     reach = F.col("windows") + parser.min_length - 1
-    return (
+    return stored(
         shuffled_join(texts, wanted, ["doc"])
         .select("doc", "bytes", F.inline("contexts"))
         .withColumn("bytes", F.substring("bytes", F.col("start") + 1, reach))
-        .distinct()
     )
 
 
@@ -158,10 +157,11 @@ def _shared_parts(contexts: DataFrame, parser: Parser) -> DataFrame:
 
 def _in_buckets(contexts: DataFrame, **order: Column) -> DataFrame:
     """``contexts`` sorted by trigger and ``order``, in even ranges however large a bucket is."""
-    keys = ["trigger", *order, "name"]
+    # A repeated row fetches its contexts repeatedly, and only their origin tells those apart.
+    keys = ["trigger", *order, "name", "origin"]
     partitions = shuffle_partitions(contexts.sparkSession)
-    ranged = contexts.withColumns(order).repartitionByRange(partitions, *keys)
-    return ranged.sortWithinPartitions(keys)
+    keyed = contexts.withColumns({**order, "origin": F.spark_partition_id()})
+    return keyed.repartitionByRange(partitions, *keys).sortWithinPartitions(keys)
 
 
 def _backward() -> Column:
