@@ -1,4 +1,4 @@
-"""Fitting and calibrating the judge of candidates, and applying it to a corpus."""
+"""Fitting and calibrating the classifier of candidates, and applying it to a corpus."""
 
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence

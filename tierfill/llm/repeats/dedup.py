@@ -59,20 +59,28 @@ def remove_repeats(
     texts = docs.select(document_key(), text_bytes().alias("bytes"))
     repeated = _repeated_windows(texts, Parser(min_length), block_contexts)
     spans = F.coalesce("spans", F.array())
-    starts = F.array_prepend(spans["end"], 0)
-    ends = F.array_append(spans["start"], F.length("bytes"))
-    # Only strings can be joined, and these casts leave the bytes as they are.
-    pieces = F.zip_with(
-        starts, ends, lambda start, end: F.substring("bytes", start + 1, end - start).cast("string")
-    )
     return shuffled_join(texts, stored(_spans(repeated, min_length)), ["doc"], "left").select(
         "doc.doc_id",
         F.length("bytes").cast("long").alias("n_bytes"),
         spans.alias("spans"),
-        F.concat_ws("", pieces).cast("binary").alias("kept"),
+        _outside(F.col("bytes"), spans).alias("kept"),
     )
 
 
+def _outside(content: Column, spans: Column) -> Column:
+    """The bytes of ``content`` that lie in none of the sorted ``spans``."""
+
+    def cut(whole: Column) -> Column:
+        starts = F.array_prepend(spans["end"], 0)
+        ends = F.array_append(spans["start"], F.length(whole))
+        pieces = F.zip_with(starts, ends, lambda at, end: F.substring(whole, at + 1, end - at))
+        # Only strings can be joined, and these casts leave the bytes as they are.
+        return F.concat_ws("", pieces.cast("array<string>")).cast("binary")
+
+    # As the argument of a function, the text is copied out of its row once and not for each span.
+    return F.transform(F.array(content), cut)[0]
+
+
 def _repeated_windows(texts: DataFrame, parser: Parser, block_contexts: int) -> DataFrame:
     """Runs of windows that occur more than once. They may overlap."""
     parse = stored(_segments(texts, parser).mapInArrow(partial(_parse, parser), _CONTEXT))
