@@ -5,7 +5,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 
-_ROUNDS, _STEPS = 60, 100
+_EPOCHS, _STEPS = 60, 100
 _SETTLED = 1e-6
 
 
@@ -37,13 +37,13 @@ def improve(
 
     Bidding above a resource's given price buys ``elasticity`` times the difference in extra stock.
     The method is the primal-dual hybrid gradient with diagonal steps (Pock and Chambolle 2011).
-    Each round restarts from the mean of the last, with steps scaled to the values reached. The work
+    Each epoch restarts from the mean of the last, with steps scaled to the values reached. The work
     is bounded, and a caller that needs more precision calls again with the result.
     """
     base = shares - elasticity * prices
     usual_price = needs.usage(np.ones(len(limits))) / needs.usage(needs.cost(np.ones(len(prices))))
     amount_scale, price_scale = limits, np.maximum(prices, usual_price)
-    for _ in range(_ROUNDS):
+    for _ in range(_EPOCHS):
         amount_step = amount_scale / needs.cost(price_scale)
         price_step = price_scale / needs.usage(amount_scale)
         amount_sum = price_sum = 0

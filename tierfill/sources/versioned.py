@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tierfill.operators.joins import union_all
 from tierfill.operators.upsert import latest_per_key, upsert
 from tierfill.sources.location import Location
 from tierfill.sources.schemas import FLAG, schema_of
