@@ -121,7 +121,9 @@ class Allocation:
     @property
     def customer_totals(self) -> DataFrame:
         """Each customer's ``own_orders``, ``own_units`` and ``own_target``, whatever the master."""
-        first_weeks = self.weeks.groupBy(*self.keys).agg(F.min("week").alias("first_week"))
+        # For a plain minimum of text, Spark would sort all rows by plan first.
+        first_week = F.array_min(F.collect_set("week")).alias("first_week")
+        first_weeks = self.weeks.groupBy(*self.keys).agg(first_week)
         target = F.expr("sum(own_product_units * IF(week = first_week, 1, 2)) AS own_target")
         return (
             attach(self.customer_weeks, first_weeks, self.keys)
@@ -213,7 +215,8 @@ class Allocation:
         rates = tiers.selectExpr(*tier, "fill_rate", settled)
         lane = F.when(F.col("settled"), _SETTLED).when(hot.member, _LONG_QUEUE)
         rated = join_on(counted, rates, tier, nullable=self.keys)
-        return materialize(rated.withColumn("lane", lane.otherwise(_SHORT_QUEUE)), ["lane"])
+        in_lanes = rated.withColumn("lane", lane.otherwise(_SHORT_QUEUE)).drop("settled")
+        return materialize(in_lanes, ["lane"])
 
     def _fill_ordinary(self, rated: DataFrame) -> DataFrame:
         """One shuffle by customer serves both the customer's total and the queue."""
