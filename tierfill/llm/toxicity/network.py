@@ -5,9 +5,11 @@ Filters of several widths slide over all words of a text, and each keeps its str
 So one abusive phrase counts as much in a long text as in a short one.
 """
 
+import math
 import string
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -97,23 +99,32 @@ class Network:
 def train(
     texts: pa.Array | pa.ChunkedArray, labels: np.ndarray, shape: Architecture = Architecture()
 ) -> Network:
-    """Fit all layers to the logistic loss, by back-propagation and Adagrad on small batches."""
+    """Fit all layers to the logistic loss, by back-propagation and Adagrad on small batches.
+
+    Hashed words take several times the room of their texts, so a batch is hashed when it is used.
+    """
     random = np.random.default_rng(shape.seed)
-    chunks = texts.chunks if isinstance(texts, pa.ChunkedArray) else [texts]
-    examples = [words for chunk in chunks for words in hashed_words(chunk, shape.buckets)]
-    network = _initial_network(examples, labels, shape, random)
-    if not examples:
+
+    def examples(rows: Iterable[int]) -> Iterator[np.ndarray]:
+        return hashed_words(pa.array([texts[row] for row in rows], texts.type), shape.buckets)
+
+    in_batches = np.array_split(np.arange(len(texts)), 1 + len(texts) // shape.batch_size)
+    all_examples = chain.from_iterable(map(examples, in_batches))
+    network = _initial_network(all_examples, labels, shape, random)
+    if not len(texts):
         return network
     in_reach = network.filters != 0
-    squares = {name: np.full_like(layer, 1e-4) for name, layer in vars(network).items()}
-    for _ in range(max(shape.least_steps, shape.epochs * len(examples) // shape.batch_size)):
-        batch = random.integers(len(examples), size=shape.batch_size)
-        rows, gradients = gradients_of(network, [examples[at] for at in batch], labels[batch])
+    # Each row of the table has one step size, and every other weight its own.
+    squares = {name: np.zeros(layer.shape, np.float32) for name, layer in vars(network).items()}
+    squares["embeddings"] = np.zeros((shape.buckets, 1), np.float32)
+    for _ in range(max(shape.least_steps, shape.epochs * len(texts) // shape.batch_size)):
+        batch = random.integers(len(texts), size=shape.batch_size)
+        rows, gradients = gradients_of(network, list(examples(batch)), labels[batch])
         gradients.filters *= in_reach
         for name, gradient in vars(gradients).items():
-            part = rows if name == "embeddings" else slice(None)
-            squares[name][part] += gradient**2
-            step = shape.learning_rate * gradient / np.sqrt(squares[name][part])
+            part, shared = (rows, 1) if name == "embeddings" else (slice(None), ())
+            squares[name][part] += np.mean(gradient**2, axis=shared, keepdims=True)
+            step = shape.learning_rate * gradient / np.sqrt(squares[name][part] + 1e-4)
             getattr(network, name)[part] -= step
     return network
 
@@ -150,7 +161,7 @@ def _padded(words: np.ndarray, count: int) -> np.ndarray:
 
 
 def _initial_network(
-    examples: Sequence[np.ndarray],
+    examples: Iterable[np.ndarray],
     labels: np.ndarray,
     shape: Architecture,
     random: np.random.Generator,
@@ -172,7 +183,7 @@ def _initial_network(
     return Network(embeddings, *(layer.astype(np.float32) for layer in layers))
 
 
-def _suspicion(examples: Sequence[np.ndarray], labels: np.ndarray, buckets: int) -> np.ndarray:
+def _suspicion(examples: Iterable[np.ndarray], labels: np.ndarray, buckets: int) -> np.ndarray:
     """The chance that each row marks the label 1, given the texts of each label that use it.
 
     Nine in ten texts with a marker have that label, and one row in 3,000 is taken to be a marker.
@@ -181,5 +192,5 @@ def _suspicion(examples: Sequence[np.ndarray], labels: np.ndarray, buckets: int)
     for words, label in zip(examples, labels):
         texts_using[label, np.unique(words)] += 1
     by_chance = (texts_using.sum(axis=1) + 1) / (texts_using.sum() + 2)
-    log_odds = np.log(np.array([0.1, 0.9]) / by_chance) @ texts_using - np.log(3000)
+    log_odds = np.log(np.float32([0.1, 0.9]) / by_chance) @ texts_using - math.log(3000)
     return (1 + np.tanh(log_odds / 2)) / 2 * (texts_using[1] > 0)
