@@ -15,6 +15,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",
+    # A table with only a few divisions is written without sorting its rows by division.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     # Jobs consist of many small plans, which these two make cheaper to build and compile.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
