@@ -16,6 +16,9 @@ _DEFAULT_HOT_GROUP_ROWS = "50000"
 
 RANGE = "_range"
 
+# Salts are hashed to partitions, so a handful of them would often end up together.
+_MIN_SALTS = 128
+
 
 @dataclass(frozen=True)
 class HotGroups:
@@ -66,7 +69,7 @@ def salted_join(
     """
     if not hot:
         return rows.join(table, list(keys), how)
-    salts = F.when(hot.member, shuffle_partitions(rows.sparkSession)).otherwise(1)
+    salts = F.when(hot.member, max(shuffle_partitions(rows.sparkSession), _MIN_SALTS)).otherwise(1)
     hashable = (rows[name] for name, kind in rows.dtypes if "map<" not in kind)
     salted = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *hashable), salts))
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
