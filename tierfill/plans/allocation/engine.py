@@ -77,14 +77,17 @@ class Allocation:
         self.recipe = recipe
         self.fallback = fallback
         self.keys = list(keys)
+        self._stored_totals: list[DataFrame] = []
 
     @property
     def counted_orders(self) -> DataFrame:
         """Every order once per master row of its customer, with tier and segment."""
         return counted_orders(self.orders, self.master, self.fallback)
 
-    @cached_property
-    def _totals(self) -> list[DataFrame]:
+    def weekly_totals(self) -> list[DataFrame]:
+        """:attr:`customer_weeks` and :attr:`supply_weeks` for one use, without storing them."""
+        if self._stored_totals:
+            return self._stored_totals
         by_customer = self.orders.groupBy(*self.keys, "customer_name", "week").agg(
             F.count("*").alias("own_orders"),
             F.sum("quantity").alias("own_units"),
@@ -95,8 +98,13 @@ class Allocation:
             for column, component in zip(self.recipe.supply_columns, self.recipe.components)
         )
         by_week = self.deliveries.groupBy(*self.keys, "week").agg(*supplies)
-        stores = (partial(materialize, totals) for totals in (by_customer, by_week))
-        return concurrently(self.orders.sparkSession, *stores)
+        return [by_customer, by_week]
+
+    @cached_property
+    def _totals(self) -> list[DataFrame]:
+        stores = (partial(materialize, totals) for totals in self.weekly_totals())
+        self._stored_totals = concurrently(self.orders.sparkSession, *stores)
+        return self._stored_totals
 
     @property
     def customer_weeks(self) -> DataFrame:

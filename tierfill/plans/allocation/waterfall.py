@@ -26,8 +26,8 @@ class Waterfall:
     @cached_property
     def ledger(self) -> DataFrame:
         """Totals by week and tier. Deliveries have no tier; ``ordered`` covers all products."""
-        allocation = self._allocation
-        counted = self._listed_weeks.selectExpr(
+        customer_weeks, supply_weeks = self._allocation.weekly_totals()
+        counted = self._listed(customer_weeks).selectExpr(
             *self._keys,
             "week",
             "priority",
@@ -36,16 +36,14 @@ class Waterfall:
         )
         amounts = [*self._recipe.supply_columns, "demand", "ordered"]
         return materialize(
-            union_all([counted, allocation.supply_weeks])
+            union_all([counted, supply_weeks])
             .fillna(0, amounts)
             .groupBy(*self._keys, "week", "priority")
             .agg(*sums_of(*amounts))
         )
 
-    @property
-    def _listed_weeks(self) -> DataFrame:
-        allocation = self._allocation
-        return with_listings(allocation.customer_weeks, allocation.master, allocation.fallback)
+    def _listed(self, customer_weeks: DataFrame) -> DataFrame:
+        return with_listings(customer_weeks, self._allocation.master, self._allocation.fallback)
 
     @property
     def balance(self) -> DataFrame:
@@ -153,8 +151,9 @@ class Waterfall:
         account = ["customer_name", *tier]
         numbers = tier_weeks.selectExpr(*tier, "week", "week_no AS own_no", "last_no")
         weeks = curves.by_week(*account)
+        customer_weeks, _ = self._allocation.weekly_totals()
         return (
-            join_on(self._listed_weeks, numbers, [*tier, "week"])
+            join_on(self._listed(customer_weeks), numbers, [*tier, "week"])
             .withColumn("units", F.expr("own_units * listings"))
             .withColumns(
                 {
