@@ -10,7 +10,7 @@ import pytest
 
 from tests.comparing import in_order, rows_of
 from tierfill.operators import intervals, queues, running, skew
-from tierfill.operators.fetching import fetch_all
+from tierfill.operators.fetching import in_descending_order
 from tierfill.operators.near_match import nearest_names
 from tierfill.operators.quantiles import exact_quantiles
 
@@ -47,10 +47,12 @@ def test_hot_groups_are_those_above_an_average_partition(skewed, configure):
     assert not skew.find_hot_groups(table, ["key"])
 
 
-def test_fetching_fails_rather_than_cut_a_table_short(spark):
-    assert len(fetch_all(spark.range(3), 3, "ids")) == 3
-    with pytest.raises(ValueError, match="more than 3 ids"):
-        fetch_all(spark.range(4), 3, "ids")
+@pytest.mark.parametrize("count", [0, 6, 7])
+def test_pages_give_every_row_once_and_in_order(spark, monkeypatch, count):
+    monkeypatch.setattr("tierfill.operators.fetching.PAGE_ROWS", 3)
+    table = spark.range(count).selectExpr("id % 2 AS odd", "id")
+    expected = sorted(((number % 2, number) for number in range(count)), reverse=True)
+    assert list(in_descending_order(table, ["odd", "id"])) == expected
 
 
 def test_identical_rows_are_spread_over_ranges(spark):

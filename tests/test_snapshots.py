@@ -14,7 +14,7 @@ from tierfill import Allocation, DropFolder, Tables
 from tierfill.plans.snapshots import history, jobs, loading
 from tierfill.plans.snapshots.publishing import publish, write_snapshot
 from tierfill.sources.archive import ExtractArchive
-from tierfill.sources.extracts import DEMAND, MASTER, SUPPLY
+from tierfill.sources.extracts import DEMAND, KINDS, MASTER, SUPPLY
 
 
 def supply_lines(units):
@@ -77,8 +77,11 @@ def test_a_restored_archive_has_the_same_files_and_lines(spark, tmp_path):
     tables = awkward_tables(4)
     archive = ExtractArchive(Tables(spark, write_tables(tmp_path / "tables", **tables)))
     restored = archive.restore(f"{tmp_path}/restored", lines_per_part=30)
-    usable = [file for file in archive.files if file.usable]
-    assert [file for file in restored.files if file.usable] == usable
+    usable = [file for kind in KINDS for file in archive.newest_first(kind)]
+    assert [file for kind in KINDS for file in restored.newest_first(kind)] == usable
+    for name, kind, is_usable in rows_of(archive.listing, "file_name", "kind", "usable"):
+        file = archive.named(name)
+        assert (kind, is_usable) == (file.kind and file.kind.name, file.usable)
     assert rows_of(restored.lines(usable)) == rows_of(archive.lines(usable))
     parts = sorted((tmp_path / "restored" / MASTER.pattern).glob("part-*"))
     assert len(parts) > 1
@@ -87,6 +90,35 @@ def test_a_restored_archive_has_the_same_files_and_lines(spark, tmp_path):
     assert written == [x["line_text"] for x in tables["extract_lines"] if x["file_id"] == master_id]
 
 
+def test_an_archive_is_paged_through_ties_in_time(spark, tmp_path, monkeypatch, configure):
+    configure("spark.sql.session.timeZone", "+05:45")
+    archive = ExtractArchive(Tables(spark, write_tables(tmp_path, **awkward_tables(4))))
+    in_one_page = list(history.runs_of(archive))
+    monkeypatch.setattr("tierfill.operators.fetching.PAGE_ROWS", 1)
+    assert len(in_one_page) > 1 and list(history.runs_of(archive)) == in_one_page
+
+
+def test_an_archive_of_over_a_million_files_is_picked_from_and_audited(spark, tmp_path):
+    files = 1_000_001
+    spark.range(files).selectExpr(
+        "id AS file_id",
+        "concat('supply_data_', id, '.csv') AS file_name",
+        "timestampadd(SECOND, id DIV 2, TIMESTAMP_NTZ '2026-01-01') AS modified_at",
+        "id < 1000000 AS finished",
+        f"'{SUPPLY.header}' AS header_line",
+    ).write.parquet(f"{tmp_path}/listing")
+    lines = [{"file_id": 999_999, "line_id": 1, "line_text": "w,1/2/26,P,7"}]
+    folder = write_tables(tmp_path / "tables", extract_lines=lines)
+    archive = ExtractArchive(Tables(spark, folder, {"extract_files": f"{tmp_path}/listing"}))
+
+    picks = loading.newest_files_with_sizes(archive).drop("modified_at")
+    assert rows_of(picks) == [("supply", "supply_data_999999.csv", files - 1, 1)]
+    assert not archive.named("supply_data_1000000.csv").usable
+    assert rows_of(archive.records(SUPPLY), "quantity") == [(7,)]
+    audit = loading.audit(archive, f"{tmp_path}/malformed")
+    assert rows_of(audit.selectExpr("count(*)", "sum(good_lines)")) == [(files, 1)]
+
+
 def test_published_snapshots_allocate_like_the_tables(spark, make, tmp_path):
     name = ' Zoë "Q", Inc. '
     orders = [order("a", 6, name), order("b", 6, name), order("bad", -1)]

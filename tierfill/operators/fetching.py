@@ -1,11 +1,26 @@
-"""Bringing a small table out of Spark, behind a check of its size."""
+"""Walking through a table outside Spark, a bounded number of rows at a time."""
+
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
+
+PAGE_ROWS = 10_000
+
 
+def in_descending_order(table: DataFrame, key: Sequence[str]) -> Iterator[Row]:
+    """The rows of ``table`` by a ``key`` that is unique and never null, greatest first.
 
-def fetch_all(table: DataFrame, at_most: int, what: str) -> list[Row]:
-    """All rows of ``table``. More than ``at_most`` is an error, so none is ever dropped."""
-    rows = table.take(at_most + 1)
-    if len(rows) > at_most:
-        raise ValueError(f"There are more than {at_most} {what}")
-    return rows
+    Each page is a top-k query below the last key seen, and runs only when its rows are asked for.
+    """
+    rest = table
+    while True:
+        page = rest.orderBy(*map(F.desc, key)).take(PAGE_ROWS)
+        yield from page
+        if len(page) < PAGE_ROWS:
+            return
+        # As text, a timestamp without a zone is not shifted by the zone of this machine.
+        last = (
+            F.lit(str(page[-1][name])).cast(table.schema[name].dataType).alias(name) for name in key
+        )
+        rest = table.where(F.struct(*key) < F.struct(*last))

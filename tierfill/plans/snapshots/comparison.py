@@ -1,7 +1,5 @@
 """How orders and deliveries move from one snapshot to the next."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -44,26 +42,28 @@ def order_differences(rows: DataFrame, new_file: str | None) -> DataFrame:
     )
 
 
-def order_slips(rows: DataFrame, file_order: Sequence[str]) -> DataFrame:
-    """Follow each order through the snapshots, counting moves to a later and an earlier week."""
-    names = F.lit(list(file_order)).cast("array<string>")
-    file_no = F.array_position(names, F.col("file_name")).cast("int")
+def order_slips(rows: DataFrame, listing: DataFrame) -> DataFrame:
+    """Follow each order through the snapshots, counting moves to a later and an earlier week.
+
+    Snapshots follow each other by their ``modified_at`` in ``listing``, and then by name.
+    """
     appearances = (
         rows.dropna(subset=[*ORDER_KEY, "week"])
-        .groupBy(*ORDER_KEY, file_no.alias("file_no"))
+        .join(listing.select("file_name", "modified_at"), "file_name")
+        .groupBy(*ORDER_KEY, F.struct("modified_at", "file_name").alias("file"))
         .agg(F.min("week").alias("week"))
     )
     # An order appears at most once per file now, which bounds this window.
-    week_before = F.lag("week").over(Window.partitionBy(*ORDER_KEY).orderBy("file_no"))
+    week_before = F.lag("week").over(Window.partitionBy(*ORDER_KEY).orderBy("file"))
     return (
         appearances.withColumn("week_before", week_before)
         .groupBy(*ORDER_KEY)
         .agg(
             F.count("*").alias("snapshot_count"),
-            F.element_at(names, F.min("file_no")).alias("first_file"),
-            F.element_at(names, F.max("file_no")).alias("last_file"),
-            F.min_by("week", "file_no").alias("first_week"),
-            F.max_by("week", "file_no").alias("last_week"),
+            F.min("file")["file_name"].alias("first_file"),
+            F.max("file")["file_name"].alias("last_file"),
+            F.min_by("week", "file").alias("first_week"),
+            F.max_by("week", "file").alias("last_week"),
             F.expr("count_if(week > week_before) AS slips"),
             F.expr("count_if(week < week_before) AS pull_ins"),
         )

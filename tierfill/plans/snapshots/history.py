@@ -1,7 +1,8 @@
 """One allocation run for every demand snapshot, and what changes from run to run."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from functools import partial
+from itertools import islice
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,14 +31,16 @@ class Run(NamedTuple):
     supply: ExtractFile
 
 
-def runs_of(source: ExtractSource) -> list[Run]:
-    """All runs, oldest first. A demand snapshot older than every supply snapshot has none."""
-    runs = []
-    for demand in source.usable(DEMAND):
-        known = [file for file in source.usable(SUPPLY) if file.modified_at <= demand.modified_at]
-        if known:
-            runs.append(Run(demand, known[-1]))
-    return runs
+def runs_of(source: ExtractSource) -> Iterator[Run]:
+    """All runs, newest first. A demand snapshot older than every supply snapshot has none."""
+    supplies = source.newest_first(SUPPLY)
+    supply = next(supplies, None)
+    for demand in source.newest_first(DEMAND):
+        while supply and supply.modified_at > demand.modified_at:
+            supply = next(supplies, None)
+        if supply is None:
+            return
+        yield Run(demand, supply)
 
 
 def allocate_runs(
@@ -56,7 +59,7 @@ def allocate_runs(
         .agg(F.sum("quantity").alias("quantity"))
         .join(_run_files(source.spark, runs), "supply_file")
     )
-    master = source.records(MASTER, source.usable(MASTER))
+    master = source.records(MASTER, list(source.newest_first(MASTER)))
     inputs = (orders.withColumnRenamed("file_name", "demand_file"), deliveries, master)
     parsed = concurrently(source.spark, *(partial(materialize, table) for table in inputs))
     return Allocation(*parsed, recipe, fallback, keys=["demand_file"])
@@ -77,18 +80,21 @@ def backfill(
     were being solved together.
     """
     history = DividedTable(source.spark, path, "demand_file")
-    runs = {run.demand.name: run for run in runs_of(source)}
-    inputs = {name: identities([*run, *source.usable(MASTER)]) for name, run in runs.items()}
-    pending = [name for name in runs if name in redo or history.notes(name) != inputs[name]]
-    for start in range(0, len(pending), runs_per_job):
-        names = pending[start : start + runs_per_job]
-        batch = [runs[name] for name in names]
+    master = list(source.newest_first(MASTER))
+    pending = (
+        run
+        for run in runs_of(source)
+        if run.demand.name in redo or history.notes(run.demand.name) != identities([*run, *master])
+    )
+    while batch := list(islice(pending, runs_per_job)):
+        inputs = {run.demand.name: identities([*run, *master]) for run in batch}
+        names = list(inputs)
         supply_files = F.map_from_arrays(F.lit(names), F.lit([run.supply.name for run in batch]))
         with scratch_scope(source.spark):
             report = allocate_runs(source, batch, recipe, fallback).report()
             report = report.withColumn("supply_file", supply_files[F.col("demand_file")])
             history.replace(report, names, inputs)
-    return history.read(HISTORY, runs)
+    return history.read(HISTORY, (run.demand.name for run in runs_of(source)))
 
 
 def run_totals(history: DataFrame) -> DataFrame:
@@ -103,8 +109,8 @@ def run_totals(history: DataFrame) -> DataFrame:
 
 def churn(source: ExtractSource) -> DataFrame:
     """Each customer's demand and units in the last two runs. A missing run counts as empty."""
-    runs = runs_of(source)[-2:]
-    is_new = F.col("demand_file").isin([run.demand.name for run in runs[-1:]])
+    runs = list(islice(runs_of(source), 2))
+    is_new = F.col("demand_file").isin([run.demand.name for run in runs[:1]])
     return customer_gains(allocate_runs(source, runs).pools, is_new)
 
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from functools import partial
+from itertools import islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,56 +20,48 @@ from tierfill.sources.extracts import (
     ExtractKind,
     ExtractSource,
 )
-from tierfill.sources.schemas import FLAG, LONG, MOMENT, TEXT, schema_of
+from tierfill.sources.schemas import LONG, MOMENT, TEXT, schema_of
 from tierfill.sources.scratch import materialize
 from tierfill.sources.sinks import write_table
 from tierfill.sources.tables import from_records
 
 _PICKS = schema_of(kind=TEXT, file_name=TEXT, modified_at=MOMENT, candidates=LONG)
-_LISTING = schema_of(file_name=TEXT, kind=TEXT, usable=FLAG)
 
 
 def newest_files(source: ExtractSource) -> DataFrame:
     """The newest usable file of each kind that has one, and how many ``candidates`` it beat."""
     picks = (
         {
-            "kind": kind.name,
-            "file_name": source.latest(kind).name,
-            "modified_at": source.latest(kind).modified_at,
-            "candidates": len(source.usable(kind)),
+            "kind": file.kind.name,
+            "file_name": file.name,
+            "modified_at": file.modified_at,
+            "candidates": source.count(file.kind),
         }
-        for kind in KINDS
-        if source.usable(kind)
+        for file in _newest(source)
     )
     return from_records(source.spark, picks, _PICKS)
 
 
 def newest_files_with_sizes(source: ExtractSource) -> DataFrame:
     """:func:`newest_files` with the ``line_count`` of each, whatever those lines hold."""
-    files = [source.latest(kind) for kind in KINDS if source.usable(kind)]
-    counts = source.lines(files).groupBy("file_name").count()
+    counts = source.lines(_newest(source)).groupBy("file_name").count()
     picks = newest_files(source).join(counts, "file_name", "left")
     return picks.selectExpr(*_PICKS.names, "coalesce(count, 0) AS line_count")
 
 
 def audit(source: ExtractSource, quarantine_path: str) -> DataFrame:
     """Account for every file and line, and store the malformed lines at ``quarantine_path``."""
-    listing = (
-        {"file_name": file.name, "kind": file.kind and file.kind.name, "usable": file.usable}
-        for file in source.files
-    )
     verdicts = (
         F.count_if(F.col("verdict") == verdict).alias(f"{verdict}_lines")
         for verdict in (BLANK, GOOD, MALFORMED)
     )
-    by_file = source.judged_lines(source.files).groupBy("file_name")
-    usable = [file for file in source.files if file.usable]
+    by_file = source.judged_lines().groupBy("file_name")
     counts, _ = concurrently(
         source.spark,
         lambda: materialize(by_file.agg(F.count("*").alias("line_count"), *verdicts)),
-        lambda: write_table(source.malformed_lines(usable), quarantine_path),
+        lambda: write_table(source.malformed_lines(), quarantine_path),
     )
-    return from_records(source.spark, listing, _LISTING).join(counts, "file_name", "left").fillna(0)
+    return source.listing.drop("modified_at").join(counts, "file_name", "left").fillna(0)
 
 
 def load_snapshots(
@@ -89,9 +82,8 @@ def load_snapshots(
     def typed(batch: Sequence[ExtractFile]) -> DataFrame:
         return source.records(kind, batch).withColumn("delivery_date", parse_date("delivery_date"))
 
-    files = source.usable(kind) if files is None else files
-    for start in range(0, len(files), files_per_job):
-        batch = files[start : start + files_per_job]
+    waiting = source.newest_first(kind) if files is None else iter(files)
+    while batch := list(islice(waiting, files_per_job)):
         names = [file.name for file in batch]
         concurrently(
             source.spark,
@@ -100,3 +92,7 @@ def load_snapshots(
         )
     columns = {field.name: field.dataType for field in kind.schema} | {"delivery_date": DateType()}
     return table.read(schema_of(file_name=TEXT, **columns))
+
+
+def _newest(source: ExtractSource) -> list[ExtractFile]:
+    return [source.latest(kind) for kind in KINDS if source.count(kind)]

@@ -4,6 +4,8 @@ Jobs that stand in for the nightly file run restore the archive to real files fi
 and audits read the archive in place. Either source works with any of the underlying functions.
 """
 
+from itertools import islice
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tierfill.plans.snapshots import comparison, history, jobs, loading
@@ -67,22 +69,21 @@ def allocation_churn(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the orders that differ between the two newest demand snapshots."""
     archive = _archive(spark, data_dir)
-    files = archive.usable(DEMAND)[-2:]
-    new_file = files[-1].name if files else None
+    files = list(islice(archive.newest_first(DEMAND), 2))
+    new_file = files[0].name if files else None
     return comparison.order_differences(archive.records(DEMAND, files), new_file)
 
 
 def order_slip_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count how often each order was pushed out or pulled in across all demand snapshots."""
     archive = _archive(spark, data_dir)
-    files = archive.usable(DEMAND)
-    return comparison.order_slips(archive.records(DEMAND, files), [file.name for file in files])
+    return comparison.order_slips(archive.records(DEMAND), archive.listing)
 
 
 def supply_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show where each supply snapshot added, withdrew or delayed deliveries."""
     archive = _archive(spark, data_dir)
-    return comparison.delivery_revisions(archive.records(SUPPLY, archive.usable(SUPPLY)))
+    return comparison.delivery_revisions(archive.records(SUPPLY))
 
 
 def _archive(spark: SparkSession, data_dir: str) -> ExtractArchive:

@@ -60,7 +60,7 @@ class DividedTable:
         folder = current(self._folder)
         names = current_names(folder)
         if values is not None:
-            names &= set(map(self._division, values))
+            names.intersection_update(map(self._division, values))
         if not names:
             return from_records(self.spark, [], schema)
         root, in_place = folder.literal, set(folder.names())

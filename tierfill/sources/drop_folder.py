@@ -1,14 +1,15 @@
 """Extracts as real files in a folder."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import datetime
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierfill.functions.csv_lines import without_carriage_return
 from tierfill.operators.joins import union_all
-from tierfill.sources.extracts import LINES, ExtractFile, ExtractSource
+from tierfill.sources.extracts import LINES, LISTING, ExtractFile, ExtractKind, ExtractSource
 from tierfill.sources.location import FINISHED_MARKER, Location
 from tierfill.sources.sinks import current, current_names
 from tierfill.sources.tables import from_records
@@ -30,6 +31,45 @@ class DropFolder(ExtractSource):
         self.path = path
         self._folder = Location(spark, path)
 
+    @cached_property
+    def files(self) -> list[ExtractFile]:
+        """Every entry, usable or not, oldest first; the name breaks ties."""
+        names = current_names(self._folder)
+        files = (self._describe(name, f"{name}{WRITING_SUFFIX}" in names) for name in names)
+        return sorted(files, key=lambda file: (file.modified_at, file.name))
+
+    @property
+    def listing(self) -> DataFrame:
+        entries = (
+            {
+                "file_name": file.name,
+                "kind": file.kind and file.kind.name,
+                "usable": file.usable,
+                "modified_at": file.modified_at,
+            }
+            for file in self.files
+        )
+        return from_records(self.spark, entries, LISTING)
+
+    def named(self, name: str) -> ExtractFile:
+        for file in self.files:
+            if file.name == name:
+                return file
+        raise FileNotFoundError(f"There is no extract called {name}")
+
+    def usable(self, kind: ExtractKind) -> list[ExtractFile]:
+        """The usable files of ``kind``, oldest first."""
+        return [file for file in self.files if file.kind is kind and file.usable]
+
+    def newest_first(self, kind: ExtractKind) -> Iterator[ExtractFile]:
+        return reversed(self.usable(kind))
+
+    def count(self, kind: ExtractKind) -> int:
+        return len(self.usable(kind))
+
+    def all_lines(self, kind: ExtractKind | None = None) -> DataFrame:
+        return self.lines(self.files if kind is None else self.usable(kind))
+
     def lines(self, files: Sequence[ExtractFile]) -> DataFrame:
         # A text scan has no line numbers. The first split of each part holds one true header;
         # any more lines like it in there are repeats, and are put back.
@@ -61,10 +101,6 @@ class DropFolder(ExtractSource):
             (in_first_split & (line == file.heading)).alias("like_header"),
         )
 
-    def _list(self) -> list[ExtractFile]:
-        names = current_names(self._folder)
-        return [self._describe(name, f"{name}{WRITING_SUFFIX}" in names) for name in names]
-
     def _describe(self, name: str, being_written: bool) -> ExtractFile:
         entry = current(self._folder / name)
         if not entry.is_folder():

@@ -1,21 +1,21 @@
 """CSV extracts: which files count, which is newest, and which of their lines load."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from fnmatch import fnmatchcase
-from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tierfill.functions.csv_lines import is_record, split_fields, typed_fields
 from tierfill.sources import schemas
-from tierfill.sources.schemas import LONG, TEXT, schema_of
+from tierfill.sources.schemas import FLAG, LONG, MOMENT, TEXT, schema_of
 
 LINES = schema_of(file_name=TEXT, line_text=TEXT)
+LISTING = schema_of(file_name=TEXT, kind=TEXT, usable=FLAG, modified_at=MOMENT)
 
 BLANK, GOOD, MALFORMED = "blank", "good", "malformed"
 
@@ -33,6 +33,10 @@ class ExtractKind:
         """The name of this kind's extract taken at ``stamp``."""
         return self.pattern.replace("*", stamp)
 
+    def names(self, file_name: Column) -> Column:
+        """Whether ``file_name`` announces this kind."""
+        return file_name.like(self.pattern.replace("_", r"\_").replace("*", "%"))
+
 
 # The file names and headers under which the ERP system exchanges extracts.
 SUPPLY = ExtractKind(
@@ -105,62 +109,76 @@ class ExtractSource(ABC):
     def __init__(self, spark: SparkSession):
         self.spark = spark
 
+    @property
     @abstractmethod
-    def _list(self) -> list[ExtractFile]:
-        """Every entry, usable or not."""
+    def listing(self) -> DataFrame:
+        """``file_name``, ``kind``, ``usable`` and ``modified_at`` of every entry."""
 
     @abstractmethod
-    def lines(self, files: Sequence[ExtractFile]) -> DataFrame:
-        """``file_name`` and ``line_text``, less its line end, of each line after the headers."""
-
-    @cached_property
-    def files(self) -> list[ExtractFile]:
-        """Every entry, oldest first; the name breaks ties."""
-        return sorted(self._list(), key=lambda file: (file.modified_at, file.name))
-
     def named(self, name: str) -> ExtractFile:
         """The entry called ``name``."""
-        for file in self.files:
-            if file.name == name:
-                return file
-        raise FileNotFoundError(f"There is no extract called {name}")
 
-    def usable(self, kind: ExtractKind) -> list[ExtractFile]:
-        """The usable files of ``kind``, oldest first."""
-        return [file for file in self.files if file.kind is kind and file.usable]
+    @abstractmethod
+    def newest_first(self, kind: ExtractKind) -> Iterator[ExtractFile]:
+        """The usable files of ``kind`` by the time they were written; the name breaks ties."""
+
+    @abstractmethod
+    def count(self, kind: ExtractKind) -> int:
+        """The number of usable files of ``kind``."""
+
+    @abstractmethod
+    def lines(self, files: Sequence[ExtractFile]) -> DataFrame:
+        """``file_name`` and ``line_text``, less its line end, of each line after the headers."""
+
+    @abstractmethod
+    def all_lines(self, kind: ExtractKind | None = None) -> DataFrame:
+        """The :meth:`lines` of all usable files of ``kind``, or else of every entry."""
 
     def latest(self, kind: ExtractKind) -> ExtractFile:
         """The usable file of ``kind`` that was written last, whatever stamp its name has."""
-        candidates = self.usable(kind)
-        if not candidates:
-            raise FileNotFoundError(f"No usable extract matches {kind.pattern}")
-        return candidates[-1]
-
-    def records(self, kind: ExtractKind, files: Sequence[ExtractFile]) -> DataFrame:
-        """``file_name`` and the typed fields of every good line of ``files``."""
-        refused = [file.name for file in files if file.kind is not kind or not file.usable]
+        for file in self.newest_first(kind):
+            return file
+        raise FileNotFoundError(f"No usable extract matches {kind.pattern}")
+
+    def records(self, kind: ExtractKind, files: Sequence[ExtractFile] | None = None) -> DataFrame:
+        """``file_name`` and the typed fields of every good line of ``files``, or of all usable."""
+        refused = [file.name for file in files or () if file.kind is not kind or not file.usable]
         if refused:
             raise ValueError(f"Not finished {kind.pattern} files headed {kind.header}: {refused}")
         line = F.col("line_text")
-        good = self._record_candidates(files).where(is_record(line, kind.schema))
+        lines = self.all_lines(kind) if files is None else self._record_candidates(files)
+        good = lines.where(is_record(line, kind.schema))
         # Behind a generator the line is split once, and not again for each filter on a field.
         split = good.select("file_name", F.explode(F.array(split_fields(line))).alias("fields"))
         return split.select("file_name", *typed_fields(F.col("fields"), kind.schema))
 
-    def judged_lines(self, files: Sequence[ExtractFile]) -> DataFrame:
-        """:meth:`lines` with a ``verdict``: blank, good or malformed, or null in unusable files."""
-        line = F.col("line_text")
-        verdicts = []
-        for kind in KINDS:
-            names = [file.name for file in files if file.kind is kind and file.usable]
-            verdict = F.when(line == "", BLANK).when(is_record(line, kind.schema), GOOD)
-            verdicts.append(F.when(F.col("file_name").isin(names), verdict.otherwise(MALFORMED)))
-        return self.lines(files).withColumn("verdict", F.coalesce(*verdicts))
-
-    def malformed_lines(self, files: Sequence[ExtractFile]) -> DataFrame:
-        """The lines of usable ``files`` that are neither blank nor good."""
+    def judged_lines(self, files: Sequence[ExtractFile] | None = None) -> DataFrame:
+        """The lines of ``files``, or of every entry, with a ``verdict``.
+
+        That is blank, good or malformed, or null in unusable files.
+        """
+        if files is None:
+            kinds = self.listing.where("usable").select("file_name", "kind")
+            lines = self.all_lines().join(kinds, "file_name", "left")
+        else:
+            names = {kind.name: [] for kind in KINDS}
+            for file in files:
+                if file.usable:
+                    names[file.kind.name].append(file.name)
+            kinds = (F.when(F.col("file_name").isin(own), kind) for kind, own in names.items())
+            lines = self.lines(files).withColumn("kind", F.coalesce(*kinds))
+        verdicts = (F.when(F.col("kind") == kind.name, _verdict(kind)) for kind in KINDS)
+        return lines.select(*LINES.names, F.coalesce(*verdicts).alias("verdict"))
+
+    def malformed_lines(self, files: Sequence[ExtractFile] | None = None) -> DataFrame:
+        """The lines of usable ``files``, by default all, that are neither blank nor good."""
         return self.judged_lines(files).where(F.col("verdict") == MALFORMED).drop("verdict")
 
     def _record_candidates(self, files: Sequence[ExtractFile]) -> DataFrame:
         """:meth:`lines`, with or without the headers, since a header is never a good line."""
         return self.lines(files)
+
+
+def _verdict(kind: ExtractKind) -> Column:
+    line = F.col("line_text")
+    return F.when(line == "", BLANK).when(is_record(line, kind.schema), GOOD).otherwise(MALFORMED)

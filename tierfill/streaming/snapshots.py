@@ -36,7 +36,7 @@ def snapshot_allocation(
 
     def reallocate() -> None:
         source = DropFolder(spark, drop_folder)
-        complete = all(source.usable(kind) for kind in KINDS)
+        complete = all(source.count(kind) for kind in KINDS)
         if complete and picked_files(source) != current(report).notes():
             with scratch_scope(spark):
                 allocate_latest(source, folder, recipe, fallback)
