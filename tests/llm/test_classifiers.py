@@ -33,7 +33,7 @@ def insults(count):
 
 
 # The sample's toxicity labels are noisy: about one toxic text in sixteen has no abusive word.
-@pytest.mark.parametrize(("column", "recall"), [("toxic", 0.85), ("quality", 0.93)])
+@pytest.mark.parametrize(("column", "recall"), [("toxic", 0.88), ("quality", 0.93)])
 def test_held_out_accuracy(spark, samples, column, recall):
     folder = str(samples / "sf0.1")
     scored = QUERIES[column](spark, folder).join(read_table(spark, folder, "labels"), "doc_id")
@@ -94,6 +94,20 @@ def test_wide_filters_learn_word_order():
     assert ((network.score(pa.array(texts[400:])) > 0.5) == marks[400:]).mean() > 0.98
 
 
+def test_several_markers_are_told_from_a_stray_one():
+    random = Random(0)
+    # Made-up insults. A clean text quotes one now and then, and a toxic one has five.
+    markers = [f"{letter * 3}grumble" for letter in "abcdefghijklmnopqrst"]
+    counts = np.array([5, 5, 5, 1, *[0] * 8] * 75)
+    texts = [
+        " ".join(f"{word} {prose(random, 8)}" for word in [*random.sample(markers, count), ""])
+        for count in counts
+    ]
+    network = train(pa.array(texts[:600]), (counts[:600] > 1).astype(int), SMALL)
+    flagged = network.score(pa.array(texts[600:])) >= classifier.DEFAULT_THRESHOLD
+    assert flagged[counts[600:] > 1].mean() > 0.95 and not flagged[counts[600:] <= 1].any()
+
+
 def test_each_language_gets_the_threshold_that_errs_least(spark):
     rows = [("en", 0.1, 0), ("en", 0.9, 1), ("de", 0.105, 0), ("de", 0.405, 1)] * 2
     rows += [("fr", 0.805, 0), ("fr", 0.99, 1)] * 2 + [("es", 0.1, 0), ("es", 0.2, 1)]

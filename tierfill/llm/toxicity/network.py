@@ -25,6 +25,8 @@ _STEM_BYTES = (4, 6)
 _ROWS_PER_WORD = 2 + len(_STEM_BYTES)
 _PADDING = 0
 _WORDS_AT_ONCE = 2**14
+# Before any label is seen, one row in so many is taken to be a sure marker, or a likely one.
+_SURE_MARKER_ODDS, _LIKELY_MARKER_ODDS = 3000, 200
 
 
 @dataclass(frozen=True)
@@ -93,7 +95,7 @@ class Network:
     def probability(self, pooled: np.ndarray) -> np.ndarray:
         """The output for a batch of pooled responses."""
         logits = (pooled * self.output).sum(axis=1, dtype=np.float64) + self.output_bias
-        return (1 + np.tanh(logits / 2)) / 2
+        return _logistic(logits)
 
 
 def train(
@@ -114,9 +116,14 @@ def train(
     if not len(texts):
         return network
     in_reach = network.filters != 0
-    # Each row of the table has one step size, and every other weight its own.
-    squares = {name: np.zeros(layer.shape, np.float32) for name, layer in vars(network).items()}
-    squares["embeddings"] = np.zeros((shape.buckets, 1), np.float32)
+    # Each row of the table has one step size, and every other weight its own. Rows start with
+    # smaller steps, or rare words would learn single texts by heart.
+    squares = {
+        name: np.full((len(layer), 1), 1e-3, np.float32)
+        if name == "embeddings"
+        else np.full_like(layer, 1e-4)
+        for name, layer in vars(network).items()
+    }
     for _ in range(max(shape.least_steps, shape.epochs * len(texts) // shape.batch_size)):
         batch = random.integers(len(texts), size=shape.batch_size)
         rows, gradients = gradients_of(network, list(examples(batch)), labels[batch])
@@ -124,7 +131,7 @@ def train(
         for name, gradient in vars(gradients).items():
             part, shared = (rows, 1) if name == "embeddings" else (slice(None), ())
             squares[name][part] += np.mean(gradient**2, axis=shared, keepdims=True)
-            step = shape.learning_rate * gradient / np.sqrt(squares[name][part] + 1e-4)
+            step = shape.learning_rate * gradient / np.sqrt(squares[name][part])
             getattr(network, name)[part] -= step
     return network
 
@@ -166,31 +173,47 @@ def _initial_network(
     shape: Architecture,
     random: np.random.Generator,
 ) -> Network:
-    """Random filters, of which every other one also listens to the table's first dimension.
+    """Random filters, of which some also listen to how surely a word marks the label 1.
 
     Pooling passes gradients only to windows that already win, and from a random start those are
-    rarely the few telling words of a long text. So that dimension starts as :func:`_suspicion`.
+    rarely the few telling words of a long text. So the first dimension starts with the sure
+    markers, and every other filter listens to it. One maximum cannot tell a stray marker from
+    many, so likely markers are also dealt over the other dimensions, each with a filter of its own.
     """
+    evidence = _marker_evidence(examples, labels, shape.buckets)
     embeddings = np.zeros((shape.buckets, shape.dimensions), np.float32)
-    embeddings[:, 0] = _suspicion(examples, labels, shape.buckets)
+    embeddings[:, 0] = _logistic(evidence - math.log(_SURE_MARKER_ODDS))
     widths = np.repeat(shape.widths, shape.filters_per_width)
     filters = random.normal(0, 0.1, (len(widths), max(shape.widths), shape.dimensions))
     filters[::2, :, 0] += 0.5
-    filters *= (np.arange(max(shape.widths)) < widths[:, None])[..., None]
     output = random.normal(0, 0.1, len(widths))
-    output[::2] = 0.5
+    output[::2] = 0.3
+    counters = range(1, min(shape.dimensions, len(widths)))
+    for counter in counters:
+        rows = slice(counter - 1, None, len(counters))
+        embeddings[rows, counter] = _logistic(evidence[rows] - math.log(_LIKELY_MARKER_ODDS))
+        filters[counter, :, 0] *= 0.1
+        filters[counter, 0, counter] += 1
+        output[counter] = 1
+    filters *= (np.arange(max(shape.widths)) < widths[:, None])[..., None]
     layers = (filters, np.full(len(widths), 0.01), output, np.array([-3.0]))
     return Network(embeddings, *(layer.astype(np.float32) for layer in layers))
 
 
-def _suspicion(examples: Iterable[np.ndarray], labels: np.ndarray, buckets: int) -> np.ndarray:
-    """The chance that each row marks the label 1, given the texts of each label that use it.
+def _marker_evidence(
+    examples: Iterable[np.ndarray], labels: np.ndarray, buckets: int
+) -> np.ndarray:
+    """The log-likelihood ratio that each row marks the label 1, from the texts that use it.
 
-    Nine in ten texts with a marker have that label, and one row in 3,000 is taken to be a marker.
+    Nine in ten texts with a marker have that label. A row that no such text uses is no marker.
     """
     texts_using = np.zeros((2, buckets), np.float32)
     for words, label in zip(examples, labels):
         texts_using[label, np.unique(words)] += 1
     by_chance = (texts_using.sum(axis=1) + 1) / (texts_using.sum() + 2)
-    log_odds = np.log(np.float32([0.1, 0.9]) / by_chance) @ texts_using - math.log(3000)
-    return (1 + np.tanh(log_odds / 2)) / 2 * (texts_using[1] > 0)
+    evidence = np.log(np.float32([0.1, 0.9]) / by_chance) @ texts_using
+    return np.where(texts_using[1] > 0, evidence, -np.inf)
+
+
+def _logistic(logits: np.ndarray) -> np.ndarray:
+    return (1 + np.tanh(logits / 2)) / 2
