@@ -9,7 +9,9 @@ from tests.comparing import assert_matches_statement
 from tierfill.llm import queries, steps
 
 
-@pytest.mark.parametrize("name", ["exact_copies", "pages_without_boilerplate"])
+@pytest.mark.parametrize(
+    "name", ["exact_copies", "pages_without_boilerplate", "phrase_collocations"]
+)
 def test_sample_tables(spark, samples, name):
     database = duckdb.connect()
     database.read_parquet(str(samples / "sf0.01/documents.parquet")).create_view("documents")

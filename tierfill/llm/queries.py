@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierfill.llm import sharding
+from tierfill.llm.collocations.mining import mine_collocations
 from tierfill.llm.corpus import doc_id, text, text_bytes
 from tierfill.llm.decontamination import flag_contaminated
 from tierfill.llm.exact_dedup import exact_duplicates, without_whitespace
@@ -121,6 +122,11 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     return scored.select(*_prediction(QUALITY_THRESHOLD))
 
 
+def phrase_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each language's 2000 strongest phrases of 2 to 5 words among those that occur 100 times."""
+    return mine_collocations(read_table(spark, sf_dir))
+
+
 def _prediction(threshold: float) -> list[Column | str]:
     predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
     return ["doc_id", held_out(), "score", predicted]
