@@ -12,8 +12,8 @@ from xxhash import xxh64_intdigest
 
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.texts import documents, odd_rows, table
+from tierfill.llm.components import component_roots
 from tierfill.llm.queries import near_copies
-from tierfill.llm.simhash.components import component_roots
 from tierfill.llm.simhash.dedup import drop_near_duplicates, near_duplicates
 from tierfill.llm.simhash.trie import close_pairs, near_links
 

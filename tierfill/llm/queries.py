@@ -7,6 +7,7 @@ from tierfill.llm import sharding
 from tierfill.llm.collocations.mining import mine_collocations
 from tierfill.llm.corpus import doc_id, text, text_bytes
 from tierfill.llm.decontamination import flag_contaminated
+from tierfill.llm.embeddings.dedup import near_duplicate_vectors
 from tierfill.llm.exact_dedup import exact_duplicates, without_whitespace
 from tierfill.llm.labels import held_out
 from tierfill.llm.line_dedup import remove_boilerplate
@@ -122,6 +123,11 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     return scored.select(*_prediction(QUALITY_THRESHOLD))
 
 
+def near_copy_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each embedding's links to those of its label at a cosine of 0.93, and its group."""
+    return near_duplicate_vectors(read_table(spark, sf_dir, "embeddings"))
+
+
 def phrase_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each language's 2000 strongest phrases of 2 to 5 words among those that occur 100 times."""
     return mine_collocations(read_table(spark, sf_dir))

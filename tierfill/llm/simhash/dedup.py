@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tierfill.llm.components import component_roots
 from tierfill.llm.corpus import beside, document_key, id_order, text_bytes, unpacked, without
-from tierfill.llm.simhash.components import component_roots
 from tierfill.llm.simhash.fingerprints import simhash
 from tierfill.llm.simhash.trie import near_links
 from tierfill.llm.steps import shuffled_join, stored

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierfill.llm.simhash.components import spanning_links
+from tierfill.llm.components import spanning_links
 from tierfill.llm.steps import stored
 from tierfill.operators.joins import union_all
 from tierfill.session import shuffle_partitions
