@@ -68,6 +68,13 @@ def drop_file(folder: Path, kind: ExtractKind, stamp: str, *lines: str, hour: in
     return path
 
 
+def spoil_unnoticed(path: Path) -> None:
+    """Fill a file with junk but keep its size and time, so that only opening it would tell."""
+    before = path.stat()
+    path.write_bytes(b"?" * before.st_size)
+    os.utime(path, ns=(before.st_atime_ns, before.st_mtime_ns))
+
+
 class Builder:
     """Turns lists of rows into typed DataFrames."""
 

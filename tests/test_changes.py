@@ -80,7 +80,7 @@ def test_a_version_counts_only_once_it_is_committed(spark, make, tmp_path):
     table = VersionedTable(spark, str(tmp_path), old.schema)
     assert not table.exists() and table.read().isEmpty()
     table.write(old)
-    new.write.parquet(f"{tmp_path}/version=0000000002")
+    new.write.parquet(f"{tmp_path}/rows/v0000000002-stopped")
     assert rows_of(table.read()) == [(1,)]
     assert rows_of(table.write(new)) == [(2,)]
 

@@ -10,6 +10,7 @@ from tests.comparing import rows_of
 from tierfill.catalog import QUERIES
 from tierfill.cli import main
 from tierfill.plans.allocation.jobs import REPORT_FILE
+from tierfill.sources.commits import read_committed
 
 RULES = "--components P Q --product Box --fallback-priority 0 --fallback-segment Trial".split()
 
@@ -47,8 +48,10 @@ def test_tables_and_their_published_extracts_give_the_same_allocation(spark, tab
         run("watch", *drop_folder, *RULES),
         run("executive-pack", *drop_folder, *RULES) + "/executive_pack",
     ]
+    main(["allocate", "--fixed-names", *tables, *RULES, "--output", f"{tmp_path}/plain"])
     reports = [
-        *(spark.read.csv(f"{folder}/{REPORT_FILE}", header=True) for folder in report_folders),
+        *(read_committed(spark, folder, REPORT_FILE) for folder in report_folders),
+        spark.read.csv(f"{tmp_path}/plain/{REPORT_FILE}", header=True),
         spark.read.parquet(run("allocate-sites", *tables, *RULES, "--site", "N") + "/report"),
     ]
     for report in reports:
@@ -71,7 +74,23 @@ def test_tables_and_their_published_extracts_give_the_same_allocation(spark, tab
 )
 def test_commands_store_their_tables(spark, tables, tmp_path, command, table, column, expected):
     main([*command.split(), *tables, "--output", str(tmp_path)])
-    assert rows_of(spark.read.parquet(f"{tmp_path}/{table}"), column) == list(zip(expected))
+    stored = spark.read.parquet(f"{tmp_path}/{table}", recursiveFileLookup=True)
+    assert rows_of(stored, column) == list(zip(expected))
+
+
+def test_a_retired_snapshot_is_published_again(spark, tables, tmp_path, capsys):
+    drop, archive = f"{tmp_path}/drop", f"{tmp_path}/archive"
+    name = "demand_data_20251229_000000.csv"
+    main(["publish", *tables, "--output", drop, "--keep", "0"])
+    published = rows_of(spark.read.csv(f"{drop}/{name}", header=True))
+    main(["archive", "--drop-folder", drop, "--output", archive, "--retire-all-but", "0"])
+    assert not Path(drop, name).exists()
+    main(["unarchive", name, "--archive", archive, "--output", drop])
+    assert rows_of(spark.read.csv(f"{drop}/{name}", header=True)) == published
+
+    main(["versions", archive, "--expired", "0"])
+    main(["versions", archive])
+    assert len(capsys.readouterr().out.splitlines()) == len(list(Path(archive).glob("*/v*"))) == 5
 
 
 def test_a_restored_archive_can_be_backfilled(spark, samples, tmp_path):

@@ -10,6 +10,7 @@ from tests.comparing import rows_of
 from tierfill import Lookahead, Recipe
 from tierfill.plans import curves
 from tierfill.plans.planning import jobs, reports, transactions
+from tierfill.sources.commits import read_committed
 
 EVERY_LABEL = [
     record(product, units, due)
@@ -41,16 +42,16 @@ def test_both_reports_and_the_quarantine_are_stored(spark, make, tmp_path):
     jobs.write_planning_reports(make.records([record("A", 1, due=9)]), str(tmp_path))
     jobs.write_planning_reports(make.records(EVERY_LABEL + unusable), str(tmp_path))
 
-    summary = spark.read.parquet(f"{tmp_path}/weekly_summary")
+    summary, components = jobs.read_planning_reports(spark, str(tmp_path))
     assert [row.week for row in summary.collect()] == [week(1), week(2), week(3)]
     assert by_week(summary, "commit_cum") == [30, 40, 45]
     assert by_week(summary, "commit_qty") == [30, 10, 5]
     assert by_week(summary, "backlog") == [20, 10, -15]
     assert by_week(summary, "primary_constraint") == ["-", "Supply A", "Supply B"]
-    first = spark.read.parquet(f"{tmp_path}/component_summary").where("component = 'A'")
+    first = components.where("component = 'A'")
     assert by_week(first, "standing") == [0, -20, 0]
     assert by_week(first, "is_short") == [False, True, False]
-    assert rows_of(spark.read.parquet(f"{tmp_path}/quarantine"), "reasons") == [
+    assert rows_of(read_committed(spark, str(tmp_path), "quarantine"), "reasons") == [
         ("unknown_feed,null_date",),
         ("unusable_quantity",),
     ]
@@ -97,7 +98,7 @@ def test_matrices_have_metrics_as_rows_and_weeks_as_columns(make, tmp_path):
     jobs.write_matrices(make.records(EVERY_LABEL), str(tmp_path))
 
     def sheet(name):
-        (part,) = (tmp_path / name).glob("part-*")
+        (part,) = (tmp_path / name).glob("v*/part-*")
         return list(csv.reader(part.read_text().splitlines()))
 
     assert sheet("Component Commit Summary.csv") == [

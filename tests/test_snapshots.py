@@ -14,6 +14,7 @@ from tierfill import Allocation, DropFolder, Tables
 from tierfill.plans.snapshots import history, jobs, loading
 from tierfill.plans.snapshots.publishing import publish, write_snapshot
 from tierfill.sources.archive import ExtractArchive
+from tierfill.sources.commits import CommitLog, read_committed
 from tierfill.sources.extracts import DEMAND, KINDS, MASTER, SUPPLY
 
 
@@ -136,7 +137,7 @@ def test_published_snapshots_allocate_like_the_tables(spark, make, tmp_path):
     assert len(source.files) == 5
     report = jobs.allocate_latest(source, f"{tmp_path}/out")
     assert rows_of(report) == rows_of(Allocation(*inputs).report())
-    skipped = spark.read.parquet(f"{tmp_path}/out/quarantine/skipped_rows")
+    skipped = read_committed(spark, f"{tmp_path}/out", "skipped_rows")
     assert rows_of(skipped, "order_id", "reasons") == [("bad", "negative_quantity")]
 
 
@@ -156,14 +157,14 @@ def test_the_executive_pack_records_its_files(spark, tmp_path):
     drop_file(tmp_path / "in", MASTER, "")
     view = jobs.write_executive_pack(DropFolder(spark, f"{tmp_path}/in"), str(tmp_path))
 
-    pack = tmp_path / jobs.EXECUTIVE_PACK
+    pack = CommitLog(spark, f"{tmp_path}/{jobs.EXECUTIVE_PACK}").newest()
     assert rows_of(view) == [("2026-W01", 4, 4, 8, 4, 8, 4)]
-    assert rows_of(spark.read.csv(f"{pack}/{jobs.FILES_USED_FILE}", header=True), "file_name") == [
+    assert rows_of(pack.read(jobs.FILES_USED_FILE), "file_name") == [
         ("demand_data_2.csv",),
         ("master_customer_tiers.csv",),
         ("supply_data_1.csv",),
     ]
-    malformed = spark.read.parquet(f"{pack}/quarantine/malformed_lines")
+    malformed = pack.read("malformed_lines")
     assert rows_of(malformed) == [("demand_data_2.csv", 'cut,"off')]
 
 

@@ -3,6 +3,7 @@
 import time
 from dataclasses import replace
 from datetime import date
+from functools import partial
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -15,11 +16,12 @@ from tests.awkward import awkward_tables, write_tables
 from tests.building import change, delivery, drop_file, order
 from tests.comparing import assert_matches_statement, connect, rows_of
 from tierfill import Tables
+from tierfill.operators.upsert import latest_per_key
 from tierfill.sources.extracts import DEMAND, MASTER, SUPPLY
 from tierfill.sources.schemas import TABLES
+from tierfill.sources.versioned import LogTable
 from tierfill.streaming import orders, supply
 from tierfill.streaming.snapshots import snapshot_allocation
-from tierfill.streaming.tables import UpsertTable
 
 ORDERS, DELIVERIES, CHANGES = "demand_orders", "supply_deliveries", "order_changes"
 
@@ -92,23 +94,27 @@ def test_a_late_posting_shortens_and_then_closes_a_gap(spark, tmp_path, configur
     assert post(6) == []
 
 
-def test_an_upsert_table_folds_its_changes_and_tolerates_replays(spark, make, tmp_path):
+def test_a_log_table_folds_its_changes_and_tolerates_replays(spark, make, tmp_path):
     batches = [[("a", 0), (None, 0)], [("b", 1)], [(None, 2)], [], [("a", 4)]]
     schema = make.table("key string, n int", []).schema
-    table, expected = UpsertTable(spark, str(tmp_path), schema, ["key"], fold_every=2), {}
+    newest = partial(latest_per_key, keys=["key"], version=["n"])
+    table, expected = LogTable(spark, str(tmp_path), schema, newest, fold_every=3), {}
     for batch_id in (0, 1, 1, 2, 2, 3, 4):
-        table.upsert(make.table("key string, n int", batches[batch_id]), batch_id)
+        table.add(make.table("key string, n int", batches[batch_id]), batch_id)
         expected.update(batches[batch_id])
         assert sorted(rows_of(table.read()), key=str) == sorted(expected.items(), key=str)
-    assert {file.split("/")[-2] for file in table.read().inputFiles()} == {"batch=3", "batch=4"}
+    assert {int(file.split("/")[-2][1:11]) for file in table.read().inputFiles()} == {4, 5}
 
 
 def test_combined_rows_count_once_across_folds_and_replays(spark, make, tmp_path):
     batch = make.table("key string, n long", [("a", 1), ("a", 1), (None, 1)])
-    total = [F.sum("n").alias("n")]
-    table = UpsertTable(spark, str(tmp_path), batch.schema, ["key"], total, fold_every=2)
+
+    def total(rows):
+        return rows.groupBy("key").agg(F.sum("n").alias("n"))
+
+    table = LogTable(spark, str(tmp_path), batch.schema, total, fold_every=2)
     for batch_id in (0, 1, 1, 2, 2, 3):
-        table.upsert(batch, batch_id)
+        table.add(total(batch), batch_id)
         assert rows_of(table.read()) == [(None, batch_id + 1), ("a", 2 * batch_id + 2)]
 
 

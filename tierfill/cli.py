@@ -18,13 +18,17 @@ from tierfill.plans.planning import jobs as planning_jobs
 from tierfill.plans.quality import screening
 from tierfill.plans.snapshots import history, loading, publishing
 from tierfill.plans.snapshots import jobs as snapshot_jobs
+from tierfill.plans.snapshots.archiving import SnapshotArchive
 from tierfill.rules import DEFAULT_FALLBACK, ORDER_RECIPE, PLANNING_RECIPE, FallbackTier, Recipe
-from tierfill.session import build_session
+from tierfill.session import build_session, temporary_settings
 from tierfill.sources.archive import ExtractArchive
+from tierfill.sources.commits import CommitConflict, CommitLog
 from tierfill.sources.drop_folder import DropFolder
-from tierfill.sources.extracts import DEMAND, SUPPLY
+from tierfill.sources.extracts import DEMAND, SUPPLY, kind_of
+from tierfill.sources.location import Location
+from tierfill.sources.retention import KEEP_VERSIONS
 from tierfill.sources.schemas import TABLES
-from tierfill.sources.sinks import write_csv, write_table
+from tierfill.sources.sinks import REPLACED, expired_versions, write_csv, write_table
 from tierfill.sources.tables import Tables
 from tierfill.streaming import orders as order_streams
 from tierfill.streaming import supply as supply_streams
@@ -62,17 +66,23 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, query in QUERIES.items():
             print(f"{name:28} {inspect.getdoc(query)}")
         return
+    spark, keep = build_session(f"tierfill {args.command}"), vars(args).get("keep")
     try:
-        args.run(build_session(f"tierfill {args.command}"), args)
-    except (AnalysisException, FileNotFoundError, ValueError) as error:
+        with temporary_settings(spark, {} if keep is None else {KEEP_VERSIONS: str(keep)}):
+            args.run(spark, args)
+    except (AnalysisException, CommitConflict, FileNotFoundError, ValueError) as error:
         raise SystemExit(f"tierfill {args.command}: {error}") from error
 
 
 def _allocate(spark: SparkSession, args: Namespace) -> None:
     """Allocate supply to orders and write the CSV report."""
     tables = _tables(spark, args)
-    paths = f"{args.output}/{allocation_jobs.REPORT_FILE}", f"{args.output}/quarantine"
-    allocation_jobs.allocate(tables.orders, tables.deliveries, tables.master, *paths, *_rules(args))
+    inputs = tables.orders, tables.deliveries, tables.master
+    if args.fixed_names:
+        paths = f"{args.output}/{allocation_jobs.REPORT_FILE}", f"{args.output}/quarantine"
+        allocation_jobs.allocate(*inputs, *paths, *_rules(args))
+    else:
+        allocation_jobs.write_allocation_report(*inputs, args.output, *_rules(args))
 
 
 def _allocate_sites(spark: SparkSession, args: Namespace) -> None:
@@ -85,28 +95,56 @@ def _allocate_sites(spark: SparkSession, args: Namespace) -> None:
 
 def _allocate_folder(spark: SparkSession, args: Namespace) -> None:
     """Allocate from the newest CSV extracts of a drop folder."""
-    snapshot_jobs.allocate_latest(DropFolder(spark, args.drop_folder), args.output, *_rules(args))
+    snapshot_jobs.allocate_latest(_drop_folder(spark, args), args.output, *_rules(args))
 
 
 def _executive_pack(spark: SparkSession, args: Namespace) -> None:
     """Write the weekly view and the order report from the same newest extracts."""
-    source = DropFolder(spark, args.drop_folder)
+    source = _drop_folder(spark, args)
     snapshot_jobs.write_executive_pack(source, args.output, *_rules(args))
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> None:
     """Allocate every demand snapshot that is new or whose inputs have changed."""
-    source = DropFolder(spark, args.drop_folder)
+    source = _drop_folder(spark, args)
     history.backfill(source, f"{args.output}/history", *_rules(args), redo=args.redo)
 
 
 def _load(spark: SparkSession, args: Namespace) -> None:
     """Load CSV snapshots into a typed table."""
-    source = DropFolder(spark, args.drop_folder)
+    source = _drop_folder(spark, args)
     files = args.files and [source.named(name) for name in args.files]
     loading.load_snapshots(source, _SNAPSHOT_KINDS[args.kind], args.output, files)
 
 
+def _archive(spark: SparkSession, args: Namespace) -> None:
+    """Fold new snapshots into the archive, and on request retire old files."""
+    archive = SnapshotArchive(spark, args.output)
+    archive.update(args.drop_folder)
+    if args.retire_all_but is not None:
+        archive.retire(args.drop_folder, args.retire_all_but)
+
+
+def _unarchive(spark: SparkSession, args: Namespace) -> None:
+    """Write an archived snapshot as a CSV extract again."""
+    rows = SnapshotArchive(spark, args.archive).restore(args.file)
+    write_csv(rows.toDF(*kind_of(args.file).header.split(",")), f"{args.output}/{args.file}")
+
+
+def _versions(spark: SparkSession, args: Namespace) -> None:
+    """Print where each committed table of a folder lies now, or which old versions have expired."""
+    commits, folder = CommitLog(spark, args.folder), Location(spark, args.folder)
+    if args.expired is None:
+        state = commits.newest()
+        paths = [version for table in state.tables for version in state.versions(table)]
+    else:
+        paths = commits.expired(args.expired)
+        for name in (folder / REPLACED).names():
+            paths += expired_versions(folder / name, args.expired)
+    for path in paths:
+        print(path)
+
+
 def _plan(spark: SparkSession, args: Namespace) -> None:
     """Build the weekly plan and write its reports."""
     args.layout(_tables(spark, args).planning_records, args.output, _recipe(args))
@@ -180,6 +218,10 @@ def _tables(spark: SparkSession, args: Namespace) -> Tables:
     return Tables(spark, args.tables, dict(args.table))
 
 
+def _drop_folder(spark: SparkSession, args: Namespace) -> DropFolder:
+    return DropFolder.indexed(spark, args.drop_folder, args.output)
+
+
 def _recipe(args: Namespace) -> Recipe:
     return Recipe(tuple(args.components), args.product)
 
@@ -205,6 +247,7 @@ def _recipe_options(default: Recipe) -> ArgumentParser:
 def _parser() -> ArgumentParser:
     output, tables, folder, fallback, live = (ArgumentParser(add_help=False) for _ in range(5))
     output.add_argument("--output", required=True, help="folder to write to")
+    output.add_argument("--keep", type=int, help="of this run's old versions, keep only so many")
     tables.add_argument("--tables", required=True, help="folder that holds <table>.parquet")
     tables.add_argument(
         "--table", type=_table_path, action="append", default=[], help="NAME=PATH, if elsewhere"
@@ -224,7 +267,8 @@ def _parser() -> ArgumentParser:
         command.set_defaults(run=run)
         return command
 
-    add("allocate", _allocate, tables, output, *rules)
+    allocate = add("allocate", _allocate, tables, output, *rules)
+    allocate.add_argument("--fixed-names", action="store_true", help="plain folders, no manifest")
     sites = add("allocate-sites", _allocate_sites, tables, output, *rules)
     sites.add_argument("--site", dest="sites", action="append", help="redo only this site")
     sites.add_argument("--null-site", dest="sites", action="append_const", help="redo rows of none")
@@ -247,6 +291,14 @@ def _parser() -> ArgumentParser:
     load = add("load", _load, folder, output)
     load.add_argument("kind", choices=_SNAPSHOT_KINDS)
     load.add_argument("--file", dest="files", action="append", help="load only this snapshot")
+    archive = add("archive", _archive, folder, output)
+    archive.add_argument("--retire-all-but", type=int, metavar="N", help="files of each kind")
+    unarchive = add("unarchive", _unarchive, output)
+    unarchive.add_argument("file", help="the snapshot's name")
+    unarchive.add_argument("--archive", required=True, help="the output folder of 'archive'")
+    versions = add("versions", _versions)
+    versions.add_argument("folder")
+    versions.add_argument("--expired", type=int, metavar="KEEP", help="all but so many old ones")
     screen = add("screen", _screen, tables, output)
     screen.add_argument("--strict", action="store_true", help="fail if any row is bad")
     tier_orders = add("tier-orders", _tier_orders, tables, output)

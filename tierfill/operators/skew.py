@@ -59,6 +59,31 @@ def hot_groups_among(groups: DataFrame, keys: Sequence[str], size: str) -> HotGr
     return _above_average(groups.sparkSession, keys, sizes, total)
 
 
+def can_broadcast(table: DataFrame) -> bool:
+    """Whether Spark's estimate of the size of ``table`` is within the session's broadcast limit."""
+    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(size)) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def balanced_join(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    hot: HotGroups | None = None,
+) -> DataFrame:
+    """A join in which no task gets all rows of a dominant key, even without adaptive execution.
+
+    A ``table`` that is small enough is broadcast, and ``rows`` stay where they are. Otherwise the
+    ``hot`` keys are salted. Unless the caller knows them, one scan of the keys finds them.
+    """
+    if can_broadcast(table):
+        return rows.join(F.broadcast(table), list(keys), how)
+    if hot is None:
+        hot = NO_HOT_GROUPS if rows.isStreaming else find_hot_groups(rows, keys)
+    return salted_join(rows, table, keys, hot, how)
+
+
 def salted_join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], hot: HotGroups, how: str = "inner"
 ) -> DataFrame:

@@ -9,7 +9,9 @@ from tierfill.plans.allocation.engine import Allocation
 from tierfill.plans.quality.screening import rejected_rows
 from tierfill.rules import DEFAULT_FALLBACK, ORDER_RECIPE, FallbackTier, Recipe
 from tierfill.session import concurrently
+from tierfill.sources.commits import CommitLog
 from tierfill.sources.divided_table import DividedTable
+from tierfill.sources.formats import CSV
 from tierfill.sources.sinks import sorted_by, write_csv, write_table
 
 REPORT_FILE = "customer_allocation_report.csv"
@@ -22,6 +24,29 @@ def sorted_report(allocation: Allocation) -> DataFrame:
     return sorted_by(report, REPORT_ORDER, row_count)
 
 
+def write_allocation_report(
+    orders: DataFrame,
+    deliveries: DataFrame,
+    master: DataFrame,
+    folder: str,
+    recipe: Recipe = ORDER_RECIPE,
+    fallback: FallbackTier = DEFAULT_FALLBACK,
+) -> DataFrame:
+    """Allocate, commit the sorted CSV report with its ``quarantine``, and return the report.
+
+    No file of an earlier report in ``folder`` is touched, so its readers are not disturbed.
+    """
+    spark = orders.sparkSession
+    allocation = Allocation(orders, deliveries, master, recipe, fallback)
+    with CommitLog(spark, folder).committing() as draft:
+        report, _ = concurrently(
+            spark,
+            lambda: draft.replace(REPORT_FILE, sorted_report(allocation), CSV),
+            lambda: draft.replace("quarantine", rejected_rows(orders, deliveries)),
+        )
+    return report
+
+
 def allocate(
     orders: DataFrame,
     deliveries: DataFrame,
@@ -31,7 +56,7 @@ def allocate(
     recipe: Recipe = ORDER_RECIPE,
     fallback: FallbackTier = DEFAULT_FALLBACK,
 ) -> DataFrame:
-    """Allocate, quarantine the skipped rows, and write and return the order report."""
+    """:func:`write_allocation_report` for tools that need plain folders under fixed names."""
     allocation = Allocation(orders, deliveries, master, recipe, fallback)
     report, _ = concurrently(
         orders.sparkSession,

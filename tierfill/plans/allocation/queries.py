@@ -15,13 +15,7 @@ from tierfill.sources.tables import Tables
 def allocation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every order its units and status, and return the CSV report as written."""
     tables, folder = Tables(spark, data_dir), scratch_path(spark, "allocation")
-    return jobs.allocate(
-        tables.orders,
-        tables.deliveries,
-        tables.master,
-        report_path=f"{folder}/{jobs.REPORT_FILE}",
-        quarantine_path=f"{folder}/quarantine",
-    )
+    return jobs.write_allocation_report(tables.orders, tables.deliveries, tables.master, folder)
 
 
 def site_allocation_report(spark: SparkSession, data_dir: str) -> DataFrame:

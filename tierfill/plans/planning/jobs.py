@@ -3,7 +3,7 @@
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierfill.operators.joins import union_all
@@ -11,9 +11,11 @@ from tierfill.plans.curves import DEMAND_FEED, SUPPLY_FEED
 from tierfill.plans.planning import reports, transactions
 from tierfill.rules import PLANNING_RECIPE, Recipe
 from tierfill.session import concurrently
+from tierfill.sources.commits import CommitLog, Draft
 from tierfill.sources.divided_table import DividedTable
+from tierfill.sources.formats import TEXT_LINES
 from tierfill.sources.scratch import materialize
-from tierfill.sources.sinks import sorted_by, write_lines, write_table
+from tierfill.sources.sinks import sorted_by, write_table
 
 
 class PlanningReports(NamedTuple):
@@ -44,23 +46,36 @@ def write_transactions(records: DataFrame, folder: str) -> DataFrame:
 def write_planning_reports(
     records: DataFrame, folder: str, recipe: Recipe = PLANNING_RECIPE
 ) -> PlanningReports:
-    """Store the weekly and the component summary, both from one reading of the records."""
+    """Commit ``weekly_summary``, ``component_summary`` and ``quarantine`` to ``folder`` as one.
+
+    Both reports come from one reading of the records, and a reader never gets them from two runs.
+    """
     spark = records.sparkSession
-    plan, _ = concurrently(
-        spark,
-        lambda: materialize(reports.weekly_plan(records, recipe)),
-        partial(_quarantine, records, folder),
-    )
-    summary = reports.weekly_summary(plan, recipe).orderBy("week")
-    components = reports.component_summary(plan, recipe).orderBy("week", "component")
-    stored = concurrently(
-        spark,
-        partial(write_table, summary, f"{folder}/weekly_summary"),
-        partial(write_table, components, f"{folder}/component_summary"),
-    )
+    with CommitLog(spark, folder).committing() as draft:
+        plan, _ = concurrently(
+            spark,
+            lambda: materialize(reports.weekly_plan(records, recipe)),
+            partial(draft.replace, "quarantine", transactions.unusable(records)),
+        )
+        # A plan has one row a week, so each report is one part.
+        weeks = plan.coalesce(1)
+        summary = reports.weekly_summary(weeks, recipe).sortWithinPartitions("week")
+        components = reports.component_summary(weeks, recipe)
+        components = components.sortWithinPartitions("week", "component")
+        stored = concurrently(
+            spark,
+            partial(draft.replace, "weekly_summary", summary),
+            partial(draft.replace, "component_summary", components),
+        )
     return PlanningReports(*stored)
 
 
+def read_planning_reports(spark: SparkSession, folder: str) -> PlanningReports:
+    """The two reports of the last run of :func:`write_planning_reports` that completed."""
+    state = CommitLog(spark, folder).newest()
+    return PlanningReports(state.read("weekly_summary"), state.read("component_summary"))
+
+
 def write_site_summaries(
     records: DataFrame, folder: str, recipe: Recipe = PLANNING_RECIPE
 ) -> DataFrame:
@@ -77,15 +92,16 @@ def write_site_summaries(
 
 
 def write_matrices(records: DataFrame, folder: str, recipe: Recipe = PLANNING_RECIPE) -> DataFrame:
-    """Write each sheet as ``<sheet name>.csv`` in the wide layout; return all cells, read back."""
-    plan = materialize(reports.weekly_plan(records, recipe))
+    """Commit all sheets, as ``<sheet name>.csv`` in the wide layout; return their cells."""
+    spark, plan = records.sparkSession, materialize(reports.weekly_plan(records, recipe))
 
-    def write_sheet(sheet: reports.Sheet) -> DataFrame:
+    def write_sheet(draft: Draft, sheet: reports.Sheet) -> DataFrame:
         matrix = reports.metrics_by_week(plan, sheet)
-        return reports.sheet_cells(write_lines(matrix, f"{folder}/{sheet.name}.csv"), sheet)
+        return reports.sheet_cells(draft.replace(f"{sheet.name}.csv", matrix, TEXT_LINES), sheet)
 
-    writes = (partial(write_sheet, sheet) for sheet in reports.sheets(recipe))
-    return union_all(concurrently(records.sparkSession, *writes))
+    with CommitLog(spark, folder).committing() as draft:
+        writes = (partial(write_sheet, draft, sheet) for sheet in reports.sheets(recipe))
+        return union_all(concurrently(spark, *writes))
 
 
 def _quarantine(records: DataFrame, folder: str) -> None:

@@ -12,6 +12,7 @@ from tierfill.plans.quality.screening import rejected_rows
 from tierfill.plans.snapshots.loading import newest_files
 from tierfill.rules import DEFAULT_FALLBACK, ORDER_RECIPE, FallbackTier, Recipe
 from tierfill.session import concurrently
+from tierfill.sources.commits import CommitLog, Draft
 from tierfill.sources.extracts import (
     DEMAND,
     KINDS,
@@ -21,9 +22,8 @@ from tierfill.sources.extracts import (
     ExtractSource,
     identities,
 )
-from tierfill.sources.location import Location
+from tierfill.sources.formats import CSV
 from tierfill.sources.scratch import materialize
-from tierfill.sources.sinks import read_csv, replacing, write_csv, write_table
 
 EXECUTIVE_PACK = "executive_pack"
 WEEKLY_VIEW_FILE = "executive_summary.csv"
@@ -41,13 +41,12 @@ def allocate_latest(
     recipe: Recipe = ORDER_RECIPE,
     fallback: FallbackTier = DEFAULT_FALLBACK,
 ) -> DataFrame:
-    """Allocate from the newest extracts, and write and return the order report in ``folder``.
+    """Allocate from the newest extracts, and commit and return the order report in ``folder``.
 
-    The report's marker notes the :func:`picked_files`, and ``quarantine`` holds what was skipped.
+    The commit notes the :func:`picked_files`, and has ``malformed_lines`` and ``skipped_rows``.
     """
-    picks = picked_files(source)
-    allocation = _load_latest(source, folder, recipe, fallback)
-    return write_csv(sorted_report(allocation), f"{folder}/{REPORT_FILE}", picks)
+    with CommitLog(source.spark, folder).committing(picked_files(source)) as draft:
+        return _write_report(source, draft, recipe, fallback)[1]
 
 
 def write_executive_pack(
@@ -58,41 +57,36 @@ def write_executive_pack(
 ) -> DataFrame:
     """Write the weekly view, the order report and the list of files used; return the view.
 
-    They lie in ``executive_pack`` within ``folder``. That is replaced as a whole, so its parts
-    always stem from the same snapshots.
+    They are one commit to ``executive_pack`` within ``folder``, so they stem from the same files.
     """
-    spark, pack = source.spark, f"{folder}/{EXECUTIVE_PACK}"
-    with replacing(Location(spark, pack), picked_files(source)) as draft:
-        allocation = _load_latest(source, str(draft), recipe, fallback)
-        report, commit, _ = concurrently(
-            spark,
-            lambda: write_csv(sorted_report(allocation), f"{draft}/{REPORT_FILE}"),
-            Waterfall(allocation).commit,
-            lambda: write_csv(newest_files(source), f"{draft}/{FILES_USED_FILE}"),
-        )
+    pack = CommitLog(source.spark, f"{folder}/{EXECUTIVE_PACK}")
+    with pack.committing(picked_files(source)) as draft:
+        allocation, report = _write_report(source, draft, recipe, fallback)
+        draft.replace(FILES_USED_FILE, newest_files(source), CSV)
         filled = report.groupBy("week").agg(
             F.sum("quantity").alias("ordered"), F.sum("allocated_qty").alias("allocated")
         )
+        commit = Waterfall(allocation).commit()
         balance = commit.select("week", *recipe.supply_columns, "demand", "commit_cum")
         view = balance.join(filled, "week", "left").fillna(0).orderBy("week")
-        write_csv(view, f"{draft}/{WEEKLY_VIEW_FILE}")
-    return read_csv(spark, f"{pack}/{WEEKLY_VIEW_FILE}", view.schema)
+        return draft.replace(WEEKLY_VIEW_FILE, view, CSV)
 
 
-def _load_latest(
-    source: ExtractSource, folder: str, recipe: Recipe, fallback: FallbackTier
-) -> Allocation:
-    """Parse the newest extracts once, and quarantine their malformed lines and bad rows."""
-    files = {kind: source.latest(kind) for kind in KINDS}
+def _write_report(
+    source: ExtractSource, draft: Draft, recipe: Recipe, fallback: FallbackTier
+) -> tuple[Allocation, DataFrame]:
+    """Parse the newest extracts once, and write their report, malformed lines and bad rows."""
+    spark, files = source.spark, {kind: source.latest(kind) for kind in KINDS}
 
     def parsed(kind: ExtractKind) -> DataFrame:
         return materialize(source.records(kind, [files[kind]]))
 
-    malformed = source.malformed_lines(list(files.values()))
-    orders, deliveries, master, _ = concurrently(
-        source.spark,
-        *(partial(parsed, kind) for kind in (DEMAND, SUPPLY, MASTER)),
-        partial(write_table, malformed, f"{folder}/quarantine/malformed_lines"),
+    inputs = concurrently(spark, *(partial(parsed, kind) for kind in (DEMAND, SUPPLY, MASTER)))
+    allocation = Allocation(*inputs, recipe, fallback)
+    report, *_ = concurrently(
+        spark,
+        lambda: draft.replace(REPORT_FILE, sorted_report(allocation), CSV),
+        lambda: draft.replace("malformed_lines", source.malformed_lines(list(files.values()))),
+        lambda: draft.replace("skipped_rows", rejected_rows(*inputs[:2])),
     )
-    write_table(rejected_rows(orders, deliveries), f"{folder}/quarantine/skipped_rows")
-    return Allocation(orders, deliveries, master, recipe, fallback)
+    return allocation, report

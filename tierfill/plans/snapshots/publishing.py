@@ -12,11 +12,18 @@ from tierfill.sources.extracts import DEMAND, MASTER, SUPPLY, ExtractKind
 from tierfill.sources.sinks import write_csv
 
 
-def publish(orders: DataFrame, deliveries: DataFrame, master: DataFrame, folder: str) -> DataFrame:
+def publish(
+    orders: DataFrame,
+    deliveries: DataFrame,
+    master: DataFrame,
+    folder: str,
+    keep: int | None = None,
+) -> DataFrame:
     """Publish all rows of the three tables, and return them as read back, with their file names.
 
     Snapshots are stamped with the last booking time, so publishing the same data again replaces
     them, while other stamps stay. Without any booking there is no stamp, and only the master goes.
+    ``keep`` limits how many replaced versions of each name stay in ``_replaced``.
     """
     bookings = orders.select("booked_at").union(deliveries.select("booked_at"))
     (last_booking,) = bookings.agg(F.max("booked_at")).first()
@@ -24,18 +31,20 @@ def publish(orders: DataFrame, deliveries: DataFrame, master: DataFrame, folder:
     def publish_facts(rows: DataFrame, kind: ExtractKind) -> DataFrame:
         if last_booking is None:
             return _labelled(rows).select(F.lit("").alias("file_name"), *kind.schema.names)
-        return write_snapshot(_labelled(rows), folder, kind, snapshot_stamp(last_booking))
+        return write_snapshot(_labelled(rows), folder, kind, snapshot_stamp(last_booking), keep)
 
     published = concurrently(
         orders.sparkSession,
         partial(publish_facts, orders, DEMAND),
         partial(publish_facts, deliveries, SUPPLY),
-        partial(write_snapshot, master, folder, MASTER),
+        partial(write_snapshot, master, folder, MASTER, keep=keep),
     )
     return union_all(published)
 
 
-def write_snapshot(rows: DataFrame, folder: str, kind: ExtractKind, stamp: str = "") -> DataFrame:
+def write_snapshot(
+    rows: DataFrame, folder: str, kind: ExtractKind, stamp: str = "", keep: int | None = None
+) -> DataFrame:
     """Write one extract under its kind's name and header, and return it, read back.
 
     Extracts have a single empty value, so empty text is published as null. The extract gets its
@@ -43,7 +52,7 @@ def write_snapshot(rows: DataFrame, folder: str, kind: ExtractKind, stamp: str =
     """
     name = kind.file_name(stamp)
     headed = rows.select(*kind.schema.names).replace("", None).toDF(*kind.header.split(","))
-    stored = write_csv(headed, f"{folder}/{name}").toDF(*kind.schema.names)
+    stored = write_csv(headed, f"{folder}/{name}", keep).toDF(*kind.schema.names)
     return stored.select(F.lit(name).alias("file_name"), "*")
 
 

@@ -9,6 +9,7 @@ from itertools import islice
 from pyspark.sql import DataFrame, SparkSession
 
 from tierfill.plans.snapshots import comparison, history, jobs, loading
+from tierfill.plans.snapshots.archiving import SnapshotArchive
 from tierfill.plans.snapshots.publishing import publish
 from tierfill.sources.archive import ExtractArchive
 from tierfill.sources.drop_folder import DropFolder
@@ -86,6 +87,12 @@ def supply_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return comparison.delivery_revisions(archive.records(SUPPLY))
 
 
+def snapshot_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fold all snapshots into one history that stores unchanged rows once and restores any."""
+    archive = SnapshotArchive(spark, scratch_path(spark, "snapshot-archive"))
+    return archive.history(archive.update(_restored(spark, data_dir).path))
+
+
 def _archive(spark: SparkSession, data_dir: str) -> ExtractArchive:
     return ExtractArchive(Tables(spark, data_dir))
 

@@ -1,16 +1,14 @@
 """Extracts archived as two tables, one of files and one of their raw lines."""
 
-from collections.abc import Iterator, Sequence
-from functools import cached_property
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierfill.functions.csv_lines import without_carriage_return
-from tierfill.operators.fetching import in_descending_order
 from tierfill.operators.joins import union_all
 from tierfill.sources.drop_folder import DropFolder
-from tierfill.sources.extracts import KINDS, LISTING, ExtractFile, ExtractKind, ExtractSource
+from tierfill.sources.extracts import ExtractFile, ExtractKind, ExtractSource, usable_as
 from tierfill.sources.location import Location
 from tierfill.sources.scratch import materialize
 from tierfill.sources.sinks import new_draft
@@ -18,41 +16,25 @@ from tierfill.sources.tables import Tables
 
 
 class ExtractArchive(ExtractSource):
-    """A drop folder kept in the tables ``extract_files`` and ``extract_lines``.
-
-    Files are judged and picked in Spark, and entries are fetched a page at a time, so the
-    archive may hold any number of them. File names must be unique.
-    """
+    """A drop folder kept in the tables ``extract_files`` and ``extract_lines``."""
 
     def __init__(self, tables: Tables):
         super().__init__(tables.spark)
-        self._listing = _judged(tables.read("extract_files"))
+        self._files = tables.read("extract_files")
         self._lines = tables.read("extract_lines")
 
-    @property
-    def listing(self) -> DataFrame:
-        return self._listing.select(*LISTING.names)
-
-    def named(self, name: str) -> ExtractFile:
-        for row in self._entries(F.col("file_name") == name):
-            return _file(row)
-        raise FileNotFoundError(f"There is no extract called {name}")
-
-    def newest_first(self, kind: ExtractKind) -> Iterator[ExtractFile]:
-        return map(_file, self._entries(_usable_as(kind)))
-
-    def count(self, kind: ExtractKind) -> int:
-        return self._counts.get(kind.name, 0)
+    def _list(self) -> DataFrame:
+        return self._files
 
     def lines(self, files: Sequence[ExtractFile]) -> DataFrame:
         # As literals, the ids reach the scan, which then skips the other files' lines.
-        entries = self._entries(F.col("file_name").isin([file.name for file in files]))
+        entries = self._fetch(F.col("file_name").isin([file.name for file in files]))
         names = {row.file_id: row.file_name for row in entries}
         lines = self._lines.where(F.col("file_id").isin(list(names)))
         return _without_line_ends(lines.withColumn("file_name", _by_file(names)))
 
     def all_lines(self, kind: ExtractKind | None = None) -> DataFrame:
-        files = self._listing if kind is None else self._listing.where(_usable_as(kind))
+        files = self.entries if kind is None else self.entries.where(usable_as(kind))
         return _without_line_ends(self._lines.join(files, "file_id"))
 
     def restore(self, path: str, lines_per_part: int = 2_000_000) -> DropFolder:
@@ -65,7 +47,7 @@ class ExtractArchive(ExtractSource):
         draft = new_draft(folder)
         parts = self._in_parts(lines_per_part).select("file_id", "line_text")
         parts.write.partitionBy("file_id").option("maxRecordsPerFile", 0).text(str(draft))
-        for file in self._entries(F.lit(True)):
+        for file in self._fetch(F.lit(True)):
             entry = draft / f"file_id={file.file_id}"
             if file.finished:
                 entry.mark_finished({"modified_at": file.modified_at.isoformat()})
@@ -74,7 +56,7 @@ class ExtractArchive(ExtractSource):
 
     def _in_parts(self, lines_per_part: int) -> DataFrame:
         """Partitions of consecutive lines, in which each file's share follows its header."""
-        lines = self._lines.join(self._listing, "file_id", "left_semi")
+        lines = self._lines.join(self.entries, "file_id", "left_semi")
         parts = 1 + self._lines.count() // lines_per_part
         if parts == 1:
             lines = lines.withColumn("part", F.lit(0))
@@ -82,36 +64,12 @@ class ExtractArchive(ExtractSource):
             ranged = lines.repartitionByRange(parts, "file_id", "line_id")
             lines = materialize(ranged.withColumn("part", F.spark_partition_id()))
         shares = lines.select("file_id", "part").distinct()
-        headers = self._listing.join(shares, "file_id", "left").selectExpr(
+        headers = self.entries.join(shares, "file_id", "left").selectExpr(
             "file_id", "coalesce(part, 0) AS part", "coalesce(header_line, '') AS line_text"
         )
         together = union_all([headers, lines]).repartitionById(parts, "part")
         return together.sortWithinPartitions("file_id", "line_id")
 
-    def _entries(self, wanted: Column) -> Iterator[Row]:
-        return in_descending_order(self._listing.where(wanted), ["modified_at", "file_name"])
-
-    @cached_property
-    def _counts(self) -> dict[str, int]:
-        return dict(self._listing.where("usable").groupBy("kind").count().take(len(KINDS)))
-
-
-def _judged(files: DataFrame) -> DataFrame:
-    """Add each file's ``kind`` and whether it is ``usable``, as :class:`ExtractFile` has them."""
-    name, heading = F.col("file_name"), without_carriage_return(F.col("header_line"))
-    kinds = (F.when(kind.names(name), kind.name) for kind in KINDS)
-    headed = (F.when(kind.names(name), heading == kind.header) for kind in KINDS)
-    usable = F.col("finished") & F.coalesce(*headed)
-    return files.withColumns({"kind": F.coalesce(*kinds), "usable": usable.eqNullSafe(True)})
-
-
-def _usable_as(kind: ExtractKind) -> Column:
-    return F.col("usable") & (F.col("kind") == kind.name)
-
-
-def _file(row: Row) -> ExtractFile:
-    return ExtractFile(row.file_name, row.modified_at, row.finished, row.header_line)
-
 
 def _without_line_ends(lines: DataFrame) -> DataFrame:
     return lines.select("file_name", without_carriage_return(F.col("line_text")).alias("line_text"))

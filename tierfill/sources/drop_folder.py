@@ -1,7 +1,9 @@
 """Extracts as real files in a folder."""
 
-from collections.abc import Iterator, Sequence
-from datetime import datetime
+from __future__ import annotations
+
+from collections import defaultdict
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,13 +11,14 @@ from pyspark.sql import functions as F
 
 from tierfill.functions.csv_lines import without_carriage_return
 from tierfill.operators.joins import union_all
-from tierfill.sources.extracts import LINES, LISTING, ExtractFile, ExtractKind, ExtractSource
-from tierfill.sources.location import FINISHED_MARKER, Location
-from tierfill.sources.sinks import current, current_names
+from tierfill.sources.extracts import LINES, ExtractFile, ExtractKind, ExtractSource
+from tierfill.sources.listing import ENTRIES, entry_name, list_entries
+from tierfill.sources.location import Location
+from tierfill.sources.sinks import current
 from tierfill.sources.tables import from_records
+from tierfill.sources.versioned import VersionedTable
 
-# A producer that writes a single file in place keeps `<name>.writing` beside it until it is done.
-WRITING_SUFFIX = ".writing"
+INDEX = "drop_folder_index"
 
 
 class DropFolder(ExtractSource):
@@ -24,48 +27,45 @@ class DropFolder(ExtractSource):
     A folder of parts is finished once it has Spark's ``_SUCCESS`` marker, and as old as that
     marker unless the marker records an original time. An extract whose replacement was stopped
     halfway still counts, as it was before.
+
+    Given the :attr:`entries` that were ``known`` earlier, only new, changed and unfinished ones are
+    opened. An entry has changed if the name, size or time of any of its data files has.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, known: DataFrame | None = None):
         super().__init__(spark)
         self.path = path
         self._folder = Location(spark, path)
+        self._known = known
+
+    def _list(self) -> DataFrame:
+        return list_entries(self._folder, self._known)
 
     @cached_property
-    def files(self) -> list[ExtractFile]:
-        """Every entry, usable or not, oldest first; the name breaks ties."""
-        names = current_names(self._folder)
-        files = (self._describe(name, f"{name}{WRITING_SUFFIX}" in names) for name in names)
-        return sorted(files, key=lambda file: (file.modified_at, file.name))
+    def has_changed(self) -> bool:
+        """Whether any entry has come, gone or changed since the folder was last known."""
+        if self._known is None:
+            return True
+        sightings = union_all([self.entries, self._known]).groupBy(*ENTRIES.names).count()
+        return not sightings.where("count = 1").isEmpty()
+
+    @classmethod
+    def indexed(cls, spark: SparkSession, path: str, output: str) -> DropFolder:
+        """The folder at ``path``, with what is known of it kept in a job's ``output`` folder."""
+        table = VersionedTable(spark, f"{output}/{INDEX}", ENTRIES, keep=1)
+        folder = cls(spark, path, table.read() if table.exists() else None)
+        if folder.has_changed:
+            table.write(folder.entries)
+        return folder
 
     @property
-    def listing(self) -> DataFrame:
-        entries = (
-            {
-                "file_name": file.name,
-                "kind": file.kind and file.kind.name,
-                "usable": file.usable,
-                "modified_at": file.modified_at,
-            }
-            for file in self.files
-        )
-        return from_records(self.spark, entries, LISTING)
-
-    def named(self, name: str) -> ExtractFile:
-        for file in self.files:
-            if file.name == name:
-                return file
-        raise FileNotFoundError(f"There is no extract called {name}")
+    def files(self) -> list[ExtractFile]:
+        """Every entry, usable or not, oldest first; the name breaks ties."""
+        return [ExtractFile.of(row) for row in self._fetch(F.lit(True))][::-1]
 
     def usable(self, kind: ExtractKind) -> list[ExtractFile]:
         """The usable files of ``kind``, oldest first."""
-        return [file for file in self.files if file.kind is kind and file.usable]
-
-    def newest_first(self, kind: ExtractKind) -> Iterator[ExtractFile]:
-        return reversed(self.usable(kind))
-
-    def count(self, kind: ExtractKind) -> int:
-        return len(self.usable(kind))
+        return list(self.newest_first(kind))[::-1]
 
     def all_lines(self, kind: ExtractKind | None = None) -> DataFrame:
         return self.lines(self.files if kind is None else self.usable(kind))
@@ -89,31 +89,21 @@ class DropFolder(ExtractSource):
         if not files:
             no_lines = from_records(self.spark, [], LINES)
             return no_lines.selectExpr("*", "'' AS part", "false AS like_header")
-        return union_all(map(self._scan, files))
+        alike = defaultdict(list)
+        for file in files:
+            alike[file.heading].append(file.name)
+        return union_all(self._scan(names, heading) for heading, names in alike.items())
 
-    def _scan(self, file: ExtractFile) -> DataFrame:
+    def _scan(self, names: Sequence[str], heading: str) -> DataFrame:
+        """One scan of any number of files with the same ``heading``."""
         line = without_carriage_return(F.col("value"))
         in_first_split = F.col("_metadata.file_block_start") == 0
-        return self.spark.read.text(current(self._folder / file.name).literal, lineSep="\n").select(
-            F.lit(file.name).alias("file_name"),
+        path = F.expr("url_decode(replace(_metadata.file_path, '+', '%2B'))")
+        name = F.lit(names[0]) if len(names) == 1 else entry_name(self._folder, path)
+        paths = [current(self._folder / name).literal for name in names]
+        return self.spark.read.text(paths, lineSep="\n").select(
+            name.alias("file_name"),
             line.alias("line_text"),
             F.col("_metadata.file_name").alias("part"),
-            (in_first_split & (line == file.heading)).alias("like_header"),
+            (in_first_split & (line == heading)).alias("like_header"),
         )
-
-    def _describe(self, name: str, being_written: bool) -> ExtractFile:
-        entry = current(self._folder / name)
-        if not entry.is_folder():
-            return ExtractFile(name, entry.modified_at(), not being_written, _first_line(entry))
-        header = _first_line(entry.any_data_file())
-        if not entry.is_finished():
-            return ExtractFile(name, entry.modified_at(), False, header)
-        recorded = entry.notes().get("modified_at")
-        if recorded:
-            return ExtractFile(name, datetime.fromisoformat(recorded), True, header)
-        return ExtractFile(name, (entry / FINISHED_MARKER).modified_at(), True, header)
-
-
-def _first_line(file: Location | None) -> str | None:
-    line = file.first_line() if file else None
-    return None if line is None else line.decode(errors="replace")

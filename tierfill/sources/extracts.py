@@ -5,17 +5,27 @@ from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from fnmatch import fnmatchcase
+from functools import cached_property
+from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tierfill.functions.csv_lines import is_record, split_fields, typed_fields
+from tierfill.functions.csv_lines import (
+    is_record,
+    split_fields,
+    typed_fields,
+    without_carriage_return,
+)
+from tierfill.operators.fetching import in_descending_order
 from tierfill.sources import schemas
 from tierfill.sources.schemas import FLAG, LONG, MOMENT, TEXT, schema_of
 
 LINES = schema_of(file_name=TEXT, line_text=TEXT)
 LISTING = schema_of(file_name=TEXT, kind=TEXT, usable=FLAG, modified_at=MOMENT)
+# Files are ordered by the time they were written, and the name breaks ties.
+AGE = ("modified_at", "file_name")
 
 BLANK, GOOD, MALFORMED = "blank", "good", "malformed"
 
@@ -78,6 +88,11 @@ class ExtractFile:
     finished: bool
     header: str | None
 
+    @classmethod
+    def of(cls, entry: Row) -> Self:
+        """From a row of a table of entries."""
+        return cls(entry.file_name, entry.modified_at, entry.finished, entry.header_line)
+
     @property
     def kind(self) -> ExtractKind | None:
         """The kind that the name announces; stray files have none."""
@@ -104,27 +119,41 @@ def identities(files: Iterable[ExtractFile]) -> dict[str, str]:
 
 
 class ExtractSource(ABC):
-    """A set of extracts. It is listed once, so a whole job rests on one choice of files."""
+    """A set of extracts. It is listed once, so a whole job rests on one choice of files.
+
+    Entries are judged and picked in Spark and fetched a page at a time, so there may be any number.
+    """
 
     def __init__(self, spark: SparkSession):
         self.spark = spark
 
-    @property
     @abstractmethod
+    def _list(self) -> DataFrame:
+        """Each entry's unique ``file_name``, ``modified_at``, ``finished`` and ``header_line``."""
+
+    @cached_property
+    def entries(self) -> DataFrame:
+        """All that is known of each entry, with its ``kind`` and whether it is ``usable``."""
+        return _judged(self._list())
+
+    @property
     def listing(self) -> DataFrame:
         """``file_name``, ``kind``, ``usable`` and ``modified_at`` of every entry."""
+        return self.entries.select(*LISTING.names)
 
-    @abstractmethod
     def named(self, name: str) -> ExtractFile:
         """The entry called ``name``."""
+        for row in self._fetch(F.col("file_name") == name):
+            return ExtractFile.of(row)
+        raise FileNotFoundError(f"There is no extract called {name}")
 
-    @abstractmethod
     def newest_first(self, kind: ExtractKind) -> Iterator[ExtractFile]:
         """The usable files of ``kind`` by the time they were written; the name breaks ties."""
+        return map(ExtractFile.of, self._fetch(usable_as(kind)))
 
-    @abstractmethod
     def count(self, kind: ExtractKind) -> int:
         """The number of usable files of ``kind``."""
+        return self._picks[kind.name].files if kind.name in self._picks else 0
 
     @abstractmethod
     def lines(self, files: Sequence[ExtractFile]) -> DataFrame:
@@ -136,9 +165,9 @@ class ExtractSource(ABC):
 
     def latest(self, kind: ExtractKind) -> ExtractFile:
         """The usable file of ``kind`` that was written last, whatever stamp its name has."""
-        for file in self.newest_first(kind):
-            return file
-        raise FileNotFoundError(f"No usable extract matches {kind.pattern}")
+        if kind.name not in self._picks:
+            raise FileNotFoundError(f"No usable extract matches {kind.pattern}")
+        return ExtractFile.of(self._picks[kind.name].newest)
 
     def records(self, kind: ExtractKind, files: Sequence[ExtractFile] | None = None) -> DataFrame:
         """``file_name`` and the typed fields of every good line of ``files``, or of all usable."""
@@ -178,6 +207,29 @@ class ExtractSource(ABC):
         """:meth:`lines`, with or without the headers, since a header is never a good line."""
         return self.lines(files)
 
+    def _fetch(self, wanted: Column) -> Iterator[Row]:
+        return in_descending_order(self.entries.where(wanted), AGE)
+
+    @cached_property
+    def _picks(self) -> dict[str, Row]:
+        newest = F.max(F.struct(*AGE, "finished", "header_line")).alias("newest")
+        picks = self.entries.where("usable").groupBy("kind").agg(F.expr("count(*) files"), newest)
+        return {pick.kind: pick for pick in picks.collect()}
+
+
+def usable_as(kind: ExtractKind) -> Column:
+    """Whether an entry is a usable file of ``kind``."""
+    return F.col("usable") & (F.col("kind") == kind.name)
+
+
+def _judged(files: DataFrame) -> DataFrame:
+    """Add each file's ``kind`` and whether it is ``usable``, as :class:`ExtractFile` has them."""
+    name, heading = F.col("file_name"), without_carriage_return(F.col("header_line"))
+    kinds = (F.when(kind.names(name), kind.name) for kind in KINDS)
+    headed = (F.when(kind.names(name), heading == kind.header) for kind in KINDS)
+    usable = F.col("finished") & F.coalesce(*headed)
+    return files.withColumns({"kind": F.coalesce(*kinds), "usable": usable.eqNullSafe(True)})
+
 
 def _verdict(kind: ExtractKind) -> Column:
     line = F.col("line_text")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import re
 from datetime import datetime, timedelta
+from functools import cached_property
 from typing import Any
 from uuid import uuid4
 
@@ -28,6 +29,10 @@ class Location:
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __str__(self) -> str:
+        return self._qualified
+
+    @cached_property
+    def _qualified(self) -> str:
         return self._files.makeQualified(self._path).toString()
 
     def __truediv__(self, name: str) -> Location:
@@ -46,7 +51,7 @@ class Location:
     @property
     def literal(self) -> str:
         """The path for a Spark reader, which would otherwise expand wildcards in it."""
-        return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(self))
+        return literal_path(str(self))
 
     def exists(self) -> bool:
         """Whether anything is here."""
@@ -65,19 +70,13 @@ class Location:
         """The sorted names in this folder, without those that Spark treats as hidden."""
         if not self.is_folder():
             return []
-        names = (status.getPath().getName() for status in self._files.listStatus(self._path))
+        # Joined inside the JVM, a listing of any length takes one call to fetch.
+        jvm = self.spark._jvm
+        paths = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._files.listStatus(self._path))
+        listed = jvm.scala.Predef.genericWrapArray(paths).mkString("\0").split("\0")
+        names = (path.rpartition("/")[2] for path in listed if path)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def any_data_file(self) -> Location | None:
-        """One visible, non-empty file in this folder, found without listing them all."""
-        statuses = self._files.listStatusIterator(self._path)
-        while statuses.hasNext():
-            status = statuses.next()
-            hidden = status.getPath().getName().startswith(("_", "."))
-            if not hidden and status.isFile() and status.getLen() > 0:
-                return Location(self.spark, status.getPath())
-        return None
-
     def read_start(self, size: int) -> bytes:
         """The first ``size`` bytes of this file."""
         stream = self._files.open(self._path)
@@ -99,32 +98,40 @@ class Location:
         if target.exists() or not self._files.rename(self._path, target._path):
             raise OSError(f"Could not move {self} to {target}")
 
+    def remove(self) -> None:
+        """Delete this with all it holds. Only for what this run has made."""
+        self._files.delete(self._path, True)
+
     def is_finished(self) -> bool:
         """Whether this folder has been written completely."""
         return (self / FINISHED_MARKER).exists()
 
     def mark_finished(self, notes: dict[str, Any] | None = None) -> None:
         """Create this folder if need be and mark it complete, keeping ``notes`` in the marker."""
-        stream = self._files.create((self / FINISHED_MARKER)._path)
+        (self / FINISHED_MARKER).write_json(notes)
+
+    def notes(self) -> dict[str, Any]:
+        """What :meth:`mark_finished` recorded for this folder."""
+        return (self / FINISHED_MARKER).read_json()
+
+    def write_json(self, content: dict[str, Any] | None) -> None:
+        """Make this a file that holds ``content``, or an empty one."""
+        stream = self._files.create(self._path)
         try:
-            stream.write(json.dumps(notes).encode() if notes else b"")
+            stream.write(json.dumps(content).encode() if content else b"")
         finally:
             stream.close()
 
-    def notes(self) -> dict[str, Any]:
-        """What :meth:`mark_finished` recorded for this folder."""
-        marker = self / FINISHED_MARKER
-        if not marker.exists():
+    def read_json(self) -> dict[str, Any]:
+        """What :meth:`write_json` completed here. An absent or cut-off file holds nothing."""
+        try:
+            return json.loads(self.read_start(2**31 - 1)) if self.exists() else {}
+        except json.JSONDecodeError:
             return {}
-        content = marker.read_start(self._files.getFileStatus(marker._path).getLen())
-        return json.loads(content) if content.startswith(b"{") else {}
 
 
 class TemporaryFolder(Location):
-    """A folder made by this run, and so the only kind that the library ever removes.
-
-    It goes when :meth:`remove` is called, or else when the application ends.
-    """
+    """A new folder that goes when :meth:`remove` is called, or else when the application ends."""
 
     def __init__(self, parent: Location, label: str):
         super().__init__(parent.spark, f"{parent}/{label}-{uuid4().hex}")
@@ -132,6 +139,10 @@ class TemporaryFolder(Location):
         self._files.deleteOnExit(self._path)
 
     def remove(self) -> None:
-        """Delete the folder and all that was put in it."""
-        self._files.delete(self._path, True)
+        super().remove()
         self._files.cancelDeleteOnExit(self._path)
+
+
+def literal_path(path: str) -> str:
+    """``path`` with its wildcard characters escaped."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)

@@ -2,10 +2,12 @@
 
 Spark's overwrite mode deletes the old data before it writes the new, so a stopped job leaves
 nothing. Here the new data is written under ``_drafts`` beside the target and renamed into place,
-and what it replaces moves to ``_replaced``. Nothing that was there before is ever deleted.
+and what it replaces moves to ``_replaced``. It stays there, unless ``keep`` limits the number of
+old versions. Even then a run removes only versions that it wrote itself, and
+:func:`expired_versions` lists the others.
 
 These are exports under fixed names, for other tools to pick up. Tables that are read while they
-are replaced belong in :mod:`tierfill.sources.versioned`.
+are replaced, or that lie in an object store, belong in :mod:`tierfill.sources.commits`.
 """
 
 import time
@@ -19,20 +21,14 @@ from pyspark.sql.types import StructType
 
 from tierfill.functions.columns import ascending
 from tierfill.operators.skew import spread_in_order
+from tierfill.sources.formats import CSV, PARQUET, load, save
 from tierfill.sources.location import Location
+from tierfill.sources.retention import discard_if_own, made_by_this_run, versions_to_keep
 
 DRAFTS, OUTGOING, REPLACED = "_drafts", "_outgoing", "_replaced"
 
-# Standard CSV: a header, doubled quotes, and text kept exactly as it is.
-_CSV_DIALECT = {
-    "header": True,
-    "escape": '"',
-    # Without this, Spark takes a NUL character inside quotes for an escape and drops it.
-    "charToEscapeQuoteEscaping": '"',
-    "lineSep": "\n",
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
+# An empty file by which this run knows the exports that it wrote, wherever they have moved since.
+_OWN_MARK = f"_run-{uuid4().hex}"
 
 
 def sorted_by(rows: DataFrame, order: Sequence[str], row_count: int | None = None) -> DataFrame:
@@ -43,45 +39,47 @@ def sorted_by(rows: DataFrame, order: Sequence[str], row_count: int | None = Non
 def write_table(rows: DataFrame, path: str, notes: dict[str, Any] | None = None) -> DataFrame:
     """Replace the Parquet table at ``path``, which ``rows`` may read from, and return it."""
     with replacing(Location(rows.sparkSession, path), notes) as draft:
-        rows.write.parquet(str(draft))
+        save(rows, draft, PARQUET)
     return read_table(rows.sparkSession, path, rows.schema)
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The table that :func:`write_table` last completed at ``path``."""
-    return spark.read.schema(schema).parquet(current(Location(spark, path)).literal)
+    return load([current(Location(spark, path))], schema, PARQUET)
 
 
-def write_csv(rows: DataFrame, path: str, notes: dict[str, Any] | None = None) -> DataFrame:
+def write_csv(rows: DataFrame, path: str, keep: int | None = None) -> DataFrame:
     """Replace the folder of headered CSV parts at ``path`` and return its rows, read back."""
-    with replacing(Location(rows.sparkSession, path), notes) as draft:
-        rows.write.options(**_CSV_DIALECT).csv(str(draft))
+    with replacing(Location(rows.sparkSession, path), keep=keep) as draft:
+        save(rows, draft, CSV)
     return read_csv(rows.sparkSession, path, rows.schema)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read what :func:`write_csv` wrote: ``""`` is empty text and a bare empty field is null."""
-    # Spark reads quoted empty text as null too, unless null has a spelling of its own.
-    reader = spark.read.schema(schema).options(
-        **_CSV_DIALECT, nullValue=uuid4().hex, multiLine=True, mode="FAILFAST"
-    )
-    return reader.csv(current(Location(spark, path)).literal)
-
-
-def write_lines(lines: DataFrame, path: str) -> DataFrame:
-    """Replace the folder of text at ``path`` by a single column, and return it, read back."""
-    target = Location(lines.sparkSession, path)
-    with replacing(target) as draft:
-        lines.write.text(str(draft))
-    return lines.sparkSession.read.text(target.literal).toDF(*lines.columns)
+    """The rows that :func:`write_csv` last completed at ``path``."""
+    return load([current(Location(spark, path))], schema, CSV)
 
 
 @contextmanager
-def replacing(target: Location, notes: dict[str, Any] | None = None) -> Iterator[Location]:
+def replacing(
+    target: Location, notes: dict[str, Any] | None = None, keep: int | None = None
+) -> Iterator[Location]:
     """Give a draft folder to write, which takes the place of ``target`` if the block succeeds."""
+    keep = versions_to_keep(target.spark, keep)
     draft = new_draft(target.parent)
     yield draft
+    if keep is not None:
+        (draft / _OWN_MARK).write_json(None)
     swap_in(draft, target, notes)
+    if keep is not None:
+        for version in expired_versions(target, keep):
+            discard_if_own(version)
+
+
+def expired_versions(target: Location, keep: int) -> list[Location]:
+    """The replaced versions of ``target`` but the newest ``keep``, oldest first."""
+    names = _replaced(target).names()
+    return [_replaced(target) / name for name in names[: max(len(names) - keep, 0)]]
 
 
 def new_draft(folder: Location) -> Location:
@@ -118,6 +116,13 @@ def _outgoing(target: Location) -> Location:
     return target.parent / f"{OUTGOING}/{target.name}"
 
 
+def _replaced(target: Location) -> Location:
+    return target.parent / f"{REPLACED}/{target.name}"
+
+
 def _retire(target: Location) -> None:
     if _outgoing(target).exists():
-        _outgoing(target).move_to(target.parent / f"{REPLACED}/{target.name}/{time.time_ns():020d}")
+        version = _replaced(target) / f"{time.time_ns():020d}"
+        _outgoing(target).move_to(version)
+        if (version / _OWN_MARK).exists():
+            made_by_this_run(version)

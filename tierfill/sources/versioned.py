@@ -1,82 +1,90 @@
-"""Tables for readers who cannot be interrupted: no file of theirs is ever moved or rewritten.
+"""Single tables for readers who cannot be interrupted, each with a commit log of its own.
 
-Each write makes a new numbered folder, and the small marker that is put there last commits it.
-A DataFrame keeps reading the version that was newest when it was opened. No folder is renamed, so
-this is safe on object stores too. One writer at a time is assumed, and old versions are kept.
+A DataFrame keeps reading the version that was newest when it was opened. ``keep`` is the number
+of older versions to retain, as in :class:`~tierfill.sources.commits.CommitLog`.
 """
 
-from collections.abc import Iterator, Sequence
-from typing import Any
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tierfill.operators.upsert import latest_per_key, upsert
-from tierfill.sources.location import Location
+from tierfill.sources.commits import CommitLog
 from tierfill.sources.schemas import FLAG, schema_of
 from tierfill.sources.scratch import materialize
-from tierfill.sources.tables import from_records
 
-_PREFIX = "version="
+ROWS = "rows"
 
 
 class VersionedTable:
     """A Parquet table that is replaced as a whole. Until it is first written it has no rows."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
-        self.spark = spark
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, keep: int | None = None):
         self.schema = schema
-        self._folder = Location(spark, path)
+        self._commits = CommitLog(spark, path, keep)
 
     def exists(self) -> bool:
         """Whether any version has been committed."""
-        return any(self._newest_first())
+        return bool(self._commits.newest())
 
     def read(self) -> DataFrame:
         """The newest committed version."""
-        return self._scan(self._in_force(), self.schema)
+        return self._commits.newest().read(ROWS, self.schema)
 
     def write(self, rows: DataFrame) -> DataFrame:
         """Commit ``rows``, which may be read from this table, as its next version; return it."""
-        self._commit(rows.select(*self.schema.names), {"whole": True})
-        return self.read()
+        with self._commits.committing() as draft:
+            return draft.replace(ROWS, rows.select(*self.schema.names))
+
+
+class LogTable(VersionedTable):
+    """A base and a log of later batches, which ``fold`` makes one table of when it is read.
+
+    Adding a batch costs what its own rows cost. After ``fold_every`` batches the folded table is
+    stored as the next base, which bounds the work of a read. So ``fold`` must accept its own
+    result, and leave a base or a lone batch as it is.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        fold: Callable[[DataFrame], DataFrame],
+        fold_every: int = 32,
+        keep: int | None = None,
+    ):
+        super().__init__(spark, path, schema, keep)
+        self._fold = fold
+        self._fold_every = fold_every
+
+    def has_log(self) -> bool:
+        """Whether reading takes more than a scan."""
+        return len(self._commits.newest().versions(ROWS)) > 1
 
-    def _commit(self, rows: DataFrame, notes: dict[str, Any]) -> None:
-        numbers = (int(name.removeprefix(_PREFIX)) for name in self._names())
-        version = self._folder / f"{_PREFIX}{max(numbers, default=0) + 1:010d}"
-        rows.write.parquet(str(version))
-        version.mark_finished(notes)
-
-    def _in_force(self) -> list[Location]:
-        """The newest version that holds the whole table, and those that were added to it since."""
-        versions = []
-        for version in self._newest_first():
-            versions.insert(0, version)
-            if version.notes()["whole"]:
-                break
-        return versions
-
-    def _newest_first(self) -> Iterator[Location]:
-        versions = (self._folder / name for name in reversed(self._names()))
-        return (version for version in versions if version.notes())
-
-    def _names(self) -> list[str]:
-        return [name for name in self._folder.names() if name.startswith(_PREFIX)]
-
-    def _scan(self, versions: Sequence[Location], schema: StructType) -> DataFrame:
-        if not versions:
-            return from_records(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(*(version.literal for version in versions))
-
-
-class ChangeLogTable(VersionedTable):
-    """A full export and a log of changes to it, which are laid over it when it is read.
-
-    A merge only adds to the log, so its cost follows the feed. Each changed key keeps its last
-    change by the columns of ``order``, removals included. So any split of a feed into merges, in
-    any order and with any repeats, gives the same table. After ``fold_every`` merges, export and
-    log are rewritten as one version, which bounds the work of a read.
+    def read(self) -> DataFrame:
+        """The base with all batches folded in."""
+        state = self._commits.newest()
+        rows = state.read(ROWS, self.schema)
+        return self._fold(rows) if len(state.versions(ROWS)) > 1 else rows
+
+    def add(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        """Log ``rows``. A stream that replays its last ``batch_id`` after a stop adds nothing."""
+        if batch_id is not None and self._commits.newest().notes.get("batch_id") == batch_id:
+            return
+        with self._commits.committing({"batch_id": batch_id}) as draft:
+            logged = draft.append(ROWS, rows.select(*self.schema.names))
+            if len(draft.versions(ROWS)) > self._fold_every:
+                draft.replace(ROWS, self._fold(logged).select(*self.schema.names))
+
+
+class ChangeLogTable:
+    """A full export and a :class:`LogTable` of changes to it.
+
+    Each changed key keeps its last change by the columns of ``order``, removals included. So any
+    split of a feed into merges, in any order and with any repeats, gives the same table.
     """
 
     def __init__(
@@ -87,34 +95,42 @@ class ChangeLogTable(VersionedTable):
         keys: Sequence[str],
         order: StructType,
         fold_every: int = 16,
+        keep: int | None = None,
     ):
-        super().__init__(spark, path, schema)
+        self.schema = schema
         self._keys = keys
-        self._order = order.names
-        self._logged = StructType([*schema, *schema_of(change=order, removes=FLAG)])
-        self._fold_every = fold_every
+        self._order = order
+        logged = StructType([*schema, *schema_of(change=order, removes=FLAG)])
+        self._log = LogTable(spark, path, logged, self._merged, fold_every, keep)
+
+    def exists(self) -> bool:
+        """Whether an export or a change has been committed."""
+        return self._log.exists()
 
     def read(self) -> DataFrame:
         """The export with all changes applied."""
-        return self._merged().where("removes IS NOT TRUE").select(*self.schema.names)
+        return self._log.read().where("removes IS NOT TRUE").select(*self.schema.names)
 
     def snapshot(self) -> DataFrame:
         """:meth:`read` for a job that scans the table often: the changes are applied only once."""
-        return materialize(self.read()) if len(self._in_force()) > 1 else self.read()
+        return materialize(self.read()) if self._log.has_log() else self.read()
+
+    def write(self, export: DataFrame) -> DataFrame:
+        """Start again from ``export``, forgetting all changes, and return it."""
+        self._log.write(self._logged(export, F.lit(None), F.lit(None)))
+        return self.read()
 
     def merge(self, changes: DataFrame, removes: Column) -> None:
         """Log ``changes``. Each replaces all rows of its key by itself, unless it ``removes``."""
-        change = F.struct(*self._order).alias("change")
-        removes = removes.eqNullSafe(True).alias("removes")
-        self._commit(changes.select(*self.schema.names, change, removes), {"whole": False})
-        if len(self._in_force()) > self._fold_every:
-            self._commit(self._merged(), {"whole": True})
+        if not self.exists():
+            self.write(self.read())
+        self._log.add(self._logged(changes, F.struct(*self._order.names), removes.eqNullSafe(True)))
+
+    def _logged(self, rows: DataFrame, change: Column, removes: Column) -> DataFrame:
+        marked = rows.withColumns({"change": change, "removes": removes})
+        return marked.select([marked[x.name].cast(x.dataType) for x in self._log.schema])
 
-    def _merged(self) -> DataFrame:
+    def _merged(self, rows: DataFrame) -> DataFrame:
         """The exported rows of unchanged keys, and the last change of each other key."""
-        versions = self._in_force()
-        rows = self._scan(versions, self._logged)
-        if not versions or versions[-1].notes()["whole"]:
-            return rows
         latest = latest_per_key(rows.where("removes IS NOT NULL"), self._keys, ["change"])
         return upsert(rows.where("removes IS NULL"), latest, self._keys, F.lit(False))

@@ -8,8 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tierfill.sources.versioned import VersionedTable
-from tierfill.streaming.tables import UpsertTable
+from tierfill.sources.versioned import LogTable, VersionedTable
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -68,11 +67,15 @@ def aggregate_job(
     """Keep ``table`` as the aggregate of a stream by ``keys``, after each batch is prepared.
 
     ``combine`` must merge its own results too, as sums and extremes do. Each batch is aggregated
-    alone and added to an :class:`UpsertTable`. So the stream holds no state, however many keys
+    alone and added to a :class:`LogTable`. So the stream holds no state, however many keys
     there are and however late a row comes, and a batch costs what its own rows cost.
     """
-    schema = prepare(rows).groupBy(*keys).agg(*combine).schema
-    stored = UpsertTable(rows.sparkSession, f"{folder}/{table}", schema, keys, combine)
-    return StreamJob(
-        rows, folder, lambda batch, batch_id: stored.upsert(prepare(batch), batch_id), stored.read
-    )
+
+    def total(part: DataFrame) -> DataFrame:
+        return part.groupBy(*keys).agg(*combine)
+
+    def store_batch(batch: DataFrame, batch_id: int) -> None:
+        stored.add(total(prepare(batch)), batch_id)
+
+    stored = LogTable(rows.sparkSession, f"{folder}/{table}", total(prepare(rows)).schema, total)
+    return StreamJob(rows, folder, store_batch, stored.read)

@@ -7,12 +7,10 @@ from tierfill.plans.allocation.engine import REPORT
 from tierfill.plans.allocation.jobs import REPORT_FILE
 from tierfill.plans.snapshots.jobs import allocate_latest, picked_files
 from tierfill.rules import DEFAULT_FALLBACK, ORDER_RECIPE, FallbackTier, Recipe
+from tierfill.sources.commits import CommitLog
 from tierfill.sources.drop_folder import DropFolder
 from tierfill.sources.extracts import KINDS
-from tierfill.sources.location import Location
 from tierfill.sources.scratch import scratch_scope
-from tierfill.sources.sinks import current, read_csv
-from tierfill.sources.tables import from_records
 from tierfill.streaming.job import StreamJob
 
 
@@ -28,23 +26,23 @@ def snapshot_allocation(
     Every batch lists the folder, picks the newest extracts anew, and reallocates only if they are
     not those of the stored report. A file stream would wake only for new paths, and so miss a
     master that is overwritten or a marker that comes late. The batches are driven by ticks instead.
+    The listing is kept in ``folder`` too, so a tick opens only files that are new or have changed.
 
     The job's result is the stored report with its ``demand_file`` and ``supply_file``.
     """
-    report = Location(spark, f"{folder}/{REPORT_FILE}")
+    commits = CommitLog(spark, folder)
     ticks = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1).load()
 
     def reallocate() -> None:
-        source = DropFolder(spark, drop_folder)
-        complete = all(source.count(kind) for kind in KINDS)
-        if complete and picked_files(source) != current(report).notes():
-            with scratch_scope(spark):
+        with scratch_scope(spark):
+            source = DropFolder.indexed(spark, drop_folder, folder)
+            complete = all(source.count(kind) for kind in KINDS)
+            if complete and picked_files(source) != commits.newest().notes:
                 allocate_latest(source, folder, recipe, fallback)
 
     def stored_report() -> DataFrame:
-        used = current(report).notes()
-        rows = read_csv(spark, str(report), REPORT) if used else from_records(spark, [], REPORT)
-        files = ("demand_file", "supply_file")
-        return rows.withColumns({file: F.lit(used.get(file)).cast("string") for file in files})
+        state, files = commits.newest(), ("demand_file", "supply_file")
+        used = {file: F.lit(state.notes.get(file)).cast("string") for file in files}
+        return state.read(REPORT_FILE, REPORT).withColumns(used)
 
     return StreamJob(ticks, folder, lambda _tick, _batch_id: reallocate(), stored_report)

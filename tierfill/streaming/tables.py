@@ -1,14 +1,9 @@
-"""Tables that take one batch at a time, at a cost that follows the batch and not the table."""
+"""A table that takes one batch at a time, at a cost that follows the batch and not the table."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tierfill.operators.upsert import latest_per_key
 from tierfill.sources.location import Location
-from tierfill.sources.schemas import LONG, schema_of
 from tierfill.sources.sinks import write_table
 from tierfill.sources.tables import from_records
 
@@ -25,64 +20,10 @@ class AppendTable:
         """Store ``rows`` as all that batch ``batch_id`` adds."""
         write_table(rows, f"{self.path}/batch={batch_id}")
 
-    def batch_ids(self) -> list[int]:
-        """The stored batches, oldest first."""
-        names = Location(self.spark, self.path).names()
-        return sorted(int(name.removeprefix("batch=")) for name in names)
-
-    def read(self, batch_ids: Sequence[int] | None = None) -> DataFrame:
-        """The rows of all batches, or of the given ones."""
-        folder = Location(self.spark, self.path).literal
-        chosen = self.batch_ids() if batch_ids is None else batch_ids
-        if not chosen:
-            return from_records(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*(f"{folder}/batch={i}" for i in chosen))
-
-
-class UpsertTable:
-    """A table with one row per key, kept as a base and the rows that later batches brought.
-
-    A key's newer row replaces the older, unless ``combine`` gives aggregates that merge its rows.
-    Reading lays the batches over the base. Every ``fold_every`` batches that result is stored as
-    the next base, which bounds the work of a read without rewriting the table for each batch.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType,
-        keys: Sequence[str],
-        combine: Sequence[Column] = (),
-        fold_every: int = 32,
-    ):
-        versioned = StructType([*schema, *schema_of(batch_id=LONG)])
-        self._bases = AppendTable(spark, f"{path}/bases", versioned)
-        self._changes = AppendTable(spark, f"{path}/changes", versioned)
-        self._columns = schema.names
-        self._keys = keys
-        self._combine = combine
-        self._fold_every = fold_every
-
-    def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        """Store what batch ``batch_id`` brings for the keys it touches."""
-        if self._combine:
-            rows = rows.groupBy(*self._keys).agg(*self._combine)
-        self._changes.append(rows.withColumn("batch_id", F.lit(batch_id).cast(LONG)), batch_id)
-        if (batch_id + 1) % self._fold_every == 0:
-            self._bases.append(self._current(), batch_id)
-
     def read(self) -> DataFrame:
-        """The current row of every key."""
-        return self._current().select(*self._columns)
-
-    def _current(self) -> DataFrame:
-        base = self._bases.batch_ids()[-1:]
-        later = [i for i in self._changes.batch_ids() if not base or i > base[0]]
-        rows = self._bases.read(base).union(self._changes.read(later))
-        if len(base) + len(later) <= 1:
-            return rows
-        if self._combine:
-            newest = F.max("batch_id").alias("batch_id")
-            return rows.groupBy(*self._keys).agg(*self._combine, newest)
-        return latest_per_key(rows, self._keys, ["batch_id"])
+        """The rows of all batches."""
+        folder = Location(self.spark, self.path)
+        batches = [f"{folder.literal}/{name}" for name in folder.names()]
+        if not batches:
+            return from_records(self.spark, [], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*batches)
