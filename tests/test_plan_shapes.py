@@ -6,10 +6,13 @@ from contextlib import contextmanager
 import pytest
 from pyspark.sql import functions as F
 
+from tests.comparing import rows_of
 from tierfill import Allocation, Tables
 from tierfill.catalog import QUERIES
+from tierfill.operators.skew import NO_HOT_GROUPS
 from tierfill.plans.allocation import tiers
-from tierfill.plans.allocation.jobs import allocate
+from tierfill.plans.allocation.jobs import write_allocation_report
+from tierfill.plans.allocation.waterfall import Waterfall
 from tierfill.plans.changes.merging import merge_order_changes
 from tierfill.plans.planning.reports import weekly_plan
 from tierfill.session import temporary_settings
@@ -39,7 +42,18 @@ def recorded_plans(spark):
         yield plans
     newest_first = executions()
     while (execution := newest_first.next()).executionId() > before:
-        plans.append(execution.physicalPlanDescription().split("== Initial Plan ==")[0])
+        plans.append(execution.physicalPlanDescription().rsplit("\n+- == Initial Plan ==", 1)[0])
+
+
+def shuffled_rows(frame) -> list[int]:
+    """The rows that each shuffle writes when ``frame`` is computed, the fewest first."""
+    execution = frame._jdf.queryExecution()
+    execution.toRdd().count()
+    stages, counts = execution.executedPlan().context().stageCache().values().iterator(), []
+    while stages.hasNext():
+        written = stages.next().plan().metrics().get("shuffleRecordsWritten")
+        counts += [written.get().value()] if written.isDefined() else []
+    return sorted(counts)
 
 
 def largest_partition(frame) -> int:
@@ -85,39 +99,70 @@ def test_filters_and_column_choices_reach_the_scans(sample, configure):
     assert "site" not in executed_plan(weekly_plan(sample.planning_records))
 
 
-def test_orders_are_shuffled_once_even_if_the_master_cannot_be_broadcast(sample, configure):
-    configure("spark.sql.autoBroadcastJoinThreshold", "5k")
+def test_no_order_is_stored_and_none_is_shuffled_twice(sample, configure):
     allocation = Allocation(sample.orders, sample.deliveries, sample.master)
     contested = allocation.pools.where("fill_rate > 0 AND fill_rate < 1")
     (contested_orders,) = contested.agg(F.sum("order_count")).first()
     assert 0 < contested_orders < allocation.order_count / 2
     with recorded_plans(sample.spark) as steps:
         report = allocation.report()
-    (join,) = (plan for plan in steps if "demand_orders" in plan)
-    assert "SortMergeJoin" in join
-    assert re.findall(r"Exchange hashpartitioning\((\w+)", join) == ["customer_name"] * 2
-
-    # Of what that step stored, only the partly filled tier is shuffled again and sorted.
-    plan = executed_plan(report)
-    settled, _, queued = plan.partition("Window")
-    assert "Scan" in settled and not re.search("Sort|Exchange", settled)
-    assert queued.count("Exchange") == 1 and not re.search("Python|Pandas|SinglePartition", plan)
-    queued_files = [file for file in report.inputFiles() if "lane=0" not in file]
-    assert re.search(r"PartitionFilters: .*\(lane#\d+ = 1\)", queued)
-    assert sample.spark.read.parquet(*queued_files).count() == contested_orders
-
-
-def test_a_whole_run_with_a_dominant_customer_scans_the_orders_three_times(spark, skewed, tmp_path):
-    table = skewed[0].inputFiles()[0].split("/")[-2]
-    with recorded_plans(spark) as steps:
-        allocate(*skewed, f"{tmp_path}/report.csv", f"{tmp_path}/quarantine")
-    assert sum(plan.count(table) for plan in steps) == 3
+    assert not any("demand_orders" in plan for plan in steps)
+    assert shuffled_rows(report) == [contested_orders]
+    assert not re.search("Python|Pandas|SinglePartition", executed_plan(report))
+
+    # The shuffle for the join of a large master serves the queues too.
+    configure("spark.sql.autoBroadcastJoinThreshold", "5k")
+    listed = sample.master.where("customer_name IS NOT NULL").count()
+    assert shuffled_rows(allocation.report()) == [listed, allocation.orders.count()]
 
 
-def test_a_dominant_customer_is_salted_before_the_master_join(skewed):
+@pytest.mark.parametrize(("supply", "stores"), [(ORDERS, 1), (2 * ORDERS, 0)])
+def test_a_dominant_customer_is_stored_only_if_partly_filled(
+    spark, skewed, tmp_path, supply, stores
+):
+    orders, deliveries, master = skewed
+    deliveries = deliveries.withColumn("quantity", F.lit(supply))
+    with recorded_plans(spark) as steps:
+        write_allocation_report(orders, deliveries, master, str(tmp_path))
+    table = orders.inputFiles()[0].split("/")[-2]
+    # For the totals, the quarantine, the ordinary customers and the dominant one.
+    assert sum(plan.count(table) for plan in steps) == 4
+    stored = re.compile(r"InsertIntoHadoopFsRelationCommand (\S*/step-\w+),.*order_id")
+    copies = [path for plan in steps if table in plan for path in stored.findall(plan)]
+    customers = [spark.read.parquet(path).select("customer_name").distinct() for path in copies]
+    assert [names.count() for names in customers] == [1] * stores
+
+
+def test_a_dominant_customer_is_spread_even_without_adaptive_skew_joins(skewed, configure):
+    configure("spark.sql.adaptive.skewJoin.enabled", False)
     orders, _, master = skewed
-    counted = tiers.counted_orders(orders, master, hot=tiers.hot_customers(orders, master))
-    assert counted.count() == ORDERS and largest_partition(counted) < ORDERS / 4
+    dominant = orders.where("order_id = '0'").first().customer_name
+    unlisted = master.where(F.col("customer_name") != dominant)
+    assert largest_partition(orders.join(master, "customer_name", "left")) > ORDERS / 3
+    for joined in (
+        tiers.enrich_demand(orders, master),
+        tiers.counted_orders(orders, master, hot=tiers.hot_customers(orders, master)),
+        tiers.orders_for(orders, master, 1),
+        tiers.orders_for(orders, master, 1, dominant),
+        tiers.orders_for(orders, unlisted, 99),
+        tiers.enrich_demand(orders.replace(dominant, None), master),
+    ):
+        assert joined.count() >= ORDERS / 3 and largest_partition(joined) < ORDERS / 4
+
+
+def test_a_small_master_lets_the_ledger_shuffle_only_tier_weeks(sample, configure):
+    def ledger_and_shuffle_keys():
+        sample.master.count()
+        with recorded_plans(sample.spark) as steps:
+            ledger = Waterfall(Allocation(sample.orders, sample.deliveries, sample.master)).ledger
+        keys = re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", "".join(steps))
+        return rows_of(ledger), [re.sub(r"#\d+", "", key) for key in keys]
+
+    ledger, keys = ledger_and_shuffle_keys()
+    assert keys == ["week, priority", "week"]
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    with_large_master, keys = ledger_and_shuffle_keys()
+    assert with_large_master == ledger and "customer_name, week" in keys
 
 
 def test_no_task_gets_the_dominant_customers_queue(skewed):
@@ -134,7 +179,8 @@ def test_joins_on_a_dominant_key_are_split(spark, skewed, configure):
     orders, _, master = skewed
     orders = materialize(orders.withColumn("delivery_date", F.expr("sha2(uuid(), 512)")))
     changes = orders.selectExpr("*", "1 AS change_id", "1 AS changed_at", "'amend' AS change_type")
-    for joined in (tiers.enrich_demand(orders, master), merge_order_changes(orders, changes)):
+    unsalted = tiers.enrich_demand(orders, master, hot=NO_HOT_GROUPS)
+    for joined in (unsalted, merge_order_changes(orders, changes)):
         assert "skew=true" in executed_plan(joined)
 
 

@@ -4,13 +4,14 @@ Only the commit at the end of the horizon limits it, so late supply counts as mu
 supply. That commit is the least of the component totals and the overlapping lookahead target,
 which counts every unit of the finished product twice except those of the plan's first week.
 
-Orders are read twice. The first pass totals them by customer and week, and from those totals follow
-the accounts, grants and pools, and whose queue is too long for one task. The second pass gives each
-order its tier. At most one tier of a plan is partly filled, and only its orders are sorted.
+A first pass totals the orders by customer, and from those totals follow the accounts, grants and
+pools, and whose queue is too long for one task. A second pass gives each order its tier. At most
+one tier of a plan is partly filled, and only its orders need a queue. All others go straight to
+whoever reads the report. No order is stored on the way, unless it waits in a hot customer's queue.
 """
 
-from collections.abc import Callable, Sequence
-from functools import cached_property, partial
+from collections.abc import Callable, Iterator, Sequence
+from functools import cached_property
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window
@@ -29,9 +30,9 @@ from tierfill.functions.units import (
 from tierfill.operators.joins import attach, join_on, union_all
 from tierfill.operators.queues import fill_long_queues, fill_short_queues, split_pool
 from tierfill.operators.running import whole_group
-from tierfill.operators.skew import HotGroups, find_hot_groups, hot_groups_among
+from tierfill.operators.skew import HotGroups, can_broadcast, find_hot_groups, hot_groups_among
 from tierfill.plans.allocation.sequence import SERVICE_ORDER, fifo_sequence, queue_key
-from tierfill.plans.allocation.tiers import counted_orders, with_listings
+from tierfill.plans.allocation.tiers import counted_orders, counted_orders_apart, with_listings
 from tierfill.plans.quality.screening import accepted_deliveries, accepted_orders
 from tierfill.rules import DEFAULT_FALLBACK, ORDER_RECIPE, FallbackTier, Recipe
 from tierfill.session import concurrently
@@ -49,8 +50,6 @@ REPORT = schema_of(
     status=TEXT,
 )
 
-# How an order gets its units: all or none, from a queue sorted in one task, or week by week.
-_SETTLED, _SHORT_QUEUE, _LONG_QUEUE = range(3)
 # Beyond this a double cannot hold every whole number, so a rate of 1 may not cover a demand.
 _EXACT_UNITS = 2**53
 
@@ -77,71 +76,77 @@ class Allocation:
         self.recipe = recipe
         self.fallback = fallback
         self.keys = list(keys)
-        self._stored_totals: list[DataFrame] = []
 
     @property
     def counted_orders(self) -> DataFrame:
         """Every order once per master row of its customer, with tier and segment."""
         return counted_orders(self.orders, self.master, self.fallback)
 
-    def weekly_totals(self) -> list[DataFrame]:
-        """:attr:`customer_weeks` and :attr:`supply_weeks` for one use, without storing them."""
-        if self._stored_totals:
-            return self._stored_totals
-        by_customer = self.orders.groupBy(*self.keys, "customer_name", "week").agg(
-            F.count("*").alias("own_orders"),
-            F.sum("quantity").alias("own_units"),
-            sum_where(F.col("product_type") == self.recipe.product).alias("own_product_units"),
-        )
+    def order_totals(self, *by: str | Column) -> DataFrame:
+        """``own_orders``, ``own_units`` and ``own_product_units`` by plan, customer and ``by``."""
+        return self._totalled(self.orders, *by)
+
+    @property
+    def weekly_supply(self) -> DataFrame:
+        """Each plan's weekly units of every component."""
         supplies = (
             sum_where(F.col("product_type") == component).alias(column)
             for column, component in zip(self.recipe.supply_columns, self.recipe.components)
         )
-        by_week = self.deliveries.groupBy(*self.keys, "week").agg(*supplies)
-        return [by_customer, by_week]
+        return self.deliveries.groupBy(*self.keys, "week").agg(*supplies)
 
     @cached_property
-    def _totals(self) -> list[DataFrame]:
-        stores = (partial(materialize, totals) for totals in self.weekly_totals())
-        self._stored_totals = concurrently(self.orders.sparkSession, *stores)
-        return self._stored_totals
-
-    @property
-    def customer_weeks(self) -> DataFrame:
-        """Each customer's weekly ``own_orders``, ``own_units`` and ``own_product_units``."""
-        return self._totals[0]
-
-    @property
     def supply_weeks(self) -> DataFrame:
-        """Each plan's weekly units of every component, stored."""
-        return self._totals[1]
+        """:attr:`weekly_supply`, stored."""
+        return materialize(self.weekly_supply)
 
-    @property
+    @cached_property
     def weeks(self) -> DataFrame:
-        """The weeks in which each plan has an order or a delivery of any product."""
-        return union_all(totals.select(*self.keys, "week") for totals in self._totals).distinct()
+        """The weeks in which each plan has an order or a delivery of any product, stored."""
+        facts = (self.orders, self.deliveries)
+        return materialize(union_all(rows.select(*self.keys, "week") for rows in facts).distinct())
 
     @property
     def supply(self) -> DataFrame:
         """Each plan's total of every component. A plan without deliveries may have no row."""
-        return self.supply_weeks.groupBy(*self.keys).agg(*sums_of(*self.recipe.supply_columns))
+        return self._supply.drop("first_delivery")
+
+    @cached_property
+    def _supply(self) -> DataFrame:
+        totals = (*sums_of(*self.recipe.supply_columns), F.min("week").alias("first_delivery"))
+        return materialize(self.weekly_supply.groupBy(*self.keys).agg(*totals))
+
+    def _with_supply(self, rows: DataFrame, *columns: str) -> DataFrame:
+        supply = self._supply.select(*self.keys, *columns)
+        return join_on(rows, supply, self.keys, "left") if self.keys else attach(rows, supply)
+
+    def _totalled(self, orders: DataFrame, *by: str | Column) -> DataFrame:
+        return orders.groupBy(*self.keys, "customer_name", *by).agg(
+            F.count("*").alias("own_orders"),
+            F.sum("quantity").alias("own_units"),
+            sum_where(F.col("product_type") == self.recipe.product).alias("own_product_units"),
+        )
 
     @property
     def customer_totals(self) -> DataFrame:
-        """Each customer's ``own_orders``, ``own_units`` and ``own_target``, whatever the master."""
-        # For a plain minimum of text, Spark would sort all rows by plan first.
-        first_week = F.array_min(F.collect_set("week")).alias("first_week")
-        first_weeks = self.weeks.groupBy(*self.keys).agg(first_week)
-        target = F.expr("sum(own_product_units * IF(week = first_week, 1, 2)) AS own_target")
+        """Each customer's :meth:`order_totals`, whatever the master, and their ``opening``.
+
+        That is their first week with its units of the product, if it may be the plan's first. Only
+        weeks up to the first delivery may, so later ones need not be told apart in the shuffle.
+        """
+        early = F.expr("IF(week > first_delivery, NULL, week) AS early_week")
+        opening = F.expr(
+            "min(IF(early_week IS NULL, NULL, struct(early_week week, own_product_units units)))"
+        )
         return (
-            attach(self.customer_weeks, first_weeks, self.keys)
+            self._totalled(self._with_supply(self.orders, "first_delivery"), early)
             .groupBy(*self.keys, "customer_name")
-            .agg(*sums_of("own_orders", "own_units"), target)
+            .agg(*sums_of("own_orders", "own_units", "own_product_units"), opening.alias("opening"))
         )
 
     @cached_property
     def accounts(self) -> DataFrame:
-        """The counted ``demand`` and ``target`` of each tier and customer, computed once."""
+        """The counted ``demand`` and ``order_count`` of each tier and customer, computed once."""
         return materialize(tier_accounts(self.customer_totals, self.master, self.fallback))
 
     @cached_property
@@ -154,8 +159,9 @@ class Allocation:
     @cached_property
     def tiers(self) -> DataFrame:
         """Each tier's ``demand``, the plan's ``capacity``, and ``allocated`` and ``fill_rate``."""
-        claims = attach(tier_claims(self.accounts, self.keys), self.supply, self.keys)
-        return materialize(tier_grants(claims, self.recipe))
+        claims = tier_claims(self.accounts, self.keys)
+        supplied = self._with_supply(claims, *self.recipe.supply_columns)
+        return materialize(tier_grants(supplied, self.recipe))
 
     @cached_property
     def order_count(self) -> int:
@@ -167,12 +173,11 @@ class Allocation:
         """The accounts with their tier's ``fill_rate`` and their own ``pool``."""
         return customer_pools(self.accounts, self.tiers, self.keys)
 
-    def weekly_pools(self, customers: Column | None = None) -> DataFrame:
-        """Each account's ``demand`` and ``pool`` by week, optionally for some ``customers``."""
+    def weekly_pools(self) -> DataFrame:
+        """Each account's ``demand`` and ``pool`` by week."""
         customer = [*self.keys, "customer_name"]
-        chosen = F.lit(True) if customers is None else customers
-        weeks = self.customer_weeks.where(chosen)
-        pools = self.pools.where(chosen).select(*customer, "priority", "listings", "pool")
+        weeks = self.order_totals("week")
+        pools = self.pools.select(*customer, "priority", "listings", "pool")
         claims = join_on(weeks, pools, customer, nullable=self.keys).selectExpr(
             *customer,
             "priority",
@@ -195,17 +200,7 @@ class Allocation:
         orders = self.orders.select(*self.keys, "customer_name", *SERVICE_ORDER[:-1])
         if customers is not None:
             orders = orders.join(customers, "customer_name", "left_semi")
-        rated = self._rated(orders)
-        settled, short, long = (
-            rated.where(F.col("lane") == lane) for lane in (_SETTLED, _SHORT_QUEUE, _LONG_QUEUE)
-        )
-        filled = union_all(
-            [
-                settled.withColumn("allocated_qty", F.expr("IF(fill_rate = 0, 0, quantity)")),
-                self._fill_ordinary(short),
-                *([self._fill_hot(long)] if self.hot_customers else []),
-            ]
-        )
+        filled = union_all(self._lanes(orders))
         reported = filled.withColumn("status", order_status("allocated_qty", "quantity"))
         return reported.select(*self.keys, *REPORT.names)
 
@@ -214,17 +209,30 @@ class Allocation:
         accounts = self.accounts
         return concurrently(accounts.sparkSession, *steps)
 
-    def _rated(self, orders: DataFrame) -> DataFrame:
-        """Counted orders with their tier's ``fill_rate``, stored apart by ``lane``."""
-        hot, tiers = self.side_by_side(lambda: self.hot_customers, lambda: self.tiers)
+    def _lanes(self, orders: DataFrame) -> Iterator[DataFrame]:
+        """The filled orders, in parts that each take the cheapest way."""
+        hot, _ = self.side_by_side(lambda: self.hot_customers, lambda: self.tiers)
+        apart = counted_orders_apart(orders, self.master, hot, self.fallback)
+        ordinary, dominant = map(self._rated, apart)
+        if can_broadcast(self.master):
+            yield _fill_settled(self._rated(counted_orders(orders, self.master, self.fallback)))
+            yield self._fill_ordinary(ordinary.where("NOT settled"))
+        else:
+            # The master's join has brought each customer's orders together already.
+            yield self._fill_ordinary(ordinary)
+            if hot and self._has_hot_account(_settled("tier_demand")):
+                yield _fill_settled(dominant)
+        if hot and self._has_hot_account(~_settled("tier_demand")):
+            yield self._fill_hot(dominant.where("NOT settled"))
+
+    def _has_hot_account(self, condition: Column) -> bool:
+        return not self.pools.where(self.hot_customers.member & condition).isEmpty()
+
+    def _rated(self, counted: DataFrame) -> DataFrame:
+        """Counted orders with their tier's ``fill_rate``, and whether they are ``settled``."""
         tier = [*self.keys, "priority"]
-        settled = f"fill_rate = 0 OR (fill_rate = 1 AND demand <= {_EXACT_UNITS}) AS settled"
-        counted = counted_orders(orders, self.master, self.fallback, hot)
-        rates = tiers.selectExpr(*tier, "fill_rate", settled)
-        lane = F.when(F.col("settled"), _SETTLED).when(hot.member, _LONG_QUEUE)
-        rated = join_on(counted, rates, tier, nullable=self.keys)
-        in_lanes = rated.withColumn("lane", lane.otherwise(_SHORT_QUEUE)).drop("settled")
-        return materialize(in_lanes, ["lane"])
+        rates = self.tiers.select(*tier, "fill_rate", _settled("demand").alias("settled"))
+        return join_on(counted, rates, tier, nullable=self.keys)
 
     def _fill_ordinary(self, rated: DataFrame) -> DataFrame:
         """One shuffle by customer serves both the customer's total and the queue."""
@@ -233,28 +241,48 @@ class Allocation:
         claims = rated.withColumn("pool", pro_rata(demand, "fill_rate"))
         return fill_short_queues(claims, queue, SERVICE_ORDER)
 
-    def _fill_hot(self, counted: DataFrame) -> DataFrame:
+    def _fill_hot(self, rated: DataFrame) -> DataFrame:
         """Each week is a queue of its own, so only the week where a pool runs out is shuffled."""
-        pools = materialize(self.weekly_pools(self.hot_customers.member))
-        queue = [*self.keys, "customer_name", "priority", "week"]
-        return fill_long_queues(counted, pools, queue, SERVICE_ORDER[1:])
+        claims, queue = materialize(rated), queue_key(self.keys)
+        weeks = claims.groupBy(*queue, "week", "fill_rate").agg(
+            F.count("*").alias("order_count"), F.sum("quantity").alias("demand")
+        )
+        pool = pro_rata(F.sum("demand").over(Window.partitionBy(*queue)), "fill_rate")
+        pools = split_pool(weeks.withColumn("pool", pool).drop("fill_rate"), queue, "week")
+        return fill_long_queues(claims, materialize(pools), [*queue, "week"], SERVICE_ORDER[1:])
+
+
+def _fill_settled(rated: DataFrame) -> DataFrame:
+    all_or_nothing = F.expr("IF(fill_rate = 0, 0, quantity)")
+    return rated.where("settled").withColumn("allocated_qty", all_or_nothing)
+
+
+def _settled(tier_demand: str) -> Column:
+    """Whether every order of a tier gets all that it asks for, or nothing."""
+    return F.expr(f"fill_rate = 0 OR (fill_rate = 1 AND {tier_demand} <= {_EXACT_UNITS})")
 
 
 def tier_accounts(totals: DataFrame, master: DataFrame, fallback: FallbackTier) -> DataFrame:
     """Place customers' own totals in their tiers, counted once per listing."""
     return with_listings(totals, master, fallback).selectExpr(
-        "*",
-        "own_orders * listings AS order_count",
-        "own_units * listings AS demand",
-        "own_target * listings AS target",
+        "*", "own_orders * listings AS order_count", "own_units * listings AS demand"
     )
 
 
 def tier_claims(accounts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Each tier's ``demand``, the ``demand_ahead`` of it and the whole ``plan_target``."""
     plan = Window.partitionBy(*keys)
-    tiers = accounts.groupBy(*keys, "priority").agg(
-        F.sum("demand").alias("demand"), F.sum("target").alias("target")
+    counted_once = F.when(F.col("week") == F.min("week").over(plan), F.col("opening_units"))
+    tiers = (
+        accounts.groupBy(*keys, "priority", "opening.week")
+        .agg(
+            F.sum("demand").alias("demand"),
+            F.expr("sum(own_product_units * listings) AS product_units"),
+            F.expr("sum(opening.units * listings) AS opening_units"),
+        )
+        .withColumn("target", 2 * F.col("product_units") - zero_fill(counted_once))
+        .groupBy(*keys, "priority")
+        .agg(*sums_of("demand", "target"))
     )
     return tiers.select(
         *keys,

@@ -8,7 +8,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierfill.operators.joins import attach
-from tierfill.operators.skew import NO_HOT_GROUPS, HotGroups, find_hot_groups, salted_join
+from tierfill.operators.skew import (
+    NO_HOT_GROUPS,
+    HotGroups,
+    balanced_join,
+    can_broadcast,
+    find_hot_groups,
+)
 from tierfill.plans.quality.screening import accepted_orders
 from tierfill.rules import DEFAULT_FALLBACK, FallbackTier
 from tierfill.sources.scratch import materialize
@@ -23,15 +29,15 @@ def enrich_demand(
     orders: DataFrame,
     master: DataFrame,
     fallback: FallbackTier = DEFAULT_FALLBACK,
-    hot: HotGroups = NO_HOT_GROUPS,
+    hot: HotGroups | None = None,
 ) -> DataFrame:
     """Add ``priority``, ``market_segment`` and ``in_master`` to every order.
 
-    The master grows with the business, so it is not forced to broadcast. Spark does so while it
-    is small. Customers known to be ``hot`` are salted, and Spark splits the partitions of others.
+    The master grows with the business, so it is broadcast only while it is small. Beyond that the
+    ``hot`` customers, who are looked for unless they are given, are salted.
     """
     entries = master.selectExpr("customer_name", "priority", "market_segment", "true AS in_master")
-    matched = salted_join(orders, entries, ["customer_name"], hot, "left")
+    matched = balanced_join(orders, entries, ["customer_name"], "left", hot)
     matched = matched.fillna({"in_master": False})
     return default_tier(matched, fallback).select(*orders.columns, *entries.columns[1:])
 
@@ -40,7 +46,7 @@ def counted_orders(
     orders: DataFrame,
     master: DataFrame,
     fallback: FallbackTier = DEFAULT_FALLBACK,
-    hot: HotGroups = NO_HOT_GROUPS,
+    hot: HotGroups | None = None,
 ) -> DataFrame:
     """The orders that take part in an allocation, with their tier and segment."""
     return enrich_demand(accepted_orders(orders), master, fallback, hot).drop("in_master")
@@ -58,8 +64,8 @@ def counted_orders_apart(
     if hot:
         hot_listings = materialize(hot_listings)
     return (
-        counted_orders(orders.where(~hot.member), master, fallback),
-        counted_orders(orders.where(hot.member), hot_listings, fallback),
+        counted_orders(orders.where(~hot.member), master, fallback, NO_HOT_GROUPS),
+        counted_orders(orders.where(hot.member), hot_listings, fallback, hot),
     )
 
 
@@ -95,13 +101,17 @@ def orders_for(
 ) -> DataFrame:
     """The counted orders of one tier, or of one customer in it."""
     if customer is not None:
-        orders = orders.where(F.col("customer_name") == customer)
+        own = F.col("customer_name") == customer
+        # Once stored, the customer's few master rows are known to be small.
+        orders, master = orders.where(own), materialize(master.where(own))
     in_tier = F.col("priority") == priority
     if priority == fallback.priority:
         return counted_orders(orders, master, fallback).where(in_tier)
     # No unlisted customer can be in this tier, so the filter goes to the master's scan.
     members = master.where(in_tier).select("customer_name", "priority", "market_segment")
-    matched = accepted_orders(orders).join(members, "customer_name")
+    if not can_broadcast(members):
+        members = materialize(members)
+    matched = balanced_join(accepted_orders(orders), members, ["customer_name"])
     return default_tier(matched, fallback).select(*orders.columns, "priority", "market_segment")
 
 

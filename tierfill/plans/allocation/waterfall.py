@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tierfill.functions.units import exact_product, fill_rate, pro_rata, sums_of
 from tierfill.operators.joins import attach, fill_grid, join_on, union_all
+from tierfill.operators.skew import can_broadcast
 from tierfill.plans import curves
 from tierfill.plans.allocation.engine import Allocation
 from tierfill.plans.allocation.tiers import with_listings
@@ -25,24 +26,31 @@ class Waterfall:
 
     @cached_property
     def ledger(self) -> DataFrame:
-        """Totals by week and tier. Deliveries have no tier; ``ordered`` covers all products."""
-        customer_weeks, supply_weeks = self._allocation.weekly_totals()
-        counted = self._listed(customer_weeks).selectExpr(
-            *self._keys,
-            "week",
-            "priority",
-            "own_product_units * listings AS demand",
-            "own_units * listings AS ordered",
-        )
+        """Totals by week and tier. Deliveries have no tier; ``ordered`` covers all products.
+
+        A small master meets the orders where they lie, so only these totals are shuffled. For a
+        large one, orders are first totalled by customer and week, which also tames a dominant one.
+        """
+        allocation = self._allocation
+        if can_broadcast(allocation.master):
+            demand = F.when(F.col("product_type") == self._recipe.product, F.col("quantity"))
+            own = {"demand": demand, "ordered": F.col("quantity")}
+            counted = allocation.counted_orders.withColumns(own)
+        else:
+            counted = self._listed_weeks().selectExpr(
+                "*", "own_product_units * listings AS demand", "own_units * listings AS ordered"
+            )
+        counted = counted.select(*self._keys, "week", "priority", "demand", "ordered")
         amounts = [*self._recipe.supply_columns, "demand", "ordered"]
         return materialize(
-            union_all([counted, supply_weeks])
+            union_all([counted, allocation.weekly_supply])
             .fillna(0, amounts)
             .groupBy(*self._keys, "week", "priority")
             .agg(*sums_of(*amounts))
         )
 
-    def _listed(self, customer_weeks: DataFrame) -> DataFrame:
+    def _listed_weeks(self) -> DataFrame:
+        customer_weeks = self._allocation.order_totals("week")
         return with_listings(customer_weeks, self._allocation.master, self._allocation.fallback)
 
     @property
@@ -151,9 +159,8 @@ class Waterfall:
         account = ["customer_name", *tier]
         numbers = tier_weeks.selectExpr(*tier, "week", "week_no AS own_no", "last_no")
         weeks = curves.by_week(*account)
-        customer_weeks, _ = self._allocation.weekly_totals()
         return (
-            join_on(self._listed(customer_weeks), numbers, [*tier, "week"])
+            join_on(self._listed_weeks(), numbers, [*tier, "week"])
             .withColumn("units", F.expr("own_units * listings"))
             .withColumns(
                 {
