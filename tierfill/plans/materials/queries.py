@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tierfill.plans.allocation.engine import Allocation
 from tierfill.plans.materials import bill, releases, requirements
+from tierfill.plans.materials.kits import kit_shortages
 from tierfill.plans.materials.network import plan_network
 from tierfill.session import concurrently
 from tierfill.sources.scratch import scratch_path
@@ -50,6 +51,14 @@ def network_allocation_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan_network(allocation, bill.explode(tables.bill).needs)
 
 
+def order_kit_shortages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for every order which components its site lacks, and when its kit is complete."""
+    tables = Tables(spark, data_dir)
+    allocation = Allocation(tables.orders, tables.deliveries, tables.master)
+    needs = bill.explode(tables.bill).needs
+    return kit_shortages(allocation.counted_orders, allocation.deliveries, needs)
+
+
 def planned_order_releases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell each site what to start building or buying in which week, at every level of the bill."""
     tables = Tables(spark, data_dir)
