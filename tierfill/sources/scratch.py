@@ -20,7 +20,12 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
     What is written there lasts until the enclosing :func:`scratch_scope` or the application ends.
     """
-    return f"{_scratch_folder(spark)}/{label}-{uuid4().hex}"
+    return f"{_current_folder(spark)}/{label}-{uuid4().hex}"
+
+
+def scratch_folder(spark: SparkSession, label: str) -> TemporaryFolder:
+    """A new folder that lasts as long as a :func:`scratch_path`, or until it is removed."""
+    return TemporaryFolder(Location(spark, _current_folder(spark)), label)
 
 
 def materialize(rows: DataFrame, divided_by: Sequence[str] = ()) -> DataFrame:
@@ -45,7 +50,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """
     context = spark.sparkContext
     outer = context.getLocalProperty(_SCOPE)
-    folder = TemporaryFolder(Location(spark, _scratch_folder(spark)), "scope")
+    folder = scratch_folder(spark, "scope")
     context.setLocalProperty(_SCOPE, str(folder))
     try:
         yield
@@ -54,7 +59,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def _scratch_folder(spark: SparkSession) -> str:
+def _current_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.applicationId not in _folders_by_application:
         folder = TemporaryFolder(Location(spark, _shared_folder(spark)), "tierfill")
