@@ -1,10 +1,14 @@
 """Lookups are broadcast only after a check of their size, and salted for dominant keys."""
 
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pytest
 from pyspark.sql import functions as F
 
+from tests.comparing import rows_of
 from tests.test_plan_shapes import executed_plan, largest_partition
-from tierfill.llm.steps import BROADCAST_BYTES, lookup, stored
+from tierfill.llm.steps import BROADCAST_BYTES, in_stages, lookup, screened, sparse_lookup, stored
 
 ROWS = 24_000
 
@@ -27,3 +31,26 @@ def test_only_a_table_that_measures_small_is_broadcast(sides, configure):
 def test_a_dominant_key_is_spread_and_no_row_is_lost(sides):
     joined = lookup(*sides, ["key"], matches="count")
     assert joined.count() == ROWS and largest_partition(joined) < ROWS / 4
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_rows_without_a_match_bypass_the_shuffle(spark):
+    rows = spark.range(ROWS).selectExpr("nullif(id, 7) AS key")
+    table = stored(rows.where("key % 10 = 0").withColumn("value", F.lit(1)))
+    suspects, _ = screened(rows, table, ["key"])
+    assert ROWS / 10 <= suspects.count() < 1.1 * ROWS / 10
+    for how in ("inner", "left", "left_semi", "left_anti"):
+        expected = rows_of(rows.join(table, "key", how))
+        assert rows_of(sparse_lookup(rows, table, ["key"], how)) == expected
+
+
+def test_only_the_last_stage_leaves_a_table_behind(spark):
+    files = []
+
+    def stage(rows):
+        step = stored(rows.selectExpr("id + 1 AS id"))
+        files.extend([*rows.inputFiles(), *step.inputFiles()])
+        return step
+
+    assert rows_of(in_stages(spark.range(1), [stage] * 3)) == [(3,)]
+    assert files and not any(Path(urlparse(file).path).exists() for file in files)

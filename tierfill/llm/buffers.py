@@ -35,6 +35,11 @@ class Texts(NamedTuple):
         """The number of texts."""
         return len(self.bounds) - 1
 
+    def as_strings(self) -> pa.Array:
+        """The same texts for Arrow, without copying them."""
+        buffers = [None, pa.py_buffer(self.bounds), pa.py_buffer(self.data)]
+        return pa.Array.from_buffers(pa.large_string(), self.size, buffers)
+
     def owners(self, positions: np.ndarray) -> np.ndarray:
         """The text in which each of ``positions`` lies."""
         return np.searchsorted(self.bounds, positions, side="right") - 1
@@ -56,6 +61,22 @@ def slices(values: pa.Array) -> Iterator[tuple[int, Texts]]:
         yield first, Texts(texts.data[bounds[0] : bounds[-1]], bounds - bounds[0])
 
 
+def between_words(values: pa.Array) -> Iterator[tuple[int, Texts]]:
+    """:func:`slices` in which a long text is cut too, and goes on as the first of the next slice.
+
+    The cut is at white space, or else, after half a megabyte without any, between two characters.
+    """
+    for first, (data, bounds) in slices(values):
+        while len(data) > 2 * _SLICE_BYTES:
+            ahead = data[_SLICE_BYTES : 2 * _SLICE_BYTES]
+            fitness = 2 * np.isin(ahead, list(b" \t\n\r")) + (ahead >> 6 != 0b10)
+            cut = _SLICE_BYTES + fitness.argmax()
+            yield first, Texts(data[:cut], np.minimum(bounds, cut))
+            first, data = first + len(bounds) - 2, data[cut:]
+            bounds = np.array([0, len(data)])
+        yield first, Texts(data, bounds)
+
+
 def byte_class(members: bytes) -> np.ndarray:
     """A table that tells for each byte whether it is one of ``members``."""
     return np.isin(np.arange(256), list(members))

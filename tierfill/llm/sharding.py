@@ -85,7 +85,11 @@ def assign_shards(docs: DataFrame, regions: Sequence[Node]) -> DataFrame:
 
 
 def write_shards(docs: DataFrame, regions: Sequence[Node], folder: str) -> None:
-    """Write ``docs`` as Parquet to ``region=/rack=/shard=`` below the new ``folder``."""
+    """Write ``docs`` as Parquet to ``region=/rack=/shard=`` below the new ``folder``.
+
+    Every row is written, whatever its text. Rows with one id, null included, share a shard, and
+    those three columns replace any of their names. No documents give a folder without shards.
+    """
     placed = unpacked(_placed(docs, regions), **{level: F.col(level) for level in LEVELS})
     placed.hint("rebalance", *LEVELS).write.partitionBy(*LEVELS).parquet(folder)
 

@@ -1,6 +1,6 @@
 """Stored steps, and joins that stay balanced when one key dominates."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 from operator import add
 
@@ -8,14 +8,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tierfill.operators.skew import NO_HOT_GROUPS, hot_groups_among, salted_join
+from tierfill.operators.skew import NO_HOT_GROUPS, find_hot_groups, hot_groups_among, salted_join
 from tierfill.session import temporary_settings
-from tierfill.sources.scratch import materialize
+from tierfill.sources.formats import PARQUET, load, save
+from tierfill.sources.scratch import materialize, scratch_folder, scratch_scope
 
 # The side of a join is broadcast only if it was measured to take no more bytes than this.
 BROADCAST_BYTES = "spark.tierfill.llm.broadcastBytes"
 _DEFAULT_BROADCAST_BYTES = str(8 * 2**20)
 
+# A Bloom filter sets a few bits of one 64-bit word for each key.
+_BITS_PER_KEY, _KEYS_PER_WORD, _MOST_FILTER_WORDS = 4, 3, 2**20
+
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
@@ -61,6 +65,69 @@ def lookup(
     return shuffled_join(rows, table, keys, how, matches)
 
 
+def sparse_lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    matches: str | None = None,
+    count_matches: bool = False,
+) -> DataFrame:
+    """A :func:`lookup` for many or wide ``rows``, of which most have no match.
+
+    If the table is too large to broadcast, only rows that pass its :func:`screened` filter are
+    shuffled. With ``count_matches``, those are stored first to find their dominant keys.
+    """
+    if fits_in_memory(table):
+        return rows.join(F.broadcast(table), list(keys), how)
+    suspects, others = screened(rows, table, keys)
+    if count_matches:
+        suspects = stored(suspects)
+        joined = salted_join(suspects, table, keys, find_hot_groups(suspects, keys), how)
+    else:
+        joined = shuffled_join(suspects, table, keys, how, matches)
+    if how in ("inner", "left_semi"):
+        return joined
+    return joined.unionByName(others, allowMissingColumns=True)
+
+
+def screened(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The ``rows`` whose ``keys`` may be in a stored ``table``, and the others.
+
+    They are told apart where they lie, by a broadcast Bloom filter of a bounded size. Beyond a few
+    million keys it fills up, and lets more and more rows pass.
+    """
+    words = min(1 + table.count() // _KEYS_PER_WORD, _MOST_FILTER_WORDS)
+    digest = F.xxhash64(*keys)
+    word = F.shiftrightunsigned("_digest", 6 * _BITS_PER_KEY) % words
+    bits = (f"shiftleft(1L, int(_digest >> {6 * bit} & 63))" for bit in range(_BITS_PER_KEY))
+    mask = F.expr(" | ".join(bits))
+    bloom = table.select(digest.alias("_digest")).groupBy(word.alias("_word"))
+    bloom = stored(bloom.agg(F.bit_or(mask).alias("_bits")))
+    hashed = rows.withColumn("_digest", digest).withColumn("_word", word)
+    probed = hashed.join(F.broadcast(bloom), "_word", "left")
+    passes = F.zeroifnull("_bits").bitwiseAND(mask) == mask
+    working = ("_digest", "_word", "_bits")
+    return probed.where(passes).drop(*working), probed.where(~passes).drop(*working)
+
+
+def in_stages(rows: DataFrame, stages: Iterable[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Apply ``stages`` in turn, each to the Parquet table that the one before it wrote.
+
+    A stage's working tables are freed when it ends, and its input once its own result is stored.
+    """
+    spark, earlier = rows.sparkSession, None
+    for stage in stages:
+        folder = scratch_folder(spark, "stage")
+        with scratch_scope(spark), temporary_settings(spark, _FREE_SHUFFLE_FILES):
+            result = stage(rows)
+            save(result, folder / "rows", PARQUET)
+        if earlier:
+            earlier.remove()
+        rows, earlier = load([folder / "rows"], result.schema, PARQUET), folder
+    return rows
+
+
 def fits_in_memory(table: DataFrame) -> bool:
     """Whether a stored ``table`` measures small enough to be broadcast."""
     limit = int(table.sparkSession.conf.get(BROADCAST_BYTES, _DEFAULT_BROADCAST_BYTES))

@@ -25,9 +25,17 @@ _MAY_START_SPACE = byte_class(bytes(range(0x21)) + b"\xc2\xe1\xe2\xe3")
 _LONGEST_BLANK = 500_000
 
 
+def vocabulary_file(path: str | None = None) -> str:
+    """The ``.tiktoken`` file at ``path``, or else the default one in ``$TOKENIZER_DIR``."""
+    path = path or os.path.join(os.environ.get("TOKENIZER_DIR", ""), DEFAULT_VOCABULARY)
+    if not os.path.isfile(path):
+        raise FileNotFoundError(f"There is no vocabulary at {path}. Name one, or set TOKENIZER_DIR")
+    return path
+
+
 def read_ranks(path: str | None = None) -> dict[bytes, int]:
-    """The merge ranks in a ``.tiktoken`` file, by default one in the folder ``TOKENIZER_DIR``."""
-    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY), "rb") as file:
+    """The merge ranks in a :func:`vocabulary_file`."""
+    with open(vocabulary_file(path), "rb") as file:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
 
 
