@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierfill.llm.corpus import doc_id, id_order, text, unpacked
-from tierfill.llm.steps import lookup, shuffled_join, stored
+from tierfill.llm.steps import lookup, screened, shuffled_join, sparse_lookup, stored
 
 
 def without_whitespace(value: Column) -> Column:
@@ -33,21 +33,17 @@ def exact_duplicates(
     ``rank``, then the smallest id, a null id last. Null and empty texts form one group. Texts are
     compared whole, however long they are. No documents give no rows.
 
-    Copies are merged before each shuffle, so a huge group costs one row per task. Each distinct
-    content is shuffled once, to be compared; everything else runs on hashes.
+    Hashes are counted on narrow rows first. Only contents whose hash recurs are shuffled to be
+    compared, and copies are merged before that, so a huge group costs one row per task.
     """
     content = F.coalesce(text() if content is None else content, F.lit("")).cast("binary")
-    hashed = docs.select(
+    rows = docs.select(
+        doc_id(),
         F.struct(doc_id(), *carried).alias("row"),
         (F.lit(0) if rank is None else rank).alias("rank"),
         content.alias("content"),
-    ).withColumn("hash", content_hash(F.col("content")))
-    # Serial numbers only break ties between repeated rows, and storing them makes them stable.
-    members = stored(
-        _with_variant(hashed).select(
-            "row", "rank", "hash", "variant", F.monotonically_increasing_id().alias("serial")
-        )
     )
+    members = _members(rows, content_hash(F.col("content")))
     claim = F.struct("rank", id_order(F.col("row.doc_id")).alias("id"), "serial")
     groups = stored(
         members.groupBy("hash", "variant")
@@ -63,12 +59,22 @@ def exact_duplicates(
     )
 
 
-def _with_variant(hashed: DataFrame) -> DataFrame:
-    """Add a ``variant`` that tells apart different contents with one hash, and is else 0."""
-    contents = hashed.select("hash", "content").distinct()
+def _members(rows: DataFrame, content_hash: Column) -> DataFrame:
+    """Each row's ``hash``, and a ``variant`` that tells different contents with one hash apart."""
+
+    def numbered(members: DataFrame) -> DataFrame:
+        # Serial numbers only break ties between repeated rows, and storing them makes them stable.
+        return stored(members.drop("content").withColumn("serial", F.monotonically_increasing_id()))
+
+    hashed = rows.withColumn("hash", content_hash)
+    members = numbered(hashed.withColumn("variant", F.lit(0)))
+    recurring = stored(members.groupBy("hash").count().where("count > 1"))
+    copies = sparse_lookup(members.select("doc_id", "hash"), recurring, ["hash"], matches="count")
+    suspects, _ = screened(rows, stored(copies.select("doc_id")), ["doc_id"])
+    contents = suspects.select(content_hash.alias("hash"), "content").distinct()
     collisions = stored(contents.groupBy("hash").count().where("count > 1").select("hash"))
     if collisions.isEmpty():
-        return hashed.withColumn("variant", F.lit(0))
+        return members
     number = F.row_number().over(Window.partitionBy("hash").orderBy("content"))
     variants = stored(lookup(contents, collisions, ["hash"]).withColumn("variant", number))
-    return lookup(hashed, variants, ["hash", "content"], "left").fillna({"variant": 0})
+    return numbered(lookup(hashed, variants, ["hash", "content"], "left").fillna({"variant": 0}))
