@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierfill.llm.corpus import beside, document_key, text, unpacked
-from tierfill.llm.steps import lookup, stored
+from tierfill.llm.corpus import text, unpacked, whole_row
+from tierfill.llm.steps import lookup, sparse_lookup, stored
 
 BOILERPLATE_RATIO = 0.02
 # On a site of few pages any line exceeds the ratio, so it must also be on this many.
@@ -18,21 +18,29 @@ def host_of(source: Column) -> Column:
 
 
 def boilerplate_lines(
-    docs: DataFrame, host: Column, ratio: float = BOILERPLATE_RATIO, min_pages: int = MIN_PAGES
+    docs: DataFrame,
+    host: Column,
+    ratio: float = BOILERPLATE_RATIO,
+    min_pages: int = MIN_PAGES,
+    count_copies: bool = True,
 ) -> DataFrame:
     """The lines that are on more than ``ratio`` of a host's pages, and on at least ``min_pages``.
 
     The columns are ``host``, the ``line``'s 64-bit hash, its ``pages`` and the ``host_pages``.
     Both counts are summed within tasks first, so a dominant host or line needs no special care.
+    Without ``count_copies``, a host's pages with the same text are one page. An article is then
+    not taken for boilerplate just because the site has many copies of it.
     """
-    pages = docs.select(host.alias("host"), _lines(text()).alias("lines"))
-    totals = stored(pages.groupBy("host").agg(F.count("*").alias("host_pages")))
+    pages = docs.select(host.alias("host"), text().alias("text"))
+    pages = pages.select("host", F.xxhash64("text").alias("page"), _lines("text").alias("lines"))
+    page_count = F.count("*") if count_copies else F.count_distinct("page")
+    totals = stored(pages.groupBy("host").agg(page_count.alias("host_pages")))
     distinct_lines = F.array_distinct(F.transform("lines", _line_hash))
     counts = (
-        pages.select("host", F.explode(distinct_lines).alias("line"))
+        pages.select("host", "page", F.explode(distinct_lines).alias("line"))
         .where(F.col("line").isNotNull())
         .groupBy("host", "line")
-        .agg(F.count("*").alias("pages"))
+        .agg(page_count.alias("pages"))
         .where(F.col("pages") >= min_pages)
     )
     shares = lookup(counts, totals, ["host"], matches="host_pages")
@@ -44,6 +52,7 @@ def remove_boilerplate(
     source: str = "source",
     ratio: float = BOILERPLATE_RATIO,
     min_pages: int = MIN_PAGES,
+    count_copies: bool = True,
 ) -> DataFrame:
     """Drop from each page the :func:`boilerplate_lines` of the site that ``source`` names.
 
@@ -51,33 +60,49 @@ def remove_boilerplate(
     ``n_dropped``. Lines end at line feeds and are compared without surrounding white space. A line
     counts once per page, a share equal to the ratio is not too high, and blank lines always stay.
     Repeated rows are separate pages, and pages without a source form one site. A null text stays
-    null and has no lines, like an empty one; a page of boilerplate alone becomes empty. The work
-    is linear in the length of a text. No documents give no rows.
+    null and has no lines, like an empty one; a page of boilerplate alone becomes empty. Texts of
+    any length are cleaned whole. No documents give no rows.
+
+    A site's boilerplate is one sorted array, at most ``1 / ratio`` times as long as its average
+    page. While these arrays can be broadcast, pages are cleaned where they lie.
     """
     host = host_of(F.col(source))
-    key = document_key(host)
-    boilerplate = stored(boilerplate_lines(docs, host, ratio, min_pages))
-    pages = docs.select(key, host.alias("host"), text().alias("text"))
-    lines = pages.select(
-        "doc", "host", F.posexplode(_lines(F.col("text"))).alias("number", "content")
-    ).select("doc", "host", "number", _line_hash(F.col("content")).alias("line"))
-    drops = stored(
-        lookup(lines, boilerplate, ["host", "line"], "left_semi", matches="pages")
-        .groupBy("doc")
-        .agg(F.collect_set("number").alias("dropped"))
+    sites = stored(
+        boilerplate_lines(docs, host, ratio, min_pages, count_copies)
+        .groupBy("host", "host_pages")
+        .agg(F.sort_array(F.collect_list("line")).alias("boilerplate"))
+    )
+    pages = docs.select(whole_row(), host.alias("host"))
+    staying = F.filter("lines", lambda line: ~_is_among(_line_hash(line), F.col("boilerplate")))
+    marked = (
+        sparse_lookup(pages, sites, ["host"], "left", matches="host_pages")
+        .withColumn("lines", _lines("row.text"))
+        .withColumn("staying", staying)
     )
-    marked = beside(docs, drops, "left", key).withColumn("lines", _lines(F.col("row.text")))
-    staying = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped")
-    shortened = F.array_join(F.transform(staying, lambda number: F.col("lines")[number]), "\n")
+    dropped = F.array_size("lines") - F.array_size("staying")
     return unpacked(
         marked,
-        text=F.when(F.col("dropped").isNotNull(), shortened).otherwise(F.col("row.text")),
+        text=F.when(dropped > 0, F.array_join("staying", "\n")).otherwise(F.col("row.text")),
         n_lines=F.when(F.col("row.text") != "", F.size("lines")).otherwise(0).cast("long"),
-        n_dropped=F.coalesce(F.array_size("dropped"), F.lit(0)).cast("long"),
+        n_dropped=F.coalesce(dropped, F.lit(0)).cast("long"),
     )
 
 
-def _lines(page: Column) -> Column:
+def _is_among(value: Column, ordered: Column) -> Column:
+    """A binary search. Null is among nothing, and nothing is among a null array."""
+
+    def advance(search: Column, bit: Column) -> Column:
+        further = search["at"] + F.pow(2, bit).cast("int")
+        not_past = F.get(ordered, further) <= search["value"]
+        return F.when(not_past, search.withField("at", further)).otherwise(search)
+
+    bits = F.sequence(F.floor(F.log2(F.array_size(ordered))), F.lit(0))
+    start = F.struct(value.alias("value"), F.lit(0).alias("at"))
+    found = F.aggregate(bits, start, advance, lambda end: ordered[end["at"]] == end["value"])
+    return found.eqNullSafe(True)
+
+
+def _lines(page: str) -> Column:
     return F.split(page, "\n")
 
 
