@@ -23,6 +23,8 @@ NEEDS_PER_SHARD = 50_000
 _GRAIN = 500
 # A bid that is 1% above the mean wins this many percent more stock.
 _ELASTICITY = 0.2
+# The search gives up when so many rounds together narrow the gap by less than a hundredth.
+_PATIENCE = 25
 _CELL = ["shard", "item", "resource", "units", "limit", "amount"]
 
 
@@ -81,7 +83,7 @@ def _fractional_mix(
     cells: DataFrame, claims: DataFrame, scarce: DataFrame, tolerance: float
 ) -> tuple[DataFrame, float]:
     """Feasible amounts whose total is within ``tolerance`` of a bound on all, and that bound."""
-    bound = float("inf")
+    bound, gaps = float("inf"), []
     while True:
         cells = materialize(cells.groupBy("shard").applyInPandas(_solve_shard, cells.schema))
         bids = cells.groupBy("shard", "resource", "share", "price", "elasticity").agg(
@@ -106,6 +108,9 @@ def _fractional_mix(
         bound = min(bound, most)
         if packed >= (1 - tolerance) * bound:
             return mix, bound
+        gaps.append(min([1 - packed / bound, *gaps[-1:]]))
+        if len(gaps) > _PATIENCE and gaps[-1] > 0.99 * gaps[-1 - _PATIENCE]:
+            raise RuntimeError(f"The mix has stopped improving, {gaps[-1]:.2%} below its bound")
         terms = bids.join(market, "resource").selectExpr(
             "shard",
             "resource",
