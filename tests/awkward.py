@@ -59,6 +59,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "bill_of_materials": maker.with_repeats(maker.bill()),
         "supply_scenarios": [maker.scenario(no) for no in range(10)],
         "product_lead_times": [maker.lead_time() for _ in range(20)],
+        "site_lanes": [maker.lane(no) for no in range(30)],
         "extract_files": files,
         "extract_lines": lines,
     }
@@ -164,6 +165,10 @@ class _Maker(random.Random):
         names = ["Advanced_Chip", "Lid", *COMPONENTS, *(f"P{no}" for no in range(12))]
         return {"product_type": self.choice(names), "lead_weeks": self.maybe([-2, 0, 1, 3, 60])}
 
+    def lane(self, number: int) -> dict:
+        ends = {end: self.choice([*SITES, "Depot"]) for end in ("from_site", "to_site")}
+        return {"lane_id": number, **ends, "transit_weeks": self.maybe([-1, 0, 0, 1, 2, 4])}
+
     def extracts(self) -> tuple[list[dict], list[dict]]:
         named = [(kind.file_name(stamp), kind) for kind in (SUPPLY, DEMAND) for stamp in "0123"]
         named += [

@@ -36,11 +36,11 @@ def flatten(links: DataFrame, tell_leaves_apart: bool = True) -> Flattened:
     Nodes with many open paths wait, which keeps a widely used, widely branching node from
     multiplying its parents by its children.
 
+    A link adds 1 to a path's depth, unless it has a ``depth`` of its own, such as a time.
     If only depths matter, ``tell_leaves_apart=False`` merges all leaves into one null leaf.
     """
-    paths = links.selectExpr(
-        "parent", "child", "bigint(units) AS units", "1 AS depth", "true AS open"
-    )
+    depth = "depth" if "depth" in links.columns else "1 AS depth"
+    paths = links.selectExpr("parent", "child", "bigint(units) AS units", depth, "true AS open")
     unfinished = None
     while True:
         open_counts = paths.where("open").groupBy("parent").count()

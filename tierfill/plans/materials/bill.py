@@ -4,16 +4,15 @@ Only rows with a positive ``units_per`` are links. A name that is the parent of
 bought component.
 """
 
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tierfill.operators.graph import flatten, nodes_on_loops
 from tierfill.operators.joins import union_all
-from tierfill.session import concurrently
+from tierfill.sources.commits import commit_tables
 from tierfill.sources.scratch import materialize
-from tierfill.sources.sinks import write_table
 
 _CHECKED_UNITS = """coalesce(
     units, raise_error(concat(parent, ' needs more of ', leaf, ' than 64 bits can count'))
@@ -39,15 +38,25 @@ def explode(bill: DataFrame) -> Explosion:
     return Explosion(needs, blocked.withColumnRenamed("parent", "parent_type"))
 
 
+def timed_needs(bill: DataFrame, lead_times: DataFrame) -> DataFrame:
+    """The needs of :func:`explode`, with the ``lead_weeks`` of all builds on their slowest path."""
+    leads = leads_of(lead_times).selectExpr("product_type AS parent", "bigint(lead) AS depth")
+    links = materialize(links_of(bill).join(leads, "parent", "left").fillna({"depth": 0}))
+    return flatten(links).paths.selectExpr(
+        "parent AS parent_type", "leaf AS component", _CHECKED_UNITS, "depth AS lead_weeks"
+    )
+
+
+def leads_of(lead_times: DataFrame) -> DataFrame:
+    """Each listed ``product_type`` with its greatest ``lead``, which is at least 0."""
+    lead = F.greatest(F.max("lead_weeks"), F.lit(0))
+    return lead_times.groupBy("product_type").agg(lead.alias("lead"))
+
+
 def write_explosion(bill: DataFrame, folder: str) -> Explosion:
-    """Store the explosion as the tables ``flattened_bill`` and ``left_out`` in ``folder``."""
+    """Commit the explosion as the tables ``flattened_bill`` and ``left_out`` in ``folder``."""
     needs, left_out = explode(bill)
-    stored = concurrently(
-        bill.sparkSession,
-        partial(write_table, needs, f"{folder}/flattened_bill"),
-        partial(write_table, left_out, f"{folder}/left_out"),
-    )
-    return Explosion(*stored)
+    return Explosion(*commit_tables(folder, {"flattened_bill": needs, "left_out": left_out}))
 
 
 def heights(bill: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -48,7 +48,7 @@ def network_allocation_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plan builds, transfers and order fills of all sites and products together, by priority."""
     tables = Tables(spark, data_dir)
     allocation = Allocation(tables.orders, tables.deliveries, tables.master)
-    return plan_network(allocation, bill.explode(tables.bill).needs)
+    return plan_network(allocation, bill.timed_needs(tables.bill, tables.lead_times), tables.lanes)
 
 
 def order_kit_shortages(spark: SparkSession, data_dir: str) -> DataFrame:

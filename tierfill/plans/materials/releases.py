@@ -15,10 +15,10 @@ from tierfill.functions.dates import as_day, week_index, week_label
 from tierfill.functions.units import sums_of
 from tierfill.operators.joins import union_all
 from tierfill.plans.curves import DEMAND_FEED, as_transactions
-from tierfill.plans.materials.bill import heights, links_of
+from tierfill.plans.materials.bill import heights, leads_of, links_of
 from tierfill.session import concurrently
+from tierfill.sources.commits import commit_tables
 from tierfill.sources.scratch import materialize
-from tierfill.sources.sinks import write_table
 
 _CELL = ["site", "product_type", "week_index"]
 # Each reason to skip an order or a delivery, and the condition that triggers it.
@@ -63,10 +63,8 @@ def plan_releases(
 
 
 def write_releases(plan: Releases, folder: str) -> Releases:
-    """Store the tables ``releases``, ``left_out`` and ``quarantine`` in ``folder``."""
-    tables = plan._asdict().items()
-    writes = (partial(write_table, rows, f"{folder}/{name}") for name, rows in tables)
-    return Releases(*concurrently(plan.releases.sparkSession, *writes))
+    """Commit the tables ``releases``, ``left_out`` and ``quarantine`` in ``folder``."""
+    return Releases(*commit_tables(folder, plan._asdict()))
 
 
 def _judged(rows: DataFrame) -> DataFrame:
@@ -88,8 +86,7 @@ def _netted(
     def by_level(cells: DataFrame) -> DataFrame:
         return materialize(cells.join(levels, "product_type", "left").fillna(0), ["level"])
 
-    lead = F.greatest(F.max("lead_weeks"), F.lit(0)).alias("lead")
-    leads = materialize(lead_times.groupBy("product_type").agg(lead))
+    leads = materialize(leads_of(lead_times))
     links = links_of(bill).withColumnRenamed("parent", "product_type")
     (top,) = levels.agg(F.max("level")).first()
     needs, netted = [by_level(totals)], []

@@ -50,6 +50,7 @@ ORDER_CHANGES = schema_of(**_CHANGE, **_ORDER_VALUES)
 TIER_CHANGES = schema_of(**_CHANGE, **_MASTER_VALUES)
 BILL_OF_MATERIALS = schema_of(parent_type=TEXT, child_type=TEXT, units_per=INT)
 LEAD_TIMES = schema_of(product_type=TEXT, lead_weeks=INT)
+LANES = schema_of(lane_id=LONG, from_site=TEXT, to_site=TEXT, transit_weeks=INT)
 SCENARIOS = schema_of(
     scenario_id=LONG, scenario_name=TEXT, supply_1_pct=INT, supply_2_pct=INT, delay_weeks=INT
 )
@@ -67,6 +68,7 @@ TABLES = {
     "tier_changes": TIER_CHANGES,
     "bill_of_materials": BILL_OF_MATERIALS,
     "product_lead_times": LEAD_TIMES,
+    "site_lanes": LANES,
     "supply_scenarios": SCENARIOS,
     "extract_files": EXTRACT_FILES,
     "extract_lines": EXTRACT_LINES,

@@ -118,5 +118,10 @@ class Tables:
         """How many weeks it takes to build or buy each product, assembly or component."""
         return self.read("product_lead_times")
 
+    @property
+    def lanes(self) -> DataFrame:
+        """On which lanes components can go from site to site, and how many weeks that takes."""
+        return self.read("site_lanes")
+
     def _path(self, table: str) -> str:
         return self.paths.get(table, f"{self.folder}/{table}.parquet")
