@@ -13,6 +13,7 @@ from xxhash import xxh64_intdigest
 
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.texts import documents, odd_rows, prose, table
+from tierfill.llm import decontamination
 from tierfill.llm.decontamination import (
     Matching,
     decontaminate,
@@ -20,6 +21,7 @@ from tierfill.llm.decontamination import (
     flag_contaminated,
     within_radius,
 )
+from tierfill.llm.queries import read_table
 
 
 def benchmark(spark, rows):
@@ -44,19 +46,21 @@ def every_window(rows, items, matching):
             weights[shingle] += math.ceil(1000 / (1 + math.log(shared_by[shingle] or 1)))
         return weights
 
-    def bits(weights):
-        hashes = np.array([xxh64_intdigest(shingle.encode(), 42) for shingle in weights], np.uint64)
-        votes = list(weights.values()) @ (hashes[:, None] >> np.arange(64, dtype=np.uint64) & 1)
-        return 2 * votes > weights.total()
+    def bits(words):
+        hashes = np.array([xxh64_intdigest(word.encode(), 42) for word in set(words)], np.uint64)
+        return 2 * (hashes[:, None] >> np.arange(64, dtype=np.uint64) & 1).sum(axis=0) > len(hashes)
 
     for doc_id, text in set(rows):
         words = words_of(text)
         for item_id, item in items:
+            one = bag(item)
+            edited = (one.total() - 5000) / (one.total() + 5000)
+            threshold = min(matching.threshold, edited if edited > 1 / 3 else 1)
             for start in range(max(len(words) - len(item), 0) + 1):
-                one, other = bag(item), bag(words[start : start + len(item)])
-                similarity = (one & other).total() / (one | other).total()
-                if similarity >= matching.threshold:
-                    distance = int((bits(one) != bits(other)).sum())
+                window = words[start : start + len(item)]
+                similarity = (one & bag(window)).total() / (one | bag(window)).total()
+                if similarity >= threshold:
+                    distance = int((bits(item) != bits(window)).sum())
                     if distance <= matching.radius:
                         yield doc_id, item_id, start, len(item), distance, similarity
 
@@ -83,6 +87,35 @@ def test_exactly_the_windows_that_are_near_and_similar_are_found(spark):
     assert_same_rows(rows_of(leaks.withColumn("doc", F.col("doc.doc_id"))), expected)
 
 
+def test_items_with_one_word_changed_added_or_dropped_are_found(spark, samples):
+    items, random, rows = read_table(spark, f"{samples}/sf0.001", "benchmark"), Random(5), []
+    for (item,) in rows_of(items, "text"):
+        words = item.split()
+        for edit, (added, dropped) in enumerate([(["other"], 1), (["other"], 0), ([], 1)]):
+            at = random.randrange(len(words))
+            rows.append((edit, [*words[:at], *added, *words[at + dropped :]]))
+        rows += [(3, words[: len(words) // 2]), (4, random.sample(words, len(words)))]
+    texts = [(edit, " ".join([prose(random, 40), *own, prose(random, 40)])) for edit, own in rows]
+    flags = flag_contaminated(documents(spark, texts), items)
+    shares = dict(rows_of(flags.groupBy("doc_id").agg(F.expr("avg(int(contaminated))"))))
+    assert min(shares[edit] for edit in range(3)) >= 0.95 and shares[3] == shares[4] == 0
+
+
+def test_a_recurring_shingle_weighs_no_more_than_it_does_in_the_item(spark, monkeypatch):
+    item = f"{prose(Random(1), 100)} 0 0 0 0 0 {prose(Random(2), 95)}"
+    docs = documents(spark, [(1, "0 " * 100_000), (2, "0 " * 100_000 + item)])
+    windows, cut = [], decontamination._window_words
+
+    def recording(*arguments):
+        windows.append(cut(*arguments))
+        return windows[-1]
+
+    monkeypatch.setattr(decontamination, "_window_words", recording)
+    flags = flag_contaminated(docs, benchmark(spark, [(1, item)]))
+    assert rows_of(flags, "doc_id", "contaminated") == [(1, False), (2, True)]
+    assert windows[0].count() < 50
+
+
 def test_the_index_returns_each_fingerprint_within_the_radius_once(spark):
     random, matching = Random(4), Matching()
     masks = [sum(2**bit for bit in random.sample(range(64), n % 24)) for n in range(3000)]

@@ -2,10 +2,11 @@
 
 An item is compared with windows of a document that have as many words as it has:
 
-1. Windows that hold too few benchmark shingles to reach the threshold are ruled out. This bound
-   is exact, and spares fingerprinting every window of every size.
-2. The others get a weighted SimHash, and a multi-index over blocks of its bits returns every item
-   of their size within the Hamming radius.
+1. Windows that hold too few benchmark shingles to match any item are ruled out. This bound is
+   exact, and spares fingerprinting every window of every size. Places without such a shingle are
+   dropped in the scan, so they are never shuffled, even for a large benchmark.
+2. Each distinct window that is left gets the SimHash of its words, and a multi-index over blocks
+   of its bits returns every item of its size within the Hamming radius.
 3. The weighted Jaccard similarity of the shingles themselves decides.
 """
 
@@ -16,24 +17,30 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierfill.llm.corpus import document_key, valid_text, without
-from tierfill.llm.steps import fits_in_memory, lookup, shuffled_join, stored
+from tierfill.llm.steps import lookup, shuffled_join, sparse_lookup, stored
 from tierfill.operators.joins import union_all
 
 _BITS = 64
 # Weights are whole numbers, so that their sums do not depend on the order of the terms.
 _FULL_WEIGHT = 1000
+# Edits are forgiven only down to this similarity, at which half of the weight is still shared.
+_LEAST_SIMILARITY = 1 / 3
 
 
 @dataclass(frozen=True)
 class Matching:
     """When a window counts as a copy of an item.
 
-    At a similarity of 0.8 about 10 of 64 bits differ, and the default radius lies well beyond.
+    It must reach the ``threshold``. But one changed, added or dropped word breaks ``shingle_words``
+    shingles, which takes a short item far below that. So an item's threshold is lowered to what
+    ``edits`` such changes leave, unless they would take half of its weight. They flip about 4 to 8
+    of the 64 bits, and the default radius lies beyond.
     """
 
     shingle_words: int = 5
     threshold: float = 0.8
-    radius: int = 17
+    edits: int = 1
+    radius: int = 11
     blocks: int = 6
 
     def __post_init__(self):
@@ -64,23 +71,23 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
             F.ceil(_FULL_WEIGHT / (1 + F.log(F.count("*")))).alias("weight")
         )
     )
-    item_sketches = stored(_sketches(shingles, weights))
-    hits = _shingle_hits(docs, _known_shingles(shingles, weights, item_sketches), matching)
-    windows = _window_words(docs, stored(_possible_windows(hits, matching)))
-    window_sketches = _sketches(_shingle_counts(windows, matching), weights)
-    candidates = within_radius(window_sketches, item_sketches, matching)
-    item_bags = item_sketches.select(F.col("owner").alias("item"), F.col("bag").alias("item_bag"))
-    return (
-        lookup(candidates, item_bags, ["item"])
-        .select(
-            "owner.doc",
-            "item.item_id",
-            F.col("owner.start").alias("first_word"),
-            F.col("owner.size").alias("n_words"),
-            "distance",
-            _weighted_jaccard(F.col("bag"), F.col("item_bag")).alias("similarity"),
-        )
-        .where(F.col("similarity") >= matching.threshold)
+    item_bags = stored(_bags(shingles, weights).withColumn("threshold", _item_threshold(matching)))
+
+    hits = _shingle_hits(docs, _known_shingles(shingles, weights, item_bags), matching)
+    windows = stored(_window_words(docs, stored(_possible_starts(hits, matching))))
+    distinct = stored(windows.groupBy("owner", "words").agg(F.count("*").alias("copies")))
+    candidates = stored(within_radius(_fingerprints(distinct), _fingerprints(items), matching))
+    near = distinct.join(candidates, "owner", "left_semi")
+    bags = _bags(stored(_shingle_counts(near, matching)), weights)
+    item_bags = item_bags.selectExpr("owner AS item", "bag AS item_bag", "threshold")
+    verified = stored(
+        lookup(candidates.join(bags, "owner"), item_bags, ["item"])
+        .withColumn("similarity", _weighted_jaccard(F.col("bag"), F.col("item_bag")))
+        .where("similarity >= threshold")
+        .select("owner", "copies", "item.item_id", "distance", "similarity")
+    )
+    return shuffled_join(windows, verified, ["owner"], matches="copies").selectExpr(
+        "doc", "item_id", "start AS first_word", "owner.size AS n_words", "distance", "similarity"
     )
 
 
@@ -91,7 +98,7 @@ def flag_contaminated(
 
     ``item_id`` and ``similarity`` are of the closest item, the smallest id among equals, or null.
     Null and empty texts are clean, as is everything if the benchmark is empty. Texts are searched
-    to their end, however long. No documents give no rows.
+    to their end, however long. Other columns are ignored. No documents give no rows.
     """
     closest = F.struct((-F.col("similarity")).alias("rank"), "item_id")
     findings = stored(
@@ -175,38 +182,58 @@ def _shingle_counts(passages: DataFrame, matching: Matching) -> DataFrame:
     width = matching.shingle_words
     starts = F.sequence(F.lit(1), F.greatest(F.size("words") - width + 1, F.lit(1)))
     shingles = F.transform(starts, lambda at: F.array_join(F.slice("words", at, width), " "))
-    occurrences = passages.select("owner", F.explode(shingles).alias("shingle"))
+    occurrences = passages.repartition("owner").withColumn("shingle", F.explode(shingles))
     return occurrences.groupBy("owner", "shingle").count()
 
 
-def _sketches(shingles: DataFrame, weights: DataFrame) -> DataFrame:
-    """Each ``owner``'s ``bag`` of weights by shingle, their ``total`` and its ``fingerprint``."""
-    weight = F.col("count") * F.coalesce("weight", F.lit(_FULL_WEIGHT))
+def _fingerprints(passages: DataFrame) -> DataFrame:
+    """``passages`` with the SimHash of their distinct ``words`` in the place of those."""
     majorities = (
-        f"shiftleft(bigint(2 * sum(weight * getbit(hash, {bit})) > sum(weight)), {bit})"
-        for bit in range(_BITS)
+        f"shiftleft(bigint(2 * sum(getbit(hash, {bit})) > count(*)), {bit})" for bit in range(_BITS)
+    )
+    return (
+        passages.repartition("owner")
+        .withColumn("word", F.explode(F.array_distinct("words")))
+        .withColumn("hash", F.xxhash64("word"))
+        .groupBy(*passages.drop("words").columns)
+        .agg(F.expr(" | ".join(majorities)).alias("fingerprint"))
     )
+
+
+def _bags(shingles: DataFrame, weights: DataFrame) -> DataFrame:
+    """Each ``owner``'s ``bag`` of weights by shingle, and their ``total``."""
+    uses = stored(shingles.groupBy("shingle").agg(F.expr("count(*) uses")).join(weights, "shingle"))
+    weight = F.col("count") * F.coalesce("weight", F.lit(_FULL_WEIGHT))
     return (
-        lookup(shingles, weights, ["shingle"], "left")
-        .withColumns({"weight": weight, "hash": F.xxhash64("shingle")})
+        lookup(shingles, uses, ["shingle"], "left", matches="uses")
+        .withColumn("weight", weight)
         .groupBy("owner")
         .agg(
             F.map_from_entries(F.collect_list(F.struct("shingle", "weight"))).alias("bag"),
             F.sum("weight").alias("total"),
-            F.expr(" | ".join(majorities)).alias("fingerprint"),
         )
     )
 
 
-def _known_shingles(shingles: DataFrame, weights: DataFrame, sketches: DataFrame) -> DataFrame:
-    """The shingles of the items of each ``size``, and the total of the ``lightest`` such item."""
-    lightest = sketches.groupBy("owner.size").agg(F.min("total").alias("lightest"))
+def _item_threshold(matching: Matching) -> Column:
+    broken = matching.edits * matching.shingle_words * _FULL_WEIGHT
+    edited = (F.col("total") - broken) / (F.col("total") + broken)
+    return F.least(F.lit(matching.threshold), F.when(edited > _LEAST_SIMILARITY, edited))
+
+
+def _known_shingles(shingles: DataFrame, weights: DataFrame, bags: DataFrame) -> DataFrame:
+    """The most that a shingle weighs in an item of each ``size``, and the least that one ``needs``.
+
+    The similarity is at most the weight that a window shares with an item over the item's own.
+    """
+    # Rounding down keeps the bound on the safe side of the verification's floating point.
+    needs = bags.groupBy("owner.size").agg(F.expr("min(floor(threshold * total)) AS needs"))
     return stored(
-        shingles.select("owner.size", "shingle")
-        .distinct()
+        shingles.groupBy("owner.size", "shingle")
+        .agg(F.max("count").alias("most"))
         .join(weights, "shingle")
-        .join(lightest, "size")
-        .select(F.xxhash64(F.split("shingle", " ")).alias("hash"), "size", "weight", "lightest")
+        .join(needs, "size")
+        .selectExpr("xxhash64(split(shingle, ' ')) hash", "size", "most * weight weight", "needs")
     )
 
 
@@ -222,55 +249,47 @@ def _shingle_hits(docs: DataFrame, known: DataFrame, matching: Matching) -> Data
         return places.select("doc", "at", F.xxhash64(*shingle).alias("hash"))
 
     everywhere = union_all(hashes(width) for (width,) in widths or [(matching.shingle_words,)])
-    return lookup(everywhere, known, ["hash"]).distinct()
+    return sparse_lookup(everywhere, known, ["hash"], count_matches=True)
 
 
-def _possible_windows(hits: DataFrame, matching: Matching) -> DataFrame:
-    """For each ``doc``, the ``windows`` whose hits weigh enough to reach the threshold.
+def _possible_starts(hits: DataFrame, matching: Matching) -> DataFrame:
+    """For each ``doc``, the ``ranges`` of starts whose window has hits of the weight it needs.
 
-    The similarity is at most the weight that a window shares with an item over the item's own.
-    Each window is found from the first hit in it.
+    A hit adds its weight to the windows that hold it but no earlier hit of the same shingle. Those
+    start in one range, so a running sum over the ends of all ranges weighs every window.
     """
     shingles = F.greatest(F.col("size") - matching.shingle_words + 1, F.lit(1))
-    # Rounding down keeps the bound on the safe side of the verification's floating point.
-    needed = F.floor(matching.threshold * F.col("lightest"))
-    # Places count in window lengths, so that one frame fits all sizes, with a margin.
-    in_order = Window.partitionBy("doc", "size").orderBy(F.col("at") / shingles)
-    reach = hits.withColumns(
-        {
-            "previous": F.lag("at", 1, -1).over(in_order),
-            "ahead": F.collect_list(F.struct("at", "weight")).over(in_order.rangeBetween(0, 1)),
-        }
-    )
-
-    def weighs_enough(start: Column) -> Column:
-        inside = F.filter("ahead", lambda hit: hit["at"] < start + shingles)
-        return _sum(inside["weight"]) >= needed
-
-    starts = F.sequence(F.greatest(F.col("previous"), F.col("at") - shingles) + 1, "at", F.lit(1))
+    same_shingle = Window.partitionBy("doc", "size", "hash").orderBy("at")
+    first = F.greatest(F.lag("at", 1, -1).over(same_shingle), F.col("at") - shingles) + 1
+    in_order = Window.partitionBy("doc", "size").orderBy("start")
+    ends = "stack(2, first, weight, at + 1, -weight) AS (start, change)"
     return (
-        reach.where(weighs_enough(F.col("at")) & (F.col("previous") < F.col("at")))
-        .select("doc", "size", F.explode(F.filter(starts, weighs_enough)).alias("start"))
+        hits.repartition("doc")
+        .withColumn("first", first)
+        .selectExpr("doc", "size", "needs", ends)
+        .groupBy("doc", "size", "needs", "start")
+        .agg(F.sum("change").alias("change"))
+        .where("change <> 0")
+        .withColumn("held", F.sum("change").over(in_order))
+        .withColumn("stop", F.lead("start").over(in_order))
+        .where("held > 0 AND held >= needs")
         .groupBy("doc")
-        .agg(F.collect_list(F.struct("start", "size")).alias("windows"))
+        .agg(F.collect_list(F.struct("start", "stop", "size")).alias("ranges"))
     )
 
 
 def _window_words(docs: DataFrame, possible: DataFrame) -> DataFrame:
-    """The ``words`` of each possible window that does not overhang the end of its document."""
-    texts, wanted = docs.select(document_key(), "text"), possible.select("doc")
-    if fits_in_memory(wanted):
-        texts = texts.join(F.broadcast(wanted), "doc", "left_semi")
+    """The ``words`` of each possible window, and an ``owner`` that equal windows share."""
+    texts = sparse_lookup(docs.select(document_key(), "text"), possible, ["doc"])
+    name = F.unhex(F.md5(F.array_join("words", " "))).alias("name")
     return (
-        shuffled_join(texts, possible, ["doc"])
-        .select("doc", "windows", _words(valid_text()).alias("words"))
-        .select("doc", "words", F.inline("windows"))
+        texts.dropDuplicates(["doc"])
+        .select("doc", "ranges", _words(valid_text()).alias("words"))
+        .select("doc", "words", F.inline("ranges"))
+        .withColumn("start", F.expr("explode(sequence(start, stop - 1))"))
         .where(F.col("start") <= F.greatest(F.size("words") - F.col("size"), F.lit(0)))
-        .select(
-            F.struct("doc", "start", "size").alias("owner"),
-            F.slice("words", F.col("start") + 1, F.col("size")).alias("words"),
-        )
-        .dropDuplicates(["owner"])
+        .withColumn("words", F.slice("words", F.col("start") + 1, F.col("size")))
+        .select("doc", "start", F.struct(name, "size").alias("owner"), "words")
     )
 
 
