@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 
 from tierfill.catalog import QUERIES
 from tierfill.plans.allocation import jobs as allocation_jobs
+from tierfill.plans.allocation.revisions import report_changes
 from tierfill.plans.allocation.tiers import orders_for
 from tierfill.plans.changes.store import AllocationStore
 from tierfill.plans.materials.bill import write_explosion
@@ -85,6 +86,11 @@ def _allocate(spark: SparkSession, args: Namespace) -> None:
         allocation_jobs.write_allocation_report(*inputs, args.output, *_rules(args))
 
 
+def _report_changes(spark: SparkSession, args: Namespace) -> None:
+    """Write the orders whose units differ between two committed reports, as CSV."""
+    write_csv(report_changes(spark, args.reports, args.since), f"{args.output}/report_changes.csv")
+
+
 def _allocate_sites(spark: SparkSession, args: Namespace) -> None:
     """Allocate each site from its own supply."""
     tables = _tables(spark, args)
@@ -269,6 +275,9 @@ def _parser() -> ArgumentParser:
 
     allocate = add("allocate", _allocate, tables, output, *rules)
     allocate.add_argument("--fixed-names", action="store_true", help="plain folders, no manifest")
+    changes = add("report-changes", _report_changes, output)
+    changes.add_argument("--reports", required=True, help="the output folder of an allocation")
+    changes.add_argument("--since", type=int, metavar="COMMIT", help="default: the one before last")
     sites = add("allocate-sites", _allocate_sites, tables, output, *rules)
     sites.add_argument("--site", dest="sites", action="append", help="redo only this site")
     sites.add_argument("--null-site", dest="sites", action="append_const", help="redo rows of none")

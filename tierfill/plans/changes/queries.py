@@ -2,11 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tierfill.plans.allocation import revisions
 from tierfill.plans.allocation.engine import Allocation
+from tierfill.plans.allocation.jobs import write_allocation_report
 from tierfill.plans.changes import retiering
-from tierfill.plans.changes.merging import merge_tier_changes
+from tierfill.plans.changes.merging import as_order_book, merge_order_changes, merge_tier_changes
 from tierfill.plans.changes.store import AllocationStore
-from tierfill.sources.scratch import scratch_path
+from tierfill.sources.scratch import materialize, scratch_path
 from tierfill.sources.sinks import write_table
 from tierfill.sources.tables import Tables
 
@@ -35,6 +37,16 @@ def allocation_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.refresh(tables.order_changes, tables.tier_changes, tables.deliveries)
 
 
+def report_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Commit the report before and after both change feeds, and list the orders that differ."""
+    tables, folder = Tables(spark, data_dir), scratch_path(spark, "allocation")
+    write_allocation_report(tables.orders, tables.deliveries, tables.master, folder)
+    book = materialize(merge_order_changes(as_order_book(tables.orders), tables.order_changes))
+    master = materialize(merge_tier_changes(tables.master, tables.tier_changes))
+    write_allocation_report(book, tables.deliveries, master, folder)
+    return revisions.report_changes(spark, folder)
+
+
 def tier_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store when each customer held each priority, which an overwritten master forgets."""
     tables = Tables(spark, data_dir)

@@ -96,6 +96,31 @@ class SnapshotArchive:
         state = state or self.commits.newest()
         return _table(state, "ended_runs").union(_table(state, "open_runs"))
 
+    def inventory(self) -> DataFrame:
+        """Each snapshot's ``row_count``, the ``stored_rows`` that start in it, and where it is.
+
+        The count is read off the history, so it is what :meth:`restore` would give. A snapshot is
+        ``in_drop_folder`` if its file was there, unchanged, at the last update.
+        """
+        state, by_age = self.commits.newest(), Window.partitionBy("kind").orderBy(*AGE)
+        ends = "stack(2, from_file, copies, until_file, -copies) AS (file_name, change)"
+        changes = self.history(state).selectExpr(ends).groupBy("file_name")
+        changes = changes.agg(F.expr("sum(change) change"), F.expr("count_if(change > 0) starts"))
+        present = _table(state, "files").selectExpr("file_name", "signature", "true AS present")
+        return (
+            _table(state, "snapshots")
+            .join(changes, "file_name", "left")
+            .join(present, ["file_name", "signature"], "left")
+            .select(
+                "kind",
+                "file_name",
+                "modified_at",
+                F.sum(F.zeroifnull("change")).over(by_age).alias("row_count"),
+                F.zeroifnull("starts").alias("stored_rows"),
+                F.col("present").isNotNull().alias("in_drop_folder"),
+            )
+        )
+
     def restore(self, file_name: str) -> DataFrame:
         """The typed rows of an archived snapshot, repeats included."""
         state = self.commits.newest()

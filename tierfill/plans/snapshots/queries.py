@@ -93,6 +93,16 @@ def snapshot_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive.history(archive.update(_restored(spark, data_dir).path))
 
 
+def snapshot_retention(spark: SparkSession, data_dir: str, keep: int = 2) -> DataFrame:
+    """Archive the drop folder, retire all but two snapshots of each kind, and account for each."""
+    archive = SnapshotArchive(spark, scratch_path(spark, "snapshot-archive"))
+    drop_folder = _restored(spark, data_dir).path
+    archive.update(drop_folder)
+    archive.retire(drop_folder, keep)
+    archive.update(drop_folder)
+    return archive.inventory()
+
+
 def _archive(spark: SparkSession, data_dir: str) -> ExtractArchive:
     return ExtractArchive(Tables(spark, data_dir))
 
