@@ -28,7 +28,7 @@ from tierfill.llm.buffers import Texts, ranges, slices
 from tierfill.llm.corpus import document_key, text_bytes
 from tierfill.llm.repeats.parsing import Parser
 from tierfill.llm.repeats.suffixes import common_lengths, corpus_order, same_as_previous
-from tierfill.llm.steps import sparse_lookup, stored
+from tierfill.llm.steps import screened_join, stored
 from tierfill.operators.joins import union_all
 from tierfill.session import shuffle_partitions
 
@@ -59,7 +59,7 @@ def remove_repeats(
     texts = docs.select(document_key(), text_bytes().alias("bytes"))
     repeated = _repeated_windows(texts, Parser(min_length), block_contexts)
     spans = F.coalesce("spans", F.array())
-    return sparse_lookup(texts, stored(_spans(repeated, min_length)), ["doc"], "left").select(
+    return screened_join(texts, stored(_spans(repeated, min_length)), ["doc"], "left").select(
         "doc.doc_id",
         F.length("bytes").cast("long").alias("n_bytes"),
         spans.alias("spans"),
@@ -99,7 +99,7 @@ def _repeated_windows(texts: DataFrame, parser: Parser, block_contexts: int) ->
     found = stored(blocks.mapInArrow(partial(_sort_blocks, parser, block_contexts), _NAMED_RUN))
     sources = [
         parse.where("tied"),
-        sparse_lookup(shared, copied, ["name"], "left_semi", matches="copies"),
+        screened_join(shared, copied, ["name"], "left_semi", matches="copies"),
         found.where("name IS NULL"),
         _recurring(found, "name"),
     ]
@@ -116,7 +116,7 @@ def _recurring(rows: DataFrame, key: str) -> DataFrame:
     """The rows whose ``key`` is also that of another row."""
     counts = rows.where(F.col(key).isNotNull()).groupBy(key).count()
     recurring = stored(counts.where("count > 1"))
-    return sparse_lookup(rows, recurring, [key], "left_semi", matches="count")
+    return screened_join(rows, recurring, [key], "left_semi", matches="count")
 
 
 def _to_be_sorted(contexts: DataFrame) -> DataFrame:
@@ -124,7 +124,7 @@ def _to_be_sorted(contexts: DataFrame) -> DataFrame:
         F.count("*").alias("size"), F.min("tied").alias("settled")
     )
     unsettled = stored(buckets.where("size > 1 AND NOT settled").drop("settled"))
-    return sparse_lookup(contexts, unsettled, ["trigger"], "left_semi", matches="size")
+    return screened_join(contexts, unsettled, ["trigger"], "left_semi", matches="size")
 
 
 def _with_bytes(contexts: DataFrame, texts: DataFrame, parser: Parser) -> DataFrame:
@@ -132,7 +132,7 @@ def _with_bytes(contexts: DataFrame, texts: DataFrame, parser: Parser) -> DataFr
     wanted = stored(contexts.groupBy("first.doc").agg(F.collect_list(context).alias("contexts")))
     reach = F.col("windows") + parser.min_length - 1
     return stored(
-        sparse_lookup(texts, wanted, ["doc"])
+        screened_join(texts, wanted, ["doc"])
         .select("doc", "bytes", F.inline("contexts"))
         .withColumn("bytes", F.substring("bytes", F.col("start") + 1, reach))
     )

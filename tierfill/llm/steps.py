@@ -66,6 +66,15 @@ def lookup(
 
 
 def sparse_lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", **skew
+) -> DataFrame:
+    """A :func:`lookup` that is a :func:`screened_join` if the table is too large to broadcast."""
+    if fits_in_memory(table):
+        return rows.join(F.broadcast(table), list(keys), how)
+    return screened_join(rows, table, keys, how, **skew)
+
+
+def screened_join(
     rows: DataFrame,
     table: DataFrame,
     keys: Sequence[str],
@@ -73,13 +82,11 @@ def sparse_lookup(
     matches: str | None = None,
     count_matches: bool = False,
 ) -> DataFrame:
-    """A :func:`lookup` for many or wide ``rows``, of which most have no match.
+    """A :func:`shuffled_join` for many or wide ``rows``, of which most have no match.
 
-    If the table is too large to broadcast, only rows that pass its :func:`screened` filter are
-    shuffled. With ``count_matches``, those are stored first to find their dominant keys.
+    Only the rows that pass the table's :func:`screened` filter are shuffled. With
+    ``count_matches``, those are stored first to find their dominant keys.
     """
-    if fits_in_memory(table):
-        return rows.join(F.broadcast(table), list(keys), how)
     suspects, others = screened(rows, table, keys)
     if count_matches:
         suspects = stored(suspects)
@@ -102,8 +109,8 @@ def screened(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> tuple[Da
     word = F.shiftrightunsigned("_digest", 6 * _BITS_PER_KEY) % words
     bits = (f"shiftleft(1L, int(_digest >> {6 * bit} & 63))" for bit in range(_BITS_PER_KEY))
     mask = F.expr(" | ".join(bits))
-    bloom = table.select(digest.alias("_digest")).groupBy(word.alias("_word"))
-    bloom = stored(bloom.agg(F.bit_or(mask).alias("_bits")))
+    by_word = table.select(digest.alias("_digest")).groupBy(word.alias("_word"))
+    bloom = by_word.agg(F.bit_or(mask).alias("_bits"))
     hashed = rows.withColumn("_digest", digest).withColumn("_word", word)
     probed = hashed.join(F.broadcast(bloom), "_word", "left")
     passes = F.zeroifnull("_bits").bitwiseAND(mask) == mask
