@@ -93,4 +93,27 @@ def test_the_query_on_the_sample(spark, samples):
         (doc_id, size, size - len(kept), len(spans), sha256(kept).hexdigest())
         for doc_id, size, spans, kept in by_counting(zip(*rows.to_pydict().values()), 400)
     ]
-    assert_same_rows(rows_of(repeated_passages(spark, str(samples / "sf0.001"))), expected)
+    found = repeated_passages(spark, str(samples / "sf0.001"))
+    assert_same_rows(rows_of(found.drop("n_repeated_words")), expected)
+    in_words = words_by_counting(zip(*rows.to_pydict().values()), 51)
+    assert_same_rows(rows_of(found, "doc_id", "n_repeated_words"), in_words)
+
+
+def words_by_counting(rows, length):
+    """Each row's id, and how many of its words lie in ``length`` words that occur twice."""
+    texts = [(doc_id, tuple((text or "").encode().split())) for doc_id, text in rows]
+    seen = Counter(words[at : at + length] for _, words in texts for at in range(len(words)))
+    for doc_id, words in texts:
+        starts = (at for at in range(len(words) - length + 1) if seen[words[at : at + length]] > 1)
+        yield doc_id, len({word for at in starts for word in range(at, at + length)})
+
+
+def test_passages_of_many_short_words_are_reported_but_stay(spark):
+    random = Random(11)
+    passage = random.choices("abcdefgh", k=51)
+    rows = [(1, " ".join(passage)), (2, "x " + "\n".join(passage)), (3, " ".join(passage[1:]))]
+    rows += [(4, f"{prose(random, 200_000)} {' '.join(passage)}"), *odd_rows(300)]
+    found = remove_repeats(documents(spark, rows), report_words=51)
+    assert_same_rows(rows_of(found, "doc_id", "n_repeated_words"), words_by_counting(rows, 51))
+    reported = found.where("n_repeated_words = 51 AND size(spans) = 0")
+    assert rows_of(reported, "doc_id") == [(1,), (2,), (4,)]

@@ -20,6 +20,7 @@ from tierfill.llm.repeats.dedup import remove_repeats
 from tierfill.llm.simhash.dedup import near_duplicates
 from tierfill.llm.toxicity.classifier import DEFAULT_THRESHOLD, score_toxicity
 
+PASSAGE_WORDS = 51
 SHARDS = 16
 QUALITY_THRESHOLD = 0.5
 
@@ -35,13 +36,17 @@ def training_labels(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """What is left of each document without the passages of 400 bytes that occur twice."""
-    return remove_repeats(read_table(spark, sf_dir)).select(
+    """What is left of each document without the passages of 400 bytes that occur twice.
+
+    Passages of over 50 words that occur twice are reported too, even if they are shorter than that.
+    """
+    return remove_repeats(read_table(spark, sf_dir), report_words=PASSAGE_WORDS).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        "n_repeated_words",
     )
 
 

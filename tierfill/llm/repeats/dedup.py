@@ -28,7 +28,8 @@ from tierfill.llm.buffers import Texts, ranges, slices
 from tierfill.llm.corpus import document_key, text_bytes
 from tierfill.llm.repeats.parsing import Parser
 from tierfill.llm.repeats.suffixes import common_lengths, corpus_order, same_as_previous
-from tierfill.llm.steps import screened_join, stored
+from tierfill.llm.repeats.wording import CODE_BYTES, word_codes
+from tierfill.llm.steps import in_stages, screened_join, stored
 from tierfill.operators.joins import union_all
 from tierfill.session import shuffle_partitions
 
@@ -46,7 +47,10 @@ _CONTEXT = f"{_NAMED_RUN}, lead int, trigger long, tied boolean"
 
 
 def remove_repeats(
-    docs: DataFrame, min_length: int = MIN_LENGTH, block_contexts: int = BLOCK_CONTEXTS
+    docs: DataFrame,
+    min_length: int = MIN_LENGTH,
+    block_contexts: int = BLOCK_CONTEXTS,
+    report_words: int | None = None,
 ) -> DataFrame:
     """Cut out every byte covered by ``min_length`` bytes that also start somewhere else.
 
@@ -54,16 +58,41 @@ def remove_repeats(
     and the ``kept`` bytes, which may be cut inside a character. All occurrences go, also those
     that overlap or lie in the same document, and none reaches across documents. A repeated row is
     a copy like any other, and ids may be null. Null, empty and short texts lose nothing. Long
-    texts are searched whole. No documents give no rows.
+    texts are searched whole. Other columns are ignored. No documents give no rows.
+
+    A repeated passage of many short words may stay below ``min_length``. With ``report_words``, a
+    second search adds ``n_repeated_words``: those in passages of that many words that occur twice.
     """
     texts = docs.select(document_key(), text_bytes().alias("bytes"))
-    repeated = _repeated_windows(texts, Parser(min_length), block_contexts)
+    findings, reported = _repeated_spans(texts, min_length, block_contexts), []
+    if report_words is not None:
+        wording = _repeated_words(texts, report_words, block_contexts)
+        findings = stored(findings.join(wording, "doc", "full"))
+        reported = [F.zeroifnull("n_repeated_words").alias("n_repeated_words")]
     spans = F.coalesce("spans", F.array())
-    return screened_join(texts, stored(_spans(repeated, min_length)), ["doc"], "left").select(
+    return screened_join(texts, findings, ["doc"], "left").select(
         "doc.doc_id",
         F.length("bytes").cast("long").alias("n_bytes"),
         spans.alias("spans"),
         _outside(F.col("bytes"), spans).alias("kept"),
+        *reported,
+    )
+
+
+def _repeated_spans(texts: DataFrame, min_length: int, block_contexts: int) -> DataFrame:
+    """The stored :func:`_spans` of ``texts``. All that was needed to find them is freed."""
+
+    def search(rows: DataFrame) -> DataFrame:
+        return _spans(_repeated_windows(rows, Parser(min_length), block_contexts), min_length)
+
+    return in_stages(texts, [search])
+
+
+def _repeated_words(texts: DataFrame, min_words: int, block_contexts: int) -> DataFrame:
+    coded = stored(texts.withColumn("bytes", word_codes(F.col("bytes"))))
+    whole_words = f"span.end DIV {CODE_BYTES} - ceil(span.start / {CODE_BYTES})"
+    return _repeated_spans(coded, CODE_BYTES * min_words, block_contexts).selectExpr(
+        "doc", f"aggregate(spans, 0L, (words, span) -> words + {whole_words}) AS n_repeated_words"
     )
 
 
