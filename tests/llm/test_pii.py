@@ -10,11 +10,13 @@ import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import Row
 
 from tests.comparing import assert_same_rows, rows_of
+from tests.llm.sentences import SENTENCES
 from tests.llm.texts import documents, odd_rows, prose
 from tierfill.llm.pii.boosting import boost
-from tierfill.llm.pii.detector import find_personal_data, fit_detector, redact
+from tierfill.llm.pii.detector import _thresholds, find_personal_data, fit_detector, redact
 from tierfill.llm.pii.patterns import BASE_KINDS, base_spans
 from tierfill.llm.pii.synthesis import synthetic_examples
 from tierfill.llm.queries import personal_data, read_table
@@ -69,6 +71,25 @@ def test_boosting_learns_an_interaction():
     assert ((model.probability(rows[2000:]) > 0.5) == labels[2000:]).mean() > 0.95
 
 
+def test_the_stacked_walk_equals_walking_each_tree():
+    rows = np.random.default_rng(1).integers(5, size=(300, 4)).astype(np.float32)
+    model = boost(rows, rows.sum(axis=1) > 8, trees=5, depth=3)
+
+    def leaf(row, features, cuts, leaves, node=0):
+        while node < len(cuts):
+            node = 2 * node + (2 if row[features[node]] > cuts[node] else 1)
+        return leaves[node - len(cuts)]
+
+    margins = np.array([sum(leaf(row, *tree) for tree in zip(*model.trees)) for row in rows])
+    assert model.probability(rows) == pytest.approx(1 / (1 + np.exp(-margins)))
+
+
+def test_a_threshold_is_where_the_calibrated_chance_reaches_the_confidence():
+    cells = [("sure", 20, 10, 0), ("sure", 60, 10, 10), ("vague", 20, 10, 1), ("vague", 199, 10, 4)]
+    histogram = [Row("kind", "bin", "rows", "positives")(*cell) for cell in cells]
+    assert _thresholds(histogram, 0.5) == {"sure": 41 / 200}
+
+
 def test_accuracy_on_examples_in_unseen_words(spark, detector):
     carriers = documents(spark, [(number, prose(Random(number), 40)) for number in range(50)])
     examples = synthetic_examples(carriers, examples=3000).toArrow()
@@ -80,6 +101,17 @@ def test_accuracy_on_examples_in_unseen_words(spark, detector):
     assert len(added & marked) / len(added) > 0.97 and len(added & marked) / len(marked) > 0.95
 
 
+def test_accuracy_on_hand_written_sentences_in_four_languages(detector):
+    texts = [re.sub("[{}]", "", sentence) for sentence in SENTENCES]
+    marked = {(x, value) for x in SENTENCES for value in re.findall("{(.*?)}", x)}
+    found = {
+        (sentence, text[span.start : span.end])
+        for sentence, text, spans in zip(SENTENCES, texts, detector.find(pa.array(texts)))
+        for span in spans
+    }
+    assert len(found & marked) >= 0.9 * max(len(found), len(marked)), found ^ marked
+
+
 def test_context_decides_what_is_redacted(spark, detector):
     changed = {
         "Please call 2025550143 today.": "Please call [TELEPHONE] today.",
@@ -111,6 +143,7 @@ def test_the_query_on_the_sample(spark, samples):
         assert row.base_sha256 == sha256(",".join(listed).encode()).hexdigest()
         assert row[1:5] == tuple(sum(span[0] == kind for span in base) for kind in BASE_KINDS)
         assert set(listed) <= set(row.spans.split(","))
+        assert row.n_spans == row.spans.count(":") / 2
         has_secret = re.search("password=|token = |AKIA", doc["text"])
         assert (row.spans != ",".join(listed)) == bool(has_secret)
     assert not found

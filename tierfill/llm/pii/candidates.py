@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from tierfill.llm.pii.cues import cue_distances
 from tierfill.llm.pii.patterns import Span, digits_of, passes_luhn
 
 
@@ -29,12 +30,21 @@ def _spelled(word: str) -> str:
     return rf"(?i: ?[\[(]{word}[\])] ?| {word} )"
 
 
+_DAY, _MONTH, _YEAR = r"[0-3]?\d(?:st|nd|rd|th|er|\.)?", "[A-Za-zäéû]{3,10}", r"(?:19|20)\d\d"
+_OF = "(?: de| of)?"
+# A value ends at white space, quotes and separators, and a full stop after it is not part of it.
+_VALUE = r"""[^\s"',;]{6,}(?<!\.)"""
+_MIXED_WORD = r"""(?=\S{0,40}\d)(?=\S{0,40}[A-Za-z])[^\s"',;=:]{6,40}(?<!\.)(?![\w=:])"""
+
 # These favour recall. Several often fire on one stretch, and most of what they find is harmless.
 GENERATORS = (
     Generator("telephone", r"\d\d", _standing_alone(r"\(?\d[\d ().-]{5,18}\d")),
     Generator("telephone", r"\d\d", _standing_alone(r"(?:\(\d{2,5}\) ?)?\d[\d.-]{5,14}\d")),
     Generator("identity", r"\d{4}", _standing_alone(r"\d{3}[ -]?\d\d[ -]?\d{4}")),
-    Generator("identity", r"\d{6}", _standing_alone(r"[A-Z]{1,2}\d{6,9}[A-Z]?")),
+    Generator("identity", r"\d{5}", _standing_alone(r"(?:\d\d)?[A-Z]{0,3}\d{5,15}(?:-?[A-Z])?")),
+    Generator("identity", r"\d{3} \d{3}", _standing_alone(r"\d{1,2}(?: \d{2,3}){3,6}")),
+    Generator("birthday", r"\d{4}", _standing_alone(f"{_DAY}{_OF} {_MONTH}{_OF} {_YEAR}")),
+    Generator("birthday", r"\d{4}", _standing_alone(f"{_MONTH} {_DAY},? {_YEAR}")),
     Generator("birthday", r"\d[./-]\d", _standing_alone(r"\d{1,4}[./-]\d\d?[./-]\d{2,4}")),
     Generator(
         "account",
@@ -49,12 +59,13 @@ GENERATORS = (
             rf"[\w.+-]{{1,64}}+{_spelled('at')}[\w-]++(?:{_spelled('dot')}[\w-]++){{1,4}}"
         ),
     ),
-    Generator("secret", r"[=:]", re.compile(r"""[=:] ?["']?([^\s"',;]{6,})""")),
+    Generator("secret", r"[=:]", re.compile(f"""[=:] ?["']?({_VALUE})""")),
+    Generator("secret", r"\d", re.compile(rf"""(?<![^\s"'])({_MIXED_WORD})""")),
     Generator("secret", r"\d", re.compile(r"(?<![\w-])(?=[A-Za-z_-]*+\d)([A-Za-z\d_-]{16,}+)")),
 )
 CANDIDATE_KINDS = tuple(dict.fromkeys(generator.kind for generator in GENERATORS))
 
-_CONTEXT_CHARACTERS = 40
+_CONTEXT_CHARACTERS = 60
 _CONTEXT_WORDS = 3
 _WORD = re.compile(r"[^\W\d_]+")
 _GROUP = re.compile(r"[^\W_]+")
@@ -91,10 +102,13 @@ def context_words(text: str, span: Span) -> set[str]:
 
 
 def features_of(text: str, span: Span, vocabulary: Sequence[str]) -> list[float]:
-    """A span's kind, format and neighbouring characters, and which known words are near it."""
+    """A span's kind, format and neighbouring characters, and the cues and words near it."""
     near = context_words(text, span)
     lead = text[max(0, span.start - 3) : span.start]
+    before = text[max(0, span.start - _CONTEXT_CHARACTERS) : span.start]
+    own, harmless = cue_distances(before, span.kind)
     return [
+        *(own, harmless, own - harmless),
         *(span.kind == kind for kind in CANDIDATE_KINDS),
         *_format_features(text[span.start : span.end]),
         *(mark in lead for mark in '=:"#$'),

@@ -87,11 +87,14 @@ def fit_detector(
 
     The trees are fitted on at most ``max_candidates`` candidates, drawn by hash from three quarters
     of the texts. All candidates of the other texts calibrate them: a kind's threshold is the least
-    score at which a candidate is right with a chance of ``confidence``.
+    score at which a candidate is right with a chance of ``confidence``. Texts with the same
+    ``phrase``, if there is such a column, stay on one side, so that calibration sees new wording.
     """
+    phrase = F.col("phrase" if "phrase" in annotated.columns else "text")
+    held_back = F.pmod(F.xxhash64(F.coalesce(phrase, "text")), F.lit(4)) == 0
     examples = stored(
-        annotated.select(valid_text().alias("text"), "spans")
-        .withColumn("held_back", F.pmod(F.xxhash64("text"), F.lit(4)) == 0)
+        annotated.select(valid_text(), "spans", held_back)
+        .toDF("text", "spans", "held_back")
         .mapInArrow(
             _labelled_candidates,
             "text string, kind string, start long, end long, label long, held_back boolean",
@@ -128,7 +131,11 @@ def find_personal_data(docs: DataFrame, detector: Detector) -> DataFrame:
 
 
 def redact(docs: DataFrame, detector: Detector) -> DataFrame:
-    """``docs`` with a tag such as ``[EMAIL]`` for each span, or run of overlapping spans."""
+    """``docs`` with a tag such as ``[EMAIL]`` for each span, or run of overlapping spans.
+
+    Every row and column stays, whatever its id or name. A null text stays null and an empty one
+    empty, long ones are redacted to their end, and no documents give no rows.
+    """
 
     @F.arrow_udf("string")
     def redacted(texts: pa.Array) -> pa.Array:

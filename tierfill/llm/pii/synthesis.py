@@ -37,16 +37,25 @@ _ALPHABETS = {
     "&": string.digits + string.ascii_uppercase,
     "*": string.digits + string.ascii_letters,
 }
-_DATES = "19##-0#-1#|200#-1#-2#|1#/0#/19##|#/2#/19##|2#.0#.19##|0#-1#-##"
+_DATES = (
+    "19##-0#-1#|200#-1#-2#|1#/0#/19##|#/2#/19##|2#.0#.19##|0#-1#-##|#.#.19##|0#/1#/200#"
+    "|1# ^~{4} 19##|^~{6} #, 19##|2#. ^~{5} 200#|# de ~{5} de 19##|2# ~{7} 19##|^~~ 1#th, 19##"
+)
+_NUMBERS = "#{9}|#{10}|#{11}|0#{9}|0#{10}|### ### ###|0### #{7}|0## #{8}|###-####|### ## ## ##"
+_CODES = "#{9}|#{11}|^#{8}|^#{7}^|#{8}^|^^#{6}^|##^^#{5}|^^^#{6}|## ### ### ###|1#{14}"
+_PASSWORDS = "*{7}#|#*{13}|~{7}##|%{17}#|^~{5}20##!|~{5}#{4}~|^~#~~#~{4}#|~#~~#~_#{3}|^@~~~#~~#"
 
 # Alternatives are parted by "|", and "{n}" repeats the sign before it.
 FAMILIES = (
     Family("telephone", "|call |phone: ", "(###) ###-####|###-###-####|###.###.####"),
     Family("telephone", "|tel. |mobile ", "0# ## ## ## ##|(0##) #### ####|0### ### ####"),
-    Family("telephone", "call |phone |tel: |telefon |téléphone |fax ", "#{10}|###-####|0### #{7}"),
+    Family("telephone", "call |phone |tel: |fax |mobile: |phone number |cellphone ", _NUMBERS),
+    Family("telephone", "Telefon |Rufnummer: |téléphone |tél. |teléfono: |móvil ", _NUMBERS),
     Family("identity", "|ssn |social security number ", "###-##-####"),
-    Family("identity", "ssn: |passport |passport no. |taxpayer id ", "#{9}|^#{8}|^^#{6}^"),
-    Family("birthday", "born |born on |date of birth: |dob |geboren am |birthday ", _DATES),
+    Family("identity", "ssn: |passport |passport no. |taxpayer id |identity card ", _CODES),
+    Family("identity", "Reisepass |Steuernummer: |passeport |identité: |DNI: |pasaporte ", _CODES),
+    Family("birthday", "born |born on |date of birth: |dob |birthday ", _DATES),
+    Family("birthday", "geboren am |Geburtsdatum: |naissance: |né |nacimiento: |nacido ", _DATES),
     Family("account", "|iban |iban: |pay to ", "DE#{20}|FR## #### #### #### #### #### ###"),
     Family("account", "|account ", "GB## ^^^^ #### #### #### ##|NL##^^^^#{10}|ES#{22}"),
     Family("device", "|from |address ", "2001:db8:%{4}:%{4}:%{3}:%{4}:%{2}:%{4}|2001:db8::%{4}:%%"),
@@ -54,10 +63,16 @@ FAMILIES = (
     Family("mailbox", "|write to |email ", "~{6} at ~{7} dot com|~{4}.~{7} [at] ~{5} [dot] org"),
     Family("mailbox", "|contact ", "~{5}##(at)~{8}(dot)net|~{7} AT ~{4} DOT co DOT uk"),
     Family("secret", 'password=|password: |passwd=|pwd = "|secret: ', "*{8}|*{14}|~{7}##|%{18}"),
+    Family("secret", 'password |password: |passcode |pwd=|secret "|login: |key ', _PASSWORDS),
+    Family("secret", "Passwort |Kennwort: |mot de passe |mdp: |contraseña |clave: ", _PASSWORDS),
     Family("secret", 'token = "|token=|api_key=|api key: |bearer ', "%{32}|%{40}|*{24}#|*{43}#"),
     Family("secret", "|key ", "^^^^#&{15}|~~~_*{35}#|~~-*{31}#"),
     Family(None, "|order |invoice no. |ticket #|serial |ref: ", "#{7}|#{9}|#{10}|#{13}|^^#{7}"),
     Family(None, "|on |published |updated: |since |am ", f"{_DATES}|202#-0#-1#"),
+    Family(None, "|||Bestellung |Rechnung: |commande |facture |pedido |factura: ", _NUMBERS),
+    Family(None, "|||sku |model |Artikel: |référence |modelo |tracking ", _CODES),
+    Family(None, "|||am |le |el |date: |veröffentlicht |publié |publicado ", _DATES),
+    Family(None, '|||user |build: |Modell |file: |called "|série |archivo ', _PASSWORDS),
     Family(None, "|total |about |$", "### ### ###|#.###.###|#####.##|19##-20##|## ## ## ##|#{16}"),
     Family(None, "|version |release |section ", "#.##.##|#.#.####|##.#.#####.###"),
     Family(None, "|isbn |part ", "978-#-###-#####-#|#-####-####-#|^^##^^^^####|#####-####"),
@@ -68,34 +83,38 @@ FAMILIES = (
     Family(None, "|we ", "look at the dot on|stared at a dot in|point at each dot and"),
 )
 
-_CARRIER_WORDS = 40
+_WORD = re.compile(r"(?<!\S)[^\W\d_]{1,30}[.,]?(?!\S)")
+
 
+def synthetic_examples(docs: DataFrame, carriers: int = 200, examples: int = 16_000) -> DataFrame:
+    """About ``examples`` rows of ``text``, ``spans`` and the announcing ``phrase``, if any.
 
-def synthetic_examples(docs: DataFrame, carriers: int = 200, examples: int = 12_000) -> DataFrame:
-    """About ``examples`` rows of ``text`` and ``spans``, in the words of ``carriers`` texts."""
-    drawn = docs.select(valid_text().alias("text")).select(
-        F.xxhash64("text").alias("seed"), F.substring_index("text", " ", _CARRIER_WORDS)
-    )
-    drawn = stored(drawn.toDF("seed", "words").orderBy("seed").limit(carriers).distinct())
-    each = examples // max(drawn.count(), 1)
+    Their other words come from anywhere in ``carriers`` whole texts, which are drawn by hash.
+    """
+    texts = docs.select(valid_text().alias("text")).withColumn("seed", F.xxhash64("text"))
+    seeds = stored(texts.select("seed").orderBy("seed").limit(carriers).distinct())
+    drawn = texts.join(F.broadcast(seeds), "seed").distinct()
+    each = examples // max(seeds.count(), 1)
 
     def synthesise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for carrier in (row for batch in batches for row in batch.to_pylist()):
-            random = Random(carrier["seed"])
-            words = re.findall(r"(?<!\S)[^\W\d_]{1,30}[.,]?(?!\S)", carrier["words"]) or ["the"]
-            texts, spans = zip(*(_example(words, random) for _ in range(max(each, 1))))
-            yield pa.record_batch({"text": texts, "spans": pa.array(spans, SPANS_ARROW)})
+            random, words = Random(carrier["seed"]), _WORD.findall(carrier["text"]) or ["the"]
+            text, spans, phrase = zip(*(_example(words, random) for _ in range(max(each, 1))))
+            columns = [text, pa.array(spans, SPANS_ARROW), pa.array(phrase, pa.string())]
+            yield pa.record_batch(columns, names=["text", "spans", "phrase"])
 
-    return drawn.mapInArrow(synthesise, f"text string, spans {SPANS_SQL}")
+    return drawn.mapInArrow(synthesise, f"text string, spans {SPANS_SQL}, phrase string")
 
 
-def _example(words: list[str], random: Random) -> tuple[str, list[tuple[str, int, int]]]:
+def _example(words: list[str], random: Random) -> tuple[str, list[tuple], str | None]:
     family = random.choice(FAMILIES)
     lead, shape = (random.choice(options.split("|")) for options in family[1:])
     signs = re.sub(r"(.)\{(\d+)\}", lambda repeat: repeat[1] * int(repeat[2]), shape)
     value = "".join(random.choice(_ALPHABETS.get(sign, sign)) for sign in signs)
     before, after = (random.choices(words, k=random.randrange(6)) for _ in range(2))
-    head = " ".join([*before, lead])
-    closing = '"' if lead.endswith('"') else ""
+    # In running text, a few words may come between the announcement and the value.
+    between = random.choices(words, k=random.choice([0, 0, 1, 2, 3, 4]) * lead.endswith(" "))
+    head = " ".join([*before, lead]) + "".join(f"{word} " for word in between)
+    closing = '"' if lead.endswith('"') else random.choice(["", "", ".", ","])
     spans = [(family.kind, len(head), len(head) + len(value))] if family.kind else []
-    return " ".join([head + value + closing, *after]), spans
+    return " ".join([head + value + closing, *after]), spans, lead or None
