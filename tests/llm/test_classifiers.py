@@ -1,6 +1,7 @@
 """The toxicity and quality classifiers: their arithmetic, held-out accuracy and odd rows."""
 
 import copy
+import tracemalloc
 from random import Random
 
 import numpy as np
@@ -108,12 +109,39 @@ def test_several_markers_are_told_from_a_stray_one():
     assert flagged[counts[600:] > 1].mean() > 0.95 and not flagged[counts[600:] <= 1].any()
 
 
-def test_each_language_gets_the_threshold_that_errs_least(spark):
-    rows = [("en", 0.1, 0), ("en", 0.9, 1), ("de", 0.105, 0), ("de", 0.405, 1)] * 2
-    rows += [("fr", 0.805, 0), ("fr", 0.99, 1)] * 2 + [("es", 0.1, 0), ("es", 0.2, 1)]
+def test_a_language_threshold_is_drawn_toward_that_of_all_languages(spark):
+    rows = [("en", 0.505, 0), ("en", 0.915, 1)] * 6 + [("de", 0.105, 0), ("de", 0.415, 1)] * 2
+    rows += [("fr", 0.005, 0), ("es", 0.3, None)]
     scored = table(spark, rows, lang=pa.string(), score=pa.float64(), label=pa.int64())
-    thresholds = classifier.language_thresholds(scored, least_examples=2)
-    assert rows_of(thresholds) == [("de", 0.4), ("en", 0.7), ("fr", 0.81)]
+    thresholds = dict(rows_of(classifier.language_thresholds(scored, 2), "lang", "threshold"))
+    pooled = dict.fromkeys(["en", "es", "fr"], 0.71)
+    assert thresholds == pytest.approx({"de": (0.26 + 0.71) / 2, **pooled})
+
+
+def test_every_language_of_the_sample_gets_a_threshold_of_its_own(spark, samples):
+    folder = str(samples / "sf0.1")
+    known = read_table(spark, folder).join(read_table(spark, folder, "labels"), "doc_id")
+    judged = toxicity_scores(spark, folder).join(known, "doc_id").where("held_out")
+    thresholds = dict(rows_of(judged.select("lang", "threshold").distinct()))
+    assert len(thresholds) == len(set(thresholds.values()) - {classifier.DEFAULT_THRESHOLD}) == 4
+    shares = dict(rows_of(judged.groupBy("toxic").agg(F.expr("avg(int(rejected))"))))
+    assert shares[0] < 0.02 and shares[1] > 0.88
+
+
+def test_scoring_in_parts_equals_one_plain_forward_pass(monkeypatch):
+    texts, marks = insults(12)
+    network = train(pa.array(texts), marks, Architecture(buckets=2**10, least_steps=20))
+    texts, expected = pa.array([*texts, "", "one", " ".join(texts)]), []
+    for words in hashed_words(texts, 2**10):
+        vectors = [*(network.embeddings[rows].sum(axis=0) for rows in words), *np.zeros((2, 8))]
+        pooled = [
+            max([0, *((own * vectors[at : at + 3]).sum() + bias for at in range(len(words)))])
+            for own, bias in zip(network.filters, network.filter_bias)
+        ]
+        expected.append(1 / (1 + np.exp(-network.output @ pooled - network.output_bias[0])))
+    monkeypatch.setattr("tierfill.llm.buffers._SLICE_BYTES", 20)
+    monkeypatch.setattr("tierfill.llm.toxicity.network._WORDS_AT_ONCE", 2)
+    assert network.score(texts) == pytest.approx(expected, abs=1e-5)
 
 
 @pytest.mark.usefixtures("as_if_large")
@@ -131,6 +159,16 @@ def test_an_insult_at_the_end_of_a_long_text_is_found_and_odd_rows_stay(spark, m
     assert_same_rows(rows_of(kept, "doc_id", "text"), clean)
 
 
+def test_a_text_of_fifty_megabytes_takes_less_working_memory_than_its_own_size():
+    texts, marks = insults(100)
+    network, huge = train(pa.array(texts), marks, SMALL), f"{texts[1]} " * 150_000
+    texts = pa.array([huge + "grumblefart"])
+    tracemalloc.start()
+    (score,), (_, peak) = network.score(texts), tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert score > 0.7 and peak < 50e6 < len(huge)
+
+
 def test_statistics_of_a_worked_example(spark):
     docs = documents(spark, [(1, "go go go home.\nA1 | x\nA1 | x"), (2, None), (3, "x")])
     found = dict(rows_of(docs.coalesce(1).select("doc_id", text_statistics(text_bytes()))))
@@ -154,6 +192,29 @@ def test_summed_equations_equal_one_ridge_fit_under_a_gaussian_kernel(spark):
     assert np.abs(features @ features.T - exact).mean() < 0.06
 
 
+def test_quality_scores_equal_ridge_and_isotonic_fits_in_plain_numpy(spark):
+    random = np.random.default_rng(1)
+    points = random.normal(size=(300, len(STATISTICS))).astype(np.float32)
+    marks = (points[:, 0] + random.normal(size=300) > 0).astype(int)
+    measured = table(spark, enumerate(points), doc_id=pa.int64(), statistics=pa.list_(pa.float32()))
+    model = fit_quality(measured, labels(spark, enumerate(marks.tolist()), "label"))
+    fold = F.pmod(F.xxhash64("statistics"), F.lit(4))
+    _, folds, scores = np.array(rows_of(measured, "doc_id", fold, model.score("statistics"))).T
+    features = model.features(points)
+
+    def ridge(rows):
+        gram = features[rows].T @ features[rows] + Kernel().ridge * np.eye(features.shape[1])
+        return features @ np.linalg.solve(gram, features[rows].T @ marks[rows])
+
+    unseen = np.choose(folds.astype(int), [ridge(folds != own) for own in range(4)])
+    bins, bin_of = np.unique(np.floor(1000 * unseen).clip(0, 999), return_inverse=True)
+    rows, positives = (np.append(0, np.bincount(bin_of, x).cumsum()) for x in (None, marks))
+    means = (positives - positives[:, None]) / np.maximum(rows - rows[:, None], 1)
+    rising = [means[: at + 1, at + 1 :].min(axis=1).max() for at in range(len(bins))]
+    expected = np.interp(ridge(folds >= 0), (bins + 0.5) / 1000, rising)
+    assert scores == pytest.approx(expected, abs=1e-4)
+
+
 @pytest.mark.parametrize("score", [classifier.score_toxicity, score_quality])
 @pytest.mark.parametrize("known", [[], [(9001, 0), (9004, 1), (9005, 1), (77, 0), (None, 1)]])
 def test_odd_rows_are_scored_with_few_or_no_labels(spark, score, known):

@@ -1,7 +1,9 @@
 """Fitting the network on a bounded sample, calibrating it on all labels, and scoring a corpus."""
 
 from dataclasses import dataclass
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,14 +23,15 @@ _SCORE_BINS = 100
 class Training:
     """What the network is fitted on: at most ``max_rows`` texts of ``max_bytes`` in all.
 
-    A ``calibration_share`` of the labelled texts is never in that sample. A language gets its own
-    threshold if ``least_examples`` of each label lie outside the sample.
+    Thresholds are calibrated on all labels, each scored by a network that has not seen its text.
+    For the sample, that takes one more network for each of its ``folds``. The threshold of all
+    languages together counts in each one's own like ``pooled_weight`` examples of the rarer label.
     """
 
     max_rows: int = 12_000
     max_bytes: int = 40 * 2**20
-    calibration_share: float = 0.1
-    least_examples: int = 20
+    folds: int = 3
+    pooled_weight: float = 20
     architecture: Architecture = Architecture()
 
 
@@ -41,7 +44,8 @@ def score_toxicity(
     whether the score reaches it and the document is ``rejected``. The score depends on the whole
     text alone, so equal texts and repeated rows tie. A null text is scored as empty. Rows with
     null ids are scored but teach nothing, and a null language is one more language. With no
-    usable label nothing is rejected. No documents give no rows.
+    usable label nothing is rejected. A long text is scored in parts, with the same result and in
+    bounded memory. Other columns are ignored. No documents give no rows.
     """
     judged = _judged(docs, labels, column, training)
     return judged.select("doc.doc_id", "score", "threshold", "rejected")
@@ -55,26 +59,38 @@ def drop_toxic(
     return without(docs, stored(rejected.select("doc").distinct()))
 
 
-def language_thresholds(scored: DataFrame, least_examples: int) -> DataFrame:
-    """For each ``lang`` with enough labels, the ``threshold`` at which ``score`` errs least.
+def language_thresholds(scored: DataFrame, pooled_weight: float) -> DataFrame:
+    """A ``threshold`` for each ``lang`` of ``scored``, from the rows that have a ``label``.
 
-    Of equally good thresholds, the one nearest to the default wins, and then the lower.
+    It is the cut at which ``score`` errs least in that language, drawn toward the best cut for all
+    languages. The fewer examples a language has, the further; without any it gets that cut.
     """
+    histogram = stored(score_histogram(scored.where("label IS NOT NULL"), _SCORE_BINS, "lang"))
+    overall = _best_cuts(histogram.withColumn("lang", F.lit(""))).where("examples > 0").first()
+    pooled = overall.cut if overall else DEFAULT_THRESHOLD
+    trust = F.try_divide("examples", F.col("examples") + pooled_weight)
+    threshold = pooled + F.zeroifnull(trust * (F.col("cut") - pooled))
+    languages = scored.groupBy("lang").agg(F.count("*").alias("documents"))
+    calibrated = languages.join(_best_cuts(histogram), "lang", "left")
+    return calibrated.select("lang", "documents", threshold.alias("threshold"))
+
+
+def _best_cuts(histogram: DataFrame) -> DataFrame:
+    """The middle one of the cuts that err least, and the ``examples`` of the rarer label."""
     negatives = F.col("rows") - F.col("positives")
     errors = F.when(F.col("bin") >= F.col("cut"), negatives).otherwise(F.col("positives"))
-    trials = (
-        score_histogram(scored, _SCORE_BINS, "lang")
-        .withColumn("cut", F.explode(F.sequence(F.lit(1), F.lit(_SCORE_BINS - 1))))
+    return (
+        histogram.withColumn("cut", F.explode(F.sequence(F.lit(1), F.lit(_SCORE_BINS - 1))))
         .groupBy("lang", "cut")
         .agg(
             F.sum(errors).alias("errors"),
             F.least(F.sum("positives"), F.sum(negatives)).alias("examples"),
         )
-        .where(F.col("examples") >= least_examples)
+        .withColumn("fewest", F.min("errors").over(Window.partitionBy("lang")))
+        .where("errors = fewest")
+        .groupBy("lang", "examples")
+        .agg(F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY cut) / {_SCORE_BINS} AS cut"))
     )
-    detour = F.abs(F.col("cut") - round(DEFAULT_THRESHOLD * _SCORE_BINS))
-    best = F.min(F.struct("errors", detour, "cut"))["cut"]
-    return trials.groupBy("lang").agg((best / _SCORE_BINS).alias("threshold"))
 
 
 def toxicity(spark: SparkSession, network: Network, content: Column) -> Column:
@@ -90,21 +106,32 @@ def toxicity(spark: SparkSession, network: Network, content: Column) -> Column:
 
 def _judged(docs: DataFrame, labels: DataFrame, column: str, training: Training) -> DataFrame:
     labels = stored(binary_labels(labels, column))
-    sample = _sample(docs, labels, training)
-    examples = sample.orderBy("digest").toArrow()
+    examples = _sample(docs, labels, training).orderBy("digest").toArrow()
+    # Like the sample, this table has at most ``max_rows`` rows.
+    unseen = F.broadcast(docs.sparkSession.createDataFrame(out_of_fold_scores(examples, training)))
     network = train(examples["text"], examples["label"].to_numpy(), training.architecture)
     score = toxicity(docs.sparkSession, network, valid_text())
     lang = F.coalesce(F.col("lang").cast("string"), F.lit("")).alias("lang")
     scored = stored(docs.select(document_key(), lang, score.alias("score")))
-    unseen = scored.select("doc.*", "lang", "score").join(
-        F.broadcast(sample.select("digest")), "digest", "left_anti"
-    )
-    thresholds = stored(language_thresholds(unseen.join(labels, "doc_id"), training.least_examples))
-    return (
-        lookup(scored, thresholds, ["lang"], "left")
-        .fillna({"threshold": DEFAULT_THRESHOLD})
-        .withColumn("rejected", F.col("score") >= F.col("threshold"))
+    labelled = (
+        scored.select("doc.*", "lang", "score")
+        .join(unseen, "digest", "left")
+        .withColumn("score", F.coalesce("unseen_score", "score"))
+        .join(labels, "doc_id", "left")
     )
+    thresholds = stored(language_thresholds(labelled, training.pooled_weight))
+    judged = lookup(scored, thresholds, ["lang"], matches="documents")
+    return judged.withColumn("rejected", F.col("score") >= F.col("threshold"))
+
+
+def out_of_fold_scores(examples: pa.Table, training: Training) -> pa.Table:
+    """For each ``digest`` of the sample, its ``unseen_score`` by a network of the other folds."""
+    scores = np.zeros(len(examples))
+    for start, stop in pairwise(np.linspace(0, len(examples), training.folds + 1, dtype=int)):
+        others = pa.concat_tables([examples[:start], examples[stop:]])
+        network = train(others["text"], others["label"].to_numpy(), training.architecture)
+        scores[start:stop] = network.score(examples["text"][start:stop].combine_chunks())
+    return pa.table({"digest": examples["digest"], "unseen_score": scores})
 
 
 def _sample(docs: DataFrame, labels: DataFrame, training: Training) -> DataFrame:
@@ -114,7 +141,6 @@ def _sample(docs: DataFrame, labels: DataFrame, training: Training) -> DataFrame
     texts = docs.select(doc_id(), F.xxhash64(text()).alias("digest"), valid_text().alias("text"))
     candidates = stored(
         texts.join(F.broadcast(drawn), "doc_id")
-        .where(F.pmod("digest", F.lit(1000)) >= 1000 * training.calibration_share)
         .where(F.octet_length("text") <= training.max_bytes)
         .groupBy("digest", "text")
         .agg(F.max("label").alias("label"))

@@ -9,13 +9,14 @@ import math
 import string
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import chain
+from itertools import chain, groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tierfill.llm.buffers import SpanHasher, Texts, byte_class, slices
+from tierfill.llm.buffers import SpanHasher, Texts, between_words, byte_class
 
 _WORD_BYTES = byte_class((string.ascii_letters + string.digits).encode() + bytes(range(128, 256)))
 _WIDE_SEPARATOR = r"[^\x00-\x7f\p{L}\p{M}\p{N}]"
@@ -25,6 +26,8 @@ _STEM_BYTES = (4, 6)
 _ROWS_PER_WORD = 2 + len(_STEM_BYTES)
 _PADDING = 0
 _WORDS_AT_ONCE = 2**14
+# A handful of texts is learnt in a few steps, and they may be long.
+_MOST_STEPS_PER_TEXT = 5
 # Before any label is seen, one row in so many is taken to be a sure marker, or a likely one.
 _SURE_MARKER_ODDS, _LIKELY_MARKER_ODDS = 3000, 200
 
@@ -46,15 +49,22 @@ class Architecture:
 
 def hashed_words(texts: pa.Array, buckets: int) -> Iterator[np.ndarray]:
     """For each text, the rows of the embedding table that belong to each of its words."""
-    for first, raw in slices(texts):
-        lowered = pc.utf8_lower(texts[first : first + raw.size])
+    for _, parts in groupby(_hashed_parts(texts, buckets), key=itemgetter(0)):
+        yield np.concatenate([words for _, words in parts])
+
+
+def _hashed_parts(texts: pa.Array, buckets: int) -> Iterator[tuple[int, np.ndarray]]:
+    """:func:`hashed_words` with row numbers. A long text comes in several parts."""
+    for first, raw in between_words(texts):
+        lowered = pc.utf8_lower(raw.as_strings())
         part = Texts.of(pc.replace_substring_regex(lowered, _WIDE_SEPARATOR, " "))
         starts, ends = part.runs(_WORD_BYTES.take(part.data))
         hasher = SpanHasher(part.data)
         whole = hasher(starts, ends).view(np.uint32).reshape(-1, 2)
         stems = (hasher(starts, np.minimum(ends, starts + size)) >> size for size in _STEM_BYTES)
         hashes = np.column_stack([whole, *(stem.astype(np.uint32) for stem in stems)])
-        yield from np.split(1 + hashes % (buckets - 1), np.searchsorted(starts, part.bounds[1:-1]))
+        rows = 1 + hashes % (buckets - 1)
+        yield from enumerate(np.split(rows, np.searchsorted(starts, part.bounds[1:-1])), first)
 
 
 @dataclass
@@ -68,17 +78,28 @@ class Network:
     output_bias: np.ndarray
 
     def score(self, texts: pa.Array) -> np.ndarray:
-        """The probability of the label 1 for each whole text."""
-        words = hashed_words(texts, len(self.embeddings))
-        pooled = np.array([self.pool(text)[0] for text in words]).reshape(len(texts), -1)
+        """The probability of the label 1 for each whole text. A long one is pooled in parts."""
+        count, width, _ = self.filters.shape
+        pooled, waiting = np.zeros((len(texts), count), np.float32), []
+        parts = chain(_hashed_parts(texts, len(self.embeddings)), [(None, None)])
+        for (row, words), (next_row, _) in pairwise(parts):
+            words = np.concatenate([*waiting, words])
+            # A window that reaches into the next part of the text waits for it.
+            starts = max(len(words) - width + 1, 0) if row == next_row else len(words)
+            pooled[row] = np.maximum(pooled[row], self.pool(words, starts)[0])
+            waiting = [words[starts:]]
         return self.probability(pooled)
 
-    def pool(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each filter's greatest rectified response in one text, and the word where it starts."""
+    def pool(self, words: np.ndarray, starts: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """Each filter's greatest rectified response in one text, and the word where it starts.
+
+        Windows start at every word, or only at the first ``starts``.
+        """
+        starts = len(words) if starts is None else starts
         count, width, _ = self.filters.shape
         pooled, places = np.zeros(count, np.float32), np.zeros(count, np.int64)
-        for first in range(0, len(words), _WORDS_AT_ONCE):
-            size = min(_WORDS_AT_ONCE, len(words) - first)
+        for first in range(0, starts, _WORDS_AT_ONCE):
+            size = min(_WORDS_AT_ONCE, starts - first)
             vectors = self.vectors(_padded(words[first : first + size + width - 1], width))
             windows = np.hstack([vectors[word : word + size] for word in range(width)])
             responses = self.filters.reshape(count, -1) @ windows.T
@@ -124,8 +145,9 @@ def train(
         else np.full_like(layer, 1e-4)
         for name, layer in vars(network).items()
     }
-    for _ in range(max(shape.least_steps, shape.epochs * len(texts) // shape.batch_size)):
-        batch = random.integers(len(texts), size=shape.batch_size)
+    steps = max(shape.least_steps, shape.epochs * len(texts) // shape.batch_size)
+    for _ in range(min(steps, _MOST_STEPS_PER_TEXT * len(texts))):
+        batch = random.integers(len(texts), size=min(shape.batch_size, len(texts)))
         rows, gradients = gradients_of(network, list(examples(batch)), labels[batch])
         gradients.filters *= in_reach
         for name, gradient in vars(gradients).items():
