@@ -1,6 +1,7 @@
 """Exact dedup on worked examples, with a hash that always collides, and against its statement."""
 
-from collections import Counter
+from collections import Counter, defaultdict
+from hashlib import sha256
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from tests.comparing import assert_same_rows, rows_of
 from tests.llm.texts import documents, odd_rows
 from tierfill.llm.corpus import text
 from tierfill.llm.exact_dedup import exact_duplicates, without_whitespace
+from tierfill.llm.queries import exact_copies, read_table
 
 
 def test_the_smallest_id_stays_and_a_repeated_row_stays_once(spark):
@@ -44,5 +46,19 @@ def test_colliding_hashes_never_merge_different_texts(spark):
     assert_same_rows(rows_of(found, "doc_id", "group_size"), expected)
 
 
+def test_the_query_equals_grouping_in_plain_python(spark, samples, tmp_path):
+    rows = rows_of(read_table(spark, f"{samples}/sf0.001"), "doc_id", "text") + odd_rows()
+    rows += [(-doc_id - 9, page.replace(" ", "\v\r")) for doc_id, page in rows[:20]]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    groups, expected = defaultdict(list), []
+    for doc_id, page in rows:
+        content = b"".join((page or "").encode().split())
+        groups[sha256(content).hexdigest()].append((-len(page or ""), doc_id is None, doc_id))
+    for digest, group in groups.items():
+        ids = [doc_id for *_, doc_id in sorted(group)]
+        expected += [(own, ids[0], len(ids), place == 0, digest) for place, own in enumerate(ids)]
+    assert_same_rows(rows_of(exact_copies(spark, str(tmp_path))), expected)
+
+
 def test_no_documents(spark):
     assert exact_duplicates(documents(spark, [])).collect() == []

@@ -1,4 +1,7 @@
-"""Site-relative line dedup on worked examples."""
+"""Site-relative line dedup on worked examples, and against counting in plain Python."""
+
+from collections import Counter
+from random import Random
 
 import pytest
 
@@ -54,5 +57,28 @@ def test_pages_of_very_many_lines(spark):
     assert rows_of(remove_boilerplate(docs), "text", "n_dropped") == expected
 
 
+@pytest.mark.parametrize("count_copies", [True, False])
+def test_random_sites_are_cleaned_as_by_counting_in_plain_python(spark, count_copies):
+    def keys_of(page, site):
+        return {(site, line.strip()) for line in page.split("\n")}
+
+    random = Random(6)
+    lines = [f"{pad}line {number}" for number in range(60) for pad in ("", "\t")] + ["", " "]
+    pages = [
+        ("\n".join(random.choices(lines, range(len(lines)), k=random.randrange(9))), site)
+        for site in random.choices(["a", "b", "c", None], [20, 5, 1, 3], k=400)
+    ]
+    pages += pages[:5] * 30
+    counted, expected = pages if count_copies else set(pages), []
+    totals = Counter(site for _, site in counted)
+    seen = Counter(key for page, site in counted for key in keys_of(page, site))
+    common = {key for key, n in seen.items() if key[1] and n >= 3 and n / totals[key[0]] > 0.08}
+    for page, site in pages:
+        expected.append("\n".join(x for x in page.split("\n") if (site, x.strip()) not in common))
+    docs = documents(spark, [(number, *page) for number, page in enumerate(pages)])
+    cleaned = remove_boilerplate(docs, ratio=0.08, count_copies=count_copies)
+    assert rows_of(cleaned, "doc_id", "text") == list(enumerate(expected))
+
+
 def test_no_documents(spark):
     assert remove_boilerplate(documents(spark, [])).collect() == []

@@ -1,13 +1,15 @@
 """The corpus pipeline, stage by stage, on a corpus with one planted case for each."""
 
+from functools import partial
 from random import Random
 
 import pyarrow as pa
+import pytest
 
 import corpus_pipeline
 from tests.comparing import rows_of
 from tests.llm.texts import documents, labels, odd_rows, prose, table
-from tierfill.llm.steps import stored
+from tierfill.llm.steps import in_stages, stored
 
 
 def write_corpus(spark, folder, rows, marks, items):
@@ -43,5 +45,20 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert rows_of(packed.where("piece = 0"), "doc_id") == rows_of(docs, "doc_id")
 
 
+def test_one_full_text_of_a_cluster_that_is_a_tenth_of_its_source_goes_on(spark):
+    random = Random(9)
+    article = "\n".join(prose(random, 20) for _ in range(4))
+    texts = [article] * 20 + [prose(random, 60) for _ in range(180)]
+    docs = documents(spark, [(no, f"{text}\nHome | Help", "site") for no, text in enumerate(texts)])
+    stages = (partial(stage, spark, sf_dir="") for _, stage in corpus_pipeline.STAGES[1:3])
+    assert rows_of(in_stages(docs, stages), "text") == sorted(zip(set(texts)))
+
+
+def test_a_missing_vocabulary_is_reported_before_any_stage_runs(spark, monkeypatch):
+    monkeypatch.delenv("TOKENIZER_DIR")
+    with pytest.raises(FileNotFoundError, match="TOKENIZER_DIR"):
+        corpus_pipeline.run(spark, "no-such-folder")
+
+
 def test_empty_tables(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [], [])).collect() == []

@@ -1,7 +1,12 @@
 """The hash tree: shares follow weights, and changes stay within the subtree that changed."""
 
+import math
+import struct
+from zlib import crc32
+
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.texts import documents, odd_rows
@@ -73,3 +78,37 @@ def test_the_query_on_the_sample(spark, samples):
     assert {row.shard for row in rows} == set(range(16))
     moved = [row.grown_shard for row in rows if row.grown_shard != row.shard]
     assert set(moved) == {16} and len(moved) / len(rows) == pytest.approx(1 / 20, abs=0.02)
+
+
+def drawn_in_plain_python(key, nodes, level=0):
+    """The path down the tree, on which the child with the highest ``u ** (1 / weight)`` wins."""
+
+    def draw(node):
+        bits = 42 if key is None else xxh64_intdigest(struct.pack("<q", key), 42)
+        for part in (level, node.number):
+            bits = xxh64_intdigest(struct.pack("<i", part), bits)
+        return math.log(((bits >> 11) + 1) / 2**53) / node.weight
+
+    if not nodes:
+        return ()
+    winner = max(nodes, key=draw)
+    return winner.number, *drawn_in_plain_python(key, winner.children, level + 1)
+
+
+def test_weighted_draws_equal_those_in_plain_python(spark):
+    weighted = tree(region=2.5, rack=0.3, shard=4.0)
+    placed = spark.range(-50, 500).select("id", placement(F.col("id"), weighted).alias("place"))
+    expected = [(key, *drawn_in_plain_python(key, weighted)) for key in range(-50, 500)]
+    assert rows_of(placed, "id", "place.*") == expected
+
+
+def test_every_column_of_the_query_equals_plain_python(spark, tmp_path):
+    rows = odd_rows() + [(number, "é" * number) for number in range(300)]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    expected = []
+    for doc_id, text in rows:
+        content = (text or "").encode()
+        shards = (drawn_in_plain_python(doc_id, even_tree(count))[-1] for count in (16, 17))
+        expected.append((doc_id, len(content) + 1, crc32(content), *shards))
+    found = shard_assignment(spark, str(tmp_path))
+    assert_same_rows(rows_of(found.drop("law", "slot", "region", "rack")), expected)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierfill.llm.steps import lookup, shuffled_join
+from tierfill.llm.steps import sparse_lookup
 
 
 def doc_id() -> Column:
@@ -26,12 +26,12 @@ def text_bytes() -> Column:
     return text().cast("binary")
 
 
-def document_key(*also: Column) -> Column:
+def document_key() -> Column:
     """A narrow join key that tells rows apart even if their ids are null or repeated.
 
-    Rows share it only if they agree in id, text and whatever else is named in ``also``.
+    Rows share it only if they agree in id and text.
     """
-    return F.struct(doc_id(), F.xxhash64(text(), *also).alias("digest")).alias("doc")
+    return F.struct(doc_id(), F.xxhash64(text()).alias("digest")).alias("doc")
 
 
 def id_order(ids: Column) -> Column:
@@ -44,10 +44,9 @@ def whole_row() -> Column:
     return F.struct("*").alias("row")
 
 
-def beside(docs: DataFrame, findings: DataFrame, how: str, key: Column | None = None) -> DataFrame:
+def beside(docs: DataFrame, findings: DataFrame, how: str) -> DataFrame:
     """Join ``docs``, packed into ``row``, to ``findings`` that have their key in ``doc``."""
-    packed = docs.select(whole_row(), document_key() if key is None else key)
-    return shuffled_join(packed, findings, ["doc"], how)
+    return sparse_lookup(docs.select(whole_row(), document_key()), findings, ["doc"], how)
 
 
 def unpacked(packed: DataFrame, **results: Column) -> DataFrame:
@@ -64,5 +63,4 @@ def unpacked(packed: DataFrame, **results: Column) -> DataFrame:
 
 def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose key is no ``doc`` of the stored table ``unwanted``."""
-    packed = docs.select(whole_row(), document_key())
-    return unpacked(lookup(packed, unwanted.select("doc"), ["doc"], "left_anti"))
+    return unpacked(beside(docs, unwanted.select("doc"), "left_anti"))

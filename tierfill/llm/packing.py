@@ -98,13 +98,17 @@ def pack(
 
 
 def pack_documents(
-    docs: DataFrame, costs: Mapping[int, float] | None = None, vocabulary: str | None = None
+    docs: DataFrame,
+    costs: Mapping[int, float] | None = None,
+    vocabulary: str | None = None,
+    group_pieces: int = GROUP_PIECES,
 ) -> DataFrame:
     """:func:`pack` each whole text's tokens and one end-of-text token.
 
     A null or empty text is that token alone, so every row is packed. No documents give no rows.
     """
-    return pack(docs, token_count(docs.sparkSession, valid_text(), vocabulary) + 1, costs)
+    length = token_count(docs.sparkSession, valid_text(), vocabulary) + 1
+    return pack(docs, length, costs, group_pieces)
 
 
 def _pieces(docs: DataFrame, length: Column, longest: int) -> DataFrame:
