@@ -5,6 +5,8 @@ tables. All but the last return the columns that they were given. Nulls, repeate
 columns and empty tables pass through as the operators define them.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,8 @@ from tierfill.llm.line_dedup import remove_boilerplate
 from tierfill.llm.packing import pack_documents
 from tierfill.llm.queries import read_table, training_labels
 from tierfill.llm.simhash.dedup import drop_near_duplicates
-from tierfill.llm.steps import stored
+from tierfill.llm.steps import in_stages
+from tierfill.llm.tokens import vocabulary_file
 from tierfill.llm.toxicity.classifier import drop_toxic
 
 
@@ -24,8 +27,11 @@ def filter_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop each source's boilerplate lines and recount ``n_chars``. Every row stays, even empty."""
-    cleaned = remove_boilerplate(docs.select(whole_row(), "doc_id", "text", "source"))
+    """Drop each source's boilerplate lines and recount ``n_chars``. Every row stays, even empty.
+
+    Copies of a page count once, so they keep their text for the next stage to choose one of them.
+    """
+    cleaned = remove_boilerplate(docs.select(whole_row(), "text", "source"), count_copies=False)
     n_chars = F.when(F.col("n_dropped") > 0, F.length("text")).otherwise(F.col("row.n_chars"))
     return unpacked(cleaned, text=F.col("text"), n_chars=n_chars)
 
@@ -56,7 +62,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``. Each result is written as Parquet and read again."""
-    docs = read_table(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
-    return docs
+    # Only the last stage needs the vocabulary, but a missing one should fail before the first.
+    vocabulary_file()
+    stages = (partial(stage, spark, sf_dir=sf_dir) for _, stage in STAGES)
+    return in_stages(read_table(spark, sf_dir), stages)
