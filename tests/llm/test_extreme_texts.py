@@ -1,9 +1,12 @@
 """Every query gives each document its result, even for texts that are made up to break it."""
 
+from zlib import crc32
+
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tests.comparing import rows_of
 from tests.llm.texts import labels, table
 from tierfill.llm import queries
@@ -24,7 +27,7 @@ def folder(spark, tmp_path_factory):
     path = tmp_path_factory.mktemp("extreme")
     docs = table(spark, enumerate(TEXTS), doc_id=pa.int64(), text=pa.binary(), lang=pa.string())
     docs = docs.withColumns({"text": F.col("text").cast("string"), "source": F.lit("://")})
-    docs.write.parquet(f"{path}/documents.parquet")
+    docs.withColumn("n_chars", F.length("text")).write.parquet(f"{path}/documents.parquet")
     marks = labels(spark, [(number, number % 2) for number in range(3)], "toxic")
     marks.withColumn("quality", F.col("toxic")).write.parquet(f"{path}/labels.parquet")
     items = table(spark, [(1, "bytes ann example")], item_id=pa.int64(), text=pa.string())
@@ -33,20 +36,33 @@ def folder(spark, tmp_path_factory):
 
 
 @pytest.mark.parametrize(
-    "query",
+    ("query", "value", "expected"),
     [
-        queries.repeated_passages,
-        queries.packed_sequences,
-        queries.benchmark_contamination,
-        queries.exact_copies,
-        queries.shard_assignment,
-        queries.pages_without_boilerplate,
-        queries.personal_data,
-        queries.toxicity_scores,
-        queries.near_copies,
-        queries.quality_scores,
+        (queries.repeated_passages, "n_bytes - n_removed", [0, 1, 0, 0, 0, len(TEXTS[5]), 1]),
+        (queries.benchmark_contamination, "n_items", [0, 0, 0, 0, 0, 1, 0]),
+        (queries.exact_copies, "keep_id", list(range(7))),
+        (queries.shard_assignment, "text_crc32", list(map(crc32, TEXTS))),
+        (queries.pages_without_boilerplate, "binary(text)", TEXTS),
+        (queries.personal_data, "n_email", [0, 0, 0, 0, 0, 1, 0]),
+        (queries.toxicity_scores, "score BETWEEN 0 AND 1", [True] * 7),
+        (queries.near_copies, "fingerprint = repeat('0', 16)", [no == 2 for no in range(7)]),
+        (queries.quality_scores, "score BETWEEN 0 AND 1", [True] * 7),
     ],
 )
-def test_no_document_is_lost(spark, folder, query):
-    result = query(spark, folder).select("doc_id", F.hash("*"))
-    assert {doc_id for doc_id, _ in rows_of(result)} == set(range(len(TEXTS)))
+def test_each_document_gets_its_value(spark, folder, query, value, expected):
+    assert rows_of(query(spark, folder).selectExpr("doc_id", value)) == list(enumerate(expected))
+
+
+def test_every_token_is_packed_unless_the_pipeline_rejects_its_text(spark, folder):
+    def tokens(query):
+        return dict(rows_of(query(spark, folder).groupBy("doc_id").sum("n_tokens")))
+
+    packed = tokens(queries.packed_sequences)
+    assert set(packed) == set(range(7)) and (packed[3], packed[6]) == (300_002, 2)
+    clean = queries.toxicity_scores(spark, folder).where("NOT rejected AND doc_id <> 5")
+    assert tokens(corpus_pipeline.run) == {no: packed[no] for (no,) in rows_of(clean, "doc_id")}
+
+
+def test_only_the_repeated_word_forms_phrases(spark, folder):
+    found = rows_of(queries.phrase_collocations(spark, folder), "phrase", "a")
+    assert found == [(" ".join("1" * size), 300_001 - size) for size in range(2, 6)]

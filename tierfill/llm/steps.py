@@ -1,10 +1,11 @@
 """Stored steps, and joins that stay balanced when one key dominates."""
 
 from collections.abc import Callable, Iterable, Sequence
+from contextlib import AbstractContextManager
 from functools import reduce
 from operator import add
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,6 +33,15 @@ def stored(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager:
+    """Hand texts to Python a few megabytes at a time within a block.
+
+    Executors and their workers keep the largest buffers they ever needed, so a job of many steps
+    would otherwise pile those up.
+    """
+    return temporary_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"})
+
+
 def shuffled_join(
     rows: DataFrame,
     table: DataFrame,
