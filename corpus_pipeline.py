@@ -16,14 +16,15 @@ from tierfill.llm.line_dedup import remove_boilerplate
 from tierfill.llm.packing import pack_documents
 from tierfill.llm.queries import read_table, training_labels
 from tierfill.llm.simhash.dedup import drop_near_duplicates
-from tierfill.llm.steps import in_stages
+from tierfill.llm.steps import in_stages, small_batches
 from tierfill.llm.tokens import vocabulary_file
 from tierfill.llm.toxicity.classifier import drop_toxic
 
 
 def filter_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that reach their language's toxicity threshold. Without labels, none."""
-    return drop_toxic(docs, training_labels(spark, sf_dir))
+    with small_batches(spark):
+        return drop_toxic(docs, training_labels(spark, sf_dir))
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,7 +39,8 @@ def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, with the smallest id, of each group. Null and empty texts are one group."""
-    return drop_near_duplicates(docs)
+    with small_batches(spark):
+        return drop_near_duplicates(docs)
 
 
 def filter_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,7 +50,8 @@ def filter_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every piece of every row its place in a sequence. An empty text takes one token."""
-    return pack_documents(docs)
+    with small_batches(spark):
+        return pack_documents(docs)
 
 
 STAGES = [
