@@ -45,7 +45,7 @@ def test_an_idle_tick_over_ten_thousand_files_opens_none(spark, tmp_path, opened
     assert opened == []
 
 
-def test_only_new_changed_and_unfinished_entries_are_opened_again(spark, tmp_path, opened):
+def test_only_new_and_changed_entries_are_opened(spark, tmp_path, opened):
     folder = tmp_path / "drop"
 
     def look():
@@ -59,10 +59,11 @@ def test_only_new_changed_and_unfinished_entries_are_opened_again(spark, tmp_pat
     marker.touch()
     part = drop_file(folder / "supply_data_4.csv", SUPPLY, "part")
     assert look()[0] == "12"
+    assert look() == ("12", [])
 
     marker.unlink()
     (part.parent / "_SUCCESS").touch()
-    assert look() == ("1234", ["_SUCCESS", third.name, part.name])
+    assert look() == ("1234", ["_SUCCESS", third.name])
     assert look() == ("1234", [])
 
     first.unlink()
@@ -71,6 +72,19 @@ def test_only_new_changed_and_unfinished_entries_are_opened_again(spark, tmp_pat
     assert look() == ("3", ["_SUCCESS", second.name, part.name])
 
 
+def test_a_marker_that_goes_during_the_listing_is_no_error(spark, tmp_path, monkeypatch):
+    marker, names = drop_file(tmp_path, SUPPLY, "1").with_suffix(".csv.writing"), Location.names
+    marker.touch()
+
+    def list_then_remove(folder):
+        listed = names(folder)
+        marker.unlink(missing_ok=True)
+        return listed
+
+    monkeypatch.setattr(Location, "names", list_then_remove)
+    assert [file.finished for file in DropFolder(spark, str(tmp_path)).files] == [False]
+
+
 def test_files_of_any_name_are_told_apart_in_one_scan(spark, tmp_path):
     folder, stamps = tmp_path / "in [1] +%20", ["a b", "a+b", "a%20b", "[ab]*", "é=1"]
     for number, stamp in enumerate(stamps):

@@ -28,8 +28,8 @@ class DropFolder(ExtractSource):
     marker unless the marker records an original time. An extract whose replacement was stopped
     halfway still counts, as it was before.
 
-    Given the :attr:`entries` that were ``known`` earlier, only new, changed and unfinished ones are
-    opened. An entry has changed if the name, size or time of any of its data files has.
+    Given the :attr:`entries` that were ``known`` earlier, only new and changed ones are opened.
+    An entry has changed if the name, size or time of any of its data files has.
     """
 
     def __init__(self, spark: SparkSession, path: str, known: DataFrame | None = None):

@@ -5,7 +5,7 @@ their names, sizes and times. None is opened for that. An entry with the signatu
 listing keeps the verdict it got then, so the cost of looking inside follows what has arrived.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import datetime
 from itertools import islice
 from typing import Any
@@ -34,12 +34,13 @@ _FILES_WORTH_A_JOB = 64
 
 
 def list_entries(folder: Location, known: DataFrame | None = None) -> DataFrame:
-    """Every entry of ``folder``. Those that were finished when ``known`` are not opened again."""
+    """Every entry of ``folder``. Of those that are as they were ``known``, no data is read."""
     present, tables = _signatures(folder), []
     if known is not None:
-        verdicts = known.where("finished").select(*ENTRIES.names)
+        verdicts = known.select(*ENTRIES.names)
         matched = materialize(present.join(verdicts, ["file_name", "signature"], "left"))
-        present = matched.where("finished IS NULL")
+        # A folder's marker is no part of its signature, so an unfinished one is asked again.
+        present = matched.where("finished IS NOT TRUE")
         tables.append(matched.where("finished").select(*ENTRIES.names))
     waiting = fetching.in_descending_order(present, ["file_name"])
     while page := list(islice(waiting, fetching.PAGE_ROWS)):
@@ -81,20 +82,22 @@ def _signatures(folder: Location) -> DataFrame:
     )
 
 
-def _inspected(folder: Location, page: Sequence[Row]) -> list[dict[str, Any]]:
-    headers = _first_lines(folder.spark, [entry.probe for entry in page if entry.probe])
-    root = str(folder).rstrip("/")
-
-    def inspect(entry: Row) -> dict[str, Any]:
-        path = entry.probe and entry.probe.path
-        if path == f"{root}/{entry.file_name}":
+def _inspected(folder: Location, page: Sequence[Row]) -> Iterator[dict[str, Any]]:
+    """The entries of ``page`` with their time, state and header, but those that have just gone."""
+    known = {x.file_name: x.header_line for x in page if "finished" in x and x.finished is not None}
+    probes = [entry.probe for entry in page if entry.probe and entry.file_name not in known]
+    first_lines, root = _first_lines(folder.spark, probes), str(folder).rstrip("/")
+    for entry in page:
+        name, path = entry.file_name, entry.probe and entry.probe.path
+        if path == f"{root}/{name}":
             state = entry.written_at, not entry.writing
+        elif (location := current(folder / name)).exists():
+            state = _time_and_state(location, entry.writing)
         else:
-            state = _time_and_state(current(folder / entry.file_name), entry.writing)
-        header = None if headers.get(path) is None else headers[path].decode(errors="replace")
-        return dict(zip(ENTRIES.names, (entry.file_name, entry.signature, *state, header)))
-
-    return list(map(inspect, page))
+            continue
+        line = first_lines.get(path)
+        header = known.get(name) if line is None else line.decode(errors="replace")
+        yield dict(zip(ENTRIES.names, (name, entry.signature, *state, header)))
 
 
 def _time_and_state(entry: Location, writing: bool) -> tuple[datetime, bool]:
@@ -114,8 +117,8 @@ def _first_lines(spark: SparkSession, files: Sequence[Row]) -> dict[str, bytes |
         first_line = F.substring_index(F.col("content").cast("string"), "\n", 1).cast("binary")
         contents = _files(spark, list(map(literal_path, small)))
         lines.update(contents.select("path", first_line).collect())
-    unread = (file.path for file in files if file.path not in lines)
-    return lines | {path: Location(spark, path).first_line() for path in unread}
+    unread = {file.path: Location(spark, file.path) for file in files if file.path not in lines}
+    return lines | {path: file.first_line() for path, file in unread.items() if file.exists()}
 
 
 def _files(spark: SparkSession, paths: list[str]) -> DataFrame:
