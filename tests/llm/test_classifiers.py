@@ -153,7 +153,7 @@ def test_an_insult_at_the_end_of_a_long_text_is_found_and_odd_rows_stay(spark, m
     monkeypatch.setattr(classifier, "train", lambda *a: fitted_on.extend(a[0]) or train(*a))
     training = classifier.Training(max_rows=250, max_bytes=70_000, architecture=SMALL)
     kept = classifier.drop_toxic(docs, known, training=training)
-    assert 60_000 < sum(len(text.as_buffer()) for text in fitted_on) <= 70_000
+    assert 60_000 < sum(len(text.as_buffer()) for text in set(fitted_on)) <= 70_000
     assert kept.columns == docs.columns
     clean = [row for row in rows if "rumblefart" not in (row[1] or "")]
     assert_same_rows(rows_of(kept, "doc_id", "text"), clean)
