@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierfill.llm.corpus import document_key, valid_text, without
-from tierfill.llm.steps import lookup, shuffled_join, sparse_lookup, stored
+from tierfill.llm.steps import lookup, screened, shuffled_join, sparse_lookup, stored
 from tierfill.operators.joins import union_all
 
 _BITS = 64
@@ -71,14 +71,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
             F.ceil(_FULL_WEIGHT / (1 + F.log(F.count("*")))).alias("weight")
         )
     )
-    item_bags = stored(_bags(shingles, weights).withColumn("threshold", _item_threshold(matching)))
+    item_bags = _bags(items, weights, matching)
+    item_bags = stored(item_bags.withColumn("threshold", _item_threshold(matching)))
 
     hits = _shingle_hits(docs, _known_shingles(shingles, weights, item_bags), matching)
     windows = stored(_window_words(docs, stored(_possible_starts(hits, matching))))
     distinct = stored(windows.groupBy("owner", "words").agg(F.count("*").alias("copies")))
     candidates = stored(within_radius(_fingerprints(distinct), _fingerprints(items), matching))
-    near = distinct.join(candidates, "owner", "left_semi")
-    bags = _bags(stored(_shingle_counts(near, matching)), weights)
+    bags = _bags(stored(distinct.join(candidates, "owner", "left_semi")), weights, matching)
     item_bags = item_bags.selectExpr("owner AS item", "bag AS item_bag", "threshold")
     verified = stored(
         lookup(candidates.join(bags, "owner"), item_bags, ["item"])
@@ -177,12 +177,17 @@ def _words(value: Column) -> Column:
     return F.regexp_extract_all(F.lower(value), F.lit(r"[\p{L}\p{N}]+"), 0)
 
 
-def _shingle_counts(passages: DataFrame, matching: Matching) -> DataFrame:
-    """How often each ``shingle`` occurs in the ``words`` of each ``owner``."""
+def _each_shingle(matching: Matching) -> Column:
     width = matching.shingle_words
     starts = F.sequence(F.lit(1), F.greatest(F.size("words") - width + 1, F.lit(1)))
     shingles = F.transform(starts, lambda at: F.array_join(F.slice("words", at, width), " "))
-    occurrences = passages.repartition("owner").withColumn("shingle", F.explode(shingles))
+    return F.explode(shingles).alias("shingle")
+
+
+def _shingle_counts(passages: DataFrame, matching: Matching) -> DataFrame:
+    """How often each ``shingle`` occurs in the ``words`` of each ``owner``."""
+    # Words are shuffled before they multiply into shingles, which then stay where they are.
+    occurrences = passages.repartition("owner").select("owner", _each_shingle(matching))
     return occurrences.groupBy("owner", "shingle").count()
 
 
@@ -200,12 +205,13 @@ def _fingerprints(passages: DataFrame) -> DataFrame:
     )
 
 
-def _bags(shingles: DataFrame, weights: DataFrame) -> DataFrame:
+def _bags(passages: DataFrame, weights: DataFrame, matching: Matching) -> DataFrame:
     """Each ``owner``'s ``bag`` of weights by shingle, and their ``total``."""
-    uses = stored(shingles.groupBy("shingle").agg(F.expr("count(*) uses")).join(weights, "shingle"))
+    known, _ = screened(passages.select(_each_shingle(matching)), weights, ["shingle"])
+    uses = stored(known.groupBy("shingle").agg(F.count("*").alias("uses")).join(weights, "shingle"))
     weight = F.col("count") * F.coalesce("weight", F.lit(_FULL_WEIGHT))
     return (
-        lookup(shingles, uses, ["shingle"], "left", matches="uses")
+        lookup(_shingle_counts(passages, matching), uses, ["shingle"], "left", matches="uses")
         .withColumn("weight", weight)
         .groupBy("owner")
         .agg(
