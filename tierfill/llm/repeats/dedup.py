@@ -244,8 +244,8 @@ def _contexts(places: pa.RecordBatch, texts: Texts, parser: Parser) -> pa.Record
     again[np.unique(kinds, return_index=True)[1]] = False
     continues = again & np.roll(again, 1) & (starts == np.roll(starts + windows, 1))
     rows = np.flatnonzero(~continues)
-    raw = texts.data.tobytes()
-    triggers = [xxh3_64_intdigest(raw[end - parser.width : end]) for end in ends[rows].tolist()]
+    raw, width = texts.data.tobytes(), parser.width
+    triggers = [xxh3_64_intdigest(raw[end - width : end]) for end in ends[rows].tolist()]
     runs = _runs(places, texts, starts[rows], np.add.reduceat(windows, rows))
     return pa.record_batch(
         {

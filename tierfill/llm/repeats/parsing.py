@@ -48,7 +48,9 @@ class Parser:
         """The starts and ends of all phrases, in order. None crosses from one text to the next."""
         triggers = self._triggers(texts.data)
         inside = triggers + self.width <= texts.bounds[texts.owners(triggers) + 1]
-        starts = np.union1d(triggers[inside], texts.bounds)[:-1]
+        is_start = np.zeros(len(texts.data) + 1, bool)
+        is_start[triggers[inside]] = is_start[texts.bounds] = True
+        starts = np.flatnonzero(is_start[:-1])
         text_ends = texts.bounds[texts.owners(starts) + 1]
         following = np.append(starts, len(texts.data))[1:]
         return starts, np.minimum(following + self.width, text_ends)

@@ -70,13 +70,15 @@ def suffix_ranks(symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     This is prefix doubling, but each pass joins as many ranks as fit in a machine word.
     """
     remaining = np.repeat(bounds[1:], np.diff(bounds)) - np.arange(len(symbols))
-    ranks, span = symbols.astype(np.int64) + 1, 1
+    ranks, order, span = symbols.astype(np.int64) + 1, np.arange(len(symbols)), 1
     while span < remaining.max(initial=0):
         bits = int(ranks.max()).bit_length()
         keys = ranks.copy()
         for ahead in range(span, span * (63 // bits), span):
             keys <<= bits
             keys[:-ahead] |= ranks[ahead:] * (remaining[:-ahead] > ahead)
-        ranks = np.unique(keys, return_inverse=True)[1] + 1
+        # A pass only refines the order of the one before, which a merge sort takes advantage of.
+        order = order[np.argsort(keys[order], stable=span > 1)]
+        ranks[order] = np.cumsum(np.diff(keys[order], prepend=-1) != 0)
         span *= 63 // bits
     return ranks
