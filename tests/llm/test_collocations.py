@@ -51,7 +51,7 @@ def by_counting(rows, rules):
 
 def corpus(seed):
     random = Random(seed)
-    tokens = [*"a a a B b É é ab".split(), "a\x01", "\x1f", "x\xa0y", "𝔘", "￿", "\x85"]
+    tokens = [*"a a a B b É é ab".split(), "a\x01", "\x1f", "x\xa0y", "𝔘", "\uffff", "\x85"]
     tokens += ["new york", "once upon a time there was", "la la la la la la la"]
     gaps = [" "] * 20 + ["  ", "\t", *".,;:!?\n\v\f\r", " . "]
 

@@ -35,7 +35,7 @@ _PATTERNS = {
     kind: re.compile("|".join(words.replace("*", ".*").replace("?", ".").split()))
     for kind, words in CUES.items()
 }
-_ACCENT = re.compile(r"[̀-ͯ]")
+_ACCENT = re.compile(r"[\u0300-\u036f]")
 _INITIAL = re.compile(r"\b([a-z])\.(?=[a-z]\b)")
 
 
