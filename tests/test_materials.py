@@ -124,6 +124,13 @@ def test_packing_single_units_loses_almost_nothing_to_whole_numbers(make, kinds,
     assert taken.sum() >= 0.998 * upper_bound(np.ones(3000), needs, stock.astype(float)) - 5
 
 
+def test_a_search_that_stops_improving_ends_with_its_gap(make, monkeypatch):
+    monkeypatch.setattr("tierfill.operators.packing._PATIENCE", 1)
+    # No mix can lie above its bound, which a negative tolerance asks for.
+    with pytest.raises(RuntimeError, match="stopped improving"):
+        packed(make, np.array([9, 9]), np.array([[2], [3]]), np.array([20]), tolerance=-1)
+
+
 def test_two_thousand_scarce_resources(make):
     # Neighbours on a ring share a resource. Every unit takes two of its 100,000, so 50,000 fit.
     needs = np.eye(2000, dtype=int) + np.roll(np.eye(2000, dtype=int), 1, axis=1)

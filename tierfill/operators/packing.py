@@ -109,7 +109,7 @@ def _fractional_mix(
         if packed >= (1 - tolerance) * bound:
             return mix, bound
         gaps.append(min([1 - packed / bound, *gaps[-1:]]))
-        if len(gaps) > _PATIENCE and gaps[-1] > 0.99 * gaps[-1 - _PATIENCE]:
+        if len(gaps) > _PATIENCE and gaps[-1] >= 0.99 * gaps[-1 - _PATIENCE]:
             raise RuntimeError(f"The mix has stopped improving, {gaps[-1]:.2%} below its bound")
         terms = bids.join(market, "resource").selectExpr(
             "shard",
