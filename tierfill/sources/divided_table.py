@@ -1,38 +1,28 @@
 """Parquet tables divided by a text column, whose divisions can be replaced one by one."""
 
-import hashlib
-import re
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tierfill.sources.formats import division_name, save_divided
 from tierfill.sources.location import Location
 from tierfill.sources.sinks import current, current_names, new_draft, replacing, swap_in
 from tierfill.sources.tables import from_records
 
-_PLAIN_NAME = r"[A-Za-z0-9][A-Za-z0-9_.-]{0,99}"
-_NULL_NAME = "~null"
-
 
 class DividedTable:
-    """A table with one folder ``<column>_key=<name>`` for each value of ``column``.
-
-    Spark's own partition folders cannot tell null from empty text or hold long values. So the
-    column stays in the data, and folders take its value only if that is a plain name, else a hash.
-    """
+    """A table with one folder ``<column>_key=<name>`` for each value of ``column``."""
 
     def __init__(self, spark: SparkSession, path: str, column: str):
         self.spark = spark
         self.column = column
         self._folder = Location(spark, path)
-        self._key = f"{column}_key"
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""
         with replacing(self._folder) as draft:
-            self._write(rows, draft)
+            save_divided(rows, draft, self.column)
 
     def replace(
         self,
@@ -46,7 +36,7 @@ class DividedTable:
         """
         folder = current(self._folder)
         draft = new_draft(folder)
-        self._write(rows, draft)
+        save_divided(rows, draft, self.column)
         for value in dict.fromkeys(values):
             name = self._division(value)
             swap_in(draft / name, folder / name, notes and notes.get(value))
@@ -67,18 +57,5 @@ class DividedTable:
         paths = (f"{root}/{x}" if x in in_place else current(folder / x).literal for x in names)
         return self.spark.read.schema(schema).parquet(*sorted(paths))
 
-    def _write(self, rows: DataFrame, draft: Location) -> None:
-        value = F.col(self.column)
-        name = (
-            F.when(value.isNull(), _NULL_NAME)
-            .when(value.rlike(rf"\A{_PLAIN_NAME}\z"), value)
-            .otherwise(F.concat(F.lit("~"), F.sha2(value, 256)))
-        )
-        rows.withColumn(self._key, name).write.partitionBy(self._key).parquet(str(draft))
-
     def _division(self, value: str | None) -> str:
-        if value is None:
-            return f"{self._key}={_NULL_NAME}"
-        if re.fullmatch(_PLAIN_NAME, value):
-            return f"{self._key}={value}"
-        return f"{self._key}=~{hashlib.sha256(value.encode()).hexdigest()}"
+        return division_name(self.column, value)

@@ -1,9 +1,12 @@
 """The file formats in which tables are written, and how each is read back without loss."""
 
+import hashlib
+import re
 from collections.abc import Sequence
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tierfill.sources.location import Location
@@ -21,12 +24,39 @@ _CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+_PLAIN_NAME = r"[A-Za-z0-9][A-Za-z0-9_.-]{0,99}"
+_NULL_NAME = "~null"
+
 
 def save(rows: DataFrame, folder: Location, form: str) -> None:
     """Write ``rows`` as the parts of a ``folder`` that does not exist yet."""
     rows.write.format(form).options(**(_CSV_DIALECT if form == CSV else {})).save(str(folder))
 
 
+def save_divided(rows: DataFrame, folder: Location, column: str) -> None:
+    """Write ``rows`` as Parquet, with a subfolder for each value of the text ``column``.
+
+    Spark's own partition folders cannot tell null from empty text or hold long values. So the
+    column stays in the data, and folders take its value only if that is a plain name, else a hash.
+    """
+    value, key = F.col(column), f"{column}_key"
+    name = (
+        F.when(value.isNull(), _NULL_NAME)
+        .when(value.rlike(rf"\A{_PLAIN_NAME}\z"), value)
+        .otherwise(F.concat(F.lit("~"), F.sha2(value, 256)))
+    )
+    rows.withColumn(key, name).write.partitionBy(key).parquet(str(folder))
+
+
+def division_name(column: str, value: str | None) -> str:
+    """The subfolder in which :func:`save_divided` puts the rows of ``value``."""
+    if value is None:
+        return f"{column}_key={_NULL_NAME}"
+    if re.fullmatch(_PLAIN_NAME, value):
+        return f"{column}_key={value}"
+    return f"{column}_key=~{hashlib.sha256(value.encode()).hexdigest()}"
+
+
 def load(folders: Sequence[Location], schema: StructType, form: str) -> DataFrame:
     """Read what :func:`save` wrote. In CSV, ``""`` is empty text and a bare empty field is null."""
     reader = folders[0].spark.read.format(form).schema(schema)
