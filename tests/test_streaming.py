@@ -8,7 +8,7 @@ from functools import partial
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import SparkRuntimeException, StreamingQueryException
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -17,11 +17,14 @@ from tests.building import change, delivery, drop_file, order
 from tests.comparing import assert_matches_statement, connect, rows_of
 from tierfill import Tables
 from tierfill.operators.upsert import latest_per_key
+from tierfill.sources.commits import CommitLog
 from tierfill.sources.extracts import DEMAND, MASTER, SUPPLY
+from tierfill.sources.retention import KEEP_VERSIONS
 from tierfill.sources.schemas import TABLES
 from tierfill.sources.versioned import LogTable
 from tierfill.streaming import orders, supply
 from tierfill.streaming.snapshots import snapshot_allocation
+from tierfill.streaming.tables import AppendTables
 
 ORDERS, DELIVERIES, CHANGES = "demand_orders", "supply_deliveries", "order_changes"
 
@@ -94,6 +97,44 @@ def test_a_late_posting_shortens_and_then_closes_a_gap(spark, tmp_path, configur
     assert post(6) == []
 
 
+def test_small_batches_are_merged_and_every_row_stays_once(spark, tmp_path, configure):
+    configure(KEEP_VERSIONS, 0)
+    tables, versions = AppendTables(spark, str(tmp_path), merge_every=2), []
+    for batch_id in range(9):
+        batch = spark.range(batch_id, batch_id + 1, numPartitions=1)
+        for _ in range(2):
+            tables.append(batch_id, {"a": batch})
+        versions.append(len(list(tmp_path.glob("a/v*"))))
+    assert rows_of(tables.read("a", batch.schema)) == list(zip(range(9)))
+    assert versions == [1, 1, 2, 1, 2, 2, 3, 2, 3]
+
+
+def test_a_batch_enters_all_tables_or_none_and_only_in_its_turn(spark, tmp_path):
+    tables, batch = AppendTables(spark, str(tmp_path)), spark.range(1)
+    failing = batch.where("raise_error('stopped') IS NULL")
+
+    def sizes():
+        return [tables.read(table, batch.schema).count() for table in "ab"]
+
+    tables.append(0, {"a": batch, "b": batch})
+    with pytest.raises(SparkRuntimeException, match="stopped"):
+        tables.append(1, {"a": batch, "b": failing})
+    assert sizes() == [1, 1]
+    tables.append(1, {"a": batch, "b": batch})
+    for batch_id in (0, 3):
+        with pytest.raises(ValueError, match="expects batch 2"):
+            tables.append(batch_id, {"a": batch, "b": batch})
+    assert sizes() == [2, 2]
+
+
+def test_folding_a_log_leaves_nothing_that_retention_misses(spark, tmp_path):
+    batch = spark.range(1, numPartitions=1)
+    table = LogTable(spark, str(tmp_path), batch.schema, lambda x: x.distinct(), 2, keep=0)
+    for batch_id in range(5):
+        table.add(batch, batch_id)
+    assert rows_of(table.read()) == [(0,)] and CommitLog(spark, str(tmp_path)).expired(0) == []
+
+
 def test_a_log_table_folds_its_changes_and_tolerates_replays(spark, make, tmp_path):
     batches = [[("a", 0), (None, 0)], [("b", 1)], [(None, 2)], [], [("a", 4)]]
     schema = make.table("key string, n int", []).schema

@@ -74,9 +74,12 @@ class LogTable(VersionedTable):
         """Log ``rows``. A stream that replays its last ``batch_id`` after a stop adds nothing."""
         if batch_id is not None and self._commits.newest().notes.get("batch_id") == batch_id:
             return
+        rows = rows.select(*self.schema.names)
         with self._commits.committing({"batch_id": batch_id}) as draft:
-            logged = draft.append(ROWS, rows.select(*self.schema.names))
-            if len(draft.versions(ROWS)) > self._fold_every:
+            if len(draft.versions(ROWS)) < self._fold_every:
+                draft.extend(ROWS, rows)
+            else:
+                logged = draft.read(ROWS, self.schema).union(rows)
                 draft.replace(ROWS, self._fold(logged).select(*self.schema.names))
 
 

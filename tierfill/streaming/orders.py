@@ -13,26 +13,24 @@ from tierfill.rules import DEFAULT_FALLBACK, FallbackTier
 from tierfill.session import concurrently
 from tierfill.sources.schemas import ORDER_KEY, ORDER_VALUES
 from tierfill.streaming.job import StreamJob, aggregate_job
-from tierfill.streaming.tables import AppendTable
+from tierfill.streaming.tables import AppendTables
 
 
 def order_intake(
     orders: DataFrame, master: DataFrame, folder: str, fallback: FallbackTier = DEFAULT_FALLBACK
 ) -> StreamJob:
-    """Append orders with their tier and segment to ``accepted``, and bad ones to ``quarantine``."""
-    spark = orders.sparkSession
+    """Append orders with their tier and segment to ``accepted``, and bad ones to ``quarantine``.
+
+    A batch enters both tables in one commit, so a reader finds each order in exactly one of them.
+    """
     enriched = partial(counted_orders, master=master, fallback=fallback)
-    accepted = AppendTable(spark, f"{folder}/accepted", enriched(orders).schema)
-    quarantine = AppendTable(spark, f"{folder}/quarantine", rejected_orders(orders).schema)
+    tables = AppendTables(orders.sparkSession, folder)
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
-        concurrently(
-            spark,
-            partial(accepted.append, enriched(batch), batch_id),
-            partial(quarantine.append, rejected_orders(batch), batch_id),
-        )
+        tables.append(batch_id, {"accepted": enriched(batch), "quarantine": rejected_orders(batch)})
 
-    return StreamJob(orders, folder, store_batch, accepted.read)
+    accepted = partial(tables.read, "accepted", enriched(orders).schema)
+    return StreamJob(orders, folder, store_batch, accepted)
 
 
 def distinct_orders(orders: DataFrame, folder: str) -> StreamJob:

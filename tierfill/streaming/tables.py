@@ -1,29 +1,51 @@
-"""A table that takes one batch at a time, at a cost that follows the batch and not the table."""
+"""Tables that take a stream's batches together, at a cost that does not grow with the tables."""
+
+from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tierfill.sources.location import Location
-from tierfill.sources.sinks import write_table
-from tierfill.sources.tables import from_records
+from tierfill.session import concurrently
+from tierfill.sources.commits import CommitLog
+
+_MERGE_LEVELS = 2
+
+
+class AppendTables:
+    """The tables of ``folder``, to all of which each batch is added in one commit.
+
+    Small batches would leave ever more small files. So ``merge_every`` batches are merged into one
+    version, and as many of those into one again. No row is written more than three times.
+    """
 
+    def __init__(self, spark: SparkSession, folder: str, merge_every: int = 16):
+        if merge_every < 2:
+            raise ValueError("It takes at least two batches to merge")
+        self._commits = CommitLog(spark, folder)
+        self._merge_every = merge_every
 
-class AppendTable:
-    """A Parquet table with one folder ``batch=<id>`` per batch. A replay replaces its folder."""
+    def append(self, batch_id: int, tables: Mapping[str, DataFrame]) -> None:
+        """Add one batch to ``tables``. A replay of the last batch adds nothing.
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
-        self.spark = spark
-        self.path = path
-        self.schema = schema
+        Any other batch out of turn is an error, since rows would be lost or counted twice.
+        """
+        state = self._commits.newest()
+        last = state.notes.get("batch_id", -1)
+        if batch_id == last:
+            return
+        if batch_id != last + 1:
+            raise ValueError(f"{state.folder} expects batch {last + 1}, not batch {batch_id}")
+        with self._commits.committing({"batch_id": batch_id}, state) as draft:
+            extend = partial(draft.extend, absorb=self._versions_to_merge(batch_id + 1))
+            concurrently(state.folder.spark, *(partial(extend, *table) for table in tables.items()))
 
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Store ``rows`` as all that batch ``batch_id`` adds."""
-        write_table(rows, f"{self.path}/batch={batch_id}")
+    def read(self, table: str, schema: StructType) -> DataFrame:
+        """The rows that all committed batches have added to ``table``."""
+        return self._commits.newest().read(table, schema)
 
-    def read(self) -> DataFrame:
-        """The rows of all batches."""
-        folder = Location(self.spark, self.path)
-        batches = [f"{folder.literal}/{name}" for name in folder.names()]
-        if not batches:
-            return from_records(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*batches)
+    def _versions_to_merge(self, batches: int) -> int:
+        """Versions fill up and carry over like the digits of a counter."""
+        levels = range(1, _MERGE_LEVELS + 1)
+        carries = sum(batches % self._merge_every**level == 0 for level in levels)
+        return carries * (self._merge_every - 1)
