@@ -48,11 +48,15 @@ def test_tables_and_their_published_extracts_give_the_same_allocation(spark, tab
         run("watch", *drop_folder, *RULES),
         run("executive-pack", *drop_folder, *RULES) + "/executive_pack",
     ]
-    main(["allocate", "--fixed-names", *tables, *RULES, "--output", f"{tmp_path}/plain"])
+    fixed_names = ["--fixed-names", *tables, *RULES, "--output"]
+    main(["allocate", *fixed_names, f"{tmp_path}/plain"])
+    main(["allocate-sites", "--site", "N", *fixed_names, f"{tmp_path}/plain-sites"])
     reports = [
         *(read_committed(spark, folder, REPORT_FILE) for folder in report_folders),
         spark.read.csv(f"{tmp_path}/plain/{REPORT_FILE}", header=True),
-        spark.read.parquet(run("allocate-sites", *tables, *RULES, "--site", "N") + "/report"),
+        spark.read.parquet(f"{tmp_path}/plain-sites/report"),
+        read_committed(spark, run("allocate-sites", *tables, *RULES, "--site", "N"), "report"),
+        read_committed(spark, run("refresh-sites", *tables, *RULES), "report"),
     ]
     for report in reports:
         assert units_in(report) == [("Retail", "2"), ("Trial", "4")]
@@ -78,6 +82,18 @@ def test_commands_store_their_tables(spark, tables, tmp_path, command, table, co
     assert rows_of(stored, column) == list(zip(expected))
 
 
+def test_a_plan_made_under_the_wrong_rules_is_rolled_back(spark, tables, tmp_path):
+    def backlog_after(*command):
+        main([*command, str(tmp_path)])
+        return rows_of(read_committed(spark, str(tmp_path), "weekly_summary"), "backlog")
+
+    assert backlog_after("plan", "--components", "P", *tables, "--output") == [(-2,)]
+    assert backlog_after("plan", *tables, "--output") == [(-5,)]
+    assert backlog_after("roll-back", "--to", "1") == [(-2,)]
+    with pytest.raises(SystemExit, match="no commit 9"):
+        backlog_after("roll-back", "--to", "9")
+
+
 def test_a_retired_snapshot_is_published_again(spark, tables, tmp_path, capsys):
     drop, archive = f"{tmp_path}/drop", f"{tmp_path}/archive"
     name = "demand_data_20251229_000000.csv"

@@ -12,6 +12,7 @@ from tierfill.catalog import QUERIES
 from tierfill.plans.allocation import jobs as allocation_jobs
 from tierfill.plans.allocation.revisions import report_changes
 from tierfill.plans.allocation.tiers import orders_for
+from tierfill.plans.changes.sites import refresh_sites
 from tierfill.plans.changes.store import AllocationStore
 from tierfill.plans.materials.bill import write_explosion
 from tierfill.plans.materials.releases import plan_releases, write_releases
@@ -94,9 +95,14 @@ def _report_changes(spark: SparkSession, args: Namespace) -> None:
 def _allocate_sites(spark: SparkSession, args: Namespace) -> None:
     """Allocate each site from its own supply."""
     tables = _tables(spark, args)
-    allocation_jobs.allocate_sites(
-        tables.orders, tables.deliveries, tables.master, args.output, args.sites, *_rules(args)
-    )
+    job = allocation_jobs.export_sites if args.fixed_names else allocation_jobs.allocate_sites
+    job(tables.orders, tables.deliveries, tables.master, args.output, args.sites, *_rules(args))
+
+
+def _refresh_sites(spark: SparkSession, args: Namespace) -> None:
+    """Allocate only the sites whose orders, deliveries or customers have changed."""
+    tables = _tables(spark, args)
+    refresh_sites(tables.orders, tables.deliveries, tables.master, args.output, *_rules(args))
 
 
 def _allocate_folder(spark: SparkSession, args: Namespace) -> None:
@@ -151,6 +157,11 @@ def _versions(spark: SparkSession, args: Namespace) -> None:
         print(path)
 
 
+def _roll_back(spark: SparkSession, args: Namespace) -> None:
+    """Make the reports of an earlier commit the current ones again."""
+    CommitLog(spark, args.folder).roll_back(args.to)
+
+
 def _plan(spark: SparkSession, args: Namespace) -> None:
     """Build the weekly plan and write its reports."""
     args.layout(_tables(spark, args).planning_records, args.output, _recipe(args))
@@ -281,6 +292,8 @@ def _parser() -> ArgumentParser:
     sites = add("allocate-sites", _allocate_sites, tables, output, *rules)
     sites.add_argument("--site", dest="sites", action="append", help="redo only this site")
     sites.add_argument("--null-site", dest="sites", action="append_const", help="redo rows of none")
+    sites.add_argument("--fixed-names", action="store_true", help="plain folders, no manifest")
+    add("refresh-sites", _refresh_sites, tables, output, *rules)
     add("allocate-folder", _allocate_folder, folder, output, *rules)
     add("executive-pack", _executive_pack, folder, output, *rules)
     backfill = add("backfill", _backfill, folder, output, *rules)
@@ -308,6 +321,9 @@ def _parser() -> ArgumentParser:
     versions = add("versions", _versions)
     versions.add_argument("folder")
     versions.add_argument("--expired", type=int, metavar="KEEP", help="all but so many old ones")
+    roll_back = add("roll-back", _roll_back)
+    roll_back.add_argument("folder")
+    roll_back.add_argument("--to", type=int, required=True, metavar="COMMIT")
     screen = add("screen", _screen, tables, output)
     screen.add_argument("--strict", action="store_true", help="fail if any row is bad")
     tier_orders = add("tier-orders", _tier_orders, tables, output)

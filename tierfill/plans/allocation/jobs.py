@@ -1,6 +1,6 @@
 """Allocation runs that store their report and the rows they had to skip."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -77,26 +77,55 @@ def allocate_sites(
 ) -> DataFrame:
     """Allocate each site from its own supply, and return the whole stored report.
 
-    ``folder`` gets the tables ``report`` and ``quarantine``, divided by site. Given ``sites``,
-    only those are solved and replaced; ``None`` among them means the rows without a site.
+    ``folder`` gets the tables ``report`` and ``quarantine``, divided by site, in one commit. Given
+    ``sites``, only those are solved and replaced; ``None`` among them means rows without a site.
     """
-    spark = orders.sparkSession
-    if sites is not None:
-        site = F.col("site")
-        chosen = site.isin([name for name in sites if name is not None])
-        chosen = chosen | site.isNull() if None in sites else chosen
-        orders, deliveries = orders.where(chosen), deliveries.where(chosen)
+    with CommitLog(orders.sparkSession, folder).committing() as draft:
+        store = draft.replace_divisions
+        return solve_sites(store, orders, deliveries, master, sites, recipe, fallback)
+
+
+def export_sites(
+    orders: DataFrame,
+    deliveries: DataFrame,
+    master: DataFrame,
+    folder: str,
+    sites: Sequence[str | None] | None = None,
+    recipe: Recipe = ORDER_RECIPE,
+    fallback: FallbackTier = DEFAULT_FALLBACK,
+) -> DataFrame:
+    """:func:`allocate_sites` for tools that need plain folders under fixed names."""
 
-    def store(rows: DataFrame, name: str) -> DataFrame:
-        table = DividedTable(spark, f"{folder}/{name}", "site")
-        if sites is None:
+    def store(name: str, rows: DataFrame, column: str, values: Sequence | None) -> DataFrame:
+        table = DividedTable(orders.sparkSession, f"{folder}/{name}", column)
+        if values is None:
             table.overwrite(rows)
         else:
-            table.replace(rows, sites)
+            table.replace(rows, values)
         return table.read(rows.schema)
 
+    return solve_sites(store, orders, deliveries, master, sites, recipe, fallback)
+
+
+def solve_sites(
+    store: Callable[[str, DataFrame, str, Sequence | None], DataFrame],
+    orders: DataFrame,
+    deliveries: DataFrame,
+    master: DataFrame,
+    sites: Sequence[str | None] | None,
+    recipe: Recipe,
+    fallback: FallbackTier,
+) -> DataFrame:
+    """Allocate ``sites``, or else all, ``store`` their divisions, and return the stored report."""
+    if sites is not None:
+        site = F.col("site")
+        chosen = site.isin([name for name in sites if name is not None])
+        chosen = chosen | site.isNull() if None in sites else chosen
+        orders, deliveries = orders.where(chosen), deliveries.where(chosen)
     allocation = Allocation(orders, deliveries, master, recipe, fallback, keys=["site"])
     report, _ = concurrently(
-        spark, allocation.report, lambda: store(rejected_rows(orders, deliveries), "quarantine")
+        orders.sparkSession,
+        allocation.report,
+        lambda: store("quarantine", rejected_rows(orders, deliveries), "site", sites),
     )
-    return store(report.hint("rebalance", "site"), "report")
+    return store("report", report.hint("rebalance", "site"), "site", sites)

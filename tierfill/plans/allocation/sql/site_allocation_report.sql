@@ -1,46 +1,3 @@
 -- The order report with every site as a plan of its own.
--- uses: counted_orders, accepted_deliveries
-WITH first_weeks AS (
-    SELECT site, min(week) AS first_week
-    FROM (
-        SELECT site, week FROM counted_orders UNION ALL SELECT site, week FROM accepted_deliveries
-    )
-    GROUP BY site
-), buildable AS (
-    SELECT site, least(
-        sum(if(product_type = 'Subcomponent_1', quantity, 0)),
-        sum(if(product_type = 'Subcomponent_2', quantity, 0))
-    ) AS units
-    FROM accepted_deliveries GROUP BY site
-), measured AS (
-    SELECT
-        o.*,
-        least(
-            coalesce(units, 0),
-            sum(if(product_type = 'Advanced_Chip', quantity * if(week = first_week, 1, 2), 0))
-                OVER (PARTITION BY o.site)
-        ) AS capacity,
-        sum(quantity) OVER (PARTITION BY o.site, priority) AS tier_demand,
-        sum(quantity) OVER (PARTITION BY o.site ORDER BY priority) - tier_demand AS tiers_ahead,
-        sum(quantity) OVER (PARTITION BY o.site, priority, customer_name) AS own_demand,
-        sum(quantity) OVER (
-            PARTITION BY o.site, priority, customer_name
-            ORDER BY week, order_id, delivery_date, quantity, market_segment
-            ROWS UNBOUNDED PRECEDING
-        ) - quantity AS units_ahead
-    FROM counted_orders o
-    JOIN first_weeks f ON o.site IS NOT DISTINCT FROM f.site
-    LEFT JOIN buildable b ON o.site IS NOT DISTINCT FROM b.site
-), pooled AS (
-    SELECT
-        *,
-        least(tier_demand, greatest(capacity - tiers_ahead, 0))::DOUBLE AS taken,
-        floor(own_demand * if(tier_demand > 0, taken / tier_demand, 1))::BIGINT AS pool
-    FROM measured
-)
-SELECT
-    site, week, order_id, customer_name, market_segment, priority, quantity,
-    least(quantity, greatest(pool - units_ahead, 0))::BIGINT AS allocated_qty,
-    CASE allocated_qty WHEN quantity THEN 'Full' WHEN 0 THEN 'Unfulfilled' ELSE 'Partial' END
-        AS status
-FROM pooled
+-- uses: site_report_variants
+SELECT * EXCLUDE (variant) FROM site_report_variants WHERE variant = 'exported'

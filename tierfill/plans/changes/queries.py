@@ -7,6 +7,7 @@ from tierfill.plans.allocation.engine import Allocation
 from tierfill.plans.allocation.jobs import write_allocation_report
 from tierfill.plans.changes import retiering
 from tierfill.plans.changes.merging import as_order_book, merge_order_changes, merge_tier_changes
+from tierfill.plans.changes.sites import refresh_sites
 from tierfill.plans.changes.store import AllocationStore
 from tierfill.sources.scratch import materialize, scratch_path
 from tierfill.sources.sinks import write_table
@@ -41,12 +42,17 @@ def report_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Commit the report before and after both change feeds, and list the orders that differ."""
     tables, folder = Tables(spark, data_dir), scratch_path(spark, "allocation")
     write_allocation_report(tables.orders, tables.deliveries, tables.master, folder)
-    book = materialize(merge_order_changes(as_order_book(tables.orders), tables.order_changes))
-    master = materialize(merge_tier_changes(tables.master, tables.tier_changes))
-    write_allocation_report(book, tables.deliveries, master, folder)
+    write_allocation_report(*_with_pending_changes(tables), folder)
     return revisions.report_changes(spark, folder)
 
 
+def site_allocation_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every site's allocation, then redo only the sites that the change feeds touch."""
+    tables, folder = Tables(spark, data_dir), scratch_path(spark, "site-allocation")
+    refresh_sites(as_order_book(tables.orders), tables.deliveries, tables.master, folder)
+    return refresh_sites(*_with_pending_changes(tables), folder).report
+
+
 def tier_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store when each customer held each priority, which an overwritten master forgets."""
     tables = Tables(spark, data_dir)
@@ -70,3 +76,10 @@ def retiering_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _new_store(spark: SparkSession) -> AllocationStore:
     return AllocationStore(spark, scratch_path(spark, "store"))
+
+
+def _with_pending_changes(tables: Tables) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Orders, deliveries and the master after both change feeds."""
+    book = materialize(merge_order_changes(as_order_book(tables.orders), tables.order_changes))
+    master = materialize(merge_tier_changes(tables.master, tables.tier_changes))
+    return book, tables.deliveries, master

@@ -12,7 +12,6 @@ from tierfill.plans.planning import reports, transactions
 from tierfill.rules import PLANNING_RECIPE, Recipe
 from tierfill.session import concurrently
 from tierfill.sources.commits import CommitLog, Draft
-from tierfill.sources.divided_table import DividedTable
 from tierfill.sources.formats import TEXT_LINES
 from tierfill.sources.scratch import materialize
 from tierfill.sources.sinks import sorted_by, write_table
@@ -79,16 +78,16 @@ def read_planning_reports(spark: SparkSession, folder: str) -> PlanningReports:
 def write_site_summaries(
     records: DataFrame, folder: str, recipe: Recipe = PLANNING_RECIPE
 ) -> DataFrame:
-    """Store and return every site's weekly summary, as one table divided by site."""
-    plan = reports.weekly_plan(records, recipe, ["site"])
+    """Commit ``site_weekly_summary``, divided by site, with its ``quarantine``, and return it."""
+    spark, plan = records.sparkSession, reports.weekly_plan(records, recipe, ["site"])
     summary = reports.weekly_summary(plan, recipe, ["site"])
-    table = DividedTable(records.sparkSession, f"{folder}/site_weekly_summary", "site")
-    concurrently(
-        records.sparkSession,
-        partial(table.overwrite, summary),
-        partial(_quarantine, records, folder),
-    )
-    return table.read(summary.schema)
+    with CommitLog(spark, folder).committing() as draft:
+        stored, _ = concurrently(
+            spark,
+            partial(draft.replace_divisions, "site_weekly_summary", summary, "site"),
+            partial(draft.replace, "quarantine", transactions.unusable(records)),
+        )
+    return stored
 
 
 def write_matrices(records: DataFrame, folder: str, recipe: Recipe = PLANNING_RECIPE) -> DataFrame:
