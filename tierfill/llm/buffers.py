@@ -102,6 +102,17 @@ class SpanHasher:
         # Every span is first moved to the end of the data, and from there back to place zero.
         back = np.uint64(pow(_BASE, -len(self._powers), 2**64))
         hashes = (self._sums[ends] - self._sums[starts]) * self._powers[::-1][starts] * back
-        for _ in range(2):
-            hashes = (hashes ^ (hashes >> 32)) * np.uint64(_BASE)
-        return hashes ^ (hashes >> 32)
+        return _mixed(hashes)
+
+
+class SizedSpanHasher(SpanHasher):
+    """Hashes that take in a span's length too, and so do not overlook NUL bytes at its end."""
+
+    def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return _mixed(super().__call__(starts, ends) + (ends - starts).astype(np.uint64))
+
+
+def _mixed(hashes: np.ndarray) -> np.ndarray:
+    for _ in range(2):
+        hashes = (hashes ^ (hashes >> 32)) * np.uint64(_BASE)
+    return hashes ^ (hashes >> 32)

@@ -79,8 +79,9 @@ def score_quality(
 
     The score lies between 0 and 1 and depends on the whole text alone, so equal texts tie. A null
     text is scored as empty. Rows with null ids are scored but teach nothing; repeated rows teach
-    as often as they occur. With no usable label all scores are 0. A text is measured in one piece,
-    in about 30 times its size of memory. Other columns are ignored. No documents give no rows.
+    as often as they occur. With no usable label all scores are 0. A long text is measured in parts,
+    with the same result, and only the hashes of each part's distinct words, word pairs and lines
+    are held. Other columns are ignored. No documents give no rows.
     """
     measured = stored(docs.select(doc_id(), text_statistics(text_bytes()).alias("statistics")))
     model = fit_quality(measured, binary_labels(labels, column), kernel)

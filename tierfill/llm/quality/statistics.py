@@ -1,13 +1,15 @@
 """Statistics of a whole text that tell prose from junk without knowing its language."""
 
 import string
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tierfill.llm.buffers import SpanHasher, Texts, byte_class, slices
+from tierfill.llm.buffers import SizedSpanHasher, Texts, byte_class, slices
+from tierfill.llm.quality.long_texts import KEY_BITS, PART_BYTES, Tally, hashed_runs, parts
 
 STATISTICS = (
     "log_bytes",
@@ -27,6 +29,7 @@ STATISTICS = (
 )
 
 _SPACE = byte_class(string.whitespace.encode())
+_LINE_END = byte_class(b"\n\r")
 _SENTENCE_END = byte_class(b".?!\"'")
 _COUNTED_BYTES = {
     "upper_case_share": byte_class(string.ascii_uppercase.encode()),
@@ -42,7 +45,7 @@ def text_statistics(content: Column) -> Column:
 
     @F.arrow_udf("array<float>")
     def statistics(texts: pa.Array) -> pa.Array:
-        values = np.concatenate([_measure(part) for _, part in slices(texts)]).ravel()
+        values = np.vstack(list(measurements(texts))).ravel()
         offsets = np.arange(len(texts) + 1, dtype=np.int32) * len(STATISTICS)
         return pa.ListArray.from_arrays(offsets, values.astype(np.float32))
 
@@ -54,8 +57,19 @@ def as_matrix(statistics: pa.Array) -> np.ndarray:
     return statistics.flatten().to_numpy().reshape(-1, len(STATISTICS))
 
 
+def measurements(texts: pa.Array) -> Iterator[np.ndarray]:
+    """The rows of statistics of ``texts``, some at a time. Only a slice's last text can be long."""
+    for _, (data, bounds) in slices(texts):
+        last = bounds[-2]
+        if len(data) - last <= PART_BYTES:
+            yield _measure(Texts(data, bounds))
+        else:
+            yield _measure(Texts(data[:last], bounds[:-1]))
+            yield _measure_in_parts(data[last:])
+
+
 def _measure(texts: Texts) -> np.ndarray:
-    sizes, hasher = np.diff(texts.bounds), SpanHasher(texts.data)
+    sizes, hasher = np.diff(texts.bounds), SizedSpanHasher(texts.data)
     measured = {
         "log_bytes": np.log1p(sizes),
         **_word_statistics(texts, hasher),
@@ -67,7 +81,7 @@ def _measure(texts: Texts) -> np.ndarray:
     return np.column_stack([measured[name] for name in STATISTICS])
 
 
-def _word_statistics(texts: Texts, hasher: SpanHasher) -> dict[str, np.ndarray]:
+def _word_statistics(texts: Texts, hasher: SizedSpanHasher) -> dict[str, np.ndarray]:
     starts, ends = texts.runs(~_SPACE.take(texts.data))
     words, hashes = _Units(texts, starts), hasher(starts, ends)
     previous = np.where(np.diff(words.owners, prepend=-1) == 0, np.roll(hashes, 1), 0)
@@ -82,8 +96,8 @@ def _word_statistics(texts: Texts, hasher: SpanHasher) -> dict[str, np.ndarray]:
     }
 
 
-def _line_statistics(texts: Texts, hasher: SpanHasher) -> dict[str, np.ndarray]:
-    starts, ends = texts.runs((texts.data != ord("\n")) & (texts.data != ord("\r")))
+def _line_statistics(texts: Texts, hasher: SizedSpanHasher) -> dict[str, np.ndarray]:
+    starts, ends = texts.runs(~_LINE_END.take(texts.data))
     lines = _Units(texts, starts)
     return {
         "log_line_length": np.log1p(lines.mean(ends - starts)),
@@ -92,6 +106,51 @@ def _line_statistics(texts: Texts, hasher: SpanHasher) -> dict[str, np.ndarray]:
     }
 
 
+def _measure_in_parts(data: np.ndarray) -> np.ndarray:
+    """What :func:`_measure` gives for one text, from sums and tallies over its parts."""
+    byte_counts = sum(np.bincount(part, minlength=256) for part in parts(data))
+    measured = {
+        "log_bytes": np.log1p(len(data)),
+        **_word_statistics_in_parts(data),
+        **_line_statistics_in_parts(data),
+    }
+    for name, members in _COUNTED_BYTES.items():
+        measured[name] = byte_counts[members].sum() / len(data)
+    return np.array([[measured[name] for name in STATISTICS]])
+
+
+def _word_statistics_in_parts(data: np.ndarray) -> dict[str, float]:
+    words, pairs, sums, last = Tally(), Tally(), np.zeros(3), np.uint64(0)
+    for starts, ends, hashes in hashed_runs(data, ~_SPACE):
+        lengths, previous, last = ends - starts, np.append(last, hashes[:-1]), hashes[-1]
+        sums += lengths.sum(), (lengths <= _SHORT_WORD_BYTES).sum(), (hashes == previous).sum()
+        words.add(hashes)
+        pairs.add(3 * previous + hashes)
+    length, short, stutter = sums / max(words.total, 1)
+    distinct, commonest = words.variety()
+    return {
+        "log_word_length": np.log1p(length),
+        "short_word_share": short,
+        "distinct_word_share": distinct,
+        "commonest_word_share": commonest,
+        "stutter_share": stutter,
+        "distinct_pair_share": pairs.variety()[0],
+    }
+
+
+def _line_statistics_in_parts(data: np.ndarray) -> dict[str, float]:
+    lines, sums = Tally(), np.zeros(2)
+    for starts, ends, hashes in hashed_runs(data, ~_LINE_END):
+        sums += (ends - starts).sum(), _SENTENCE_END[data[ends - 1]].sum()
+        lines.add(hashes)
+    length, ended = sums / max(lines.total, 1)
+    return {
+        "log_line_length": np.log1p(length),
+        "distinct_line_share": lines.variety()[0],
+        "ended_line_share": ended,
+    }
+
+
 class _Units:
     """The words or the lines of some texts, to be summed up by text."""
 
@@ -105,7 +164,7 @@ class _Units:
 
     def variety(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The shares of the units that are distinct, and that equal the commonest."""
-        keys = self.owners << 40 | (hashes >> 24).astype(np.int64)
+        keys = self.owners << KEY_BITS | (hashes >> 64 - KEY_BITS).astype(np.int64)
         kinds, counts = np.unique(keys, return_counts=True)
         commonest = np.zeros(len(self._divisors), np.int64)
         np.maximum.at(commonest, kinds >> 40, counts)
