@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 
 from tests.comparing import in_order, rows_of
 from tests.llm.texts import table
-from tierfill.llm.embeddings import dedup
+from tierfill.llm.embeddings import dedup, negatives
 from tierfill.llm.embeddings.cross_polytope import Index, hadamard, rotate
 from tierfill.llm.embeddings.dedup import near_duplicate_vectors
 from tierfill.llm.embeddings.negatives import Selection, mine_hard_negatives
 from tierfill.llm.embeddings.segments import Summarised, summarise, survivors
-from tierfill.llm.embeddings.vectors import as_vectors
+from tierfill.llm.embeddings.vectors import COMPONENTS_AT_ONCE, as_vectors, by_dimension
 
 CLASHING = ("node", "scope", "key", "keys", "vector", "serial", "codes", "band", "count", "a.b")
 UNUSABLE = [None, [None, 1.0], [math.nan, 1.0], [math.inf, 1.0], [1.0, -math.inf]]
@@ -132,6 +132,38 @@ def test_triples_are_those_of_sorting_all_rows(spark, rules, block_rows):
     assert rows_of(found) == in_order(by_sorting(rows, rules)) != []
 
 
+def test_wide_vectors_meet_in_smaller_tiles_with_the_same_triples(spark, monkeypatch):
+    random, search_tile = np.random.default_rng(8), negatives._search_tile
+    rows = [(i, (1 + random.normal(size=1000)).tolist(), i % 2) for i in range(200)]
+    rows += [(1000 + i, (1 + random.normal(size=30_000)).tolist(), i % 2) for i in range(4)]
+
+    def bounded_search(anchors, others, *rules):
+        assert max(len(anchors), len(others)) <= 40
+        return search_tile(anchors, others, *rules)
+
+    monkeypatch.setattr(negatives, "BLOCK_COMPONENTS", 20_000)
+    monkeypatch.setattr(negatives, "_search_tile", bounded_search)
+    found = mine_hard_negatives(embeddings(spark, rows), F.col("vec_id") % 5 == 0)
+    assert rows_of(found) == in_order(by_sorting(rows, Selection())) != []
+
+
+def test_a_batch_of_wide_vectors_is_taken_in_bounded_parts():
+    sizes = [3000] * 800 + [2, 0, 2, COMPONENTS_AT_ONCE + 1]
+    vectors = pa.array([*(np.ones(size, np.float32) for size in sizes), None])
+    parts = list(by_dimension(pa.record_batch({"row": range(805), "vector": vectors}), "vector"))
+    assert [len(part) for part in parts] == [2, 2, 349, 349, 102, 1]
+    assert sorted(row for part in parts for row in part["row"].to_pylist()) == list(range(805))
+
+
+def test_near_copies_of_wide_vectors_are_linked_across_those_parts(spark):
+    random = np.random.default_rng(9)
+    originals = random.normal(size=(200, 3000))
+    vectors = np.vstack([originals, originals + 0.3 * random.normal(size=originals.shape)])
+    rows = [(i, vector.tolist(), 1) for i, vector in enumerate(vectors)]
+    found = near_duplicate_vectors(embeddings(spark, rows).coalesce(1))
+    assert rows_of(found) == [(i, 1, i % 200, i < 200) for i in range(400)]
+
+
 def test_each_level_prunes_more_and_none_loses_a_pair_in_range():
     codes = np.random.default_rng(7).integers(-9, 10, (300, 70)).cumsum(axis=1)
     columns = map(as_vectors, (codes, *summarise(codes)))

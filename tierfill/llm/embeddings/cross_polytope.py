@@ -13,6 +13,8 @@ from itertools import product
 
 import numpy as np
 
+from tierfill.llm.embeddings.vectors import rows_at_once
+
 # Shorter vectors are padded, because few dimensions leave few distinct rotations.
 _LEAST_WIDTH = 32
 _PROBE_CHOICES = (2, 4, 8)
@@ -70,13 +72,19 @@ class Index:
 
     def _with_recall(self, threshold: float, recall: float) -> Index:
         """Enough tables, by how often one table misses random pairs at exactly ``threshold``."""
-        one, aside = np.random.default_rng(0).normal(size=(2, _TRIAL_PAIRS, self.width))
+        random, step = np.random.default_rng(0), rows_at_once(self.width)
+        sizes = (min(step, _TRIAL_PAIRS - first) for first in range(0, _TRIAL_PAIRS, step))
+        met = sum(self._trial(size, threshold, random) for size in sizes)
+        missed = (_TRIAL_PAIRS - met + 1) / (_TRIAL_PAIRS + 2)
+        return replace(self, tables=math.ceil(math.log(1 - recall, missed)))
+
+    def _trial(self, pairs: int, cosine: float, random: np.random.Generator) -> int:
+        """How many of these random ``pairs`` at ``cosine`` share a bucket."""
+        one, aside = random.normal(size=(2, pairs, self.width))
         one = unit_rows(one)
         aside = unit_rows(aside - one * (one * aside).sum(axis=1, keepdims=True))
-        other = threshold * one + math.sqrt(1 - threshold**2) * aside
-        met = (self.keys(one)[:, :, None] == self.keys(other)[:, None]).any(axis=(1, 2))
-        missed = (_TRIAL_PAIRS - met.sum() + 1) / (_TRIAL_PAIRS + 2)
-        return replace(self, tables=math.ceil(math.log(1 - recall, missed)))
+        other = cosine * one + math.sqrt(1 - cosine**2) * aside
+        return (self.keys(one)[:, :, None] == self.keys(other)[:, None]).any(axis=(1, 2)).sum()
 
     def _cost(self, rows: int) -> float:
         bucket_size = rows * self.probes / self.buckets_per_table

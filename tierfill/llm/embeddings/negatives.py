@@ -19,8 +19,10 @@ from tierfill.llm.embeddings.segments import Bands, best_in_bands, in_chunks, su
 from tierfill.llm.embeddings.vectors import as_matrix, as_vectors, by_dimension, is_finite, vec_id
 from tierfill.llm.steps import lookup, shuffled_join, stored
 
-# A tile holds about this many anchors and as many rows. It changes no result.
+# A tile holds about this many anchors and as many rows, or fewer if they would have more components
+# than this. Neither changes a result.
 BLOCK_ROWS = 8192
+BLOCK_COMPONENTS = 2**22
 
 # Below this squared length, every inner product fits in 64 bits with room to spare.
 _SCORE_LIMIT = 2**62
@@ -131,9 +133,11 @@ def _search(
     sides = anchors.selectExpr("scope", "1 AS anchors", "0 AS rows")
     sides = sides.union(rows.selectExpr("scope", "0", "1")).groupBy("scope")
     sizes = stored(sides.sum().toDF("scope", "anchors", "rows").where("anchors > 0"))
+    fitting = F.floor(BLOCK_COMPONENTS / F.greatest("scope.dimension", F.lit(1)))
+    per_block = F.greatest(F.least(fitting, F.lit(block_rows)), F.lit(1))
 
     def tiled(side: DataFrame, own: str, other: str) -> GroupedData:
-        own_blocks, other_blocks = (F.ceil(F.col(size) / block_rows) for size in (own, other))
+        own_blocks, other_blocks = (F.ceil(F.col(size) / per_block) for size in (own, other))
         blocks = {
             f"{own}_block": F.pmod(F.xxhash64("serial"), own_blocks),
             f"{other}_block": F.explode(F.sequence(F.lit(0), other_blocks - 1)),

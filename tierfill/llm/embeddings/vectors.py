@@ -1,11 +1,16 @@
 """Vectors as Spark arrays and as the rows of a matrix."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Working arrays are many times the size of their vectors, so a task takes this many at a time.
+COMPONENTS_AT_ONCE = 2**20
+
 
 def vec_id() -> Column:
     """The id as a 64-bit number."""
@@ -35,7 +40,15 @@ def as_vectors(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
-def by_dimension(batch: pa.RecordBatch, column: str) -> list[pa.RecordBatch]:
-    """``batch`` split by the length of its vectors in ``column``. Null counts as empty."""
-    lengths = pc.list_value_length(batch[column]).fill_null(0)
-    return [batch.filter(pc.equal(lengths, length)) for length in lengths.unique()]
+def rows_at_once(dimension: int) -> int:
+    """How many vectors of ``dimension`` are worked on together."""
+    return max(COMPONENTS_AT_ONCE // max(dimension, 1), 1)
+
+
+def by_dimension(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
+    """``batch`` in bounded parts whose vectors in ``column`` are equally long. Null is empty."""
+    lengths = pc.list_value_length(batch[column]).fill_null(0).to_numpy()
+    for length in np.unique(lengths).tolist():
+        rows, step = np.flatnonzero(lengths == length), rows_at_once(length)
+        for first in range(0, len(rows), step):
+            yield batch.take(rows[first : first + step])
