@@ -4,16 +4,17 @@ A site's orders queue by priority and age. The nth unit of a component that it r
 for the nth unit that its queue needs, even if that order lacks something else.
 
 The queue is cut into blocks of a fixed length. The blocks' totals tell which few deliveries fall to
-each, so one shuffle by block settles all its orders, however many a site has.
+each, so one shuffle by block settles all its orders, however many a site has. An order travels as
+one row, and is taken apart only in its task, which gets a bounded number of parts.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierfill.operators.intervals import match_units
-from tierfill.operators.joins import join_on
-from tierfill.operators.running import SumBefore, accumulate, rows_before
-from tierfill.operators.skew import NO_HOT_GROUPS, balanced_join
+from tierfill.operators.joins import union_all
+from tierfill.operators.running import SumBefore, accumulate, with_rows_ahead
+from tierfill.operators.skew import NO_HOT_GROUPS, balanced_join, find_hot_groups, tasks_for
 from tierfill.sources.scratch import materialize
 
 NO_BILL, SHORT, LATE, CLEAR = "No bill", "Short", "Late", "Clear"
@@ -29,36 +30,34 @@ def kit_shortages(
     deliveries: DataFrame,
     needs: DataFrame,
     orders_per_block: int = ORDERS_PER_BLOCK,
+    row_count: int | None = None,
 ) -> DataFrame:
     """Each of the counted ``orders`` with its ``queue_no`` at its site and the state of its kit.
 
     ``needs`` is the flattened bill. ``missing_units`` have no reservation, and belong to the listed
     ``missing_components``. ``kit_week`` is the order's own week or that of its last part, and null
     if any is missing. All three are null for a product without a bill. Null is one more site, and
-    transfers and lead times are ignored.
+    transfers and lead times are ignored. A rough ``row_count`` spares counting the orders.
     """
-    lined_up = accumulate(
-        orders.select("site", *_QUEUE_ORDER), ["site"], _QUEUE_ORDER, {"ahead": rows_before()}
+    row_count = orders.count() if row_count is None else row_count
+    waiting = orders.select("site", *_QUEUE_ORDER)
+    queue = with_rows_ahead(waiting, ["site"], _QUEUE_ORDER, row_count).selectExpr(
+        "ahead + 1 AS queue_no", f"ahead DIV {orders_per_block} AS block", *waiting.columns
     )
-    places = ("ahead + 1 AS queue_no", f"ahead DIV {orders_per_block} AS block")
-    queue = materialize(lined_up.selectExpr("site", *places, *_QUEUE_ORDER))
-    bill = materialize(needs.selectExpr("parent_type AS product_type", "component", "units_needed"))
-    parts = balanced_join(queue, bill, ["product_type"], "left").repartition("site", "block")
-    parts = parts.withColumn("units", F.col("quantity") * F.col("units_needed"))
-
-    block = [*_STORE, "block"]
-    through = F.sum("units").over(Window.partitionBy(*block).orderBy("queue_no"))
+    kit = F.collect_list(F.struct("component", "units_needed")).alias("kit")
+    bill = materialize(needs.groupBy(F.col("parent_type").alias("product_type")).agg(kit))
+
     reserved = F.coalesce(F.array_max("arrivals.through"), F.lit(0))
     missing = F.least(F.greatest(F.col("through") - reserved, F.lit(0)), "units")
     covering = F.get(F.filter("arrivals", lambda lot: lot["through"] >= F.col("through")), 0)
     kits = (
-        join_on(parts, _arrivals_by_block(queue, bill, deliveries), block, "left", ["site"])
-        .withColumn("through", through)
-        .groupBy(*queue.columns)
+        _parts_in_line(queue, bill, deliveries)
+        .withColumns({"missing": missing, "ready": covering["week"]})
+        .groupBy(*queue.columns, "task")
         .agg(
-            F.sum(F.when(F.col("component").isNotNull(), missing)).alias("missing_units"),
-            F.sort_array(F.collect_list(F.when(missing > 0, F.col("component")))).alias("lacking"),
-            F.max(F.when(F.col("units") > 0, covering["week"])).alias("last_part"),
+            F.expr("sum(IF(component IS NULL, NULL, missing)) AS missing_units"),
+            F.expr("sort_array(collect_list(IF(missing > 0, component, NULL))) AS lacking"),
+            F.expr("max(IF(units > 0, ready, NULL)) AS last_part"),
         )
     )
     lacks = F.col("missing_units") > 0
@@ -74,7 +73,52 @@ def kit_shortages(
     )
 
 
-def _arrivals_by_block(queue: DataFrame, bill: DataFrame, deliveries: DataFrame) -> DataFrame:
+def _parts_in_line(queue: DataFrame, bill: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Each order's ``units`` by component, with its block's needs ``through`` it and ``arrivals``.
+
+    An order without a bill keeps one row, without a component.
+    """
+    totals = F.count("*").alias("orders"), F.sum("quantity").alias("ordered")
+    ordered = materialize(queue.groupBy("site", "block", "product_type").agg(*totals))
+    # Lists of parts take far more memory than their stored size, which would invite a broadcast.
+    shuffled_bill = bill.hint("merge")
+    needed = materialize(
+        ordered.join(shuffled_bill, "product_type")
+        .select("*", F.inline("kit"))
+        .groupBy(*_STORE, "block")
+        .agg(F.sum("orders").alias("parts"), F.expr("sum(ordered * units_needed) AS units"))
+    )
+
+    hot = find_hot_groups(ordered, ["product_type"], "orders")
+    lanes = [queue.where(~hot.member).join(shuffled_bill, "product_type", "left")]
+    if hot:
+        # The few kits of dominant products go to their orders, which stay where they are.
+        few = materialize(bill.where(hot.member))
+        lanes.append(balanced_join(queue.where(hot.member), few, ["product_type"], "left", hot))
+
+    tasks = tasks_for(queue.sparkSession, _total(ordered, "orders") + _total(needed, "parts"))
+    # A block's arrivals lead its line as a row of their own, so no sort carries them on each part.
+    line = Window.partitionBy("component", "block", "site", "task").orderBy("queue_no")
+    so_far = line.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = {"through": F.sum("units").over(so_far), "arrivals": F.first("arrivals").over(so_far)}
+    arrivals = _arrivals_by_block(needed, deliveries).withColumnRenamed("component", "delivered")
+    return (
+        union_all([*lanes, arrivals])
+        .withColumn("task", F.expr(f"int(pmod(hash(site) + block, {tasks}))"))
+        .repartitionById(tasks, "task")
+        .select("*", F.inline_outer("kit"))
+        .withColumn("component", F.coalesce("component", "delivered"))
+        .withColumn("units", F.col("quantity") * F.col("units_needed"))
+        .withColumns(running)
+        .where("queue_no IS NOT NULL")
+    )
+
+
+def _total(rows: DataFrame, column: str) -> int:
+    return rows.agg(F.sum(column)).first()[0] or 0
+
+
+def _arrivals_by_block(needed: DataFrame, deliveries: DataFrame) -> DataFrame:
     """The ``arrivals`` reserved for each block: their ``week``, and the units ``through`` it."""
 
     def in_line(lots: DataFrame, step: str) -> DataFrame:
@@ -82,8 +126,6 @@ def _arrivals_by_block(queue: DataFrame, bill: DataFrame, deliveries: DataFrame)
         start = {"start": SumBefore("units")}
         return materialize(accumulate(totals, _STORE, [step], start, NO_HOT_GROUPS))
 
-    ordered = queue.groupBy("site", "block", "product_type").agg(F.sum("quantity").alias("ordered"))
-    needed = ordered.join(bill, "product_type").selectExpr("*", "ordered * units_needed AS units")
     received = deliveries.selectExpr("site", "product_type AS component", "week", "quantity units")
     shares = match_units(in_line(needed, "block"), in_line(received, "week"), _STORE)
     through = F.sum("units").over(Window.partitionBy(*_STORE, "block").orderBy("week"))
