@@ -2,10 +2,12 @@
 
 import pytest
 
-from tests.building import FIRST_MONDAY, kits, listing, order
+from tests.building import FIRST_MONDAY, change, kits, listing, order
 from tests.comparing import rows_of
+from tests.test_plan_shapes import recorded_plans, shuffled_rows
 from tierfill import Allocation, Recipe
 from tierfill.plans.allocation.jobs import allocate_sites
+from tierfill.plans.changes.merging import as_order_book, merge_order_changes
 from tierfill.plans.changes.sites import refresh_sites, site_signatures
 from tierfill.plans.quality.screening import rejected_rows
 from tierfill.sources import commits
@@ -97,3 +99,38 @@ def test_a_stop_leaves_every_site_and_the_quarantine_as_they_were(spark, make, t
     after = CommitLog(spark, str(tmp_path)).newest()
     assert after.tables == before.tables and after.read("quarantine").isEmpty()
     assert rows_of(after.read("report"), "allocated_qty") == [(1,), (4,), (5,), (5,)]
+
+
+def test_signatures_move_no_order_even_if_the_master_is_large(make, configure):
+    inputs = make.inputs(ORDERS * 250, DELIVERIES, MASTER)
+    with_small_master = rows_of(site_signatures(*inputs))
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    signatures = site_signatures(*inputs)
+    assert max(shuffled_rows(signatures)) < 500 and rows_of(signatures) == with_small_master
+
+
+def test_a_large_feed_moves_only_the_orders_that_it_may_touch(make, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    ids = [*map(str, range(2000)), "0", "1999", None]
+    changes = [change(no, 1, ["cancel", "amend"][no % 2], order(str(no), 2)) for no in range(100)]
+    book = as_order_book(make.orders([order(name, 1) for name in ids]))
+    merged = merge_order_changes(book, make.order_changes(changes))
+    kept = [(str(no), 1) for no in [*range(100, 2000), 1999]]
+    expected = sorted(kept + [(str(no), 2) for no in range(1, 100, 2)])
+    assert rows_of(merged, "order_id", "quantity") == [(None, 1), *expected]
+    assert max(shuffled_rows(merged)) < 200
+
+
+def test_tasks_that_fill_their_files_write_them_without_another_shuffle(
+    spark, make, tmp_path, configure
+):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.shuffle.partitions", 2)
+    few, deliveries, master = make.inputs(ORDERS[:2], DELIVERIES, MASTER)
+    for copies, gathered in ((1, True), (6000, False)):
+        orders = few.selectExpr("*", f"explode(sequence(1, {copies})) AS copy").drop("copy")
+        expected = rows_of(Allocation(orders, deliveries, master, keys=["site"]).report())
+        with recorded_plans(spark) as steps:
+            report = allocate_sites(orders, deliveries, master, str(tmp_path))
+        assert rows_of(report) == expected
+        assert any("REBALANCE" in plan for plan in steps) == gathered

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tierfill.operators.joins import screened, union_all
+from tierfill.operators.skew import can_broadcast
 from tierfill.sources.scratch import materialize
 
 
@@ -21,8 +23,13 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], version: Sequence[str])
 def upsert(table: DataFrame, latest: DataFrame, keys: Sequence[str], removes: Column) -> DataFrame:
     """Replace all rows of each changed key by its one ``latest`` change, unless that ``removes``.
 
-    Rows with a null in the key match no change and stay.
+    Rows with a null in the key match no change and stay. If the changed keys are too many to
+    broadcast, only the rows that may have one of them are shuffled.
     """
     latest = materialize(latest)
-    kept = table.join(latest, list(keys), "left_anti").select(*table.columns)
-    return kept.union(latest.where(~removes).select(*table.columns))
+    changed, suspects, untouched = latest.select(*keys), table, []
+    # Equal keys of different types have different hashes, so those cannot be screened.
+    if not can_broadcast(changed) and changed.dtypes == table.select(*keys).dtypes:
+        suspects, *untouched = screened(table, changed, keys)
+    kept = union_all([suspects.join(changed, list(keys), "left_anti"), *untouched])
+    return kept.select(*table.columns).union(latest.where(~removes).select(*table.columns))

@@ -5,10 +5,11 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tierfill.operators.skew import can_broadcast, tasks_for
 from tierfill.plans.allocation.engine import Allocation
 from tierfill.plans.quality.screening import rejected_rows
 from tierfill.rules import DEFAULT_FALLBACK, ORDER_RECIPE, FallbackTier, Recipe
-from tierfill.session import concurrently
+from tierfill.session import concurrently, shuffle_partitions
 from tierfill.sources.commits import CommitLog
 from tierfill.sources.divided_table import DividedTable
 from tierfill.sources.formats import CSV
@@ -17,6 +18,9 @@ from tierfill.sources.sinks import sorted_by, write_csv, write_table
 REPORT_FILE = "customer_allocation_report.csv"
 REPORT_ORDER = ("week", "priority", "customer_name", "order_id")
 
+# Files that would hold fewer rows on average are worth a shuffle that gathers each site's rows.
+ROWS_PER_FILE = 5_000
+
 
 def sorted_report(allocation: Allocation) -> DataFrame:
     """The order report in the order in which it is written."""
@@ -128,4 +132,15 @@ def solve_sites(
         allocation.report,
         lambda: store("quarantine", rejected_rows(orders, deliveries), "site", sites),
     )
-    return store("report", report.hint("rebalance", "site"), "site", sites)
+    if not _fills_its_files(allocation):
+        report = report.hint("rebalance", "site")
+    return store("report", report, "site", sites)
+
+
+def _fills_its_files(allocation: Allocation) -> bool:
+    """Whether the join of a large master leaves even tasks with enough rows of every site."""
+    if can_broadcast(allocation.master):
+        return False
+    spark, rows = allocation.orders.sparkSession, allocation.order_count
+    tasks = max(tasks_for(spark, rows), shuffle_partitions(spark))
+    return rows > ROWS_PER_FILE * tasks * allocation.tiers.select("site").distinct().count()

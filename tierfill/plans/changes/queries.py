@@ -80,6 +80,7 @@ def _new_store(spark: SparkSession) -> AllocationStore:
 
 def _with_pending_changes(tables: Tables) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Orders, deliveries and the master after both change feeds."""
-    book = materialize(merge_order_changes(as_order_book(tables.orders), tables.order_changes))
+    merged = merge_order_changes(as_order_book(tables.orders), tables.order_changes)
+    book = materialize(merged, compression="zstd")
     master = materialize(merge_tier_changes(tables.master, tables.tier_changes))
     return book, tables.deliveries, master

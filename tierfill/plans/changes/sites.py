@@ -2,7 +2,7 @@
 
 Sites are independent plans, so a site's report stands while its own rows do. Those are summed up
 in a signature, which is committed with the report. Sums are merged where the rows lie, so finding
-what has changed moves one small row per site and task, however dominant a site is.
+what has changed moves no order, only the names of each site's customers.
 """
 
 from collections.abc import Sequence
@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierfill.operators.joins import union_all
+from tierfill.operators.skew import NO_HOT_GROUPS
 from tierfill.plans.allocation.jobs import solve_sites
-from tierfill.plans.allocation.tiers import counted_orders
-from tierfill.plans.quality.screening import accepted_deliveries, rejected_rows
+from tierfill.plans.allocation.tiers import enrich_demand
+from tierfill.plans.quality.screening import accepted_deliveries, accepted_orders, rejected_rows
 from tierfill.rules import DEFAULT_FALLBACK, ORDER_RECIPE, FallbackTier, Recipe
 from tierfill.sources.commits import CommitLog
 from tierfill.sources.schemas import LONG, ORDER_VALUES, TEXT, schema_of
@@ -76,13 +77,15 @@ def site_signatures(
     """Each ``site`` with a ``signature`` of all that its report and quarantine depend on.
 
     It is the count of its rows and the exact sum of their 64-bit hashes, so repeats count and
-    order does not. Orders are hashed with their tier and segment. So a change to the master
-    touches only the sites at which that customer orders.
+    order does not. A customer's tiers and segments are hashed once for each site at which that
+    customer orders. So a change to the master touches only those sites.
     """
-    rejected = rejected_rows(orders, deliveries)
-    tiered = [*ORDER_VALUES, "priority", "market_segment"]
+    accepted, rejected = accepted_orders(orders), rejected_rows(orders, deliveries)
+    customers = accepted.select("site", "customer_name").distinct()
+    listings = enrich_demand(customers, master, fallback, NO_HOT_GROUPS)
     hashes = [
-        _hashed("order", counted_orders(orders, master, fallback), tiered),
+        _hashed("order", accepted, ORDER_VALUES),
+        _hashed("listing", listings, ["customer_name", "priority", "market_segment"]),
         _hashed("delivery", accepted_deliveries(deliveries), ["week", "product_type", "quantity"]),
         _hashed("rejected", rejected, rejected.columns),
     ]
