@@ -12,6 +12,7 @@ from tierfill.catalog import QUERIES
 from tierfill.operators.skew import NO_HOT_GROUPS
 from tierfill.plans.allocation import tiers
 from tierfill.plans.allocation.jobs import write_allocation_report
+from tierfill.plans.allocation.service import service_levels
 from tierfill.plans.allocation.waterfall import Waterfall
 from tierfill.plans.changes.merging import merge_order_changes
 from tierfill.plans.planning.reports import weekly_plan
@@ -171,6 +172,36 @@ def test_no_task_gets_the_dominant_customers_queue(skewed):
     assert largest_partition(allocation.sequence()) < ORDERS / 6
 
 
+@pytest.mark.parametrize("broadcast_limit", ["20k", "10m"])
+def test_tasks_stay_small_however_few_the_shuffle_partitions(skewed, configure, broadcast_limit):
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    configure("spark.sql.shuffle.partitions", 2)
+    orders, deliveries, master = skewed
+    inputs = orders.where("order_id <> '0'"), deliveries, master
+    expected = rows_of(Allocation(*inputs).report())
+    configure("spark.tierfill.taskRows", 4000)
+    report = Allocation(*inputs).report()
+    assert largest_partition(report) < 5000 and rows_of(report) == expected
+
+
+def test_service_levels_count_customers_without_a_set_for_each_group(spark, configure):
+    configure("spark.tierfill.taskRows", 300)
+    report = spark.range(6000, numPartitions=4).selectExpr(
+        "nullif(string(pmod(hash(id, 1), 900)), '7') AS customer_name",
+        "pmod(hash(id, 2), 3) AS priority",
+        "nullif(string(pmod(hash(id, 3), 3)), '0') AS market_segment",
+        "string(pmod(hash(id, 4), 4)) AS week",
+        "1L AS quantity",
+        "1L AS allocated_qty",
+        "'Full' AS status",
+    )
+    group = ["priority", "market_segment", "week"]
+    expected = rows_of(report.rollup(*group).agg(F.count("*"), F.count_distinct("customer_name")))
+    assert "distinct" not in executed_plan(service_levels(report))
+    for levels in (service_levels(report), service_levels(report, 6000)):
+        assert rows_of(levels, *group, "order_count", "customer_count") == expected
+
+
 def test_joins_on_a_dominant_key_are_split(spark, skewed, configure):
     configure("spark.sql.adaptive.forceOptimizeSkewedJoin", False)
     configure("spark.sql.adaptive.skewJoin.skewedPartitionFactor", 2)

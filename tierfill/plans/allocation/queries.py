@@ -139,7 +139,8 @@ def whole_order_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def service_level_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise statuses and fill rates for dashboards, from single weeks up to the total."""
-    return service.service_levels(_allocation(spark, data_dir).report())
+    allocation = _allocation(spark, data_dir)
+    return service.service_levels(allocation.report(), allocation.order_count)
 
 
 def top_shorted_customers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,8 +10,10 @@ from tierfill.functions.units import (
     floor_divide,
     status_counts,
     sum_where,
+    sums_of,
 )
 from tierfill.operators.joins import attach, join_on
+from tierfill.operators.skew import in_bounded_tasks
 from tierfill.plans.allocation.engine import Allocation
 from tierfill.sources.scratch import materialize
 
@@ -28,13 +30,33 @@ _GRAIN = """CASE grouping_id()
 END AS grain"""
 
 
-def service_levels(report: DataFrame) -> DataFrame:
-    """Statuses and fill rate of an order report by tier, segment and week, with subtotals."""
-    levels = report.rollup("priority", "market_segment", "week").agg(
+def service_levels(report: DataFrame, row_count: int = 0) -> DataFrame:
+    """Statuses and fill rate of an order report by tier, segment and week, with subtotals.
+
+    A customer counts at their first row in each group, so no task holds a group's set of names.
+    A rough ``row_count`` of the report bounds the rows that each task gets.
+    """
+    dimensions = ["priority", "market_segment", "week"]
+    cell = ["customer_name", *dimensions]
+    # The partition that they come from keeps a dominant customer's orders of one week apart.
+    lines, part = report.withColumn("origin", F.spark_partition_id()), [*cell, "origin"]
+    totals = (
+        in_bounded_tasks(lines, part, row_count)
+        .groupBy(*part)
+        .agg(F.count("*").alias("lines"), *status_counts(), *sums_of("quantity", "allocated_qty"))
+    )
+    own_rows = Window.partitionBy("customer_name").orderBy(*dimensions)
+    groups = (F.struct(*cell[: depth + 1]) for depth in range(len(cell)))
+    firsts = F.array(*(~group.eqNullSafe(F.lag(group).over(own_rows)) for group in groups))
+    marked = in_bounded_tasks(totals, ["customer_name"], row_count).withColumn("firsts", firsts)
+
+    named = F.col("customer_name").isNotNull()
+    by_depth = F.array(*(F.count_if(named & F.col("firsts")[depth]) for depth in range(len(cell))))
+    levels = marked.rollup(*dimensions).agg(
         F.expr(_GRAIN),
-        F.count("*").alias("order_count"),
-        *status_counts(),
-        F.count_distinct("customer_name").alias("customer_count"),
+        F.sum("lines").alias("order_count"),
+        *sums_of("full_count", "partial_count", "unfulfilled_count"),
+        by_depth[len(dimensions) - F.bit_count(F.grouping_id())].alias("customer_count"),
         F.sum("quantity").alias("ordered"),
         F.sum("allocated_qty").alias("allocated"),
     )
