@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tierfill.functions.units import order_status
 from tierfill.operators.skew import can_broadcast, tasks_for
 from tierfill.plans.allocation.engine import Allocation
 from tierfill.plans.quality.screening import rejected_rows
@@ -12,7 +13,7 @@ from tierfill.rules import DEFAULT_FALLBACK, ORDER_RECIPE, FallbackTier, Recipe
 from tierfill.session import concurrently, shuffle_partitions
 from tierfill.sources.commits import CommitLog
 from tierfill.sources.divided_table import DividedTable
-from tierfill.sources.formats import CSV
+from tierfill.sources.formats import CSV, GZIP_CSV
 from tierfill.sources.sinks import sorted_by, write_csv, write_table
 
 REPORT_FILE = "customer_allocation_report.csv"
@@ -25,7 +26,9 @@ ROWS_PER_FILE = 5_000
 def sorted_report(allocation: Allocation) -> DataFrame:
     """The order report in the order in which it is written."""
     report, row_count = allocation.side_by_side(allocation.report, lambda: allocation.order_count)
-    return sorted_by(report, REPORT_ORDER, row_count)
+    # The status follows from the units, so it need not travel through the sort.
+    lines = sorted_by(report.drop("status"), REPORT_ORDER, row_count)
+    return lines.withColumn("status", order_status("allocated_qty", "quantity"))
 
 
 def write_allocation_report(
@@ -35,17 +38,19 @@ def write_allocation_report(
     folder: str,
     recipe: Recipe = ORDER_RECIPE,
     fallback: FallbackTier = DEFAULT_FALLBACK,
+    compressed: bool = False,
 ) -> DataFrame:
     """Allocate, commit the sorted CSV report with its ``quarantine``, and return the report.
 
     No file of an earlier report in ``folder`` is touched, so its readers are not disturbed.
+    Where reports pile up for comparison, ``compressed`` stores the same CSV parts with gzip.
     """
-    spark = orders.sparkSession
+    spark, form = orders.sparkSession, GZIP_CSV if compressed else CSV
     allocation = Allocation(orders, deliveries, master, recipe, fallback)
     with CommitLog(spark, folder).committing() as draft:
         report, _ = concurrently(
             spark,
-            lambda: draft.replace(REPORT_FILE, sorted_report(allocation), CSV),
+            lambda: draft.replace(REPORT_FILE, sorted_report(allocation), form),
             lambda: draft.replace("quarantine", rejected_rows(orders, deliveries)),
         )
     return report

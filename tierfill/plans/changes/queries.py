@@ -41,8 +41,9 @@ def allocation_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Commit the report before and after both change feeds, and list the orders that differ."""
     tables, folder = Tables(spark, data_dir), scratch_path(spark, "allocation")
-    write_allocation_report(tables.orders, tables.deliveries, tables.master, folder)
-    write_allocation_report(*_with_pending_changes(tables), folder)
+    before = tables.orders, tables.deliveries, tables.master
+    write_allocation_report(*before, folder, compressed=True)
+    write_allocation_report(*_with_pending_changes(tables), folder, compressed=True)
     return revisions.report_changes(spark, folder)
 
 
