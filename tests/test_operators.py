@@ -113,6 +113,28 @@ def test_units_are_matched_one_for_one(make, lot_size):
     assert rows_of(intervals.match_units(left, right, [])) == in_order(expected)
 
 
+@pytest.mark.parametrize("prepare", [lambda lots: lots, intervals.stored_queue])
+def test_units_are_matched_across_steps_with_null_keys_and_empty_queues(make, prepare):
+    def queue(name, sizes_by_key):
+        lots = [
+            (key, no, sum(sizes[:no]), size)
+            for key, sizes in sizes_by_key.items()
+            for no, size in enumerate(sizes)
+        ]
+        return prepare(make.table(f"key string, {name} int, start long, units long", lots))
+
+    # One queue ends within a long lot of the other; some lots end exactly with their step.
+    left = queue("giver", {None: [10**6], "a": [20_000, 20_000, 5], "alone": [7]})
+    right = queue("taker", {None: [60_000, 3, 3], "a": [19_999, 1, 10**15]})
+    assert rows_of(intervals.match_units(left, right, ["key"])) == in_order(
+        [
+            *[(None, 0, 0, 60_000), (None, 0, 1, 3), (None, 0, 2, 3)],
+            *[("a", 0, 0, 19_999), ("a", 0, 1, 1), ("a", 1, 2, 20_000), ("a", 2, 2, 5)],
+        ]
+    )
+    assert rows_of(intervals.match_units(left, queue("taker", {}), ["key"])) == []
+
+
 def test_quantiles_are_the_values_at_their_places(skewed):
     rows, table = skewed
     shares = {"low": Fraction(1, 5), "high": Fraction(5, 6)}

@@ -12,6 +12,7 @@ from tierfill.catalog import QUERIES
 from tierfill.operators.skew import NO_HOT_GROUPS
 from tierfill.plans.allocation import tiers
 from tierfill.plans.allocation.jobs import write_allocation_report
+from tierfill.plans.allocation.promising import peg_deliveries
 from tierfill.plans.allocation.service import service_levels
 from tierfill.plans.allocation.waterfall import Waterfall
 from tierfill.plans.changes.merging import merge_order_changes
@@ -134,6 +135,22 @@ def test_a_dominant_customer_is_stored_only_if_partly_filled(
     assert [names.count() for names in customers] == [1] * stores
 
 
+def test_pegging_computes_the_report_once_and_merges_in_one_shuffle(sample, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.maxConcurrentOutputFileWriters", 0)
+    report = Allocation(sample.orders, sample.deliveries, sample.master).report()
+    with recorded_plans(sample.spark) as steps:
+        pegs = peg_deliveries(report, sample.deliveries)
+    assert sum("demand_orders" in plan for plan in steps) == 1
+    # The steps' totals come from the files of crossing lots alone, which took no sort to write.
+    (totals,) = (plan for plan in steps if "partial_max(left_lot" in plan)
+    assert len(re.findall(r"PartitionFilters: \[[^\]]*_crosses", totals)) >= 2
+    assert not any("Sort [_crosses" in plan for plan in steps)
+    assert sample.spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+    carries, lots = shuffled_rows(pegs)
+    assert carries < lots / 20
+
+
 def test_a_dominant_customer_is_spread_even_without_adaptive_skew_joins(skewed, configure):
     configure("spark.sql.adaptive.skewJoin.enabled", False)
     orders, _, master = skewed

delivery_pegging: compute the report once and merge the queues in one pass

Symptom: Pegging allocated every order twice, read both lined-up queues twice, and shuffled the merged lots a second time only to join what each step carries forward.
Evidence: On 2.6 million orders it read 22,064,067 rows in 51 scans and 75 stages, shuffled 689 MB, took 75 CPU seconds and 151 MB in its largest task.
Fix: The allocated orders are stored once. Lots that cross a step get files of their own and alone give the carry, which is joined on the window's own partitioning.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1473 -> 1034 s, shuffle 5.87 -> 3.94 GB, spill 0.00 -> 0.00 GB, read 5.95 -> 3.90 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 503 -> 407 MB; at 6 GB of input CPU 5989 -> 4029 s, shuffle 48.26 -> 23.37 GB, spill 3.99 -> 0.00 GB, read 35.71 -> 23.43 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 1342 -> 872 MB; with hot keys, at 1 GB of input CPU 1411 -> 1122 s, shuffle 5.49 -> 3.86 GB, spill 0.00 -> 0.00 GB, read 5.72 -> 3.84 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 503 -> 407 MB.

@@ -7,12 +7,26 @@ from pyspark.sql import functions as F
 
 from tierfill.operators.joins import union_all
 from tierfill.operators.running import MaxBefore, accumulate_in_steps
+from tierfill.sources.scratch import materialize
 
 # No two lots of a queue start at the same unit, so a step holds at most twice this many lots.
 _UNITS_PER_STEP = 20_000
+_STEP, _END_STEP = f"start DIV {_UNITS_PER_STEP}", f"(start + units) DIV {_UNITS_PER_STEP}"
 
+_CROSSES = "_crosses"
 
-def match_units(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+
+def stored_queue(lots: DataFrame) -> DataFrame:
+    """Store a large queue for :func:`match_units`, which then reads most of its lots only once.
+
+    The lots that reach into a later step, at most one in each, get files of their own.
+    """
+    return materialize(_with_crossings(lots), divided_by=[_CROSSES])
+
+
+def match_units(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], nullable: Sequence[str] | None = None
+) -> DataFrame:
     """Pair the nth unit of ``left`` with the nth unit of ``right``, within ``keys``.
 
     Both sides are queues of lots with positive ``units`` and their ``start``, the units ahead of
@@ -21,20 +35,28 @@ def match_units(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataF
 
     Every overlap begins where one of its two lots begins. So the queues are merged by ``start``
     and each lot meets only the other side's latest lot, which is linear where a range join is not.
+    The merge goes in steps of units, and only a lot that crosses a step's end matters beyond it.
+
+    Null is one more key. Saying that no key is ``nullable`` saves a shuffle of large queues.
     """
 
     def lots(side: DataFrame, name: str) -> DataFrame:
-        others = [column for column in side.columns if column not in (*keys, "start", "units")]
+        own = (*keys, "start", "units", _CROSSES)
+        others = [column for column in side.columns if column not in own]
         lot = F.struct(F.expr(f"start + units AS {name}_end"), *others)
-        step = F.expr(f"start DIV {_UNITS_PER_STEP} AS step")
-        return side.select(*keys, step, "start", F.lit(name).alias("side"), lot.alias(name))
+        return _with_crossings(side).select(*own, F.lit(name).alias("side"), lot.alias(name))
 
+    both = union_all([lots(left, "left_lot"), lots(right, "right_lot")])
+    # A queue has no gaps, so every later step in which a lot begins is the end of a crossing.
+    ends = F.expr(f"explode(array({_STEP}, {_END_STEP}))")
     merged = accumulate_in_steps(
-        union_all([lots(left, "left_lot"), lots(right, "right_lot")]),
+        both.withColumn("step", F.expr(_STEP)).drop("units"),
         keys,
         "step",
         ["start", "side"],
         {"last_left": MaxBefore("left_lot"), "last_right": MaxBefore("right_lot")},
+        decisive=both.where(_CROSSES).withColumn("step", ends),
+        nullable=nullable,
     )
     pairs = merged.withColumns(
         {
@@ -48,3 +70,9 @@ def match_units(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataF
         .withColumn("units", F.expr("least(left_lot_end, right_lot_end) - start"))
         .drop("start", "left_lot_end", "right_lot_end")
     )
+
+
+def _with_crossings(lots: DataFrame) -> DataFrame:
+    if _CROSSES in lots.columns:
+        return lots
+    return lots.withColumn(_CROSSES, F.expr(f"{_STEP} < {_END_STEP}"))

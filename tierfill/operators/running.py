@@ -110,17 +110,23 @@ def accumulate_in_steps(
     step: str,
     order: Sequence[ColumnOrName],
     measures: Measures,
+    decisive: DataFrame | None = None,
+    nullable: Sequence[str] | None = None,
 ) -> DataFrame:
     """:func:`accumulate` for a few huge groups, ordered by a coarse ``step`` and then ``order``.
 
     The steps, such as weeks, are ready-made blocks, so only those that are hot themselves have to
     be cut by range.
+
+    Steps that cannot be hot may be totalled from a few ``decisive`` rows instead of from all. Those
+    must name every step that something is carried into. If no column of ``keys`` and ``step`` is
+    ``nullable``, the carry is joined without another shuffle; by default all of them are.
     """
     block = [*keys, step]
-    totals = materialize(_block_totals(rows, block, measures))
+    totals = materialize(_block_totals(rows if decisive is None else decisive, block, measures))
     carried = materialize(accumulate(totals, keys, [step], _carried(measures)))
     within = accumulate(rows, block, order, measures, hot_groups_among(totals, block, "_rows"))
-    return _with_carry(within, carried, block, measures)
+    return _with_carry(within, carried, block, measures, nullable)
 
 
 def accumulate_in_ranges(
@@ -183,9 +189,13 @@ def _carried(measures: Measures) -> Measures:
 
 
 def _with_carry(
-    within: DataFrame, carried: DataFrame, block: Sequence[str], measures: Measures
+    within: DataFrame,
+    carried: DataFrame,
+    block: Sequence[str],
+    measures: Measures,
+    nullable: Sequence[str] | None = None,
 ) -> DataFrame:
     carries = list(_carried(measures))
     merged = {name: measure.merge(name, f"_carried_{name}") for name, measure in measures.items()}
-    joined = join_on(within, carried.select(*block, *carries), block, "left")
+    joined = join_on(within, carried.select(*block, *carries), block, "left", nullable)
     return joined.withColumns(merged).drop(*carries)

@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierfill.functions.units import row_min
-from tierfill.operators.intervals import match_units
+from tierfill.operators.intervals import match_units, stored_queue
 from tierfill.operators.joins import along, fill_grid
 from tierfill.operators.running import SumBefore, accumulate_in_steps, rows_before
 from tierfill.plans.allocation.engine import Allocation
 from tierfill.plans.allocation.waterfall import Waterfall
 from tierfill.plans.curves import by_week, with_running_totals
 from tierfill.rules import ORDER_RECIPE, Recipe
-from tierfill.session import concurrently
+from tierfill.session import concurrently, unsorted_divisions
 from tierfill.sources.scratch import materialize
 
 # The commit curve is cut into this many equal stretches, so a lookup in it is an equi-join.
@@ -100,29 +100,36 @@ def peg_deliveries(
         .where(F.col("product_type").isin(*recipe.components))
         .selectExpr("product_type AS component", "week", "booked_at", "quantity")
     )
-    fills, receipts = concurrently(
-        report.sparkSession,
-        lambda: materialize(_lined_up(fills, [], order, "allocated_qty")),
-        lambda: materialize(_lined_up(receipts, ["component"], arrival, "quantity")),
-    )
-    needs = fills.withColumn("component", F.explode(F.lit(list(recipe.components)))).selectExpr(
-        "component",
-        "start",
-        "allocated_qty AS units",
-        "place AS order_no",
-        "week AS order_week",
-        "order_id",
-        "customer_name",
-    )
-    lots = receipts.selectExpr(
-        "component",
-        "start",
-        "quantity AS units",
-        "place AS delivery_no",
-        "week AS delivery_week",
-        "booked_at",
-    )
-    return match_units(lots, needs, ["component"]).selectExpr(
+
+    def order_queue() -> DataFrame:
+        # Lining up takes two passes, and each would compute the report again.
+        return _lined_up(materialize(fills), [], order, "allocated_qty").selectExpr(
+            "start",
+            "allocated_qty AS units",
+            "place AS order_no",
+            "week AS order_week",
+            "order_id",
+            "customer_name",
+        )
+
+    def delivery_queue() -> DataFrame:
+        return _lined_up(receipts, ["component"], arrival, "quantity").selectExpr(
+            "component",
+            "start",
+            "quantity AS units",
+            "place AS delivery_no",
+            "week AS delivery_week",
+            "booked_at",
+        )
+
+    with unsorted_divisions(report.sparkSession):
+        orders, lots = concurrently(
+            report.sparkSession,
+            lambda: stored_queue(order_queue()),
+            lambda: stored_queue(delivery_queue()),
+        )
+    needs = orders.withColumn("component", F.explode(F.lit(list(recipe.components))))
+    return match_units(lots, needs, ["component"], nullable=[]).selectExpr(
         "component",
         "delivery_no",
         "order_no",

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -47,6 +47,12 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iter
                 spark.conf.set(key, value)
 
 
+def unsorted_divisions(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block in which any session writes a table with few divisions without sorting its rows."""
+    writers = "spark.sql.maxConcurrentOutputFileWriters"
+    return temporary_settings(spark, {writers: RECOMMENDED_SETTINGS[writers]})
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session is sized for."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
