@@ -3,9 +3,10 @@
 A site's orders queue by priority and age. The nth unit of a component that it receives is reserved
 for the nth unit that its queue needs, even if that order lacks something else.
 
-The queue is cut into blocks of a fixed length. The blocks' totals tell which few deliveries fall to
-each, so one shuffle by block settles all its orders, however many a site has. An order travels as
-one row, and is taken apart only in its task, which gets a bounded number of parts.
+The queue is cut into blocks of a bounded length. The blocks' totals number the orders and tell
+which few deliveries fall to each block, so one shuffle by block settles all its orders, however
+many a site has. An order travels as one row, and is taken apart only in its task, which gets a
+bounded number of parts.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -13,8 +14,14 @@ from pyspark.sql import functions as F
 
 from tierfill.operators.intervals import match_units
 from tierfill.operators.joins import union_all
-from tierfill.operators.running import SumBefore, accumulate, with_rows_ahead
-from tierfill.operators.skew import NO_HOT_GROUPS, balanced_join, find_hot_groups, tasks_for
+from tierfill.operators.running import SumBefore, accumulate, stored_in_blocks, with_rows_ahead
+from tierfill.operators.skew import (
+    NO_HOT_GROUPS,
+    HotGroups,
+    balanced_join,
+    find_hot_groups,
+    tasks_for,
+)
 from tierfill.sources.scratch import materialize
 
 NO_BILL, SHORT, LATE, CLEAR = "No bill", "Short", "Late", "Clear"
@@ -30,20 +37,20 @@ def kit_shortages(
     deliveries: DataFrame,
     needs: DataFrame,
     orders_per_block: int = ORDERS_PER_BLOCK,
-    row_count: int | None = None,
+    like: DataFrame | None = None,
 ) -> DataFrame:
     """Each of the counted ``orders`` with its ``queue_no`` at its site and the state of its kit.
 
     ``needs`` is the flattened bill. ``missing_units`` have no reservation, and belong to the listed
     ``missing_components``. ``kit_week`` is the order's own week or that of its last part, and null
     if any is missing. All three are null for a product without a bill. Null is one more site, and
-    transfers and lead times are ignored. A rough ``row_count`` spares counting the orders.
+    transfers and lead times are ignored. The work is sized by a count of the orders by product, or
+    of a cheaper table that is roughly ``like`` them.
     """
-    row_count = orders.count() if row_count is None else row_count
-    waiting = orders.select("site", *_QUEUE_ORDER)
-    queue = with_rows_ahead(waiting, ["site"], _QUEUE_ORDER, row_count).selectExpr(
-        "ahead + 1 AS queue_no", f"ahead DIV {orders_per_block} AS block", *waiting.columns
-    )
+    counts = materialize((orders if like is None else like).groupBy("product_type").count())
+    hot = find_hot_groups(counts, ["product_type"], "count")
+    line, row_count = ["site", *_QUEUE_ORDER], _total(counts, "count")
+    queue = stored_in_blocks(orders.select(*line), line, row_count, orders_per_block, hot.member)
     kit = F.collect_list(F.struct("component", "units_needed")).alias("kit")
     bill = materialize(needs.groupBy(F.col("parent_type").alias("product_type")).agg(kit))
 
@@ -51,9 +58,9 @@ def kit_shortages(
     missing = F.least(F.greatest(F.col("through") - reserved, F.lit(0)), "units")
     covering = F.get(F.filter("arrivals", lambda lot: lot["through"] >= F.col("through")), 0)
     kits = (
-        _parts_in_line(queue, bill, deliveries)
+        _parts_in_line(queue, hot, bill, deliveries)
         .withColumns({"missing": missing, "ready": covering["week"]})
-        .groupBy(*queue.columns, "task")
+        .groupBy("queue_no", *line, "task")
         .agg(
             F.expr("sum(IF(component IS NULL, NULL, missing)) AS missing_units"),
             F.expr("sort_array(collect_list(IF(missing > 0, component, NULL))) AS lacking"),
@@ -73,13 +80,21 @@ def kit_shortages(
     )
 
 
-def _parts_in_line(queue: DataFrame, bill: DataFrame, deliveries: DataFrame) -> DataFrame:
+def _parts_in_line(
+    queue: DataFrame, hot: HotGroups, bill: DataFrame, deliveries: DataFrame
+) -> DataFrame:
     """Each order's ``units`` by component, with its block's needs ``through`` it and ``arrivals``.
 
-    An order without a bill keeps one row, without a component.
+    An order without a bill keeps one row, without a component. Those of ``hot`` products are stored
+    ``apart`` in the ``queue``.
     """
-    totals = F.count("*").alias("orders"), F.sum("quantity").alias("ordered")
-    ordered = materialize(queue.groupBy("site", "block", "product_type").agg(*totals))
+    ordered = materialize(
+        queue.groupBy("site", "block", "product_type").agg(
+            F.count("*").alias("orders"),
+            F.sum("quantity").alias("ordered"),
+            F.min("place").alias("first_place"),
+        )
+    )
     # Lists of parts take far more memory than their stored size, which would invite a broadcast.
     shuffled_bill = bill.hint("merge")
     needed = materialize(
@@ -89,12 +104,11 @@ def _parts_in_line(queue: DataFrame, bill: DataFrame, deliveries: DataFrame) ->
         .agg(F.sum("orders").alias("parts"), F.expr("sum(ordered * units_needed) AS units"))
     )
 
-    hot = find_hot_groups(ordered, ["product_type"], "orders")
-    lanes = [queue.where(~hot.member).join(shuffled_bill, "product_type", "left")]
+    lanes = [queue.where("NOT apart").join(shuffled_bill, "product_type", "left")]
     if hot:
         # The few kits of dominant products go to their orders, which stay where they are.
         few = materialize(bill.where(hot.member))
-        lanes.append(balanced_join(queue.where(hot.member), few, ["product_type"], "left", hot))
+        lanes.append(balanced_join(queue.where("apart"), few, ["product_type"], "left", hot))
 
     tasks = tasks_for(queue.sparkSession, _total(ordered, "orders") + _total(needed, "parts"))
     # A block's arrivals lead its line as a row of their own, so no sort carries them on each part.
@@ -103,7 +117,8 @@ def _parts_in_line(queue: DataFrame, bill: DataFrame, deliveries: DataFrame) ->
     running = {"through": F.sum("units").over(so_far), "arrivals": F.first("arrivals").over(so_far)}
     arrivals = _arrivals_by_block(needed, deliveries).withColumnRenamed("component", "delivered")
     return (
-        union_all([*lanes, arrivals])
+        with_rows_ahead(union_all([*lanes, arrivals]), ["site"], ordered, "orders")
+        .withColumns({"queue_no": F.col("ahead") + 1, "block": F.col("blocks_ahead")})
         .withColumn("task", F.expr(f"int(pmod(hash(site) + block, {tasks}))"))
         .repartitionById(tasks, "task")
         .select("*", F.inline_outer("kit"))

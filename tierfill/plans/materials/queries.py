@@ -55,8 +55,8 @@ def order_kit_shortages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for every order which components its site lacks, and when its kit is complete."""
     tables = Tables(spark, data_dir)
     allocation = Allocation(tables.orders, tables.deliveries, tables.master)
-    needs, count = bill.explode(tables.bill).needs, allocation.orders.count()
-    return kit_shortages(allocation.counted_orders, allocation.deliveries, needs, row_count=count)
+    needs, orders = bill.explode(tables.bill).needs, allocation.orders
+    return kit_shortages(allocation.counted_orders, allocation.deliveries, needs, like=orders)
 
 
 def planned_order_releases(spark: SparkSession, data_dir: str) -> DataFrame:
