@@ -1,15 +1,18 @@
 """Merging change feeds into stored tables, and priorities through time."""
 
 import random
+import re
 from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.building import FIRST_MONDAY, change, kits, listing, order
+from tests.building import FIRST_MONDAY, change, delivery, kits, listing, order
 from tests.comparing import rows_of
-from tierfill.plans.changes import merging, retiering
+from tests.test_plan_shapes import recorded_plans
+from tierfill.plans.changes import merging, queries, retiering
 from tierfill.plans.changes.store import STORED_MASTER, AllocationStore
+from tierfill.plans.quality.screening import rejected_rows
 from tierfill.sources.versioned import ChangeLogTable, VersionedTable
 
 
@@ -49,6 +52,33 @@ def test_a_refresh_revises_untouched_orders_and_survives_a_stop(spark, make, tmp
     assert rows_of(spark.read.parquet(f"{tmp_path}/quarantine"), "order_id") == [("d",)]
 
 
+def test_a_refresh_reads_deliveries_in_one_step_and_stores_bad_orders_apart(spark, samples):
+    spark.range(1).count()
+    with recorded_plans(spark) as steps:
+        queries.allocation_refresh(spark, str(samples / "sf0.001"))
+    assert sum("supply_deliveries" in plan for plan in steps) == 1
+    (book,) = re.findall(r"InsertIntoHadoopFsRelationCommand (\S*),.*\[_apart", "\n".join(steps))
+    good = F.expr("week IS NOT NULL AND customer_name IS NOT NULL AND quantity >= 0")
+    kinds = spark.read.parquet(book).select("_apart", good.eqNullSafe(True)).distinct()
+    assert rows_of(kinds) == [("false", True), ("true", False)]
+
+
+def test_condensed_deliveries_give_the_same_report_and_quarantine(spark, make, tmp_path):
+    store = AllocationStore(spark, str(tmp_path))
+    orders = [order("a", 4, due=2), order("a", 6, due=2, product_type="Other"), order("b", None)]
+    store.load(make.orders(orders), make.master([]))
+    # The week without a component opens the plan, so the product's 4 units are targeted twice.
+    others = [delivery(None, 2**62), delivery("Other", 2**62)]
+    bad = [delivery("Subcomponent_1", -5), *kits(None), *kits(9, due=None) * 2]
+    deliveries = make.deliveries([*kits(5, due=2), *kits(5, due=2), *others, *bad])
+    supply = store.condense(deliveries)
+    assert supply.count() == 3 + len(bad)
+    assert rows_of(store.allocate(supply), "quantity", "allocated_qty") == [(4, 4), (6, 4)]
+    quarantine = spark.read.parquet(f"{tmp_path}/quarantine")
+    assert rows_of(quarantine) == rows_of(rejected_rows(store.order_book, deliveries))
+    assert store.condense(make.deliveries([])).isEmpty()
+
+
 def test_a_late_amendment_does_not_undo_a_cancellation_or_rewrite_the_book(spark, make, tmp_path):
     store = AllocationStore(spark, str(tmp_path))
     exported = store.load_orders(make.orders([order("a", 8), order("b", 8)])).inputFiles()

@@ -34,8 +34,9 @@ def allocation_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store an allocation, then bring it up to date with both change feeds."""
     tables, store = Tables(spark, data_dir), _new_store(spark)
     store.load(tables.orders, tables.master)
-    store.allocate(tables.deliveries)
-    return store.refresh(tables.order_changes, tables.tier_changes, tables.deliveries)
+    supply = store.condense(tables.deliveries)
+    store.allocate(supply)
+    return store.refresh(tables.order_changes, tables.tier_changes, supply)
 
 
 def report_changes(spark: SparkSession, data_dir: str) -> DataFrame:

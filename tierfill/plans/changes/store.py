@@ -6,12 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tierfill.functions.units import sum_where
+from tierfill.operators.joins import union_all
 from tierfill.plans.allocation.engine import REPORT, Allocation
 from tierfill.plans.changes import merging
-from tierfill.plans.quality.screening import rejected_rows
+from tierfill.plans.quality.screening import (
+    DELIVERY_RULES,
+    ORDER_RULES,
+    accepted_deliveries,
+    breaks_any,
+    rejected_rows,
+)
 from tierfill.rules import DEFAULT_FALLBACK, ORDER_RECIPE, FallbackTier, Recipe
-from tierfill.session import concurrently
+from tierfill.session import concurrently, unsorted_divisions
 from tierfill.sources.schemas import MASTER, MOMENT, ORDER_KEY, ORDERS, schema_of
+from tierfill.sources.scratch import materialize
 from tierfill.sources.sinks import write_table
 from tierfill.sources.versioned import ChangeLogTable, VersionedTable
 
@@ -83,9 +92,26 @@ class AllocationStore:
         """Merge tier changes into the master, likewise."""
         self._master.merge(changes, F.expr(merging.DELETES_CUSTOMER))
 
+    def condense(self, deliveries: DataFrame) -> DataFrame:
+        """A small table that gives the report and quarantine of ``deliveries``, for repeated use.
+
+        Accepted rows are totalled by week and component, and rejected ones stay as they are. Other
+        products keep one empty row a week, because they can still open the plan.
+        """
+        is_component = F.col("product_type").isin(*self.recipe.components)
+        weekly = (
+            accepted_deliveries(deliveries)
+            .groupBy("week", F.when(is_component, F.col("product_type")).alias("product_type"))
+            .agg(sum_where(is_component).alias("quantity"))
+        )
+        return materialize(union_all([deliveries.where(breaks_any(DELIVERY_RULES)), weekly]))
+
     def allocate(self, deliveries: DataFrame) -> DataFrame:
         """Replace the report by an allocation of the stored book, and return it."""
-        book, master = concurrently(self.spark, self._book.snapshot, self._master.snapshot)
+        # With its rejected orders apart, the quarantine need not read the rest of a merged book.
+        screened_book = partial(self._book.snapshot, apart=breaks_any(ORDER_RULES))
+        with unsorted_divisions(self.spark):
+            book, master = concurrently(self.spark, screened_book, self._master.snapshot)
         allocation = Allocation(book, deliveries, master, self.recipe, self.fallback)
         report, _ = concurrently(
             self.spark,

@@ -114,9 +114,17 @@ class ChangeLogTable:
         """The export with all changes applied."""
         return self._log.read().where("removes IS NOT TRUE").select(*self.schema.names)
 
-    def snapshot(self) -> DataFrame:
-        """:meth:`read` for a job that scans the table often: the changes are applied only once."""
-        return materialize(self.read()) if self._log.has_log() else self.read()
+    def snapshot(self, apart: Column | None = None) -> DataFrame:
+        """:meth:`read` for a job that scans the table often: the changes are applied only once.
+
+        If that takes a copy, the rows that meet ``apart`` get files of their own in it. A search
+        for them can then skip all other files by their Parquet statistics.
+        """
+        if not self._log.has_log():
+            return self.read()
+        if apart is None:
+            return materialize(self.read())
+        return materialize(self.read().withColumn("_apart", apart), ["_apart"]).drop("_apart")
 
     def write(self, export: DataFrame) -> DataFrame:
         """Start again from ``export``, forgetting all changes, and return it."""
